@@ -1,0 +1,64 @@
+"""Merging new and changed accounts into the customer table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.functions.labels import first_label
+from ordermill.loading.bulk import accepted_rows, quarantine_name, rejected_rows
+from ordermill.operators.constraints import LOADED, screen
+from ordermill.operators.frames import with_match
+from ordermill.schemas import CUSTOMERS
+from ordermill.scratch import materialize
+from ordermill.session import concurrently
+from ordermill.sources.folder import FolderStore
+
+
+class Accounts:
+    """The stored customers, and the quarantine of the raw rows that were refused."""
+
+    def __init__(self, store: FolderStore) -> None:
+        self.store = store
+        self.table = store.keyed(CUSTOMERS.name, CUSTOMERS.schema, [CUSTOMERS.key])
+
+    def merge(self, raw: DataFrame, batch: str) -> None:
+        """Insert or replace the raw customers that break no constraint. Nothing is deleted.
+
+        Besides what a bulk load refuses, a row may not take an email that another stored customer
+        has: its outcome is ``email_taken``.
+        """
+        stored = self.table.read(before=batch)
+        owners = stored.groupBy("email").agg(
+            F.min("customer_id").alias("first_owner"), F.max("customer_id").alias("last_owner")
+        )
+        own = F.col("customer_id")
+        taken = (F.col("first_owner") != own) | (F.col("last_owner") != own)
+        outcome = F.when((F.col("outcome") == LOADED) & taken, "email_taken")
+        screened = materialize(
+            screen(raw, CUSTOMERS, parents={})
+            .join(owners, "email", "left")
+            .select(*CUSTOMERS.columns, "copies", F.coalesce(outcome, "outcome").alias("outcome")),
+            "screened",
+        )
+        accepted = accepted_rows(screened, CUSTOMERS)
+        changed = accepted.subtract(self.table.lookup(accepted, before=batch))
+        rejected = rejected_rows(screened)
+        concurrently(
+            self.store.spark,
+            [
+                lambda: self.table.upsert(changed, batch),
+                lambda: self.store.append(quarantine_name(CUSTOMERS), rejected, batch),
+            ],
+        )
+
+    def with_actions(self, batch: str) -> DataFrame:
+        """All customers, each ``inserted``, ``updated`` or ``unchanged`` by ``batch``."""
+        written = self.table.written_by(batch)
+        replaced = self.table.lookup(written, before=batch)
+        rows = with_match(self.table.read(), written, CUSTOMERS.key, "written")
+        rows = with_match(rows, replaced, CUSTOMERS.key, "replaced")
+        action = first_label(
+            {"updated": F.col("replaced"), "inserted": F.col("written")}, otherwise="unchanged"
+        )
+        return rows.select(*CUSTOMERS.columns, action.alias("action"))
