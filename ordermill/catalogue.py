@@ -25,7 +25,7 @@ PACKAGES = (
     "analytics",
     "streaming",
     "models",
-    "operators",
+    "steps",
 )
 
 

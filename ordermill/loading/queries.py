@@ -15,7 +15,7 @@ from ordermill.functions.times import month_of
 from ordermill.loading.bulk import load_drop, outcome_counts, unchecked_shop
 from ordermill.loading.serial_keys import RENUMBERED_ITEMS, renumber
 from ordermill.loading.signups import load_signups
-from ordermill.operators.lines import valid_lines
+from ordermill.operators.lines import LINE_COLUMNS, valid_lines
 from ordermill.plans.jobs import FULL_REFRESH, GATED_REFRESH
 from ordermill.plans.runner import Destination, run_job
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SIGNUP_LINES
@@ -41,19 +41,19 @@ def raw_drop_to_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load a file drop under its constraints, then publish the customer summary from it."""
-    store = output_store(spark, output_dir)
-    shop = load_drop(read_drop(spark, source), store)
-    run_job(FULL_REFRESH, shop, Destination(store, store.folder))
-    return store.read(FULL_REFRESH.table)
+    destination = Destination.in_folder(spark, output_dir)
+    shop = load_drop(read_drop(spark, source), destination.store)
+    run_job(FULL_REFRESH, shop, destination)
+    return destination.store.read(FULL_REFRESH.table)
 
 
 def quality_gate_raw_drop(
     spark: SparkSession, source: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Summarise a file drop as it is, and let the quality checks decide whether to publish."""
-    store = output_store(spark, output_dir)
+    destination = Destination.in_folder(spark, output_dir)
     shop = unchecked_shop(read_drop(spark, source))
-    result = run_job(replace(GATED_REFRESH, strict=strict), shop, Destination(store, store.folder))
+    result = run_job(replace(GATED_REFRESH, strict=strict), shop, destination)
     outcomes = result.verdict.as_table(spark).drop("first_id")
     return outcomes.withColumn("published", F.lit(result.published))
 
@@ -70,12 +70,7 @@ def assign_serial_keys(
 def valid_lines_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Store the joined, priced and filtered order lines, in one folder for each month."""
     lines = valid_lines(read_sales(spark, source)).select(
-        *ORDER_ITEMS.columns,
-        *ORDERS.columns[1:],
-        "category",
-        "unit_price",
-        "line_total",
-        month_of("order_date").alias("order_month"),
+        *LINE_COLUMNS, month_of("order_date").alias("order_month")
     )
     store = output_store(spark, output_dir)
     # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.

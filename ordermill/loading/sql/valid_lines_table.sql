@@ -1,3 +1,2 @@
-SELECT * REPLACE (CAST(line_total AS DECIMAL(21, 2)) AS line_total),
-       CAST(date_trunc('month', order_date) AS DATE) AS order_month
+SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month
 FROM ${valid_lines}

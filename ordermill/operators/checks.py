@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.functions.aggregates import total
 from ordermill.operators.frames import literal_rows
@@ -71,14 +70,9 @@ class Outcome(NamedTuple):
     passed: bool
 
 
-_OUTCOME_SCHEMA = (
-    StructType()
-    .add("check_name", "string")
-    .add("rows_checked", "long")
-    .add("violations", "long")
-    .add("first_id", "long")
-    .add("passed", "boolean")
-)
+_OUTCOME_SCHEMA = """
+    check_name string, rows_checked bigint, violations bigint, first_id bigint, passed boolean
+"""
 
 
 @dataclass(frozen=True)

@@ -25,8 +25,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def literal_rows(
-    spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType
+    spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:
     """A few rows as part of the plan, which spares them a trip through a Python worker."""
     structs = [
@@ -35,7 +39,7 @@ def literal_rows(
                 F.lit(value.isoformat() if isinstance(value, datetime) else value)
                 .cast(field.dataType)
                 .alias(field.name)
-                for value, field in zip(row, schema, strict=True)
+                for value, field in zip(row, as_struct(schema), strict=True)
             )
         )
         for row in rows
@@ -43,9 +47,9 @@ def literal_rows(
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty. All its columns take nulls."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]
     return spark.range(0).select(nulls).limit(0)
 
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.money import to_cents
+from ordermill.schemas import ORDER_ITEMS, ORDERS
 from ordermill.sources.shop import Shop
 
+LINE_COLUMNS = (*ORDER_ITEMS.columns, *ORDERS.columns[1:], "category", "unit_price", "line_total")
+
 
 @dataclass(frozen=True)
 class SalesRule:

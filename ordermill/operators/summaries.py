@@ -133,6 +133,12 @@ def customer_summary(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     return with_names(profiles, shop.customers).select(*SUMMARY_COLUMNS)
 
 
+def named_customer_totals(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
+    """The customer summary without the favourite category, which is its costliest part."""
+    totals = with_revenue(customer_totals(shop, rule))
+    return with_names(totals, shop.customers).select(*SUMMARY_COLUMNS[:-1])
+
+
 def flagged_customer_summary(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     """The customer summary with an outlier flag. Unknown buyers count towards the threshold."""
     profiles = with_revenue(with_outlier_flag(customer_profiles(shop, rule)))

@@ -17,7 +17,7 @@ from ordermill.plans.runner import Clock, Destination, Job, RunResult, run_job
 from ordermill.plans.settings import checked_object, read_settings
 from ordermill.sources import files
 from ordermill.sources.locations import open_store
-from ordermill.sources.shop import SOURCES, Shop
+from ordermill.sources.shop import Shop
 from ordermill.sources.store import checked_name
 
 LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
@@ -66,7 +66,7 @@ def run_configured(
     """
     with _logging_to(spark, config.log_file):
         source = open_store(spark, config.db_url, options)
-        shop = Shop(*source.read_declared(*SOURCES.values()))
+        shop = Shop.from_store(source)
         destination = Destination.beside(source, config.output_dir, single_csv)
         for table in {job.ledger_table for job in jobs if job.ledger_table}:
             Ledger(destination.store, table).take_over(source)

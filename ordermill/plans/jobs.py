@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from ordermill.operators.checks import IDENTIFIER_LABELS, ORDERS_POSITIVE, standard_checks
+from ordermill.operators.checks import ORDERS_POSITIVE, standard_checks
 from ordermill.operators.summaries import (
     customer_summary,
     flagged_customer_summary,
     flagged_customer_totals,
+    named_customer_totals,
 )
-from ordermill.plans.reports import configured_layout, incremental_layout, refresh_layout
+from ordermill.plans.reports import CONFIGURED_LAYOUT, INCREMENTAL_LAYOUT, REFRESH_LAYOUT
 from ordermill.plans.runner import Job
 from ordermill.schemas import RUN_LEDGER
 
@@ -27,7 +28,7 @@ OUTLIER_REFRESH = Job(
     checks=standard_checks(),
     table="customer_analytics_v2",
     csv_path="customer_analytics_v2.csv",
-    report_layout=refresh_layout,
+    report_layout=REFRESH_LAYOUT,
 )
 
 # New orders only. Each run adds its own rows to the outlier refresh's table, so a customer can
@@ -37,19 +38,30 @@ INCREMENTAL = Job(
     checks=standard_checks(),
     table=OUTLIER_REFRESH.table,
     csv_path=OUTLIER_REFRESH.csv_path,
-    report_layout=incremental_layout,
+    report_layout=INCREMENTAL_LAYOUT,
     ledger_table=RUN_LEDGER.name,
     incremental=True,
     skip_empty=True,
 )
 
+# New orders only, in a table of its own in which every row says which run it came from.
+SCHEDULED_INCREMENTAL = Job(
+    summarise=named_customer_totals,
+    checks=standard_checks(),
+    table="customer_deltas",
+    ledger_table="customer_deltas_runs",
+    start_column="run_start",
+    incremental=True,
+    skip_empty=True,
+)
+
 # A full refresh from sources that nobody has vetted. Its ledger shows which runs were blocked.
 GATED_REFRESH = Job(
     summarise=flagged_customer_totals,
     checks=standard_checks(),
     table="gated_customer_totals",
     csv_path="gated_customer_totals.csv",
-    report_layout=refresh_layout,
+    report_layout=REFRESH_LAYOUT,
     report_path="gated_customer_totals_quality_report.json",
     ledger_table="gated_customer_totals_runs",
 )
@@ -59,10 +71,10 @@ def configured_refresh(table: str, csv_path: str) -> Job:
     """A full refresh of the flagged totals under names of the caller's choice."""
     return Job(
         summarise=flagged_customer_totals,
-        checks=standard_checks(labels=IDENTIFIER_LABELS),
+        checks=standard_checks(labels=CONFIGURED_LAYOUT.labels),
         table=table,
         csv_path=csv_path,
-        report_layout=configured_layout,
+        report_layout=CONFIGURED_LAYOUT,
         report_path=f"{table}_quality_report.json",
         skip_empty=True,
     )

@@ -18,7 +18,7 @@ from ordermill.operators.summaries import flagged_customer_totals
 from ordermill.plans.config import Config, run_configured
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL, OUTLIER_REFRESH
 from ordermill.plans.ledger import Ledger, run_history
-from ordermill.plans.reports import read_refresh_report, refresh_layout, write_report
+from ordermill.plans.reports import REFRESH_LAYOUT, read_report, write_report
 from ordermill.plans.runner import Destination, RunResult, run_job
 from ordermill.plans.spec import Spec
 from ordermill.scratch import materialize
@@ -36,7 +36,7 @@ def customer_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every customer's orders, revenue, average order value and favourite category."""
-    destination = _destination(spark, output_dir)
+    destination = Destination.in_folder(spark, output_dir)
     run_job(FULL_REFRESH, read_shop(spark, source), destination)
     return destination.store.read(FULL_REFRESH.table)
 
@@ -45,7 +45,7 @@ def customer_analytics_outliers(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the customer summary with a high-revenue flag and a quality report."""
-    destination = _destination(spark, output_dir)
+    destination = Destination.in_folder(spark, output_dir)
     return run_job(OUTLIER_REFRESH, read_shop(spark, source), destination).summary
 
 
@@ -119,8 +119,8 @@ def quality_report_summary(
     summary = materialize(flagged_customer_totals(read_shop(spark, source)), "summary")
     verdict = evaluate(summary, "customer_id", standard_checks())
     path = files.join(output_store(spark, output_dir).folder, OUTLIER_REFRESH.report_path)
-    write_report(summary, verdict, refresh_layout, path, moment)
-    return read_refresh_report(spark, path)
+    write_report(summary, verdict, REFRESH_LAYOUT, path, moment)
+    return read_report(spark, path, REFRESH_LAYOUT)
 
 
 def customer_csv_export(
@@ -147,15 +147,10 @@ def run_ledger_history(
     return run_history(Ledger(destination.store).runs())
 
 
-def _destination(spark: SparkSession, output_dir: str | None) -> Destination:
-    store = output_store(spark, output_dir)
-    return Destination(store, store.folder)
-
-
 def _destination_with_ledger(
     spark: SparkSession, source: str, output_dir: str | None
 ) -> Destination:
-    destination = _destination(spark, output_dir)
+    destination = Destination.in_folder(spark, output_dir)
     Ledger(destination.store).take_over(open_store(spark, source))
     return destination
 
@@ -167,4 +162,5 @@ def _config(source: str, output_dir: str) -> Config:
 
 
 def _run_spec(spark: SparkSession, source: str, output_dir: str | None, name: str) -> RunResult:
-    return Spec.load(SPECS / name).run(open_store(spark, source), _destination(spark, output_dir))
+    spec = Spec.load(SPECS / name)
+    return spec.run(open_store(spark, source), Destination.in_folder(spark, output_dir))

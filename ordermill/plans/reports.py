@@ -2,92 +2,102 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.checks import Verdict
+from ordermill.operators.checks import IDENTIFIER_LABELS, PLAIN_LABELS, Verdict
 from ordermill.operators.outliers import outlier_details
 from ordermill.sources.json_files import read_json, write_json
 
-# From the time, the verdict and the number of outliers to a document. The empty list that ends
-# the document is where the outliers go.
-Layout = Callable[[str, Verdict, int], dict[str, Any]]
-
 OUTLIER_SCHEMA = "customer_id bigint, total_revenue double"
 
-_REFRESH_SCHEMA = """
-    etl_timestamp string,
-    total_records_checked bigint,
-    validation_results struct<`No Nulls`: boolean, `Revenue > 0`: boolean, `Unique IDs`: boolean>,
-    outlier_summary struct<count: bigint>
-"""
-
-
-def refresh_layout(time: str, verdict: Verdict, outliers: int) -> dict[str, Any]:
-    return {
-        "etl_timestamp": time,
-        "total_records_checked": verdict.rows_checked,
-        "validation_results": verdict.by_label(),
-        "outlier_summary": {"count": outliers, "details": []},
-    }
 
+@dataclass(frozen=True)
+class Layout:
+    """The keys of a report, in order. A dot nests a key in an object.
 
-def incremental_layout(time: str, verdict: Verdict, outliers: int) -> dict[str, Any]:
-    return {
-        "timestamp": time,
-        "total_records": verdict.rows_checked,
-        "checks": verdict.by_label(),
-        "flagged_outliers": [],
-    }
-
+    ``labels`` are what the standard checks are called in this kind of report.
+    """
 
-def configured_layout(time: str, verdict: Verdict, outliers: int) -> dict[str, Any]:
-    return {
-        "timestamp": time,
-        "total_records": verdict.rows_checked,
-        "checks": verdict.by_label(),
-        "outliers_found": outliers,
-        "flagged_outliers": [],
-    }
+    time: str
+    rows: str
+    verdicts: str
+    outlier_count: str | None
+    outliers: str
+    labels: tuple[str, ...] = PLAIN_LABELS
+
+    def arranged(self, time: Any, rows: Any, verdicts: Any, count: Any, outliers: Any) -> dict:
+        """The five parts of a report under this layout's keys."""
+        keys = (self.time, self.rows, self.verdicts, self.outlier_count, self.outliers)
+        document: dict[str, Any] = {}
+        for key, part in zip(keys, (time, rows, verdicts, count, outliers)):
+            if key:
+                outer, _, inner = key.rpartition(".")
+                (document.setdefault(outer, {}) if outer else document)[inner] = part
+        return document
+
+
+REFRESH_LAYOUT = Layout(
+    time="etl_timestamp",
+    rows="total_records_checked",
+    verdicts="validation_results",
+    outlier_count="outlier_summary.count",
+    outliers="outlier_summary.details",
+)
+INCREMENTAL_LAYOUT = Layout(
+    time="timestamp",
+    rows="total_records",
+    verdicts="checks",
+    outlier_count=None,
+    outliers="flagged_outliers",
+)
+CONFIGURED_LAYOUT = Layout(
+    time="timestamp",
+    rows="total_records",
+    verdicts="checks",
+    outlier_count="outliers_found",
+    outliers="flagged_outliers",
+    labels=IDENTIFIER_LABELS,
+)
 
 
 def write_report(
     summary: DataFrame, verdict: Verdict, layout: Layout, path: str, moment: datetime
 ) -> None:
     """Overwrite ``path`` with one JSON object that lists every outlier of ``summary``, by id."""
-    outliers = outlier_details(summary) if "is_outlier" in summary.columns else summary.limit(0)
-    count = outliers.count()
-    document = layout(moment.isoformat(timespec="microseconds"), verdict, count)
-    listed = outliers.orderBy("customer_id") if count else None
-    write_json(summary.sparkSession, path, document, listed)
+    count = outlier_details(summary).count() if "is_outlier" in summary.columns else 0
+    time = moment.isoformat(timespec="microseconds")
+    document = layout.arranged(time, verdict.rows_checked, verdict.by_label(), count, [])
+    outliers = outlier_details(summary).orderBy("customer_id") if count else None
+    write_json(summary.sparkSession, path, document, outliers)
 
 
-def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A report, flat: its fields in ``schema``, repeated for each outlier's id and revenue.
+def read_report(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A report on the standard checks, flat: its figures, repeated beside each outlier.
 
-    A report without outliers gives one row in which those two are null.
+    A report without outliers gives one row, whose customer and revenue are null.
     """
-    document, outliers = read_json(spark, path, schema, OUTLIER_SCHEMA)
-    placeholder = spark.range(1).where(~outliers.exists()).drop("id")
+    verdicts = dict.fromkeys(layout.labels, "boolean")
+    types = layout.arranged("string", "bigint", verdicts, "bigint", "array<string>")
+    document, outliers = read_json(spark, path, _type_of(types), OUTLIER_SCHEMA)
+    figures = [F.col(layout.time), F.col(layout.rows)]
+    for label, name in zip(layout.labels, IDENTIFIER_LABELS):
+        figures.append(F.col(layout.verdicts)[label].alias(name.lower()))
+    if layout.outlier_count:
+        figures.append(F.col(layout.outlier_count).alias("outlier_count"))
+
+    placeholder = spark.range(1, numPartitions=1).where(~outliers.exists()).drop("id")
     rows = outliers.unionByName(placeholder, allowMissingColumns=True)
-    report = document.select(F.struct("*")).scalar()
+    report = document.select(F.struct(*figures)).scalar()
     return rows.withColumn("report", report).select("report.*", *outliers.columns)
 
 
-def read_refresh_report(spark: SparkSession, path: str) -> DataFrame:
-    """A report in ``refresh_layout``, flat and with plain column names."""
-    verdicts = F.col("validation_results")
-    return read_report(spark, path, _REFRESH_SCHEMA).select(
-        "etl_timestamp",
-        "total_records_checked",
-        verdicts["No Nulls"].alias("no_nulls"),
-        verdicts["Revenue > 0"].alias("revenue_positive"),
-        verdicts["Unique IDs"].alias("unique_ids"),
-        F.col("outlier_summary")["count"].alias("outlier_count"),
-        "customer_id",
-        "total_revenue",
-    )
+def _type_of(types: dict[str, Any] | str) -> str:
+    if isinstance(types, str):
+        return types
+    fields = ", ".join(f"`{name}`: {_type_of(inner)}" for name, inner in types.items())
+    return f"struct<{fields}>"

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions.times import timestamp_literal
 from ordermill.operators.checks import Check, Verdict, evaluate
 from ordermill.operators.frames import row_counts
 from ordermill.plans.ledger import FAILED, SUCCESS, Ledger, dated_after
@@ -19,6 +20,7 @@ from ordermill.session import concurrently
 from ordermill.sources import files
 from ordermill.sources.csv_files import write_csv_file, write_csv_parts
 from ordermill.sources.folder import FolderStore
+from ordermill.sources.locations import output_store
 from ordermill.sources.shop import Shop
 from ordermill.sources.store import Store
 
@@ -34,17 +36,18 @@ class Job:
     An ``incremental`` job summarises only the orders dated after its ledger's last success and
     appends them; any other replaces its table. A ``strict`` job raises an error on a failed check
     instead of returning the verdict. With ``skip_empty``, an empty summary leaves table, CSV and
-    report as they are.
+    report as they are. A ``start_column`` stamps every row with the time its run started.
     """
 
     summarise: Callable[[Shop], DataFrame]
     checks: tuple[Check, ...]
     table: str
-    csv_path: str
+    csv_path: str | None = None
     key: str = "customer_id"
     report_layout: Layout | None = None
     report_path: str = "quality_report.json"
     ledger_table: str | None = None
+    start_column: str | None = None
     incremental: bool = False
     strict: bool = False
     skip_empty: bool = False
@@ -67,6 +70,12 @@ class Destination:
     folder: str
     single_csv: bool = False
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str | None) -> Destination:
+        """Everything goes to ``folder``, or for a trial run to a temporary one."""
+        store = output_store(spark, folder)
+        return cls(store, store.folder)
+
     @classmethod
     def beside(cls, source: Store, folder: str, single_csv: bool = False) -> Destination:
         """Tables go back to a source database or catalog. A source folder is only ever read."""
@@ -96,11 +105,11 @@ def run_job(
     A delta is appended under the watermark it started from. If a run stops before its ledger row,
     the next one finds the same watermark and its delta takes the place of the unrecorded one.
     """
+    start = clock()
     if not job.ledger_table:
-        return _run_stages(job, shop, destination, clock, load_id=None)
+        return _run_stages(job, shop, destination, start, load_id=None)
 
     ledger = Ledger(destination.store, job.ledger_table)
-    start = clock()
     try:
         load_id = None
         if job.incremental:
@@ -108,7 +117,7 @@ def run_job(
             log.info("%s: taking orders dated after %s", job.table, watermark)
             shop = shop.narrowed_to(shop.orders.where(dated_after(watermark)))
             load_id = f"after-{watermark:%Y%m%d-%H%M%S-%f}"
-        result = _run_stages(job, shop, destination, clock, load_id)
+        result = _run_stages(job, shop, destination, start, load_id)
     except Exception:
         ledger.record(start, clock(), 0, FAILED)
         raise
@@ -117,14 +126,15 @@ def run_job(
 
 
 def _run_stages(
-    job: Job, shop: Shop, destination: Destination, clock: Clock, load_id: str | None
+    job: Job, shop: Shop, destination: Destination, start: datetime, load_id: str | None
 ) -> RunResult:
     spark = destination.store.spark
+    stamp = {job.start_column: timestamp_literal(start)} if job.start_column else {}
     extracted, summary = concurrently(
         spark,
         [
             lambda: dict(row_counts(shop.tables).collect()),
-            lambda: materialize(job.summarise(shop), "summary"),
+            lambda: materialize(job.summarise(shop).withColumns(stamp), "summary"),
         ],
     )
     for source, count in extracted.items():
@@ -142,9 +152,10 @@ def _run_stages(
     writes = []
     if job.report_layout:
         path = files.join(destination.folder, job.report_path)
-        writes.append(partial(write_report, summary, verdict, job.report_layout, path, clock()))
+        writes.append(partial(write_report, summary, verdict, job.report_layout, path, start))
     if verdict.passed:
         writes.append(partial(_write_table, job, summary, destination.store, load_id))
+    if verdict.passed and job.csv_path:
         writes.append(partial(_write_csv, job, summary, destination))
     concurrently(spark, writes)
 

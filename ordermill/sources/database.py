@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from ordermill.operators.frames import no_rows
 from ordermill.sources.store import LOAD_ID, Store, checked_name
 
 _WRITE_ATTEMPTS = 3
@@ -134,8 +135,7 @@ class DatabaseStore(Store):
 
     def _create(self, name: str, like: DataFrame) -> None:
         """Start an empty table. All its columns take nulls, so a narrower append can follow."""
-        nullable = [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
-        self._write(name, self.spark.range(0).select(nullable), "overwrite")
+        self._write(name, no_rows(self.spark, like.schema), "overwrite")
 
     def _insert_once(self, name: str, rows: DataFrame, condition: str) -> None:
         """Make ``rows`` the table's rows that meet ``condition``.

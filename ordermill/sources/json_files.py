@@ -12,6 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill.scratch import scratch_path
 from ordermill.sources import files
@@ -22,6 +23,11 @@ _STRICT = {"mode": "FAILFAST"}
 _ELEMENT_LINE = r"^,? +(\{.*)$"
 
 
+def json_objects(rows: DataFrame) -> DataFrame:
+    """Each row as the text of a JSON object, in the column ``json``."""
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("json"))
+
+
 def write_json(
     spark: SparkSession, path: str, document: Mapping[str, Any], elements: DataFrame | None = None
 ) -> None:
@@ -34,13 +40,13 @@ def write_json(
     if not placeholder:
         raise ValueError("the document has no empty list to take the elements")
     parts = scratch_path(spark, "json")
-    element = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    elements.select(F.concat(F.lit(",     "), element)).write.text(parts, compression="none")
+    lines = json_objects(elements).select(F.concat(F.lit(",     "), "json"))
+    lines.write.text(parts, compression="none")
     files.concatenate(spark, parts, path, f"{before}[\n ", f"    ]{after}", skip_bytes=len(","))
 
 
 def read_json(
-    spark: SparkSession, path: str, document_schema: str, element_schema: str
+    spark: SparkSession, path: str, document_schema: str, element_schema: StructType | str
 ) -> tuple[DataFrame, DataFrame]:
     """A file from ``write_json``, as one row for the document and one row for each element."""
     lines = spark.read.text(path)

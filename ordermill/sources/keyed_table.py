@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.frames import no_rows
+from ordermill.operators.frames import as_struct, no_rows
 from ordermill.sources import files
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self.key = list(key)
         self.partition_by = partition_by
         self.max_batches = max_batches

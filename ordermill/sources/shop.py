@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Table
-from ordermill.sources.locations import read_tables
+from ordermill.sources.locations import open_store, read_tables
 
 # The bundle's members, in order, with the table behind each.
 SOURCES = {
@@ -31,6 +31,10 @@ class Shop:
     products: DataFrame
     customers: DataFrame | None = None
 
+    @classmethod
+    def from_store(cls, store: Store) -> Shop:
+        return cls(*store.read_declared(*SOURCES.values()))
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         """The members that are present, under their table names."""
@@ -59,7 +63,7 @@ def within_order_ids_of(rows: DataFrame) -> Column:
 
 def read_shop(spark: SparkSession, location: str) -> Shop:
     """Items, orders, products and customers."""
-    return Shop(*read_tables(spark, location, *SOURCES.values()))
+    return Shop.from_store(open_store(spark, location))
 
 
 def read_sales(spark: SparkSession, location: str) -> Shop:

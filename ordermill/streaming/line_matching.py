@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from ordermill.operators.changes import is_change
-from ordermill.operators.frames import no_rows
+from ordermill.operators.frames import as_struct, no_rows
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, with_prices
 from ordermill.sources.folder import FolderStore
 from ordermill.streaming.running import first_deliveries, for_each_batch
@@ -52,9 +51,9 @@ class MatchedLines:
 
     def read(self) -> DataFrame:
         if not self.store.exists(self.name):
-            return no_rows(self.store.spark, StructType.fromDDL(_SCHEMA))
+            return no_rows(self.store.spark, _SCHEMA)
         return self.store.read(self.name)
 
     def _append(self, matches: DataFrame, batch: str) -> None:
         priced = with_prices(matches, self.products)
-        self.store.append(self.name, priced.select(StructType.fromDDL(_SCHEMA).names), batch)
+        self.store.append(self.name, priced.select(as_struct(_SCHEMA).names), batch)
