@@ -92,13 +92,13 @@ def heavy_products(items: DataFrame, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
         F.count("*").alias("lines"),
     )
-    merged = sketches.agg(
+    # Without a grouping key, Spark would try to merge the empty sketches of empty tasks, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("lines").alias("total_lines"),
     )
     return (
-        merged.where(F.col("total_lines") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_lines")
+        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_lines")
         .toDF("product_id", "approx_lines", "total_lines")
         .where(F.col("approx_lines") / F.col("total_lines") >= share)
     )

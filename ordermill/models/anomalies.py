@@ -92,9 +92,13 @@ def _behaviour(shop: Shop, today: date) -> DataFrame:
 
 
 def _evidence(signal: str, typical: Column) -> Column:
-    """The logarithm of a customer's rate, drawn towards the ``typical`` one."""
+    """The logarithm of a customer's rate, drawn towards the ``typical`` one.
+
+    A share cannot pass 1 and so could never stand out; its odds can.
+    """
     count, units = map(F.col, SIGNALS[signal])
-    return F.log((count + _PRIOR_UNITS * typical) / (units + _PRIOR_UNITS))
+    rate = (count + _PRIOR_UNITS * typical) / (units + _PRIOR_UNITS)
+    return F.log(rate / (1 - rate) if signal.endswith("_share") else rate)
 
 
 def _normal_behaviour(behaviour: DataFrame) -> DataFrame:

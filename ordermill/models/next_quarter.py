@@ -68,13 +68,13 @@ def _fit_revenue(past: DataFrame, features: list[Column]) -> LinearRegressionMod
     examples = with_features(past, features).select(
         F.col("next_quarter_revenue").alias("label"), weight.alias("weight"), "features"
     )
-    # The prior, for a shop without history: a unit spent last quarter is spent again.
-    recent = [F.lit(int(end <= QUARTER_DAYS)) for _, end in _AGE_SPANS.values()]
-    prior = past.sparkSession.range(1, numPartitions=1).select(sum(recent), F.lit(1))
+    # The prior, for a shop without history: what little was spent last quarter is spent again.
+    recent = [F.col("id") * int(end <= QUARTER_DAYS) for _, end in _AGE_SPANS.values()]
+    prior = with_features(past.sparkSession.range(2, numPartitions=1), recent)
     regression = LinearRegression(
         weightCol="weight", fitIntercept=False, regParam=1e-6, standardization=False
     )
-    return regression.fit(examples.union(with_features(prior, recent)))
+    return regression.fit(examples.union(prior.select(sum(recent), F.lit(1), "features")))
 
 
 def _snapshots(shop: Shop, cutoff: date) -> tuple[DataFrame, DataFrame]:

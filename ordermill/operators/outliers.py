@@ -29,11 +29,14 @@ class Spread:
     def aggregate(cents: Column) -> Column:
         """The aggregate whose value ``from_row`` takes."""
         exact = cents.cast("decimal(19,0)")
-        return F.struct(F.count(exact), total(exact), total(exact * exact))
+        # Squares are summed in a high and a low half, each of which fits Spark's widest decimal.
+        high, low = F.shiftright(cents, 32), cents.bitwiseAND(2**32 - 1)
+        return F.struct(F.count(exact), total(exact), total(exact * high), total(exact * low))
 
     @classmethod
     def from_row(cls, row: Row) -> Spread:
-        return cls(*map(int, row))
+        count, amount, high, low = map(int, row)
+        return cls(count, amount, (high << 32) + low)
 
     @classmethod
     def of(cls, totals: DataFrame) -> Spread:

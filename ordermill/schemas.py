@@ -8,7 +8,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -95,8 +94,8 @@ class Table:
         for field in self.fields:
             stored = field.alias if field.alias in present else field.name
             if stored in present:
-                selected.append(F.col(stored).cast(field.type.simpleString()).alias(field.name))
-        return rows.select(selected)
+                selected.append(f"CAST({stored} AS {field.type.simpleString()}) AS {field.name}")
+        return rows.selectExpr(*selected)
 
 
 CUSTOMERS = Table(

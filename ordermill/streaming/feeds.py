@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schemas import Table
+from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store
 
@@ -20,15 +21,15 @@ def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: i
 
 
 def replay(source: str, table: Table, output: FolderStore, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches.
+    """A stored table as a stream that takes up to ``batches`` micro-batches to catch up.
 
-    A table folder with enough files is followed where it is. Any other table is first spooled into
-    ``output``, once, since a checkpoint remembers the files it has seen.
+    A table folder is followed where it is, so files that are added later join the stream. Any other
+    table is first spooled into ``output``, once, since a checkpoint remembers the files it has seen.
     """
     spark = output.spark
     store = open_store(spark, source)
     [rows] = store.read_declared(table)
-    if isinstance(store, FolderStore) and len(rows.inputFiles()) >= max(batches, 2):
+    if isinstance(store, FolderStore) and files.is_folder(spark, store.path(table.name)):
         folder = store.path(table.name)
     else:
         spool = f"{table.name}_feed"

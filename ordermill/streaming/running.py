@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.operators.frames import no_rows
+from ordermill.scratch import cached
 from ordermill.session import apply_defaults
 from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
@@ -35,23 +36,24 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
 
 
-def checkpointed(stream: DataFrame, store: FolderStore, name: str) -> DataStreamWriter:
-    """A writer whose checkpoint lies beside the job's tables, since neither is of use alone."""
-    apply_defaults(store.spark, STATE_SETTINGS)
-    checkpoint = files.join(store.folder, f"{name}.checkpoint")
-    return stream.writeStream.option("checkpointLocation", checkpoint)
-
-
 def for_each_batch(
     stream: DataFrame, store: FolderStore, name: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``apply``, with a label that a retry repeats."""
+    """A writer that hands each micro-batch to ``apply``, with a label that a retry repeats.
+
+    The checkpoint lies beside the job's tables, since neither is of use without the other.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         # A stateful stream's own session cannot adapt plans, so it could not split hot join keys.
-        apply(no_rows(store.spark, rows.schema).union(rows), f"micro-batch-{number}")
+        with cached(no_rows(store.spark, rows.schema).union(rows)) as batch:
+            # State advances as the rows are computed, which must happen once and in full.
+            batch.count()
+            apply(batch, f"micro-batch-{number}")
 
-    return checkpointed(stream, store, name).foreachBatch(handle)
+    apply_defaults(stream.sparkSession, STATE_SETTINGS)
+    checkpoint = files.join(store.folder, f"{name}.checkpoint")
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

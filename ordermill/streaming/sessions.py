@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.times import duration
 from ordermill.operators.changes import is_change
-from ordermill.scratch import cached
 from ordermill.sources.folder import FolderStore
 from ordermill.streaming.running import first_deliveries, for_each_batch
 
@@ -52,9 +51,8 @@ class CustomerSessions:
             F.max("changed_at").alias("session_end"),
             F.count("*").alias("order_count"),
         )
-        with cached(slots.drop("window")) as new:
-            spans = self.table.lookup(new, before=batch).unionByName(new)
-            self.table.upsert(self._merged(spans), batch)
+        spans = self.table.lookup(inserts, before=batch).unionByName(slots.drop("window"))
+        self.table.upsert(self._merged(spans), batch)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("customer_id").orderBy("session_start", "session_end")

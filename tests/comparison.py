@@ -10,6 +10,8 @@ from typing import Any
 import duckdb
 from pyspark.sql import DataFrame
 
+from ordermill.catalogue import expanded
+
 # DuckDB's names for the types that Spark calls otherwise.
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -23,6 +25,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str | Path, sql: str) -> list[tuple]:
+    """The result of ``sql``, which may use the library's SQL files as ``${name}``."""
+    with connect(folder) as connection:
+        return connection.sql(expanded(sql)).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence[Any]]) -> list[tuple]:
     """The rows as tuples, sorted with nulls last."""
     rows = result.collect() if isinstance(result, DataFrame) else result
