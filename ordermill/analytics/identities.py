@@ -9,6 +9,7 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.money import to_amount
 from ordermill.functions.text import folded, mailbox
 from ordermill.operators.components import connected_components
+from ordermill.operators.frames import splittable
 from ordermill.operators.summaries import customer_totals
 from ordermill.scratch import materialize
 from ordermill.sources.shop import Shop
@@ -37,7 +38,7 @@ def account_groups(shop: Shop) -> DataFrame:
     groups = accounts.groupBy("group_id").agg(
         F.count("*").alias("group_size"), to_amount(total("cents")).alias("group_revenue")
     )
-    return accounts.join(groups, "group_id").select("customer_id", *groups.columns)
+    return accounts.join(splittable(groups), "group_id").select("customer_id", *groups.columns)
 
 
 def _links(details: DataFrame, shared: list[str]) -> DataFrame:
@@ -46,4 +47,5 @@ def _links(details: DataFrame, shared: list[str]) -> DataFrame:
     firsts = known.groupBy(*shared).agg(
         F.min("customer_id").alias("first_id"), F.count("*").alias("accounts")
     )
-    return known.join(firsts.where(F.col("accounts") > 1), shared).select("customer_id", "first_id")
+    repeated = splittable(firsts.where(F.col("accounts") > 1))
+    return known.join(repeated, shared).select("customer_id", "first_id")

@@ -12,6 +12,7 @@ from ordermill.functions.labels import first_label
 from ordermill.functions.money import to_amount
 from ordermill.functions.times import month_of, seconds_between, week_of
 from ordermill.operators.changes import entry_times
+from ordermill.operators.frames import splittable
 from ordermill.operators.lines import item_totals, valid_lines
 from ordermill.operators.ordering import exact_quantiles
 from ordermill.schemas import ORDER_STATUSES
@@ -100,7 +101,7 @@ def shipping_waits(changes: DataFrame) -> DataFrame:
     entries = entry_times(changes).withColumn("entry_week", week_of(entered))
     waits = materialize(
         changes.where(F.col("status") == "shipped")
-        .join(entries, "order_id")
+        .join(splittable(entries), "order_id")
         .where(changed >= entered)
         .groupBy("order_id", "entry_week")
         .agg(F.min(seconds_between(entered, changed)).alias("seconds"))

@@ -16,7 +16,7 @@ from ordermill.sources.shop import Shop
 
 def dropped_lines(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     """Every item that the summary does not count, with the first ``reason`` and its value."""
-    orders = with_match(shop.orders, shop.customers, "customer_id", "known_customer")
+    orders = with_match(shop.orders, shop.customers, "customer_id", "known_customer", unique=True)
     reason = first_label(
         {
             "unknown_order": F.col("known_customer").isNull(),
@@ -62,15 +62,16 @@ def dropped_customers(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
 
 def rows_per_stage(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     """The ``row_count`` left after each ``stage`` of the flagged refresh, joining the items once."""
-    priced = F.col("unit_price").isNotNull()
+    # Entry errors are counted but not valued.
+    items = shop.order_items.withColumn("quantity", F.when(rule.within_cap, F.col("quantity")))
     per_order = (
-        with_prices(shop.order_items, shop.products, "left")
+        with_prices(items, shop.products, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("items"),
-            F.count_if(priced).alias("priced"),
-            F.count_if(priced & rule.within_cap).alias("valid"),
-            total("cents", where=rule.within_cap).alias("cents"),
+            F.count("unit_price").alias("priced"),
+            F.count("cents").alias("valid"),
+            F.sum("cents").alias("cents"),
         )
     )
     line_stages = {
@@ -91,7 +92,7 @@ def rows_per_stage(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     bought = F.col("within_cap") > 0
     named = bought & F.col("known")
     flagged = named & Spread.of(per_customer.where(bought)).is_outlier(F.col("cents"))
-    counts = with_match(per_customer, shop.customers, "customer_id", "known").agg(
+    counts = with_match(per_customer, shop.customers, "customer_id", "known", unique=True).agg(
         *(total(stage).alias(stage) for stage in line_stages),
         F.count_if(bought).alias("summarised"),
         F.count_if(named).alias("named"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import all_labels, first_label
-from ordermill.operators.frames import stacked
+from ordermill.operators.frames import splittable, stacked
 from ordermill.operators.lines import STANDARD_RULE, SalesRule
 from ordermill.plans.ledger import FIRST_WATERMARK, dated_after
 from ordermill.scratch import materialize
@@ -64,7 +64,7 @@ def resubmitted_orders(
         groups = unsettled.groupBy(*alike).agg(
             F.min("order_id").alias("original_order_id"), F.count("*").alias("orders")
         )
-        suspects = unsettled.join(groups.where(F.col("orders") > 1), alike)
+        suspects = unsettled.join(splittable(groups.where(F.col("orders") > 1)), alike)
         suspects = suspects.where(F.col("order_id") > F.col("original_order_id"))
         suspects = materialize(suspects, "suspects")
         different = materialize(_differing_from_original(suspects, items), "collisions")

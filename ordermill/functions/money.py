@@ -18,7 +18,7 @@ def to_cents(price: Column) -> Column:
 
 def to_amount(cents: Column | str) -> Column:
     """Cents as the double nearest to the exact amount."""
-    return F.try_divide(cents, F.lit(100))
+    return F.try_divide(cents, F.lit(100.0))
 
 
 def amount_per(cents: Column | str, count: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -65,8 +66,13 @@ def outcome_counts(store: Store) -> DataFrame:
 
 
 def unchecked_shop(drop: Drop) -> Shop:
-    """The drop in its declared types, with nothing removed; unreadable values become null."""
-    return Shop(*(drop[table].select(typed_columns(table.fields)) for table in SOURCES.values()))
+    """The drop in its declared types, with nothing removed; unreadable values become null.
+
+    Quantities become decimals, so that no amount overflows however absurd it is.
+    """
+    shop = Shop(*(drop[table].select(typed_columns(table.fields)) for table in SOURCES.values()))
+    items = shop.order_items.withColumn("quantity", F.col("quantity").cast("decimal(10,0)"))
+    return replace(shop, order_items=items)
 
 
 def _load_table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.parsing import csv_fields, csv_value
 from ordermill.loading.bulk import quarantine_name
 from ordermill.operators.constraints import row_fault, typed_columns
+from ordermill.operators.frames import splittable
 from ordermill.operators.ordering import with_position
 from ordermill.schemas import CUSTOMERS, SIGNUP_LINES
 from ordermill.scratch import materialize
@@ -39,7 +40,7 @@ def screen_signups(lines: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     reason = F.coalesce("reason", F.when(F.col("line_id") > F.col("first_line"), "duplicate"))
-    judged = parsed.join(contested, "email", "left").withColumn("reason", reason)
+    judged = parsed.join(splittable(contested), "email", "left").withColumn("reason", reason)
     return judged.select(parsed.columns)
 
 

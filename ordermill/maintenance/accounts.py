@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import first_label
 from ordermill.loading.bulk import accepted_rows, quarantine_name, rejected_rows
 from ordermill.operators.constraints import LOADED, screen
-from ordermill.operators.frames import with_match
+from ordermill.operators.frames import splittable, with_match
 from ordermill.schemas import CUSTOMERS
 from ordermill.scratch import materialize
 from ordermill.session import concurrently
@@ -37,7 +37,7 @@ class Accounts:
         outcome = F.when((F.col("outcome") == LOADED) & taken, "email_taken")
         screened = materialize(
             screen(raw, CUSTOMERS, parents={})
-            .join(owners, "email", "left")
+            .join(splittable(owners), "email", "left")
             .select(*CUSTOMERS.columns, "copies", F.coalesce(outcome, "outcome").alias("outcome")),
             "screened",
         )
@@ -56,8 +56,8 @@ class Accounts:
         """All customers, each ``inserted``, ``updated`` or ``unchanged`` by ``batch``."""
         written = self.table.written_by(batch)
         replaced = self.table.lookup(written, before=batch)
-        rows = with_match(self.table.read(), written, CUSTOMERS.key, "written")
-        rows = with_match(rows, replaced, CUSTOMERS.key, "replaced")
+        rows = with_match(self.table.read(), written, CUSTOMERS.key, "written", unique=True)
+        rows = with_match(rows, replaced, CUSTOMERS.key, "replaced", unique=True)
         action = first_label(
             {"updated": F.col("replaced"), "inserted": F.col("written")}, otherwise="unchanged"
         )

@@ -50,8 +50,8 @@ class PricedSummary:
                 lambda: self.store.append(QUARANTINE, _refused(raw_products), batch),
             ],
         )
-        repriced = self.catalogue.written_by(batch)
-        products = with_match(self.catalogue.read(), repriced, PRODUCTS.key, "repriced")
+        products, repriced = self.catalogue.read(), self.catalogue.written_by(batch)
+        products = with_match(products, repriced, PRODUCTS.key, "repriced", unique=True)
         self.summary.upsert(_valued(sold_items, products).where("repriced"), batch)
 
     def restatement(self, batch: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.models.artifacts import report_quality, saved
 from ordermill.models.probabilities import fit_logistic, ranking_quality, with_probability
+from ordermill.operators.frames import splittable
 from ordermill.scratch import materialize
 from ordermill.sources.folder import FolderStore
 
@@ -29,10 +30,11 @@ def cancellation_probabilities(
     overall = orders.where(training).agg(*record).first()
     usual_share = (overall.cancelled + 1) / (overall.placed + 2)
 
+    records = splittable(orders.where(training).groupBy("customer_id").agg(*record))
     own_order, own_outcome = training.cast("long"), (training & F.col("label")).cast("long")
     described = materialize(
         orders.join(items.groupBy("order_id").count(), "order_id", "left")
-        .join(orders.where(training).groupBy("customer_id").agg(*record), "customer_id", "left")
+        .join(records, "customer_id", "left")
         .select(
             "order_id",
             "customer_id",

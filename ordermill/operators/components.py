@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import splittable
 from ordermill.scratch import materialize
 
 
@@ -26,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return splittable(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _skip_to_lowest(links: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def screen(raw: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) ->
 
     The outcome is the first that applies: the row's own fault; ``duplicate`` if a different
     faultless row shares one of its unique values, since nothing says which is right; ``orphan`` if
-    it points to a row that is not among ``parents``; otherwise ``loaded``.
+    it points to a row that is not among the loaded ``parents``; otherwise ``loaded``.
     """
     rows = raw.groupBy(*table.columns).agg(F.count("*").alias("copies"))
     rows = rows.withColumn("fault", row_fault(table.fields))
@@ -68,7 +68,8 @@ def screen(raw: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) ->
             rows = with_match(rows, repeated, field.name, f"shared_{field.name}")
             shared.append(F.col(f"shared_{field.name}"))
         if field.parent:
-            rows = with_match(rows, parents[field.parent], field.name, f"known_{field.name}")
+            parent = parents[field.parent]
+            rows = with_match(rows, parent, field.name, f"known_{field.name}", unique=True)
             orphaned.append(~F.col(f"known_{field.name}"))
     among_others = first_label({"duplicate": any_of(shared), "orphan": any_of(orphaned)}, LOADED)
     return rows.select(*table.columns, "copies", F.coalesce("fault", among_others).alias("outcome"))

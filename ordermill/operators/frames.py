@@ -53,7 +53,23 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
-def with_match(rows: DataFrame, others: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether any of ``others`` has the row's ``key``. A null key never matches."""
-    keys = others.select(key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(keys, key, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows among which one key may be hot.
+
+    Spark splits a hot join key only when both sides come straight from a shuffle, and an aggregate
+    on the join key would be joined where it lies. Rebalancing it first also shows Spark its final
+    size, so that a small one is broadcast.
+    """
+    return per_key.hint("rebalance")
+
+
+def with_match(
+    rows: DataFrame, others: DataFrame, key: str, flag: str, unique: bool = False
+) -> DataFrame:
+    """Add ``flag``: whether any of ``others`` has the row's ``key``. A null key never matches.
+
+    ``unique`` promises that ``others`` is a stored table in which no key repeats.
+    """
+    keys = others.select(key) if unique else splittable(others.select(key).distinct())
+    matched = rows.join(keys.withColumn(flag, F.lit(True)), key, "left")
+    return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -1,8 +1,9 @@
 """Row numbers, running totals, neighbours and exact quantiles for groups of any size.
 
 A plain window gives each group to one task, and a window without groups gives it the whole table.
-Here the rows are cut into even slices of the sort order, so a large group spans many slices. Each
-slice runs its own window, and takes what lies beyond its ends from a summary of the other slices.
+Here only groups that are known to be small take that way. The others are cut into even slices of
+the sort order; each slice runs its own window, and takes what lies beyond its ends from a summary
+of the other slices.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 
 from ordermill.scratch import materialize
 
+# The most rows of one group that a single task may be given.
+GROUP_ROWS_SETTING = "spark.ordermill.maxGroupRows"
+
+_DEFAULT_GROUP_ROWS = "50000"
 _SLICE = "_slice"
 
 
@@ -58,45 +63,30 @@ class Neighbour:
         return F.coalesce(within, beyond)["value"]
 
 
+Figure = SumBefore | Neighbour
+
+
 def in_order(
     rows: DataFrame,
     order_by: Sequence[Column | str],
     group_by: Sequence[str] = (),
-    **figures: SumBefore | Neighbour,
+    **figures: Figure,
 ) -> DataFrame:
     """Add a column for each of ``figures``. ``order_by`` ascends and must not tie in a group."""
-    # The slices' bounds come from a sample, so they are written down before they are used twice.
-    ranged = rows.repartitionByRange(*group_by, *order_by)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
-    elements = {name: figure.element(order_by) for name, figure in figures.items()}
-    stretch = (_SLICE, *group_by)
-
-    # Only a slice's first and last group can reach beyond it: at most two rows for each slice.
-    over_slices = Window.partitionBy(*group_by).orderBy(_SLICE)
-    beyond = (
-        sliced.groupBy(*stretch)
-        .agg(*(figure.of_slice(elements[name]).alias(name) for name, figure in figures.items()))
-        .select(
-            F.struct(*stretch).alias("_stretch"),
-            F.count("*").over(Window.partitionBy(*group_by)).alias("_slices"),
-            F.struct(
-                *(figure.over(F.col(name), over_slices).alias(name) for name, figure in figures.items())
-            ).alias("_beyond"),
-        )
-        .where(F.col("_slices") > 1)
-    )
-
-    over_rows = Window.partitionBy(*stretch).orderBy(*order_by)
-    within = sliced.withColumns(
-        {name: figure.over(elements[name], over_rows) for name, figure in figures.items()}
-    )
-    same_stretch = [F.col(name).eqNullSafe(F.col("_stretch")[name]) for name in stretch]
-    return within.join(F.broadcast(beyond), same_stretch, "left").select(
-        *rows.columns,
-        *(
-            figure.result(F.col(name), F.col("_beyond")[name]).alias(name)
-            for name, figure in figures.items()
-        ),
+    if not group_by:
+        return _across_slices(rows, order_by, group_by, figures)
+
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
+    rows = materialize(rows, "groups")
+    sizes = rows.groupBy(*group_by).agg(F.count("*").alias("_rows"))
+    crowded = sizes.where(F.col("_rows") > limit).select(F.struct(*group_by).alias("_group"))
+    if crowded.isEmpty():
+        return _in_one_window(rows, order_by, group_by, figures)
+
+    crowded, is_member = materialize(crowded, "crowded"), _same(group_by, "_group")
+    small, large = (rows.join(crowded, is_member, how) for how in ("left_anti", "left_semi"))
+    return _in_one_window(small, order_by, group_by, figures).union(
+        _across_slices(large, order_by, group_by, figures)
     )
 
 
@@ -126,3 +116,60 @@ def exact_quantiles(
         .groupBy(group)
         .agg(*(first_reaching(share).alias(name) for name, share in quantiles.items()))
     )
+
+
+def _in_one_window(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str],
+    figures: Mapping[str, Figure],
+) -> DataFrame:
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns(
+        {
+            name: figure.result(figure.over(figure.element(order_by), window), F.lit(None))
+            for name, figure in figures.items()
+        }
+    )
+
+
+def _across_slices(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str],
+    figures: Mapping[str, Figure],
+) -> DataFrame:
+    # The slices' bounds come from a sample, so they are written down before they are used twice.
+    ranged = rows.repartitionByRange(*group_by, *order_by)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+    stretch = (_SLICE, *group_by)
+    over_rows = Window.partitionBy(*stretch).orderBy(*order_by)
+    over_slices = Window.partitionBy(*group_by).orderBy(_SLICE)
+
+    per_slice, beyond, within, results = [], [], [], []
+    for name, figure in figures.items():
+        per_slice.append(figure.of_slice(figure.element(order_by)).alias(name))
+        beyond.append(figure.over(F.col(name), over_slices).alias(name))
+        within.append(figure.over(figure.element(order_by), over_rows).alias(name))
+        results.append(figure.result(F.col(name), F.col("_beyond")[name]).alias(name))
+
+    # Only a slice's first and last group can reach beyond it: at most two rows for each slice.
+    spanning = (
+        sliced.groupBy(*stretch)
+        .agg(*per_slice)
+        .select(
+            F.struct(*stretch).alias("_stretch"),
+            F.struct(*beyond).alias("_beyond"),
+            F.count("*").over(Window.partitionBy(*group_by)).alias("_slices"),
+        )
+        .where(F.col("_slices") > 1)
+    )
+    return (
+        sliced.select("*", *within)
+        .join(F.broadcast(spanning), _same(stretch, "_stretch"), "left")
+        .select(*rows.columns, *results)
+    )
+
+
+def _same(columns: Sequence[str], struct: str) -> list[Column]:
+    return [F.col(name).eqNullSafe(F.col(struct)[name]) for name in columns]

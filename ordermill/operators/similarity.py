@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import splittable
 from ordermill.operators.ordering import with_position
 from ordermill.scratch import materialize
 
@@ -28,10 +29,10 @@ def similar_customers(purchases: DataFrame, min_products: int, threshold: Fracti
     """
     members = materialize(purchases.select("customer_id", "product_id").distinct(), "purchases")
     sets = members.groupBy("customer_id").agg(F.count("*").alias("size"), *_sketch())
-    buyers = members.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    buyers = splittable(members.groupBy("product_id").agg(F.count("*").alias("buyers")))
     ranked = with_position(
         members.join(buyers, "product_id"), "position", ["buyers", "product_id"], ["customer_id"]
-    ).join(sets.where(F.col("size") >= min_products), "customer_id")
+    ).join(splittable(sets.where(F.col("size") >= min_products)), "customer_id")
 
     # Going through the smaller set of each pair is enough to count what the two share.
     shared = (

@@ -66,6 +66,7 @@ class Spec:
             key=f"{kind}_id",
             checks=_checks(spec.get("validation_checks", {}), kind),
             incremental=incremental,
+            skip_empty=incremental,
             # A shared ledger would let one job's run move another job's watermark.
             ledger_table=f"{table}_runs" if incremental else None,
         )

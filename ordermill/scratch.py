@@ -6,7 +6,6 @@ executor, and Spark plans the following joins from its real size.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.session import is_local
 from ordermill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,10 +22,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = _own_folder(shared)

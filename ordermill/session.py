@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,9 +12,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Without this, Spark leaves a hot join key in one task whenever a later aggregate could reuse
-# the join's partitioning.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# By default Spark tolerates a join partition of five times the median, and leaves even a larger one
+# in one task whenever a later aggregate could reuse the join's partitioning.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
+
+# A shuffled join skips sorting when every partition of one side is measured to be this small.
+_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 
 
 def build_session(
@@ -25,16 +33,22 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    apply_defaults(spark, SKEW_SETTINGS)
+    apply_defaults(spark, SKEW_SETTINGS | _JOIN_SETTINGS)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of ``settings`` that the session's owner has not chosen a value for."""
     for name, value in settings.items():

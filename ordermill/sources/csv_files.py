@@ -23,7 +23,14 @@ _RFC_4180 = {
 
 
 def write_csv_parts(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of part files, each with a header. Fully parallel."""
+    """Overwrite ``path`` with a folder of part files, each with a header. Fully parallel.
+
+    A folder that holds anything but an earlier export is refused, so a mistyped path loses nothing.
+    """
+    spark = rows.sparkSession
+    entries = files.list_names(spark, path) if files.is_folder(spark, path) else []
+    if not all(entry.lstrip(".").startswith(("part-", "_")) for entry in entries):
+        raise FileExistsError(f"{path} is a folder with other content than a CSV export")
     _spelled(rows).write.mode("overwrite").options(**_RFC_4180).csv(path, header=True)
 
 

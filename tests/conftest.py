@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ordermill.operators.ordering import GROUP_ROWS_SETTING
 from ordermill.scratch import SHARED_FOLDER_SETTING
 from ordermill.session import build_session
 from ordermill.sources.folder import FolderStore
@@ -22,7 +23,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving shows any zoneless timestamp that is read in it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
             # The tests' many tiny jobs never run long enough to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": (
@@ -44,6 +44,7 @@ def scattered(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(GROUP_ROWS_SETTING, "12")
     return session
 
 

@@ -180,7 +180,7 @@ def _products(dice: random.Random) -> Rows:
         (number, dice.choice(AWKWARD_NAMES), dice.choice(categories), Decimal(dice.choice(prices)))
         for number in range(1, 21)
         if number != 13
-    ]
+    ] + [(99, "Island", "Audio", Decimal("99999999.99"))]
 
 
 def _orders(dice: random.Random) -> Rows:
@@ -194,6 +194,7 @@ def _items(dice: random.Random, refunds: bool) -> Rows:
     quantities = (1, 1, 1, 1, 2, 2, 2, 5, 20, 101, 2_000_000_000) + (0, -1, -2, -20) * refunds
     lines = [(_hot_id(dice, 290), _hot_id(dice, 16), dice.choice(quantities)) for _ in range(2400)]
     lines += [(number, 2, 100) for number in (401, 402, 403, 403, 404, 404)]
+    lines += [(number, 99, 2**31 - 1) for number in range(2, 290)]
     return [(number, *line) for number, line in enumerate(lines, start=1)]
 
 

@@ -57,6 +57,15 @@ def test_csv_parts_have_a_header_and_no_exponents(spark, tmp_path):
     assert part.read_text() == "id,amount,flag,name\n1,123456789.5,,a\n2,10000000.0,True,b\n"
 
 
+def test_csv_parts_never_replace_a_folder_of_other_files(spark, tmp_path):
+    write_csv_parts(spark.range(1), str(tmp_path))
+    write_csv_parts(spark.range(2), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv_parts(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("count", [0, 1, len(ROWS)])
 def test_a_json_document_is_one_object_and_reads_back(scattered, small_splits, tmp_path, count):
     path = tmp_path / "report.json"

@@ -8,6 +8,7 @@ import pytest
 
 from ordermill.analytics import queries as analytics
 from ordermill.analytics.customers import ranked_categories
+from ordermill.operators.frames import with_match
 from ordermill.operators.summaries import customer_summary, customer_totals, product_summary
 from ordermill.plans.ledger import dated_after
 from ordermill.sources.shop import read_shop
@@ -55,20 +56,32 @@ def test_best_sellers_are_limited_before_the_shuffle(scattered, corner_shop, pla
     assert "row_number(), 10, Partial" in text
 
 
-def test_a_hot_order_is_split_across_tasks(scattered, awkward_shop, plan):
-    session = scattered.newSession()
+@pytest.fixture
+def skew_sensitive(spark):
+    """A session in which a few kilobytes make a partition large."""
+    session = spark.newSession()
     for name, value in {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "500",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "500",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }.items():
         session.conf.set(name, value)
-    shop = read_shop(session, awkward_shop)
+    return session
+
+
+def test_a_hot_order_is_split_across_tasks(skew_sensitive, awkward_shop, plan):
+    shop = read_shop(skew_sensitive, awkward_shop)
     spread_out = replace(
         shop, order_items=shop.order_items.repartition(4), products=shop.products.hint("broadcast")
     )
     ranked = ranked_categories(spread_out)
     ranked.collect()
-    assert "SortMergeJoin(skew=true)" in plan(ranked)
+    assert "Join(skew=true)" in plan(ranked)
+
+
+def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(skew_sensitive, plan):
+    rows = skew_sensitive.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    matched = with_match(rows, skew_sensitive.range(999).selectExpr("id % 99 key"), "key", "found")
+    assert sum(row.found for row in matched.collect()) == 10_066
+    assert "Join(skew=true)" in plan(matched)
