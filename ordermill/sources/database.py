@@ -1,9 +1,16 @@
-"""Tables in a SQL database, read and written in parallel over JDBC."""
+"""Tables in a SQL database, read and written in parallel over JDBC.
+
+Tasks never write to a published table. They fill a staging table, which one transaction then puts
+in its place or adds to it. So readers never see half a load, and a failed one changes nothing.
+"""
 
 from __future__ import annotations
 
+import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -17,6 +24,9 @@ from ordermill.sources.store import LOAD_ID, Store, checked_name
 
 _WRITE_ATTEMPTS = 3
 
+_RENAME = "ALTER TABLE {old} RENAME TO {new}"
+_DERBY_RENAME = "RENAME TABLE {old} TO {new}"
+
 
 class _KeyRange(NamedTuple):
     rows: int
@@ -28,7 +38,7 @@ class DatabaseStore(Store):
     """A database behind a JDBC URL.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most
-    ``max_connections`` tasks talk to the database for one table.
+    ``max_readers`` tasks read one table, and at most ``max_writers`` write one.
     """
 
     def __init__(
@@ -36,21 +46,25 @@ class DatabaseStore(Store):
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        max_connections: int = 32,
+        max_readers: int = 32,
+        max_writers: int = 16,
         rows_per_task: int = 250_000,
     ) -> None:
         super().__init__(spark)
         self.url = url
-        self.max_connections = max_connections
+        self.max_readers = max_readers
+        self.max_writers = max_writers
         self.rows_per_task = rows_per_task
         self.options = {
             "fetchsize": "10000",
             "batchsize": "10000",
             "preferTimestampNTZ": "true",
             # Derby holds text as CLOBs, which it cannot compare.
-            "pushDownPredicate": str(not url.startswith("jdbc:derby:")).lower(),
+            "pushDownPredicate": str(not _is_derby(url)).lower(),
             **(options or {}),
         }
+        # Tables load side by side, but statements on the database's catalog can deadlock.
+        self._one_at_a_time = threading.RLock()
 
     def exists(self, name: str) -> bool:
         with self._connection() as connection:
@@ -71,8 +85,10 @@ class DatabaseStore(Store):
         return self._select(f"({sql.strip().rstrip(';')}\n) source_query", key)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._create(name, rows)
-        self._insert_once(name, rows, "1 = 1")
+        with self._staged(name, rows) as stage:
+            retire = [f"DROP TABLE {name}"] if self.exists(name) else []
+            rename = _DERBY_RENAME if _is_derby(self.url) else _RENAME
+            self._execute(*retire, rename.format(old=stage, new=name.rpartition(".")[2]))
 
     def _scan(self, name: str, key: str | None) -> DataFrame:
         return self._select(checked_name(name), key)
@@ -80,15 +96,21 @@ class DatabaseStore(Store):
     def _add(self, name: str, rows: DataFrame, load_id: str | None) -> None:
         if rows.isEmpty():
             return
+        if load_id is not None:
+            rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         if not self.exists(name):
-            self._create(name, rows)
-        if load_id is None:
-            self._write(name, rows, "append")
+            self.replace(name, rows)
             return
-        if LOAD_ID not in (column.lower() for column in self._scan(name, None).columns):
-            self._execute(f"ALTER TABLE {name} ADD {LOAD_ID} VARCHAR(100)")
-        marked = rows.withColumn(LOAD_ID, F.lit(load_id))
-        self._insert_once(name, marked, f"{LOAD_ID} = '{load_id}'")
+
+        statements = []
+        if load_id is not None:
+            if LOAD_ID not in self._scan(name, None).columns:
+                self._add_load_column(name)
+            statements.append(f"DELETE FROM {name} WHERE {self._quoted(LOAD_ID)} = '{load_id}'")
+        columns = ", ".join(map(self._quoted, rows.columns))
+        with self._staged(name, rows) as stage:
+            statements.append(f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {stage}")
+            self._execute(*statements)
 
     def _select(self, relation: str, key: str | None) -> DataFrame:
         whole = self.spark.read.jdbc(self.url, relation, properties=self.options)
@@ -106,16 +128,14 @@ class DatabaseStore(Store):
         Equal steps between the lowest and highest id would leave one task with nearly all rows
         when a few ids lie far out. So the fullest range is halved until all are small enough.
         """
-        with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        column = f"{quote}{key}{quote}"
+        column = self._quoted(key)
 
         def measure(condition: str) -> _KeyRange:
             figures = f"COUNT(*), MIN({column}), MAX({column})"
             return _KeyRange(*self._numbers(f"SELECT {figures} FROM {relation} WHERE {condition}"))
 
         ranges = [measure(f"{column} IS NOT NULL")]
-        while len(ranges) < self.max_connections:
+        while len(ranges) < self.max_readers:
             fullest = max((part for part in ranges if part.low < part.high), default=None)
             if fullest is None or fullest.rows <= self.rows_per_task:
                 break
@@ -133,31 +153,65 @@ class DatabaseStore(Store):
             f"{column} >= {cuts[-1]}",
         ]
 
-    def _create(self, name: str, like: DataFrame) -> None:
-        """Start an empty table. All its columns take nulls, so a narrower append can follow."""
-        self._write(name, no_rows(self.spark, like.schema), "overwrite")
+    @contextmanager
+    def _staged(self, name: str, rows: DataFrame) -> Iterator[str]:
+        """A new table beside ``name`` that holds exactly ``rows``, for the length of a block.
 
-    def _insert_once(self, name: str, rows: DataFrame, condition: str) -> None:
-        """Make ``rows`` the table's rows that meet ``condition``.
+        All its columns take nulls, so a narrower append can follow once it has become the table.
+        """
+        schema, dot, _ = checked_name(name).rpartition(".")
+        stage = f"{schema}{dot}stage_{uuid.uuid4().hex[:16]}"
+        with self._one_at_a_time:
+            self._write(stage, no_rows(self.spark, rows.drop(LOAD_ID).schema), "error")
+        try:
+            if LOAD_ID in rows.columns:
+                self._add_load_column(stage)
+            self._fill(stage, rows)
+            yield stage
+        finally:
+            if self.exists(stage):
+                self._execute(f"DROP TABLE {stage}")
+
+    def _fill(self, stage: str, rows: DataFrame) -> None:
+        """Insert ``rows`` once each.
 
         A task that commits and then loses its executor is run again and inserts its rows twice.
         The count shows this, and the insert starts over.
         """
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            self._execute(f"DELETE FROM {name} WHERE {condition}")
-            self._write(name, rows, "append")
-            if self._numbers(f"SELECT COUNT(*) FROM {name} WHERE {condition}") == [expected]:
+            self._write(stage, rows, "append")
+            if self._numbers(f"SELECT COUNT(*) FROM {stage}") == [expected]:
                 return
-        raise RuntimeError(f"table {name} did not receive exactly {expected} rows")
+            self._execute(f"TRUNCATE TABLE {stage}")
+        raise RuntimeError(f"the database did not receive exactly {expected} rows")
+
+    def _add_load_column(self, name: str) -> None:
+        self._execute(f"ALTER TABLE {name} ADD {self._quoted(LOAD_ID)} VARCHAR(100)")
+
+    def _quoted(self, column: str) -> str:
+        return f"{self._quote}{column.replace(self._quote, self._quote * 2)}{self._quote}"
+
+    @cached_property
+    def _quote(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        options = {**self.options, "numPartitions": str(self.max_connections)}
+        options = {**self.options, "numPartitions": str(self.max_writers)}
         rows.write.jdbc(self.url, checked_name(name), mode=mode, properties=options)
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(sql)
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    connection.createStatement().executeUpdate(sql)
+            except Exception:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _numbers(self, sql: str) -> list[int]:
         with self._connection() as connection:
@@ -171,5 +225,10 @@ class DatabaseStore(Store):
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        connect = java.sql.DriverManager.getConnection
+        with self._one_at_a_time, closing(connect(self.url, properties)) as connection:
             yield connection
+
+
+def _is_derby(url: str) -> bool:
+    return url.startswith("jdbc:derby:")

@@ -1,8 +1,10 @@
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ordermill.loading.extract import copy_shop
@@ -44,7 +46,7 @@ def test_replace_changes_the_schema_and_keeps_values_exactly(spark, reopen):
 
 
 def test_append_goes_by_column_name(spark, reopen):
-    reopen().replace("things", spark.range(1).select("id", F.lit("a").alias("x"), F.lit(1).alias("y")))
+    reopen().replace("things", spark.range(1).selectExpr("id", "'a' AS x", "1 AS y"))
     reopen().append("things", frame(spark, [("b", 5)], "x string, id long"))
     assert rows_of(reopen().read("things")) == [(0, "a", 1), (5, "b", None)]
     with pytest.raises(SchemaError, match="no column z"):
@@ -134,8 +136,42 @@ def test_rows_that_a_retried_task_inserts_twice_are_noticed(spark, database_url,
     assert rows_of(database.read("things")) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("failing", ["_fill", "_execute"])
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_failed_database_write_changes_nothing(spark, database_url, monkeypatch, write, failing):
+    database = DatabaseStore(spark, database_url)
+    database.append("things", spark.range(2), "one")
+    fill, execute = database._fill, database._execute
+
+    def fail_after_filling(stage, rows):
+        fill(stage, rows)
+        execute("NOT SQL")
+
+    def fail_at_the_end_of_the_swap(*statements):
+        execute(*statements, *["NOT SQL"] * (len(statements) > 1))
+
+    failures = {"_fill": fail_after_filling, "_execute": fail_at_the_end_of_the_swap}
+    monkeypatch.setattr(database, failing, failures[failing])
+    writes = {"replace": database.replace, "append": partial(database.append, load_id="one")}
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        writes[write]("things", spark.range(5, 9))
+    assert rows_of(database.read("things")) == [(0,), (1,)]
+    tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert rows_of(tables) == [("THINGS",)]
+
+
+def test_a_database_table_may_lie_in_another_schema(spark, database_url):
+    database = DatabaseStore(spark, database_url)
+    for _ in range(2):
+        database.replace("marts.things", spark.range(1))
+        database.append("marts.things", spark.range(1, 2), "one")
+    assert rows_of(database.read("marts.things")) == [(0,), (1,)]
+    assert not database.exists("things")
+
+
 def test_a_connection_url_becomes_a_jdbc_url_without_its_credentials(spark):
     # The credentials are made up for the test.
-    database = open_store(spark, "postgresql+psycopg://shop:p%40ss@db.example.test:5432/sales?ssl=1")
+    url = "postgresql+psycopg://shop:p%40ss@db.example.test:5432/sales?ssl=1"
+    database = open_store(spark, url)
     assert database.url == "jdbc:postgresql://db.example.test:5432/sales?ssl=1"
     assert (database.options["user"], database.options["password"]) == ("shop", "p@ss")
