@@ -78,7 +78,8 @@ def centrality(lines: DataFrame, steps: int, tile_size: int = TILE_SIZE) -> Data
     with cached(flows.repartition("product_id")) as flows:
         for step in range(1, steps + 1):
             inflows = flows.join(scores, "product_id").select(
-                F.col("target").alias("product_id"), (F.col("score") * F.col("part")).alias("inflow")
+                F.col("target").alias("product_id"),
+                (F.col("score") * F.col("part")).alias("inflow"),
             )
             if baskets.giant_sizes:
                 inflows = inflows.union(_inflows_from_giants(nodes, scores, baskets))

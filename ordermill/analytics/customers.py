@@ -61,7 +61,8 @@ def rfm_scores(shop: Shop, as_of: date) -> DataFrame:
         "monetary_score": F.col("cents"),
     }
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    cuts = {name: cut for name, *cut in exact_quantiles(values, "score", "merit", _QUINTILES).collect()}
+    quintiles = exact_quantiles(values, "score", "merit", _QUINTILES)
+    cuts = {name: cut for name, *cut in quintiles.collect()}
 
     def score(name: str) -> Column:
         return sum(((merits[name] > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1))

@@ -1,4 +1,4 @@
-"""Estimates from small, mergeable summaries, for questions whose exact answer costs a big shuffle."""
+"""Estimates from small, mergeable summaries, where the exact answer costs a big shuffle."""
 
 from __future__ import annotations
 

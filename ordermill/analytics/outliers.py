@@ -12,9 +12,9 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.money import to_amount
 from ordermill.operators.lines import SalesRule, order_totals, valid_lines
 from ordermill.operators.ordering import exact_quantiles
-from ordermill.operators.outliers import Spread
+from ordermill.operators.outliers import Spread, stored_with_spread
 from ordermill.operators.summaries import customer_totals
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_and_measure
 from ordermill.sources.shop import Shop
 
 _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
@@ -25,8 +25,7 @@ _FENCE_RANGES = 3
 
 def big_spenders(shop: Shop) -> DataFrame:
     """The customers whom the summaries flag, with the statistics that flag them."""
-    revenue = _customer_revenue(shop)
-    spread = Spread.of(revenue)
+    revenue, spread = _customer_revenue(shop)
     mean, stddev, amount = _double(spread.mean), _double(spread.stddev), to_amount("cents")
     return revenue.where(spread.is_outlier(F.col("cents"))).select(
         "customer_id",
@@ -44,18 +43,22 @@ def clipped_spenders(shop: Shop, max_passes: int) -> DataFrame:
     A giant account inflates the deviation and so hides the next ones. Whoever remains is everyone
     under the last threshold, so each pass is one filtered aggregate.
     """
-    revenue = remaining = _customer_revenue(shop)
+    revenue, overall = _customer_revenue(shop)
     cents = F.col("cents")
-    removals, previous = [], None
-    for number in range(1, max_passes + 1):
+    remaining, passes = revenue, [overall]
+    while len(passes) < max_passes:
+        remaining = remaining.where(~passes[-1].is_outlier(cents))
         spread = Spread.of(remaining)
-        if spread == previous:
+        if spread == passes[-1]:
             break
+        passes.append(spread)
+
+    removals = []
+    for number, spread in enumerate(passes, start=1):
         removal = F.struct(
             F.lit(number).alias("removed_in_round"), _double(spread.threshold).alias("threshold")
         )
         removals.append(F.when(spread.is_outlier(cents), removal))
-        remaining, previous = remaining.where(~spread.is_outlier(cents)), spread
     return (
         revenue.withColumn("removal", F.coalesce(*removals))
         .where(F.col("removal").isNotNull())
@@ -85,8 +88,8 @@ def category_big_spenders(shop: Shop) -> DataFrame:
 
 
 def cap_sensitivity(shop: Shop, caps: Sequence[int]) -> DataFrame:
-    """Lines, orders, buyers, revenue and outliers under each quantity cap, reading the items once."""
-    per_order, per_customer = {}, []
+    """Lines, orders, buyers, revenue and outliers under each cap, reading the items once."""
+    per_order, per_customer, overall = {}, [], {}
     for n, cap in enumerate(caps):
         within = SalesRule(quantity_max=cap).within_cap
         lines, cents = f"lines_{n}", f"cents_{n}"
@@ -96,28 +99,29 @@ def cap_sensitivity(shop: Shop, caps: Sequence[int]) -> DataFrame:
             F.count(cents).alias(f"orders_{n}"),
             F.sum(cents).alias(cents),
         ]
+        overall |= Spread.aggregates(cents)
     orders = order_totals(shop, SalesRule(quantity_max=max(caps)), **per_order)
-    customers = materialize(orders.groupBy("customer_id").agg(*per_customer), "capped-totals")
-    moments = customers.agg(*(Spread.aggregate(F.col(f"cents_{n}")) for n in range(len(caps))))
-    spreads = [Spread.from_row(row) for row in moments.first()]
+    customers, values = materialize_and_measure(
+        orders.groupBy("customer_id").agg(*per_customer), "capped-totals", **overall
+    )
 
     def figures(n: int) -> Column:
-        cents = F.col(f"cents_{n}")
+        cents, spread = F.col(f"cents_{n}"), Spread.from_values(values, f"cents_{n}")
         return F.struct(
             F.lit(caps[n]).alias("quantity_max"),
             total(f"lines_{n}").alias("line_count"),
             total(f"orders_{n}").alias("total_orders"),
             F.count(cents).alias("buyer_count"),
             to_amount(total(cents)).alias("total_revenue"),
-            F.count_if(spreads[n].is_outlier(cents)).alias("outlier_count"),
+            F.count_if(spread.is_outlier(cents)).alias("outlier_count"),
         )
 
     each_cap = F.array(*map(figures, range(len(caps))))
     return customers.agg(each_cap.alias("caps")).select(F.inline("caps"))
 
 
-def _customer_revenue(shop: Shop) -> DataFrame:
-    return materialize(customer_totals(shop).select("customer_id", "cents"), "revenue")
+def _customer_revenue(shop: Shop) -> tuple[DataFrame, Spread]:
+    return stored_with_spread(customer_totals(shop).select("customer_id", "cents"))
 
 
 def _double(value: float | None) -> Column:

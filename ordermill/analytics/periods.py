@@ -1,29 +1,21 @@
-"""Reports by day, week and month."""
+"""Sales by day and by month."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.labels import first_label
 from ordermill.functions.money import to_amount
-from ordermill.functions.times import month_of, seconds_between, week_of
-from ordermill.operators.changes import entry_times
-from ordermill.operators.frames import splittable
-from ordermill.operators.lines import item_totals, valid_lines
-from ordermill.operators.ordering import exact_quantiles
+from ordermill.functions.times import month_of, months_apart
+from ordermill.operators.lines import item_totals, order_totals, valid_lines
 from ordermill.schemas import ORDER_STATUSES
-from ordermill.scratch import materialize
 from ordermill.sources.shop import Shop
 
 # Fifty-two weeks back is the same weekday a year before.
 YEAR_IN_DAYS = 364
 
-_WAIT_QUANTILES = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
-
 
 def grain() -> Column:
     """The name of a row's level, where a null ``order_month`` or ``category`` stands for all."""
@@ -95,30 +87,42 @@ def status_mix(shop: Shop) -> DataFrame:
     )
 
 
-def shipping_waits(changes: DataFrame) -> DataFrame:
-    """For each week's new orders, the mean, median and 90th percentile of hours until shipping."""
-    entered, changed = F.col("entered_at"), F.col("changed_at")
-    entries = entry_times(changes).withColumn("entry_week", week_of(entered))
-    waits = materialize(
-        changes.where(F.col("status") == "shipped")
-        .join(splittable(entries), "order_id")
-        .where(changed >= entered)
-        .groupBy("order_id", "entry_week")
-        .agg(F.min(seconds_between(entered, changed)).alias("seconds"))
-        .drop("order_id"),
-        "waits",
-    )
-    weeks = entries.groupBy("entry_week").agg(F.count("*").alias("orders_entered"))
-    shipped = waits.groupBy("entry_week").agg(
-        F.count("*").alias("shipped"), (F.sum("seconds").cast("double") / F.count("*")).alias("mean")
+def revenue_bridge(shop: Shop) -> DataFrame:
+    """What takes each month's revenue from the month before's to its own, by kind of customer.
+
+    ``new`` customers buy for the first time, and ``returning`` ones after a month or more without.
+    Those who bought in both months are ``growing`` or ``shrinking``, and the rest have ``lapsed``.
+    The five changes add up exactly to the difference between the two months.
+    """
+    month, cents = F.col("order_month"), F.col("cents")
+    # A customer has one row for each month by now, however much they have bought.
+    history = Window.partitionBy("customer_id").orderBy(month)
+    spending = (
+        order_totals(shop)
+        .groupBy("customer_id", month_of("order_date").alias("order_month"))
+        .agg(F.sum(cents).alias("cents"))
+        .withColumns(
+            {
+                "gap": months_apart(F.lag(month).over(history), month),
+                "rise": cents - F.lag(cents).over(history),
+                "stays": months_apart(month, F.lead(month).over(history)).eqNullSafe(1),
+            }
+        )
     )
-    quantiles = exact_quantiles(waits, "entry_week", "seconds", _WAIT_QUANTILES)
-    return weeks.join(shipped.join(quantiles, "entry_week"), "entry_week", "left").select(
-        "entry_week",
-        "orders_entered",
-        F.zeroifnull("shipped").alias("orders_shipped"),
-        *(
-            (F.col(name).cast("double") / 3600).alias(f"{name}_hours")
-            for name in ("mean", *_WAIT_QUANTILES)
-        ),
+    gap, rise = F.col("gap"), F.col("rise")
+    # A month's spending shows in that month, and once more as the starting point of the next.
+    carried = F.col("months_on") == 1
+    figures = {
+        "previous_revenue": total(cents, where=carried),
+        "from_new": total(cents, where=~carried & gap.isNull()),
+        "from_returning": total(cents, where=~carried & (gap > 1)),
+        "from_growing": total(rise, where=~carried & (gap == 1) & (rise > 0)),
+        "from_shrinking": total(rise, where=~carried & (gap == 1) & (rise < 0)),
+        "from_lapsed": total(-cents, where=carried & ~F.col("stays")),
+        "revenue": total(cents, where=~carried),
+    }
+    return (
+        spending.withColumn("months_on", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months(month, "months_on").alias("order_month"))
+        .agg(*(to_amount(figure).alias(name) for name, figure in figures.items()))
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from ordermill.analytics import (
     customers,
     estimates,
     identities,
+    lifecycle,
     outliers,
     periods,
     products,
 )
+from ordermill.operators.changes import orders_as_of
 from ordermill.operators.lines import valid_lines
 from ordermill.operators.similarity import similar_customers
+from ordermill.operators.summaries import customer_summary
 from ordermill.schemas import ORDER_CHANGES, ORDER_ITEMS
 from ordermill.sources.locations import output_store, read_table
 from ordermill.sources.shop import read_sales, read_shop
@@ -34,6 +38,14 @@ def customer_category_revenue(
     return store.read("customer_category_revenue")
 
 
+def customer_summary_as_of(
+    spark: SparkSession, source: str, moment: datetime = datetime(2025, 1, 15)
+) -> DataFrame:
+    """Show the customer summary for the orders as they stood at ``moment``, at current prices."""
+    shop, changes = read_shop(spark, source), read_table(spark, source, ORDER_CHANGES)
+    return customer_summary(replace(shop, orders=orders_as_of(shop.orders, changes, moment)))
+
+
 def customer_rfm(spark: SparkSession, source: str, as_of: date = date(2024, 12, 31)) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, number of orders and revenue."""
     return customers.rfm_scores(read_sales(spark, source), as_of)
@@ -108,9 +120,24 @@ def monthly_status_mix(spark: SparkSession, source: str) -> DataFrame:
     return periods.status_mix(read_sales(spark, source))
 
 
+def monthly_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Explain each month's change in revenue by new, returning, steady and lapsed customers."""
+    return periods.revenue_bridge(read_sales(spark, source))
+
+
 def fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
     """Measure how long each week's new orders took to ship."""
-    return periods.shipping_waits(read_table(spark, source, ORDER_CHANGES))
+    return lifecycle.shipping_waits(read_table(spark, source, ORDER_CHANGES))
+
+
+def status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """Count the moves between order statuses, and mark those that lose or regain revenue."""
+    return lifecycle.transitions(read_table(spark, source, ORDER_CHANGES))
+
+
+def daily_order_backlog(spark: SparkSession, source: str) -> DataFrame:
+    """Track, day by day, the orders and revenue that are counted but not yet shipped."""
+    return lifecycle.backlog(read_sales(spark, source), read_table(spark, source, ORDER_CHANGES))
 
 
 def top_products_per_category(spark: SparkSession, source: str, places: int = 10) -> DataFrame:

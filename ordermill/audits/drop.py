@@ -32,12 +32,11 @@ def null_counts(drop: Drop) -> DataFrame:
             (nulls == 0).alias("passed"),
         )
 
-    return stacked(
-        raw.agg(
-            F.array(*(counts(table, field) for field in table.fields if field.required)).alias("all")
-        )
-        for table, raw in drop.items()
-    ).select(F.inline("all"))
+    def all_counts(table: Table, raw: DataFrame) -> DataFrame:
+        required = [counts(table, field) for field in table.fields if field.required]
+        return raw.agg(F.array(*required).alias("columns")).select(F.inline("columns"))
+
+    return stacked(all_counts(table, raw) for table, raw in drop.items())
 
 
 def repeated_keys(drop: Drop) -> DataFrame:

@@ -7,29 +7,35 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.labels import first_label
+from ordermill.functions.times import month_of
 from ordermill.operators.frames import row_counts, with_match
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, item_totals, with_prices
-from ordermill.operators.outliers import Spread
-from ordermill.scratch import materialize
+from ordermill.operators.outliers import stored_with_spread
 from ordermill.sources.shop import Shop
 
 
 def dropped_lines(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     """Every item that the summary does not count, with the first ``reason`` and its value."""
-    orders = with_match(shop.orders, shop.customers, "customer_id", "known_customer", unique=True)
-    reason = first_label(
-        {
-            "unknown_order": F.col("known_customer").isNull(),
-            "unknown_product": F.col("unit_price").isNull(),
-            "cancelled": ~rule.order_counts,
-            "over_cap": ~rule.within_cap,
-            "unknown_customer": ~F.col("known_customer"),
-        }
+    dropped = _with_reason(shop, rule).where(F.col("reason").isNotNull())
+    return dropped.select(*shop.order_items.columns, "reason", F.col("line_total").cast("double"))
+
+
+def control_totals(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
+    """All items by month and ``outcome``: ``summarised``, or the reason why they are not.
+
+    Every item counts once, and the summarised amounts add up to the customer summary's revenue.
+    An item of an unknown order has no month, and one of an unknown product no amount.
+    """
+    outcome = F.coalesce("reason", F.lit("summarised")).alias("outcome")
+    return (
+        _with_reason(shop, rule)
+        .groupBy(month_of("order_date").alias("order_month"), outcome)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("total_quantity"),
+            F.sum("line_total").cast("double").alias("amount"),
+        )
     )
-    lines = with_prices(shop.order_items.join(orders, "order_id", "left"), shop.products, "left")
-    return lines.select(
-        *shop.order_items.columns, reason.alias("reason"), F.col("line_total").cast("double")
-    ).where(F.col("reason").isNotNull())
 
 
 def dropped_customers(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
@@ -61,7 +67,7 @@ def dropped_customers(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
 
 
 def rows_per_stage(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
-    """The ``row_count`` left after each ``stage`` of the flagged refresh, joining the items once."""
+    """The ``row_count`` left after each ``stage`` of the flagged refresh, in one join."""
     # Entry errors are counted but not valued.
     items = shop.order_items.withColumn("quantity", F.when(rule.within_cap, F.col("quantity")))
     per_order = (
@@ -80,23 +86,39 @@ def rows_per_stage(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
         "not_cancelled": total("priced", where=rule.order_counts),
         "within_cap": total("valid", where=rule.order_counts),
     }
-    per_customer = materialize(
+    per_customer = (
         per_order.join(shop.orders, "order_id")
         .groupBy("customer_id")
         .agg(
-            total("cents", where=rule.order_counts).alias("cents"),
+            F.sum(F.when(rule.order_counts, F.col("cents"))).alias("cents"),
             *(count.alias(stage) for stage, count in line_stages.items()),
-        ),
-        "stages",
+        )
+    )
+    # Whoever has no valid line has null cents, and so no part in the spread.
+    per_customer, spread = stored_with_spread(
+        with_match(per_customer, shop.customers, "customer_id", "known", unique=True)
     )
     bought = F.col("within_cap") > 0
     named = bought & F.col("known")
-    flagged = named & Spread.of(per_customer.where(bought)).is_outlier(F.col("cents"))
-    counts = with_match(per_customer, shop.customers, "customer_id", "known", unique=True).agg(
+    counts = per_customer.agg(
         *(total(stage).alias(stage) for stage in line_stages),
         F.count_if(bought).alias("summarised"),
         F.count_if(named).alias("named"),
-        F.count_if(flagged).alias("flagged"),
+        F.count_if(named & spread.is_outlier(F.col("cents"))).alias("flagged"),
     )
     extracted = row_counts(shop.tables).withColumnRenamed("table_name", "stage")
     return extracted.unionByName(counts.unpivot([], counts.columns, "stage", "row_count"))
+
+
+def _with_reason(shop: Shop, rule: SalesRule) -> DataFrame:
+    """Every item, priced, with the first ``reason`` for which the summary drops it, if any."""
+    orders = with_match(shop.orders, shop.customers, "customer_id", "known_customer", unique=True)
+    reasons = {
+        "unknown_order": F.col("known_customer").isNull(),
+        "unknown_product": F.col("unit_price").isNull(),
+        "cancelled": ~rule.order_counts,
+        "over_cap": ~rule.within_cap,
+        "unknown_customer": ~F.col("known_customer"),
+    }
+    lines = with_prices(shop.order_items.join(orders, "order_id", "left"), shop.products, "left")
+    return lines.withColumn("reason", first_label(reasons))

@@ -21,7 +21,7 @@ def implausible_orders(
     today: date,
     rule: SalesRule = STANDARD_RULE,
 ) -> DataFrame:
-    """One row for each order and ``problem`` that makes it unlikely or keeps it out of summaries."""
+    """One row for each order and ``problem`` that makes it unlikely or keeps it uncounted."""
     smallest = items.groupBy("order_id").agg(F.min("quantity").alias("quantity"))
     problems = {
         "no_items": F.col("quantity").isNull(),

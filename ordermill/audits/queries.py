@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.audits import drop, losses, orders, watermarks
+from ordermill.audits import drift, drop, losses, orders, watermarks
 from ordermill.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, RUN_LEDGER
 from ordermill.sources.locations import output_store, read_table, read_tables
 from ordermill.sources.shop import read_drop, read_sales, read_shop
@@ -42,6 +42,12 @@ def audit_types(spark: SparkSession, source: str) -> DataFrame:
     return drop.values_of_wrong_type(read_drop(spark, source))
 
 
+def audit_distribution_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how far a file drop's values are distributed differently from the stored ones."""
+    raw = read_drop(spark, source)
+    return drift.distribution_drift(dict(zip(raw, read_tables(spark, source, *raw))), raw)
+
+
 def audit_order_consistency(
     spark: SparkSession, source: str, today: date = date(2024, 12, 31)
 ) -> DataFrame:
@@ -69,6 +75,11 @@ def excluded_lines(spark: SparkSession, source: str, output_dir: str | None = No
     return store.read("excluded_lines")
 
 
+def revenue_control_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Tie each month's ordered value to the published revenue, by what became of every line."""
+    return losses.control_totals(read_shop(spark, source))
+
+
 def customers_without_revenue(spark: SparkSession, source: str) -> DataFrame:
     """List the registered customers that the summary leaves out, and why."""
     return losses.dropped_customers(read_shop(spark, source))

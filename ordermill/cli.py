@@ -28,6 +28,8 @@ from ordermill.plans.runner import Destination, run_job
 from ordermill.plans.settings import SettingsError, read_settings
 from ordermill.plans.spec import Spec
 from ordermill.session import build_session
+from ordermill.sources import files
+from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store, output_store
 from ordermill.sources.shop import Shop, read_drop
 from ordermill.sources.store import SchemaError, Store
@@ -113,9 +115,17 @@ def _open(given: argparse.Namespace) -> tuple[Store, Destination]:
     destination = Destination.beside(source, given.output, given.single_csv)
     if given.target:
         destination = replace(destination, store=open_store(source.spark, given.target, options))
+    _require_apart(source, destination.store)
     return source, destination
 
 
+def _require_apart(source: Store, target: Store) -> None:
+    """Some jobs write tables named like their sources, which would replace them in one folder."""
+    if isinstance(source, FolderStore) and isinstance(target, FolderStore):
+        if files.same_path(source.spark, source.folder, target.folder):
+            raise SettingsError(f"{target.folder} is the source; tables must go to another folder")
+
+
 def _publish(given: argparse.Namespace) -> bool:
     source, destination = _open(given)
     if given.job.incremental:
@@ -181,6 +191,7 @@ def _query(given: argparse.Namespace) -> bool:
 
     spark = build_session()
     store, table = output_store(spark, given.output), f"{given.name}_result"
+    _require_apart(open_store(spark, given.source), store)
     store.replace(table, query(spark, given.source, **values))
     log.info("wrote %d rows to %s", store.read(table).count(), store.path(table))
     return True

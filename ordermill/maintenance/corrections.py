@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import to_amount
+from ordermill.operators.frames import summed
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, order_totals
 from ordermill.operators.summaries import customer_totals
 from ordermill.scratch import cached
@@ -36,9 +37,10 @@ class CorrectedTotals:
             (F.col("sign") * F.col("cents")).alias("cents"),
         )
         moved = (F.col("total_orders") != 0) | (F.col("cents") != 0)
-        with cached(_summed(signed.dropna(subset="customer_id")).where(moved)) as differences:
+        net = summed(signed.dropna(subset="customer_id"), "customer_id")
+        with cached(net.where(moved)) as differences:
             stored = self.table.lookup(differences, before=batch)
-            corrected = _summed(stored.unionByName(differences))
+            corrected = summed(stored.unionByName(differences), "customer_id")
             self.table.upsert(corrected, batch, remove=F.col("total_orders") == 0)
 
     def adjustments(self, batch: str) -> DataFrame:
@@ -53,9 +55,3 @@ class CorrectedTotals:
             to_amount("new_cents").alias("new_revenue"),
             to_amount(F.col("new_cents") - old_cents).alias("adjustment"),
         )
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("customer_id").agg(
-        F.sum("total_orders").alias("total_orders"), F.sum("cents").alias("cents")
-    )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.changes import latest_changes, revisions
+from ordermill.operators.changes import latest_changes
+from ordermill.operators.frames import signed_difference
 from ordermill.schemas import ORDERS
 from ordermill.sources.folder import FolderStore
 
@@ -35,9 +36,19 @@ class OrderBook:
         latest = latest_changes(changes).join(applied, "order_id", "left")
         self.table.upsert(latest.where(newer), batch)
 
-    def orders(self, before: str | None = None) -> DataFrame:
-        return self.table.read(before).where(~F.col("deleted")).drop("deleted")
+    def orders(self) -> DataFrame:
+        return _existing(self.table.read())
 
     def revisions(self, batch: str) -> DataFrame:
-        """What an applied batch did to the orders, as signed rows."""
-        return revisions(self.orders(before=batch), self.table.written_by(batch))
+        """What an applied batch did, as order rows with a ``sign``.
+
+        Any sum over orders is corrected by adding the signed sum over these.
+        """
+        written = self.table.written_by(batch)
+        replaced = self.table.lookup(written, before=batch)
+        old, new = (_existing(rows).select(ORDERS.columns) for rows in (replaced, written))
+        return signed_difference(old, new)
+
+
+def _existing(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("deleted")).drop("deleted")

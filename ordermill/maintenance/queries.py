@@ -77,8 +77,9 @@ def order_status_history(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each order's statuses with the periods in which they held."""
+    periods = status_periods(read_table(spark, source, ORDER_CHANGES))
     store = output_store(spark, output_dir)
-    store.replace("order_status_history", status_periods(read_table(spark, source, ORDER_CHANGES)))
+    store.replace("order_status_history", periods.drop("next_status"))
     return store.read("order_status_history")
 
 

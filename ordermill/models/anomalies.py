@@ -104,8 +104,8 @@ def _evidence(signal: str, typical: Column) -> Column:
 def _normal_behaviour(behaviour: DataFrame) -> DataFrame:
     """One row: each signal's ``typical`` rate, and the ``centre`` and ``deviation`` of evidence."""
     # Half a count keeps the typical rate above zero where most customers have none.
-    rates = {name: (F.col(count) + 0.5) / (F.col(units) + 1) for name, (count, units) in SIGNALS.items()}
-    medians = behaviour.agg(*(F.percentile_approx(rate, 0.5) for rate in rates.values())).first()
+    rates = [(F.col(count) + 0.5) / (F.col(units) + 1) for count, units in SIGNALS.values()]
+    medians = behaviour.agg(*(F.percentile_approx(rate, 0.5) for rate in rates)).first()
 
     def normal(signal: str, median: float | None) -> Column:
         typical = F.lit(median).cast("double")

@@ -47,7 +47,7 @@ def revenue_forecast(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
     past, present = _snapshots(shop, cutoff)
     features = [F.col(span) * F.col("order_value") for span in _AGE_SPANS]
     model = saved(_fit_revenue(past, features), store, "customer_value")
-    predicted = F.round(F.greatest("prediction", F.lit(0.0)), 2)
+    predicted = F.round(F.greatest("prediction", F.lit(0.0)), 2).alias("predicted_revenue")
     scored = model.transform(with_features(present, features))
 
     actual = F.col("next_quarter_revenue")
@@ -59,11 +59,11 @@ def revenue_forecast(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
         F.sum(actual).alias("true_total"),
     )
     report_quality(store, "customer_value", quality.first().asDict())
-    return scored.select("customer_id", "last_quarter_revenue", predicted.alias("predicted_revenue"))
+    return scored.select("customer_id", "last_quarter_revenue", predicted)
 
 
 def _fit_revenue(past: DataFrame, features: list[Column]) -> LinearRegressionModel:
-    # Big accounts vary the most, and unweighted squares would let one of them set every coefficient.
+    # Big accounts vary the most, and unweighted squares would let one set every coefficient.
     weight = 1 / (1 + F.abs("order_value") + F.abs(sum(features)))
     examples = with_features(past, features).select(
         F.col("next_quarter_revenue").alias("label"), weight.alias("weight"), "features"

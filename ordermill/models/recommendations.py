@@ -99,6 +99,7 @@ def _candidates(history: DataFrame, shelves: DataFrame, offers: int) -> DataFram
 
 
 def _best(candidates: DataFrame, score: Column, offers: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(score.desc(), "product_id"))
-    ranked = candidates.select("customer_id", rank.alias("offer_rank"), "product_id", score)
+    best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "product_id")
+    rank = F.row_number().over(best_first).alias("offer_rank")
+    ranked = candidates.select("customer_id", rank, "product_id", score)
     return ranked.where(F.col("offer_rank") <= offers)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import timestamp_literal
 from ordermill.operators.ordering import Neighbour, SumBefore, in_order
 from ordermill.schemas import ORDERS
 
 ORDER_VALUES = ORDERS.columns[1:]
 
+# The status under which a history shows an order that no longer exists.
+DELETED = "deleted"
+
 
 def is_change(change_type: str) -> Column:
     """Whether a change is an ``insert``, an ``update`` or a ``delete``."""
@@ -33,21 +39,22 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select("order_id", "state.*")
 
 
-def revisions(orders: DataFrame, latest: DataFrame) -> DataFrame:
-    """What ``latest_changes`` do to ``orders``, as order rows with a ``sign``.
+def orders_as_of(orders: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The orders as they stood at ``moment``, as far as the log tells.
 
-    A row that is removed or replaced has -1, and a row that is added or replaces it has +1. Orders
-    that end up as they were have neither. Any sum over orders is corrected by adding the signed sum.
+    An order takes the state of its highest change by then, and is left out if it was only entered
+    later. The log holds no earlier state for any other order, so those keep their stored rows.
     """
-    old = orders.join(latest, "order_id", "left_semi").select(*ORDERS.columns, F.lit(-1))
-    new = latest.where(~F.col("deleted")).select(*ORDERS.columns, F.lit(1).alias("sign"))
-    net = new.union(old).groupBy(*ORDERS.columns).agg(F.sum("sign").alias("sign"))
-    return net.where(F.col("sign") != 0)
+    happened = F.col("changed_at") <= timestamp_literal(moment)
+    logged = latest_changes(changes.where(happened)).where(~F.col("deleted"))
+    decided = changes.where(happened | is_change("insert")).select("order_id").distinct()
+    untouched = orders.join(decided, "order_id", "left_anti")
+    return untouched.unionByName(logged.select(ORDERS.columns))
 
 
 def status_periods(changes: DataFrame) -> DataFrame:
-    """Each order's unbroken periods in one status, with ``deleted`` as a status of its own."""
-    state = F.when(is_change("delete"), "deleted").otherwise(F.col("status"))
+    """Each order's unbroken periods in one status, and the ``next_status`` that ended each."""
+    state = F.when(is_change("delete"), DELETED).otherwise(F.col("status"))
     states = changes.select("order_id", "change_id", "changed_at", state.alias("status")).distinct()
     # Wrapped in a struct, a previous null status differs from no previous change.
     current = F.struct("status")
@@ -59,13 +66,15 @@ def status_periods(changes: DataFrame) -> DataFrame:
         ["change_id"],
         ["order_id"],
         earlier=SumBefore(F.lit(1)),
-        valid_to=Neighbour(F.col("changed_at"), ahead=True),
+        following=Neighbour(F.struct("changed_at", "status"), ahead=True),
     )
+    following = F.col("following")
     return periods.select(
         "order_id",
         (F.col("earlier") + 1).cast("int").alias("version"),
         "status",
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        following.changed_at.alias("valid_to"),
+        following.isNull().alias("is_current"),
+        following.status.alias("next_status"),
     )

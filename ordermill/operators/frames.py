@@ -17,6 +17,18 @@ def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def signed_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only ``old`` has, with a ``sign`` of -1, and those only ``new`` has, with 1."""
+    signed = stacked([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
+    return summed(signed, *old.columns).where(F.col("sign") != 0)
+
+
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row for each value of ``keys``, with every other column added up under its own name."""
+    sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table, in one query."""
     return stacked(

@@ -94,6 +94,8 @@ def with_position(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's position in its group, from 1 and without gaps."""
+    if not group_by:
+        return _numbered(rows, name, order_by)
     counted = in_order(rows, order_by, group_by, **{name: SumBefore(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
 
@@ -118,6 +120,20 @@ def exact_quantiles(
     )
 
 
+def _numbered(rows: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Number a whole table in one shuffle: each slice counts its own rows and gets an offset."""
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    marks = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(ordered.withColumns(marks), "slices")
+
+    # One row for each task, whatever the size of the table.
+    slices = sliced.groupBy(_SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    rows_so_far = F.sum("_rows").over(Window.orderBy(_SLICE))
+    offsets = slices.select(_SLICE, (rows_so_far - F.col("_last")).alias("_offset"))
+    position = (F.col(name) + F.col("_offset")).alias(name)
+    return sliced.join(F.broadcast(offsets), _SLICE).select(*rows.columns, position)
+
+
 def _in_one_window(
     rows: DataFrame,
     order_by: Sequence[Column | str],

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
+from ordermill.scratch import materialize_and_measure
 
 DEVIATIONS = 3
 
@@ -26,22 +29,29 @@ class Spread:
     squares: int
 
     @staticmethod
-    def aggregate(cents: Column) -> Column:
-        """The aggregate whose value ``from_row`` takes."""
+    def aggregates(column: str = "cents") -> dict[str, Column]:
+        """The named aggregates of ``column`` whose values ``from_values`` takes."""
+        cents = F.col(column)
         exact = cents.cast("decimal(19,0)")
         # Squares are summed in a high and a low half, each of which fits Spark's widest decimal.
-        high, low = F.shiftright(cents, 32), cents.bitwiseAND(2**32 - 1)
-        return F.struct(F.count(exact), total(exact), total(exact * high), total(exact * low))
+        return {
+            f"{column}_count": F.count(exact),
+            f"{column}_sum": total(exact),
+            f"{column}_high": total(exact * F.shiftright(cents, 32)),
+            f"{column}_low": total(exact * cents.bitwiseAND(2**32 - 1)),
+        }
 
     @classmethod
-    def from_row(cls, row: Row) -> Spread:
-        count, amount, high, low = map(int, row)
+    def from_values(cls, values: Mapping[str, int | Decimal], column: str = "cents") -> Spread:
+        parts = ("count", "sum", "high", "low")
+        count, amount, high, low = (int(values[f"{column}_{part}"]) for part in parts)
         return cls(count, amount, (high << 32) + low)
 
     @classmethod
     def of(cls, totals: DataFrame) -> Spread:
         """Measure the ``cents`` column."""
-        return cls.from_row(totals.agg(cls.aggregate(F.col("cents"))).first()[0])
+        named = [aggregate.alias(name) for name, aggregate in cls.aggregates().items()]
+        return cls.from_values(totals.agg(*named).first().asDict())
 
     @property
     def mean(self) -> float | None:
@@ -74,6 +84,12 @@ class Spread:
         return self.count * self.squares - self.sum**2
 
 
+def stored_with_spread(totals: DataFrame) -> tuple[DataFrame, Spread]:
+    """``totals`` computed once and stored, with the spread of their ``cents``."""
+    stored, values = materialize_and_measure(totals, "totals", **Spread.aggregates())
+    return stored, Spread.from_values(values)
+
+
 def outlier_details(summary: DataFrame) -> DataFrame:
     """The id and revenue of a summary's flagged customers."""
     return summary.where("is_outlier").select("customer_id", "total_revenue")

@@ -16,9 +16,8 @@ from ordermill.operators.lines import (
     sold_items,
     valid_lines,
 )
-from ordermill.operators.outliers import Spread
+from ordermill.operators.outliers import stored_with_spread
 from ordermill.schemas import CUSTOMERS
-from ordermill.scratch import materialize
 from ordermill.sources.shop import Shop
 
 SUMMARY_COLUMNS = (
@@ -114,8 +113,8 @@ def with_revenue(totals: DataFrame) -> DataFrame:
 
 def with_outlier_flag(totals: DataFrame) -> DataFrame:
     """Add ``is_outlier``, judged against all rows of ``totals``."""
-    totals = materialize(totals, "totals")
-    return totals.withColumn("is_outlier", Spread.of(totals).is_outlier(F.col("cents")))
+    totals, spread = stored_with_spread(totals)
+    return totals.withColumn("is_outlier", spread.is_outlier(F.col("cents")))
 
 
 def with_names(totals: DataFrame, customers: DataFrame, details: Sequence[str] = ()) -> DataFrame:

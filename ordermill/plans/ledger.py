@@ -38,8 +38,8 @@ class Ledger:
         """
         if not self.store.exists(self.table):
             return FIRST_WATERMARK
-        successes = self.runs().where(F.col("status") == SUCCESS)
-        return successes.agg(F.max("start_time")).first()[0] or FIRST_WATERMARK
+        latest = self.runs().where(F.col("status") == SUCCESS).orderBy(F.desc("start_time")).first()
+        return latest.start_time if latest else FIRST_WATERMARK
 
     def take_over(self, source: Store) -> None:
         """Start from a copy of the ledger in a read-only ``source``, unless there is one here."""

@@ -80,32 +80,42 @@ def chained_refresh_and_append(
     return all_columns.unionByName(store.read(OUTLIER_REFRESH.table), allowMissingColumns=True)
 
 
+def pipeline_from_spec(
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    spec: Path = SPECS / "completed_product_sales.json",
+) -> DataFrame:
+    """Run the job that any JSON specification describes, and return its summary."""
+    return _run_spec(spark, source, output_dir, spec).summary
+
+
 def customer_analytics_from_spec(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append new customer sales, as a JSON specification describes."""
-    return _run_spec(spark, source, output_dir, "new_customer_sales.json").summary
+    return pipeline_from_spec(spark, source, output_dir, SPECS / "new_customer_sales.json")
 
 
 def product_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append each product's new orders, units and revenue, as a JSON specification describes."""
-    return _run_spec(spark, source, output_dir, "new_product_sales.json").summary
+    return pipeline_from_spec(spark, source, output_dir, SPECS / "new_product_sales.json")
 
 
 def spec_query_sources(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the totals of 2024's retail customers, chosen by a specification's SQL alone."""
-    return _run_spec(spark, source, output_dir, "retail_customers_2024.json").summary
+    return pipeline_from_spec(spark, source, output_dir, SPECS / "retail_customers_2024.json")
 
 
 def spec_validation_checks(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Hold a mailing list to its specification's own checks, and return how each one went."""
-    verdict = _run_spec(spark, source, output_dir, "mailing_list.json").verdict
+    verdict = _run_spec(spark, source, output_dir, SPECS / "mailing_list.json").verdict
     return verdict.as_table(spark).withColumnRenamed("first_id", "first_customer_id")
 
 
@@ -115,7 +125,7 @@ def quality_report_summary(
     output_dir: str | None = None,
     moment: datetime = datetime(2025, 1, 1, 6, 0, 0, 250_000),
 ) -> DataFrame:
-    """Write the flagged summary's JSON quality report and return it flat, a row for each outlier."""
+    """Write the flagged summary's JSON quality report, and return a row for each outlier in it."""
     summary = materialize(flagged_customer_totals(read_shop(spark, source)), "summary")
     verdict = evaluate(summary, "customer_id", standard_checks())
     path = files.join(output_store(spark, output_dir).folder, OUTLIER_REFRESH.report_path)
@@ -161,6 +171,6 @@ def _config(source: str, output_dir: str) -> Config:
     return replace(config, db_url=source, output_dir=output_dir, log_file=log_file)
 
 
-def _run_spec(spark: SparkSession, source: str, output_dir: str | None, name: str) -> RunResult:
-    spec = Spec.load(SPECS / name)
+def _run_spec(spark: SparkSession, source: str, output_dir: str | None, path: Path) -> RunResult:
+    spec = Spec.load(path)
     return spec.run(open_store(spark, source), Destination.in_folder(spark, output_dir))

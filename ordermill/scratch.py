@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordermill.session import is_local
 from ordermill.sources import files
@@ -45,6 +46,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the values of ``aggregates`` over all rows, without a second pass.
+
+    They are taken in the tasks that write, of which Spark counts exactly one attempt each.
+    """
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    stored = materialize(rows.observe(observation, *named), purpose)
+    return stored, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep one batch's ``rows`` on the executors for a block; lost parts are computed again.

@@ -21,6 +21,8 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def write_csv_parts(rows: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of part files, each with a header. Fully parallel.
@@ -50,15 +52,18 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
     Spark's CSV reader gives a file whose fields hold line breaks to a single task. This one reads
     the file in splits. A record that does not fit ``schema`` is an error.
     """
+    lines = _numbered_lines(spark, path).where(F.col("record_no") > 0)
     pieces = F.sort_array(F.collect_list(F.struct("split", "position", "value")))
-    records = (
-        _numbered_lines(spark, path)
-        .where(F.col("record_no") > 0)
+    rejoined = (
+        lines.where(~F.col("is_whole"))
         .groupBy("record_no")
-        .agg(F.regexp_replace(F.array_join(pieces["value"], "\n"), r"\r\z", "").alias("record"))
+        .agg(F.array_join(pieces["value"], "\n").alias("value"))
     )
+    records = lines.where("is_whole").select("record_no", "value").unionByName(rejoined)
+
+    record = F.rtrim("value", F.lit("\r"))
     complaint = F.concat(F.lit(f"{path} has a malformed record: number "), F.col("record_no"))
-    fields = F.coalesce(csv_fields(F.col("record"), len(schema)), F.raise_error(complaint))
+    fields = F.coalesce(csv_fields(record, len(schema)), F.raise_error(complaint))
     return records.select("record_no", fields.alias("fields")).select(
         "record_no",
         *(
@@ -69,7 +74,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The file's lines, each with the number of the record it belongs to; the header is 0.
+    """Each line with its ``record_no``, 0 for the header, and whether it ``is_whole`` by itself.
 
     A line starts a record if an even number of quotes precedes it. A split cannot know how many
     precede the split itself, so it counts its record starts for both cases, and a running total
@@ -81,28 +86,27 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
-    within_split = Window.partitionBy("split").orderBy("position")
-    parity = (F.sum("quotes").over(within_split) - F.col("quotes")) % 2
-    lines = materialize(lines.withColumn("parity", parity), "csv-lines")
-
-    over_splits = Window.orderBy("split")
+    within_split = Window.partitionBy("split").orderBy("position").rowsBetween(*_SO_FAR)
+    parity = F.col("parity")
+    lines = lines.withColumn("parity", (F.sum("quotes").over(within_split) - F.col("quotes")) % 2)
+    starts = {f"starts_if_{n}": F.count_if(parity == n).over(within_split) for n in (0, 1)}
+    lines = materialize(lines.withColumns(starts), "csv-lines")
+
+    over_splits = Window.orderBy("split").rowsBetween(*_SO_FAR)
+    start_parity = F.col("start_parity")
+    started = F.array(*starts)[start_parity]
     splits = (
         lines.groupBy("split")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.array(F.sum(1 - F.col("parity")), F.sum("parity")).alias("starts"),
-        )
+        .agg(F.sum("quotes").alias("quotes"), *(F.max(name).alias(name) for name in starts))
         .withColumn("start_parity", (F.sum("quotes").over(over_splits) - F.col("quotes")) % 2)
-        .withColumn("starts", F.col("starts")[F.col("start_parity")])
-        .select(
-            "split",
-            "start_parity",
-            (F.sum("starts").over(over_splits) - F.col("starts")).alias("earlier_records"),
-        )
+        .withColumn("earlier_records", F.sum(started).over(over_splits) - started)
+        .select("split", "start_parity", "earlier_records")
     )
-    started = F.count_if(F.col("parity") == F.col("start_parity")).over(within_split)
-    return lines.join(F.broadcast(splits), "split").withColumn(
-        "record_no", F.col("earlier_records") + started - 1
+    return lines.join(F.broadcast(splits), "split").withColumns(
+        {
+            "record_no": F.col("earlier_records") + started - 1,
+            "is_whole": (parity == start_parity) & (F.col("quotes") % 2 == 0),
+        }
     )
 
 

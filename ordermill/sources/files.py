@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings name one place, such as a relative and an absolute one."""
+    located = [_locate(spark, path) for path in (one, other)]
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()

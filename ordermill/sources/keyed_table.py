@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,22 +72,20 @@ class KeyedTable:
 
         Work that is based on ``read(before=batch)`` comes out the same when it is repeated.
         """
-        commits = self._live(self._labels.index(before) if before in self._labels else None)
-        if not commits:
-            return no_rows(self.spark, self.schema)
+        commits = self._live(before)
         rows = self._scan(commits[:1])
         if later := commits[1:]:
-            latest = changes = self._scan(later)
-            if len(later) > 1:
-                recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT)))
-                latest = changes.withColumn("_recency", recency).where("_recency = 1")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(latest.drop("_recency"))
-        return rows.where(~F.col(_REMOVED)).select(self.schema.names)
+            # The first commit is by far the largest, so it is filtered instead of ranked.
+            changes = self._scan(later)
+            latest = self._latest(changes) if len(later) > 1 else changes
+            rows = rows.join(changes, self.key, "left_anti").unionByName(latest)
+        return self._visible(rows)
 
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        found = self.read(before).join(keys.select(self.key).distinct(), self.key, "left_semi")
-        return found.select(self.schema.names)
+        """The rows whose key occurs in ``keys``. Only their versions are ever compared."""
+        commits = self._live(before)
+        found = self._scan(commits).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return self._visible(self._latest(found) if len(commits) > 1 else found)
 
     def upsert(self, rows: DataFrame, batch: str, remove: Column | None = None) -> None:
         """Replace all rows of the keys in ``rows``, unless ``batch`` has been applied before.
@@ -111,20 +110,29 @@ class KeyedTable:
 
         The table never deletes anything itself; a retention job can.
         """
-        latest = self._labels.index(self.batches[-1]) if self.batches else None
-        return [self._folder(commit) for commit in range(self._live(latest).start)]
+        needed = self._live(before=self.batches[-1] if self.batches else None)
+        return [self._folder(commit) for commit in range(needed.start)]
 
-    def _live(self, end: int | None = None) -> range:
-        """The commits that make up the state before commit ``end``."""
-        labels = self._labels[:end]
+    def _live(self, before: str | None = None) -> range:
+        """The commits that make up the current state, or that from ``before`` an applied batch."""
+        labels = list(takewhile(lambda label: label != before, self._labels))
         snapshots = [commit for commit, label in enumerate(labels) if label == _SNAPSHOT]
         return range(max(snapshots, default=0), len(labels))
 
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        recency = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT)))
+        return versions.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(_REMOVED)).select(self.schema.names)
+
     def _folder(self, commit: int) -> str:
         return f"{self.path}/{_COMMIT}={commit}"
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_REMOVED, "boolean").add(_COMMIT, "long")
+        if not commits:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 

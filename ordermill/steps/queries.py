@@ -17,7 +17,7 @@ from ordermill.operators.outliers import Spread, outlier_details
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL, OUTLIER_REFRESH, configured_refresh
 from ordermill.plans.ledger import Ledger, dated_after
 from ordermill.plans.queries import YEAR_END_RUN
-from ordermill.plans.reports import read_report
+from ordermill.plans.reports import REFRESH_LAYOUT, read_report
 from ordermill.plans.runner import Destination, Job, run_job
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.sources import files
@@ -218,7 +218,7 @@ def validate_gate(spark: SparkSession, source: str, output_dir: str | None = Non
 
 
 def empty_input_guard(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Run the incremental job twice after the last order's date; the second run publishes nothing."""
+    """Run the incremental job twice after the last order's date; the second publishes nothing."""
     shop, destination = read_shop(spark, source), Destination.in_folder(spark, output_dir)
     last_day = shop.orders.agg(F.max("order_date")).first()[0] or YEAR_END_RUN
     night = datetime.combine(last_day, datetime.max.time())
@@ -235,6 +235,19 @@ def report_summary(spark: SparkSession, source: str, output_dir: str | None = No
     return _report(spark, source, output_dir, OUTLIER_REFRESH)
 
 
+def iso_timestamp(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Read back the ISO 8601 time that heads that report, and the number of rows it covers."""
+    heading = [REFRESH_LAYOUT.time, REFRESH_LAYOUT.rows]
+    return report_summary(spark, source, output_dir).select(heading).distinct()
+
+
+def cast_report_values(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read back that report's counts, verdicts and revenues as numbers and booleans."""
+    return report_summary(spark, source, output_dir).drop(REFRESH_LAYOUT.time)
+
+
 def report_incremental(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -24,7 +24,7 @@ def replay(source: str, table: Table, output: FolderStore, batches: int) -> Data
     """A stored table as a stream that takes up to ``batches`` micro-batches to catch up.
 
     A table folder is followed where it is, so files that are added later join the stream. Any other
-    table is first spooled into ``output``, once, since a checkpoint remembers the files it has seen.
+    table is first spooled into ``output``, once, since a checkpoint remembers files by name.
     """
     spark = output.spark
     store = open_store(spark, source)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.money import to_amount
 from ordermill.maintenance.order_book import OrderBook
+from ordermill.operators.frames import summed
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, valid_lines
 from ordermill.scratch import cached
 from ordermill.session import concurrently
@@ -58,7 +59,7 @@ class NetCategoryRevenue:
             cached(self._signed_figures(self.shop.narrowed_to(revisions))) as differences,
         ):
             stored = self.table.lookup(differences, before=batch)
-            corrected = _summed(stored.unionByName(differences))
+            corrected = summed(stored.unionByName(differences), *_GROUP)
             self.table.upsert(corrected, batch, remove=F.col("total_orders") == 0)
 
     def _signed_figures(self, signed: Shop) -> DataFrame:
@@ -66,10 +67,5 @@ class NetCategoryRevenue:
         orders = lines.groupBy(*_GROUP, "order_id", F.col("sign").alias("total_orders")).agg(
             F.sum(F.col("sign") * F.col("cents")).alias("cents")
         )
-        return _summed(orders).where((F.col("total_orders") != 0) | (F.col("cents") != 0))
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_GROUP).agg(
-        F.sum("total_orders").alias("total_orders"), F.sum("cents").alias("cents")
-    )
+        net = summed(orders.drop("order_id"), *_GROUP)
+        return net.where((F.col("total_orders") != 0) | (F.col("cents") != 0))

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.functions.times import duration
+from ordermill.functions.times import duration, timestamp_literal
 from ordermill.operators.changes import is_change
+from ordermill.operators.frames import literal_rows
+from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
 from ordermill.streaming.running import for_each_batch
 
 RESOLVING_STATUSES = ("shipped", "completed", "cancelled")
 
-_ALERT_SCHEMA = """
+_ORDER_SCHEMA = """
     order_id bigint, entered_at timestamp_ntz, deadline timestamp_ntz, resolved_at timestamp_ntz
 """
-_PROGRESS_SCHEMA = _ALERT_SCHEMA + ", last_change_at timestamp_ntz"
+_CLOCK_SCHEMA = "job string, latest timestamp_ntz"
 
 
 class OverdueOrders:
     """Orders that were not shipped, completed, cancelled or deleted within ``allowed`` of entry.
 
     The clock is the latest change to any order, so an order that gets no further change still
-    comes due. A resolution that arrives late but happened in time withdraws the alert.
+    comes due: it waits in a table of its own until then. A micro-batch judges only the changed and
+    the waiting orders. A resolution that arrives late but happened in time withdraws the alert.
     """
 
     name = "overdue_orders"
@@ -33,8 +36,9 @@ class OverdueOrders:
     def __init__(self, store: FolderStore, allowed: timedelta = timedelta(hours=72)) -> None:
         self.store = store
         self.allowed = allowed
-        self.progress = store.keyed(f"{self.name}_progress", _PROGRESS_SCHEMA, ["order_id"])
-        self.table = store.keyed(self.name, _ALERT_SCHEMA, ["order_id"])
+        self.clock = store.keyed(f"{self.name}_clock", _CLOCK_SCHEMA, ["job"])
+        self.waiting = store.keyed(f"{self.name}_waiting", _ORDER_SCHEMA, ["order_id"])
+        self.table = store.keyed(self.name, _ORDER_SCHEMA, ["order_id"])
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         moment = F.col("changed_at")
@@ -42,7 +46,7 @@ class OverdueOrders:
         progress = changes.groupBy("order_id").agg(
             F.min(F.when(is_change("insert"), moment)).alias("entered_at"),
             F.min(F.when(resolves, moment)).alias("resolved_at"),
-            F.max(moment).alias("last_change_at"),
+            F.max(moment).alias("latest"),
         )
         return for_each_batch(progress, self.store, self.name, self._update).outputMode("update")
 
@@ -50,20 +54,21 @@ class OverdueOrders:
         return self.table.read()
 
     def _update(self, changed: DataFrame, batch: str) -> None:
-        self.progress.upsert(
-            changed.withColumn("deadline", F.col("entered_at") + duration(self.allowed)), batch
-        )
-        progress = self.progress.read()
-        clock = progress.agg(F.max("last_change_at")).scalar()
-        deadline, resolved = F.col("deadline"), F.col("resolved_at")
-        due = progress.where((resolved.isNull() | (resolved > deadline)) & (deadline < clock))
+        moments = self.clock.read(before=batch).select("latest").union(changed.select("latest"))
+        [now] = moments.agg(F.max("latest")).first()
+        reading = literal_rows(self.store.spark, [(self.name, now)], _CLOCK_SCHEMA)
 
-        # Only the alerts that are new, altered or withdrawn are written.
-        columns = self.table.schema.names
-        balance = (
-            due.select(*columns, F.lit(1).alias("sign"))
-            .unionByName(self.table.read(before=batch).withColumn("sign", F.lit(-1)))
-            .groupBy(*columns)
-            .agg(F.sum("sign").alias("sign"))
+        changed = changed.withColumn("deadline", F.col("entered_at") + duration(self.allowed))
+        deadline, resolved = F.col("deadline"), F.col("resolved_at")
+        in_time = F.coalesce(resolved <= deadline, F.lit(False))
+        passed = deadline < timestamp_literal(now or datetime.min)
+        quiet = self.waiting.read(before=batch).join(changed, "order_id", "left_anti")
+        orders = quiet.where(passed).unionByName(changed.drop("latest").where(deadline.isNotNull()))
+        concurrently(
+            self.store.spark,
+            [
+                lambda: self.clock.upsert(reading, batch),
+                lambda: self.waiting.upsert(orders, batch, remove=passed | in_time),
+                lambda: self.table.upsert(orders.where(passed), batch, remove=in_time),
+            ],
         )
-        self.table.upsert(balance.where(F.col("sign") != 0), batch, remove=F.col("sign") < 0)

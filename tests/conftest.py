@@ -17,7 +17,8 @@ from tests import shops
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # A failed task is tried again, as on a cluster.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows any zoneless timestamp that is read in it.

@@ -8,6 +8,7 @@ import pytest
 import ordermill
 from ordermill.cli import main
 from ordermill.plans.queries import SPECS
+from tests.shops import awkward, write_tables
 
 
 @pytest.fixture
@@ -25,7 +26,16 @@ def run(spark, store):
         (["spec", str(SPECS / "new_product_sales.json")], "product_analytics", 3),
         (["periods", "totals", "--closed-until", "2024-01-31"], "totals", 4),
         (["extract"], "order_items", 10),
-        (["query", "quantity_cap_sensitivity", "--set", "caps=1,2"], "quantity_cap_sensitivity_result", 2),
+        (
+            ["query", "quantity_cap_sensitivity", "--set", "caps=1,2"],
+            "quantity_cap_sensitivity_result",
+            2,
+        ),
+        (
+            ["query", "pipeline_from_spec", "--set", f"spec={SPECS / 'new_product_sales.json'}"],
+            "product_analytics",
+            3,
+        ),
     ],
 )
 def test_commands_write_their_tables(run, corner_shop, store, words, table, rows):
@@ -50,6 +60,14 @@ def test_unknown_queries_parameters_and_tables_are_an_error_status(run, corner_s
     assert run(str(tmp_path), "refresh") == 1
 
 
+@pytest.mark.parametrize("words", [["extract"], ["query", "signup_bulk_load"]])
+def test_tables_are_never_written_into_the_source_folder(spark, tmp_path, words):
+    source = write_tables(tmp_path, awkward())
+    stored = {path: path.read_bytes() for path in tmp_path.iterdir()}
+    assert main([*words, "--source", source, "--output", f"file://{source}/"]) == 1
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == stored
+
+
 def test_a_configuration_must_be_complete(spark, corner_shop, tmp_path):
     path, output = tmp_path / "config.json", tmp_path / "out"
     config = {"db_url": corner_shop, "output_dir": str(output), "log_file": str(output / "log")}

@@ -100,7 +100,9 @@ def test_a_failed_gate_reports_records_and_keeps_the_outputs(shop, nameless, des
     assert [run[2:] for run in rows_of(runs)] == [(3, "success"), (0, "failed"), (0, "failed")]
 
 
-@pytest.mark.parametrize(("job", "left"), [(FULL_REFRESH, 0), (OUTLIER_REFRESH, 0), (CONFIGURED, 3)])
+@pytest.mark.parametrize(
+    ("job", "left"), [(FULL_REFRESH, 0), (OUTLIER_REFRESH, 0), (CONFIGURED, 3)]
+)
 def test_what_an_empty_summary_does_to_the_outputs(shop, destination, tmp_path, job, left):
     run_job(job, shop, destination)
     assert run_job(job, shop.with_orders(F.lit(False)), destination).verdict.passed

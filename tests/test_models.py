@@ -87,7 +87,8 @@ def test_demand_forecast_beats_the_flat_average(run, larger_shop):
     forecast, report = run(queries.category_demand_forecast)
     daily = "SELECT (category, order_date), sum(quantity) FROM ${valid_lines} GROUP BY ALL"
     units = dict(sql_rows(larger_shop, daily))
-    actual = pd.Series([units.get(key, 0) for key in zip(forecast.category, forecast.forecast_date)])
+    keys = zip(forecast.category, forecast.forecast_date)
+    actual = pd.Series([units.get(key, 0) for key in keys])
     error = (forecast.predicted_units - actual).abs().sum()
     assert set(forecast.groupby("category").size()) == {28}
     assert report["model_absolute_error"] == pytest.approx(error)

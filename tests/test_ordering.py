@@ -58,4 +58,5 @@ def test_quantiles_are_values_at_exact_positions(scattered):
     for team in sorted({row[0] for row in rows}):
         values = sorted(value for other, _, value in rows if other == team)
         expected.append((team, *(values[math.ceil(q * len(values)) - 1] for q in shares.values())))
-    assert rows_of(exact_quantiles(frame(scattered, rows, SCHEMA), "team", "value", shares)) == expected
+    quantiles = exact_quantiles(frame(scattered, rows, SCHEMA), "team", "value", shares)
+    assert rows_of(quantiles) == expected

@@ -64,11 +64,20 @@ def test_a_late_order_unites_two_sessions(store, deliver):
 def test_a_quiet_order_comes_due_and_a_late_shipment_withdraws_the_alert(store, deliver):
     on_the_deadline = [change(1, 0, "insert", 7), change(3, 72, "update", 8)]
     assert deliver(OverdueOrders(store), on_the_deadline) == []
-    assert deliver(OverdueOrders(store), [change(4, 73, "update", 8)]) == [(7, NOON, after(72), None)]
+    an_hour_later = [change(4, 73, "update", 8)]
+    assert deliver(OverdueOrders(store), an_hour_later) == [(7, NOON, after(72), None)]
     assert deliver(OverdueOrders(store), [change(2, 72, "update", 7, "shipped")]) == []
 
 
-def test_an_older_change_cannot_revive_revenue_but_a_newer_one_can(spark, corner_shop, store, deliver):
+def test_late_rows_never_turn_the_clock_back_and_only_undecided_orders_wait(store, deliver):
+    shipped_at_once = [change(3, 100, "insert", 9), change(4, 100, "update", 9, "shipped")]
+    assert deliver(OverdueOrders(store), [change(2, 100, "insert", 8), *shipped_at_once]) == []
+    job = OverdueOrders(store)
+    assert deliver(job, [change(1, 0, "insert", 7)]) == [(7, NOON, after(72), None)]
+    assert rows_of(job.waiting.read()) == [(8, after(100), after(172), None)]
+
+
+def test_only_a_newer_change_can_revive_revenue(spark, corner_shop, store, deliver):
     def january(changes):
         rows = deliver(NetCategoryRevenue(store, read_shop(spark, corner_shop)), changes)
         return [row[1:] for row in rows if row[0] == JANUARY]
