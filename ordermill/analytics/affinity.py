@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import total
 from ordermill.operators.baskets import TILE_SIZE, Baskets, frequent_sets, paired
 from ordermill.operators.frames import stacked
-from ordermill.scratch import cached, materialize
+from ordermill.scratch import cached, materialize, materialize_and_count
 
 DAMPING = 0.85
 
@@ -61,8 +61,8 @@ def centrality(lines: DataFrame, steps: int, tile_size: int = TILE_SIZE) -> Data
     """
     baskets = Baskets.of(lines, _NETWORK_GIANTS, tile_size)
     links = _links(baskets)
-    nodes = materialize(_nodes(baskets, links), "nodes")
-    even_share = 1 / max(nodes.count(), 1)
+    nodes, count = materialize_and_count(_nodes(baskets, links), "nodes")
+    even_share = 1 / max(count, 1)
 
     # A giant basket's sum includes a product's own share, which a link to itself takes back.
     own = nodes.select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.aggregates import total
 from ordermill.functions.money import to_amount
+from ordermill.operators.frames import splittable
 from ordermill.operators.lines import SalesRule, order_totals, valid_lines
 from ordermill.operators.ordering import exact_quantiles
 from ordermill.operators.outliers import Spread, stored_with_spread
@@ -76,7 +77,7 @@ def category_big_spenders(shop: Shop) -> DataFrame:
         "fence", F.col("q3") + _FENCE_RANGES * (F.col("q3") - F.col("q1"))
     )
     return (
-        spending.join(fences, "category")
+        spending.join(splittable(fences), "category")
         .where(F.col("cents") > F.col("fence"))
         .select(
             "category",

@@ -11,7 +11,7 @@ from ordermill.functions.labels import all_labels, first_label
 from ordermill.operators.frames import splittable, stacked
 from ordermill.operators.lines import STANDARD_RULE, SalesRule
 from ordermill.plans.ledger import FIRST_WATERMARK, dated_after
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_and_count
 
 
 def implausible_orders(
@@ -60,15 +60,18 @@ def resubmitted_orders(
         "order-digests",
     )
     confirmed = []
-    while not (confirmed and unsettled.isEmpty()):
+    while True:
         groups = unsettled.groupBy(*alike).agg(
             F.min("order_id").alias("original_order_id"), F.count("*").alias("orders")
         )
         suspects = unsettled.join(splittable(groups.where(F.col("orders") > 1)), alike)
         suspects = suspects.where(F.col("order_id") > F.col("original_order_id"))
         suspects = materialize(suspects, "suspects")
-        different = materialize(_differing_from_original(suspects, items), "collisions")
+        different = _differing_from_original(suspects, items)
+        different, collisions = materialize_and_count(different, "collisions")
         confirmed.append(suspects.join(different, "order_id", "left_anti"))
+        if not collisions:
+            break
         unsettled = suspects.join(different, "order_id", "left_semi").select("order_id", *alike)
     return stacked(confirmed).select("order_id", "original_order_id", *alike[:-1])
 

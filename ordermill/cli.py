@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from typing import Any
@@ -22,12 +22,11 @@ from ordermill.plans.jobs import (
     OUTLIER_REFRESH,
     SCHEDULED_INCREMENTAL,
 )
-from ordermill.plans.ledger import Ledger
 from ordermill.plans.periods import publish_periods
-from ordermill.plans.runner import Destination, run_job
+from ordermill.plans.runner import Destination, run_job, run_on_store
 from ordermill.plans.settings import SettingsError, read_settings
 from ordermill.plans.spec import Spec
-from ordermill.session import build_session
+from ordermill.session import build_session, size_shuffles
 from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store, output_store
@@ -109,9 +108,16 @@ def _options(given: argparse.Namespace) -> dict[str, str]:
     return {name: str(value) for name, value in options.items()}
 
 
+def _open_source(location: str, options: Mapping[str, str] | None = None) -> Store:
+    source = open_store(build_session(), location, options)
+    if isinstance(source, FolderStore):
+        size_shuffles(source.spark, lambda: files.size(source.spark, source.folder))
+    return source
+
+
 def _open(given: argparse.Namespace) -> tuple[Store, Destination]:
     options = _options(given)
-    source = open_store(build_session(), given.source, options)
+    source = _open_source(given.source, options)
     destination = Destination.beside(source, given.output, given.single_csv)
     if given.target:
         destination = replace(destination, store=open_store(source.spark, given.target, options))
@@ -127,18 +133,14 @@ def _require_apart(source: Store, target: Store) -> None:
 
 
 def _publish(given: argparse.Namespace) -> bool:
-    source, destination = _open(given)
-    if given.job.incremental:
-        Ledger(destination.store, given.job.ledger_table).take_over(source)
-    return run_job(given.job, Shop.from_store(source), destination).verdict.passed
+    return run_on_store(given.job, *_open(given)).verdict.passed
 
 
 def _configured(given: argparse.Namespace) -> bool:
     config, options = Config.load(given.config), _options(given)
     jobs = config.chain if given.chain else [config.refresh]
-    results = run_configured(
-        build_session(), config, jobs, options=options, single_csv=given.single_csv
-    )
+    spark = _open_source(config.db_url, options).spark
+    results = run_configured(spark, config, jobs, options=options, single_csv=given.single_csv)
     return all(result.verdict.passed for result in results)
 
 
@@ -189,10 +191,10 @@ def _query(given: argparse.Namespace) -> bool:
         except (KeyError, ValueError) as error:
             raise SettingsError(f"{given.name} cannot take {name}={text}") from error
 
-    spark = build_session()
-    store, table = output_store(spark, given.output), f"{given.name}_result"
-    _require_apart(open_store(spark, given.source), store)
-    store.replace(table, query(spark, given.source, **values))
+    source = _open_source(given.source)
+    store, table = output_store(source.spark, given.output), f"{given.name}_result"
+    _require_apart(source, store)
+    store.replace(table, query(source.spark, given.source, **values))
     log.info("wrote %d rows to %s", store.read(table).count(), store.path(table))
     return True
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import to_amount
 from ordermill.functions.times import month_of
-from ordermill.operators.frames import with_match
+from ordermill.operators.frames import splittable, with_match
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, valid_lines
 from ordermill.scratch import materialize
 from ordermill.sources.folder import FolderStore
@@ -34,7 +34,7 @@ class MonthlyRevenue:
         month that is left without sales is removed.
         """
         months = _with_month(revisions).select(_MONTH).dropna().distinct()
-        orders = _with_month(shop.orders).join(months, _MONTH, "left_semi")
+        orders = _with_month(shop.orders).join(splittable(months), _MONTH, "left_semi")
         rebuilt = self._figures(shop.narrowed_to(materialize(orders, "orders")))
         self.table.upsert(
             months.join(rebuilt, _MONTH, "left"), batch, remove=F.col("total_orders").isNull()

@@ -12,7 +12,6 @@ from ordermill.operators.summaries import (
     profile_figures,
     with_revenue,
 )
-from ordermill.scratch import cached
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import Shop
 
@@ -25,11 +24,6 @@ _TOTALS_SCHEMA = """
 """
 
 
-def batch_totals(lines: DataFrame) -> DataFrame:
-    """A batch of valid lines by order and by category, as ``CustomerParts.add`` takes them."""
-    return order_and_category_totals(lines, F.max("order_date").alias("last_order_date"))
-
-
 class CustomerParts:
     """Each customer's order count and revenue per category so far.
 
@@ -37,8 +31,18 @@ class CustomerParts:
     """
 
     def __init__(self, store: FolderStore, name: str) -> None:
+        self.store, self.name = store, name
         self.table = store.keyed(name, _PARTS_SCHEMA, ["customer_id"])
 
+    def batch_totals(self, lines: DataFrame) -> DataFrame:
+        """A batch of valid lines by order and by category, as ``add`` takes them.
+
+        They are used several times, so they go to a working table that the next batch replaces.
+        """
+        totals = order_and_category_totals(lines, F.max("order_date").alias("last_order_date"))
+        self.store.replace(f"{self.name}_batch", totals)
+        return self.store.read(f"{self.name}_batch")
+
     def add(self, totals: DataFrame, batch: str) -> DataFrame:
         """Add ``batch_totals``, and return the overall figures of the customers in them."""
         last_date = F.max("last_order_date").alias("last_order_date")
@@ -67,5 +71,4 @@ class RunningTotals:
         if batch in self.table.batches:
             return
         lines = valid_lines(new_sales.narrowed_to(new_sales.orders), self.rule)
-        with cached(batch_totals(lines)) as totals:
-            self.table.upsert(self.parts.add(totals, batch), batch)
+        self.table.upsert(self.parts.add(self.parts.batch_totals(lines), batch), batch)

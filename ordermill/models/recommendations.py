@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.models.artifacts import report_quality
+from ordermill.operators.frames import splittable
 from ordermill.operators.lines import valid_lines
 from ordermill.operators.ordering import with_position
 from ordermill.scratch import materialize
+from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import Shop
 
@@ -41,15 +43,19 @@ def recommended_products(shop: Shop, cutoff: date, offers: int, store: FolderSto
     history = purchases.where("before")
     store.replace(MODEL_TABLE, _shelves(history))
 
-    # Spark applies both rank limits in every task before the shuffle.
     candidates = materialize(_candidates(history, store.read(MODEL_TABLE), offers), "candidates")
-    chosen = materialize(_best(candidates, F.col("score"), offers), "offers")
-    most_popular = _best(candidates, F.col("prior"), offers)
 
     def hits(offered: DataFrame) -> int:
         return offered.join(purchases.where("after"), _PURCHASE, "left_semi").count()
 
-    figures = {"model_hits": hits(chosen), "baseline_hits": hits(most_popular)}
+    chosen, baseline_hits = concurrently(
+        store.spark,
+        [
+            lambda: materialize(_best(candidates, F.col("score"), offers), "offers"),
+            lambda: hits(_best(candidates, F.col("prior"), offers)),
+        ],
+    )
+    figures = {"model_hits": hits(chosen), "baseline_hits": baseline_hits}
     report_quality(store, "product_recommendations", figures)
     return chosen
 
@@ -70,7 +76,7 @@ def _shelves(history: DataFrame) -> DataFrame:
     totals = placed.groupBy("shelf").agg(F.sum("buyers").alias("purchases"))
     is_overall = F.col("shelf") == _ALL_PRODUCTS
     all_purchases = totals.where(is_overall).select("purchases").scalar()
-    return placed.join(totals, "shelf").select(
+    return placed.join(splittable(totals), "shelf").select(
         "shelf",
         "place",
         "product_id",
@@ -99,6 +105,7 @@ def _candidates(history: DataFrame, shelves: DataFrame, offers: int) -> DataFram
 
 
 def _best(candidates: DataFrame, score: Column, offers: int) -> DataFrame:
+    """Each customer's first ``offers``. Spark applies the limit in each task before the shuffle."""
     best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "product_id")
     rank = F.row_number().over(best_first).alias("offer_rank")
     ranked = candidates.select("customer_id", rank, "product_id", score)

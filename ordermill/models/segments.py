@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import to_amount
 from ordermill.models.artifacts import saved, with_features
 from ordermill.operators.summaries import customer_totals
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize_and_count
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import Shop
 
@@ -27,8 +27,8 @@ def segmented_customers(shop: Shop, today: date, segments: int, store: FolderSto
     buyers = customer_totals(shop, recency_days=recency).select(
         "customer_id", "recency_days", "total_orders", to_amount("cents").alias("total_revenue")
     )
-    buyers = materialize(buyers, "buyers")
-    if buyers.isEmpty():
+    buyers, count = materialize_and_count(buyers, "buyers")
+    if not count:
         return buyers.withColumn("segment", F.lit(0))
 
     revenue = F.greatest("total_revenue", F.lit(0.0))

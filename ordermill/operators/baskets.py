@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_and_count
 
 TILE_SIZE = 256
 
@@ -40,7 +40,7 @@ class Baskets:
     def of(cls, lines: DataFrame, giants: int, tile_size: int = TILE_SIZE) -> Baskets:
         """Set apart the largest baskets of more than ``tile_size`` products, at most ``giants``."""
         members = materialize(lines.select("order_id", "product_id").distinct(), "baskets")
-        sizes = materialize(members.groupBy("order_id").count(), "basket-sizes")
+        sizes, count = materialize_and_count(members.groupBy("order_id").count(), "basket-sizes")
         large = sizes.where(F.col("count") > tile_size)
         largest = large.orderBy(F.desc("count"), "order_id").take(min(giants, MAX_GIANTS))
 
@@ -55,7 +55,7 @@ class Baskets:
             ordinary.select("order_id", "product_id", tiles.alias("tiles")),
             materialize(products, "basket-products"),
             [size for _, size in largest],
-            sizes.count(),
+            count,
         )
 
 
@@ -84,7 +84,7 @@ def paired(members: DataFrame, *scope: str) -> DataFrame:
 def frequent_sets(baskets: Baskets, min_orders: int) -> Iterator[DataFrame]:
     """The sorted ``products`` that share at least ``min_orders`` baskets, with their ``orders``.
 
-    Yields the sets of two, then those of three, and so on up to a size that has none. A set is a
+    Yields the sets of two, then those of three, and so on for as long as there are any. A set is a
     prefix and a last product; two frequent sets with the same prefix make a candidate one larger,
     which is counted only in the baskets that hold both.
     """
@@ -102,9 +102,9 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> Iterator[DataFrame]:
         counts = candidates.groupBy("prefix", "product_id").agg(
             (F.count("*") + F.bit_count(F.max("giants"))).alias("orders")
         )
-        sets = materialize(counts.where(F.col("orders") >= min_orders), "product-sets")
+        sets, found = materialize_and_count(counts.where(F.col("orders") >= min_orders), "sets")
         yield sets.select(whole_set.alias("products"), "orders")
-        if sets.isEmpty():
+        if found < 2:
             return
         frequent = candidates.drop("partner").join(sets, ["prefix", "product_id"], "left_semi")
         members = materialize(frequent, "set-members")

@@ -15,7 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermill.scratch import materialize
+from ordermill.operators.frames import splittable
+from ordermill.scratch import materialize, materialize_and_count
 
 # The most rows of one group that a single task may be given.
 GROUP_ROWS_SETTING = "spark.ordermill.maxGroupRows"
@@ -77,13 +78,17 @@ def in_order(
         return _across_slices(rows, order_by, group_by, figures)
 
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, _DEFAULT_GROUP_ROWS))
-    rows = materialize(rows, "groups")
+    rows, count = materialize_and_count(rows, "groups")
+    if count <= limit:
+        return _in_one_window(rows, order_by, group_by, figures)
+
     sizes = rows.groupBy(*group_by).agg(F.count("*").alias("_rows"))
     crowded = sizes.where(F.col("_rows") > limit).select(F.struct(*group_by).alias("_group"))
-    if crowded.isEmpty():
+    crowded, count = materialize_and_count(crowded, "crowded")
+    if not count:
         return _in_one_window(rows, order_by, group_by, figures)
 
-    crowded, is_member = materialize(crowded, "crowded"), _same(group_by, "_group")
+    is_member = _same(group_by, "_group")
     small, large = (rows.join(crowded, is_member, how) for how in ("left_anti", "left_semi"))
     return _in_one_window(small, order_by, group_by, figures).union(
         _across_slices(large, order_by, group_by, figures)
@@ -114,7 +119,7 @@ def exact_quantiles(
         return F.min(F.when(reached, F.col(value)))
 
     return (
-        ranked.join(sizes, group)
+        ranked.join(splittable(sizes), group)
         .groupBy(group)
         .agg(*(first_reaching(share).alias(name) for name, share in quantiles.items()))
     )

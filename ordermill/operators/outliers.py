@@ -90,6 +90,13 @@ def stored_with_spread(totals: DataFrame) -> tuple[DataFrame, Spread]:
     return stored, Spread.from_values(values)
 
 
+def stored_with_outlier_count(summary: DataFrame) -> tuple[DataFrame, int]:
+    """``summary`` computed once and stored, with the number of its flagged rows."""
+    flagged = F.col("is_outlier") if "is_outlier" in summary.columns else F.lit(False)
+    stored, values = materialize_and_measure(summary, "summary", outliers=F.count_if(flagged))
+    return stored, values["outliers"]
+
+
 def outlier_details(summary: DataFrame) -> DataFrame:
     """The id and revenue of a summary's flagged customers."""
     return summary.where("is_outlier").select("customer_id", "total_revenue")

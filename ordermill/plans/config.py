@@ -12,12 +12,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ordermill.plans.jobs import INCREMENTAL, OUTLIER_REFRESH, configured_refresh
-from ordermill.plans.ledger import Ledger
-from ordermill.plans.runner import Clock, Destination, Job, RunResult, run_job
+from ordermill.plans.runner import Clock, Destination, Job, RunResult, run_on_store
 from ordermill.plans.settings import checked_object, read_settings
 from ordermill.sources import files
 from ordermill.sources.locations import open_store
-from ordermill.sources.shop import Shop
 from ordermill.sources.store import checked_name
 
 LOG_FORMAT = "%(asctime)s %(levelname)s %(message)s"
@@ -66,11 +64,8 @@ def run_configured(
     """
     with _logging_to(spark, config.log_file):
         source = open_store(spark, config.db_url, options)
-        shop = Shop.from_store(source)
         destination = Destination.beside(source, config.output_dir, single_csv)
-        for table in {job.ledger_table for job in jobs if job.ledger_table}:
-            Ledger(destination.store, table).take_over(source)
-        return [run_job(job, shop, destination, clock) for job in jobs]
+        return [run_on_store(job, source, destination, clock) for job in jobs]
 
 
 class _SharedFileHandler(logging.Handler):

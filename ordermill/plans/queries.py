@@ -14,14 +14,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.checks import evaluate, standard_checks
+from ordermill.operators.outliers import stored_with_outlier_count
 from ordermill.operators.summaries import flagged_customer_totals
 from ordermill.plans.config import Config, run_configured
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL, OUTLIER_REFRESH
 from ordermill.plans.ledger import Ledger, run_history
 from ordermill.plans.reports import REFRESH_LAYOUT, read_report, write_report
-from ordermill.plans.runner import Destination, RunResult, run_job
+from ordermill.plans.runner import Destination, RunResult, run_job, run_on_store
 from ordermill.plans.spec import Spec
-from ordermill.scratch import materialize
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv_file, write_csv_file
 from ordermill.sources.locations import open_store, output_store
@@ -53,8 +53,8 @@ def customer_analytics_incremental(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append customers' totals over the orders dated after the last successful run."""
-    destination = _destination_with_ledger(spark, source, output_dir)
-    return run_job(INCREMENTAL, read_shop(spark, source), destination).summary
+    destination = Destination.in_folder(spark, output_dir)
+    return run_on_store(INCREMENTAL, open_store(spark, source), destination).summary
 
 
 def customer_analytics_configured(
@@ -126,10 +126,10 @@ def quality_report_summary(
     moment: datetime = datetime(2025, 1, 1, 6, 0, 0, 250_000),
 ) -> DataFrame:
     """Write the flagged summary's JSON quality report, and return a row for each outlier in it."""
-    summary = materialize(flagged_customer_totals(read_shop(spark, source)), "summary")
+    summary, count = stored_with_outlier_count(flagged_customer_totals(read_shop(spark, source)))
     verdict = evaluate(summary, "customer_id", standard_checks())
     path = files.join(output_store(spark, output_dir).folder, OUTLIER_REFRESH.report_path)
-    write_report(summary, verdict, REFRESH_LAYOUT, path, moment)
+    write_report(summary, count, verdict, REFRESH_LAYOUT, path, moment)
     return read_report(spark, path, REFRESH_LAYOUT)
 
 
@@ -151,20 +151,12 @@ def run_ledger_history(
     end: datetime = YEAR_END_RUN + timedelta(minutes=5),
 ) -> DataFrame:
     """Record an incremental run, then list every run with its watermark and earlier failures."""
-    destination = _destination_with_ledger(spark, source, output_dir)
+    destination = Destination.in_folder(spark, output_dir)
     readings = chain([start], repeat(end))
-    run_job(INCREMENTAL, read_shop(spark, source), destination, clock=lambda: next(readings))
+    run_on_store(INCREMENTAL, open_store(spark, source), destination, lambda: next(readings))
     return run_history(Ledger(destination.store).runs())
 
 
-def _destination_with_ledger(
-    spark: SparkSession, source: str, output_dir: str | None
-) -> Destination:
-    destination = Destination.in_folder(spark, output_dir)
-    Ledger(destination.store).take_over(open_store(spark, source))
-    return destination
-
-
 def _config(source: str, output_dir: str) -> Config:
     config = Config.load(SPECS / "refresh_config.json")
     log_file = files.join(output_dir, Path(config.log_file).name)

@@ -66,10 +66,9 @@ CONFIGURED_LAYOUT = Layout(
 
 
 def write_report(
-    summary: DataFrame, verdict: Verdict, layout: Layout, path: str, moment: datetime
+    summary: DataFrame, count: int, verdict: Verdict, layout: Layout, path: str, moment: datetime
 ) -> None:
-    """Overwrite ``path`` with one JSON object that lists every outlier of ``summary``, by id."""
-    count = outlier_details(summary).count() if "is_outlier" in summary.columns else 0
+    """Overwrite ``path`` with one JSON object that lists all ``count`` outliers, by id."""
     time = moment.isoformat(timespec="microseconds")
     document = layout.arranged(time, verdict.rows_checked, verdict.by_label(), count, [])
     outliers = outlier_details(summary).orderBy("customer_id") if count else None

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.functions.times import timestamp_literal
 from ordermill.operators.checks import Check, Verdict, evaluate
 from ordermill.operators.frames import row_counts
+from ordermill.operators.outliers import stored_with_outlier_count
 from ordermill.plans.ledger import FAILED, SUCCESS, Ledger, dated_after
 from ordermill.plans.reports import Layout, write_report
-from ordermill.scratch import materialize
 from ordermill.session import concurrently
 from ordermill.sources import files
 from ordermill.sources.csv_files import write_csv_file, write_csv_parts
@@ -125,16 +125,27 @@ def run_job(
     return result
 
 
+def run_on_store(
+    job: Job, source: Store, destination: Destination, clock: Clock = datetime.now
+) -> RunResult:
+    """``run_job`` on the tables of ``source``. A first run continues the ledger it finds there."""
+    preparations = [partial(Shop.from_store, source)]
+    if job.ledger_table:
+        preparations.append(partial(Ledger(destination.store, job.ledger_table).take_over, source))
+    shop, *_ = concurrently(source.spark, preparations)
+    return run_job(job, shop, destination, clock)
+
+
 def _run_stages(
     job: Job, shop: Shop, destination: Destination, start: datetime, load_id: str | None
 ) -> RunResult:
     spark = destination.store.spark
     stamp = {job.start_column: timestamp_literal(start)} if job.start_column else {}
-    extracted, summary = concurrently(
+    extracted, (summary, outliers) = concurrently(
         spark,
         [
             lambda: dict(row_counts(shop.tables).collect()),
-            lambda: materialize(job.summarise(shop).withColumns(stamp), "summary"),
+            lambda: stored_with_outlier_count(job.summarise(shop).withColumns(stamp)),
         ],
     )
     for source, count in extracted.items():
@@ -152,7 +163,8 @@ def _run_stages(
     writes = []
     if job.report_layout:
         path = files.join(destination.folder, job.report_path)
-        writes.append(partial(write_report, summary, verdict, job.report_layout, path, start))
+        report = partial(write_report, summary, outliers, verdict, job.report_layout, path, start)
+        writes.append(report)
     if verdict.passed:
         writes.append(partial(_write_table, job, summary, destination.store, load_id))
     if verdict.passed and job.csv_path:

@@ -14,6 +14,7 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.session import is_local
 from ordermill.sources import files
@@ -59,6 +60,12 @@ def materialize_and_measure(
     return stored, observation.get
 
 
+def materialize_and_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows."""
+    stored, values = materialize_and_measure(rows, purpose, count=F.count("*"))
+    return stored, values["count"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep one batch's ``rows`` on the executors for a block; lost parts are computed again.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,9 @@ SKEW_SETTINGS = {
 # A shuffled join skips sorting when every partition of one side is measured to be this small.
 _JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 256 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,6 +60,17 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session's owner has chosen one.
+
+    Spark's default of 200 would give each task half a terabyte of a 100 TB shop. Too many do
+    little harm, since Spark merges small partitions as it runs.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        needed = math.ceil(input_bytes() / _INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

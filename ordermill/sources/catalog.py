@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.schemas import ORDERS
 from ordermill.sources.store import (
     INITIAL_LOAD,
     LOAD_ID,
@@ -16,13 +18,20 @@ from ordermill.sources.store import (
     query_over,
 )
 
+log = logging.getLogger(__name__)
+
 
 class CatalogStore(Store):
-    """A catalog namespace. The tables it writes are partitioned by load id."""
+    """A catalog namespace. The tables it writes are partitioned by load id.
+
+    With ``buckets``, those that have an order id are also bucketed and sorted by it. Orders and
+    their items then lie together, and every later summary joins them without a shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, namespace: str) -> None:
+    def __init__(self, spark: SparkSession, namespace: str, buckets: int = 0) -> None:
         super().__init__(spark)
         self.namespace = checked_name(namespace)
+        self.buckets = buckets
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
@@ -53,8 +62,22 @@ class CatalogStore(Store):
             raise SchemaError(f"table {table} must be partitioned by {LOAD_ID} for this append")
 
     def _create(self, name: str, rows: DataFrame, load_id: str) -> None:
-        writer = rows.withColumn(LOAD_ID, F.lit(load_id)).write.partitionBy(LOAD_ID)
-        writer.mode("overwrite").saveAsTable(self._qualified(name))
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+        if self.buckets and ORDERS.key in rows.columns and self._fills_buckets_evenly(name, rows):
+            in_buckets = rows.repartition(self.buckets, ORDERS.key)
+            writer = in_buckets.write.bucketBy(self.buckets, ORDERS.key).sortBy(ORDERS.key)
+        else:
+            writer = rows.write
+        writer.partitionBy(LOAD_ID).mode("overwrite").saveAsTable(self._qualified(name))
+
+    def _fills_buckets_evenly(self, name: str, rows: DataFrame) -> bool:
+        """Whether no order is larger than a bucket. Spark can split a hot key only in a shuffle."""
+        sizes = rows.groupBy(ORDERS.key).count()
+        largest, count = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+        if largest * self.buckets > count:
+            log.warning("%s is not bucketed: one order has %d of its %d rows", name, largest, count)
+            return False
+        return True
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{checked_name(name)}"

@@ -38,9 +38,12 @@ class DatabaseStore(Store):
     """A database behind a JDBC URL.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most
-    ``max_readers`` tasks read one table, and at most ``max_writers`` write one.
+    ``max_readers`` tasks read one table, and at most ``max_writers`` write one. The option
+    ``numPartitions`` sets both.
     """
 
+    has_column_defaults = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -52,8 +55,6 @@ class DatabaseStore(Store):
     ) -> None:
         super().__init__(spark)
         self.url = url
-        self.max_readers = max_readers
-        self.max_writers = max_writers
         self.rows_per_task = rows_per_task
         self.options = {
             "fetchsize": "10000",
@@ -63,6 +64,8 @@ class DatabaseStore(Store):
             "pushDownPredicate": str(not _is_derby(url)).lower(),
             **(options or {}),
         }
+        self.max_readers = int(self.options.get("numPartitions", max_readers))
+        self.max_writers = int(self.options.get("numPartitions", max_writers))
         # Tables load side by side, but statements on the database's catalog can deadlock.
         self._one_at_a_time = threading.RLock()
 

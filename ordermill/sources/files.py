@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 from urllib.parse import urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -34,6 +34,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``, 0 if it does not exist."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -92,7 +98,7 @@ def concatenate(
     parallel beforehand; only this byte copy is serial, and it needs one buffer of memory.
     """
     names = [name for name in list_names(spark, parts) if name.startswith("part-")]
-    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    copy = _hadoop(spark, "io.IOUtils").copyBytes
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as output:
         output.write(head.encode())
@@ -107,9 +113,14 @@ def concatenate(
 def _locate(
     spark: SparkSession, path: str, checksums: bool = False
 ) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # A local checksum file would make a report or log unreadable once someone edits it.
     if not checksums and system.getUri().getScheme() == "file":
         system = system.getRawFileSystem()
     return system, location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    """A Hadoop class. Asking for its whole name at once saves a search for each part."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

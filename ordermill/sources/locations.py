@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +29,13 @@ def open_store(
 ) -> Store:
     """Open a folder, ``catalog:<namespace>``, a JDBC URL or ``postgresql://user:pw@host/db``.
 
-    ``options`` go to the JDBC connection. Opening a store also lets the session split hot join
-    keys, unless its owner has decided otherwise.
+    A namespace may end in ``?buckets=<n>``. ``options`` go to the JDBC connection. Opening a store
+    also lets the session split hot join keys, unless its owner has decided otherwise.
     """
     apply_defaults(spark, SKEW_SETTINGS)
     parts = urlsplit(location)
     if parts.scheme == "catalog":
-        return CatalogStore(spark, parts.path)
+        return CatalogStore(spark, parts.path, int(dict(parse_qsl(parts.query)).get("buckets", 0)))
     if parts.scheme == "jdbc":
         return DatabaseStore(spark, location, options)
     if subprotocol := _DATABASE_SCHEMES.get(parts.scheme.partition("+")[0]):

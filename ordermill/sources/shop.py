@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Table
 from ordermill.sources.locations import open_store, read_tables
+from ordermill.sources.store import Store
 
 # The bundle's members, in order, with the table behind each.
 SOURCES = {
@@ -18,6 +20,9 @@ SOURCES = {
     "customers": CUSTOMERS,
 }
 
+# The most order ids that are sent to every executor: a few tens of megabytes as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
+
 # An unchecked file drop: the raw rows for each declared table.
 Drop = dict[Table, DataFrame]
 
@@ -46,19 +51,30 @@ class Shop:
         return replace(self, orders=self.orders.where(condition))
 
     def narrowed_to(self, orders: DataFrame) -> Shop:
-        """The shop with a small set of ``orders`` in place of its own, and few other items."""
-        items = self.order_items.where(within_order_ids_of(orders))
+        """The shop with a batch of ``orders`` in place of its own, and few other orders' items."""
+        items = self.order_items.transform(near_orders_of(orders))
         return replace(self, orders=orders, order_items=items)
 
 
-def within_order_ids_of(rows: DataFrame) -> Column:
-    """A range condition on ``order_id`` that all of ``rows`` meet.
+def near_orders_of(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that drops most rows whose ``order_id`` is not in ``batch``, without a shuffle.
 
-    Joining a few recent rows to a large table would read it whole. Order ids rise with time, so
-    this plain filter lets Parquet statistics or a database index skip nearly all of it.
+    Joining a batch to a large table would read and shuffle that table whole. Order ids rise with
+    time, so the batch's range of ids lets Parquet statistics or a database index skip most of it.
+    A few stray ids can leave that range mostly empty. Then the ids themselves filter the rows, if
+    they have been counted as few enough to broadcast.
     """
-    low, high = rows.agg(F.min("order_id"), F.max("order_id")).first()
-    return F.col("order_id").between(low, high)
+    ids = batch.select("order_id")
+    low, high, size = ids.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
+    few_and_scattered = 0 < size <= MAX_BROADCAST_IDS and 2 * size < high - low
+
+    def nearby(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col("order_id").between(low, high))
+        if not few_and_scattered:
+            return in_range
+        return in_range.join(F.broadcast(ids), "order_id", "left_semi").select(rows.columns)
+
+    return nearby
 
 
 def read_shop(spark: SparkSession, location: str) -> Shop:

@@ -8,7 +8,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.schemas import SHOP_TABLES, Table
 from ordermill.session import concurrently
@@ -25,6 +24,9 @@ class SchemaError(ValueError):
 class Store(ABC):
     """Named tables that can be read, queried, replaced and appended to."""
 
+    # Whether the store itself fills the columns that an append leaves out.
+    has_column_defaults = False
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
 
@@ -46,7 +48,7 @@ class Store(ABC):
 
     @abstractmethod
     def _add(self, name: str, rows: DataFrame, load_id: str | None) -> None:
-        """Add rows that already have the table's columns, creating the table if need be."""
+        """Add rows that are aligned with the table's columns, creating the table if need be."""
 
     def read(self, name: str, key: str | None = None) -> DataFrame:
         """The table as it is stored. ``key`` is its id column, if known."""
@@ -65,15 +67,29 @@ class Store(ABC):
     def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` by column name, creating the table if it is absent.
 
-        Columns that only the table has become null, and columns that it lacks are an error.
-        Rows appended earlier under the same ``load_id`` are replaced, so a retry is harmless.
+        Columns that only the table has become null, or in a database take their defaults. Columns
+        that it lacks are an error. Rows appended earlier under the same ``load_id`` are replaced,
+        so a retry is harmless.
         """
         if load_id is not None and not re.fullmatch(r"[\w-]+", load_id):
             raise ValueError(f"a load id consists of letters, digits and dashes, not {load_id!r}")
         if self.exists(name):
-            rows = _aligned(rows, self._scan(name, None).drop(LOAD_ID).schema, name)
+            rows = self._aligned(name, rows)
         self._add(name, rows, load_id)
 
+    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        target = self._scan(name, None).drop(LOAD_ID).schema
+        given = {column.lower(): rows[column] for column in rows.columns}
+        if unknown := given.keys() - {column.lower() for column in target.names}:
+            raise SchemaError(f"table {name} has no column {', '.join(sorted(unknown))}")
+        return rows.select(
+            [
+                given.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
+                for field in target
+                if field.name.lower() in given or not self.has_column_defaults
+            ]
+        )
+
 
 def checked_name(name: str) -> str:
     """``name``, once it is known to be safe in a path and in a SQL statement."""
@@ -96,17 +112,3 @@ def query_over(store: Store, sql: str, stored: list[str]) -> DataFrame:
     bindings = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
     body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return store.spark.sql(f"WITH {bindings} SELECT * FROM (\n{body}\n)", **tables)
-
-
-def _aligned(rows: DataFrame, target: StructType, name: str) -> DataFrame:
-    given = {column.lower() for column in rows.columns}
-    if unknown := given - {column.lower() for column in target.names}:
-        raise SchemaError(f"table {name} has no column {', '.join(sorted(unknown))}")
-    return rows.select(
-        [
-            (rows[field.name] if field.name.lower() in given else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in target
-        ]
-    )

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.maintenance.running_totals import CustomerParts, batch_totals
+from ordermill.maintenance.running_totals import CustomerParts
 from ordermill.operators.lines import valid_lines
 from ordermill.operators.summaries import with_names
-from ordermill.scratch import cached
 from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
-from ordermill.sources.shop import Shop, within_order_ids_of
+from ordermill.sources.shop import Shop, near_orders_of
 from ordermill.streaming.running import for_each_batch
 
 _SCHEMA = """
@@ -45,17 +44,17 @@ class LiveCustomerSummary:
         return self.table.read()
 
     def _add(self, items: DataFrame, batch: str) -> None:
-        nearby = within_order_ids_of(items)
-        lines = valid_lines(Shop(items, self.orders.where(nearby), self.products))
-        counted = self.counted.read(before=batch).where(nearby)
+        nearby = near_orders_of(items)
+        lines = valid_lines(Shop(items, nearby(self.orders), self.products))
+        counted = nearby(self.counted.read(before=batch))
         is_order = F.col("order_id").isNotNull()
-        with cached(batch_totals(lines)) as totals:
-            new_orders = totals.where(is_order).join(counted, "order_id", "left_anti")
+        totals = self.parts.batch_totals(lines)
+        new_orders = totals.where(is_order).join(counted, "order_id", "left_anti")
 
-            def update_summary() -> None:
-                figures = self.parts.add(totals.where(~is_order).unionByName(new_orders), batch)
-                self.table.upsert(with_names(figures, self.customers), batch)
+        def update_summary() -> None:
+            figures = self.parts.add(totals.where(~is_order).unionByName(new_orders), batch)
+            self.table.upsert(with_names(figures, self.customers), batch)
 
-            concurrently(
-                self.store.spark, [update_summary, lambda: self.counted.upsert(new_orders, batch)]
-            )
+        concurrently(
+            self.store.spark, [update_summary, lambda: self.counted.upsert(new_orders, batch)]
+        )

@@ -11,7 +11,10 @@ from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store
 
-_ROWS_PER_FILE = 2_000_000
+_ROWS_PER_FILE = 250_000
+
+# Marks a spool that was written to its end. Spark does not read files that start like this.
+_COMPLETE = "_complete"
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -32,9 +35,10 @@ def replay(source: str, table: Table, output: FolderStore, batches: int) -> Data
     if isinstance(store, FolderStore) and files.is_folder(spark, store.path(table.name)):
         folder = store.path(table.name)
     else:
-        spool = f"{table.name}_feed"
-        if not output.exists(spool):
-            files_per_batch = max(math.ceil(rows.count() / batches / _ROWS_PER_FILE), 1)
-            output.replace(spool, rows.repartition(batches * files_per_batch))
-        rows, folder = output.read(spool), output.path(spool)
+        folder = output.path(f"{table.name}_feed")
+        if not files.exists(spark, f"{folder}/{_COMPLETE}"):
+            per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
+            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
+            files.write_text(spark, f"{folder}/{_COMPLETE}", "")
+        rows = spark.read.schema(table.schema).parquet(folder)
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))

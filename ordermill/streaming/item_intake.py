@@ -10,16 +10,21 @@ from ordermill.functions.labels import any_of, first_label
 from ordermill.functions.parsing import parse
 from ordermill.operators.frames import no_rows, stacked, with_match
 from ordermill.operators.lines import STANDARD_RULE, SalesRule
-from ordermill.schemas import ORDER_ITEMS, QUANTITY
+from ordermill.schemas import QUANTITY
 from ordermill.scratch import cached
 from ordermill.sources.folder import FolderStore
-from ordermill.streaming.running import first_deliveries, for_each_batch
+from ordermill.sources.shop import near_orders_of
+from ordermill.streaming.running import first_deliveries, for_each_stateful_batch
 
 ACCEPTED = "accepted"
 ACCEPTED_TABLE = "accepted_order_items"
 QUARANTINE_TABLE = "refused_order_items"
 
 _IDS = ("item_id", "order_id", "product_id")
+_SCHEMA = """
+    item_id bigint, order_id bigint, product_id bigint, raw_quantity string, quantity int,
+    outcome string
+"""
 
 
 class ItemIntake:
@@ -39,11 +44,11 @@ class ItemIntake:
 
     def follow(self, raw_items: DataFrame) -> DataStreamWriter:
         new = first_deliveries(raw_items, raw_items.columns)
-        return for_each_batch(new, self.store, self.name, self._route)
+        return for_each_stateful_batch(new, self.store, self.name, self._route)
 
     def read(self) -> DataFrame:
         """The lines of both tables, each with its ``outcome``."""
-        nothing_yet = self._judged(no_rows(self.store.spark, ORDER_ITEMS.raw.schema))
+        nothing_yet = no_rows(self.store.spark, _SCHEMA)
         tables = filter(self.store.exists, (ACCEPTED_TABLE, QUARANTINE_TABLE))
         return stacked([nothing_yet, *map(self.store.read, tables)])
 
@@ -56,7 +61,8 @@ class ItemIntake:
     def _judged(self, raw_items: DataFrame) -> DataFrame:
         items = raw_items.withColumnRenamed("quantity", "raw_quantity")
         items = items.withColumn("quantity", parse(F.col("raw_quantity"), QUANTITY))
-        items = with_match(items, self.orders, "order_id", "known_order")
+        orders = self.orders.transform(near_orders_of(items))
+        items = with_match(items, orders, "order_id", "known_order")
         items = with_match(items, self.products, "product_id", "known_product")
         faults = {
             "missing": any_of(F.col(name).isNull() for name in (*_IDS, "raw_quantity")),

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.operators.changes import is_change
-from ordermill.operators.frames import as_struct, no_rows
+from ordermill.operators.frames import as_struct, no_rows, splittable
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, with_prices
+from ordermill.schemas import ORDER_ITEMS
 from ordermill.sources.folder import FolderStore
-from ordermill.streaming.running import first_deliveries, for_each_batch
+from ordermill.sources.shop import near_orders_of
+from ordermill.streaming.running import for_each_batch
 
+_INSERT_COLUMNS = ["change_id", "order_id", "customer_id", "entered_at"]
 _SCHEMA = """
     item_id bigint, change_id bigint, order_id bigint, product_id bigint, customer_id bigint,
     entered_at timestamp_ntz, line_total decimal(21,2)
@@ -21,39 +24,44 @@ _SCHEMA = """
 class MatchedLines:
     """Priced lines, appended as soon as both the order's insert and the line have arrived.
 
-    An order's lines are spread over ``salts`` state partitions and its insert is copied to each,
-    since a streaming join cannot split a hot key by itself. ``salts`` must stay the same for the
-    life of a checkpoint.
+    No row is dropped for being late, so both sides have to be kept for good. Spark's own join of
+    two streams would keep them in its state store, row by row, with all of a hot order's lines in
+    one task. Here they are kept in a table, and each micro-batch is an ordinary join against it.
     """
 
     name = "matched_lines"
+    arrivals = "matched_lines_arrivals"
 
     def __init__(
-        self,
-        store: FolderStore,
-        products: DataFrame,
-        rule: SalesRule = STANDARD_RULE,
-        salts: int = 8,
+        self, store: FolderStore, products: DataFrame, rule: SalesRule = STANDARD_RULE
     ) -> None:
         self.store = store
-        self.products, self.rule, self.salts = products, rule, salts
+        self.products, self.rule = products, rule
 
     def follow(self, changes: DataFrame, items: DataFrame) -> DataStreamWriter:
-        inserts = changes.where(is_change("insert")).select(
-            "change_id", "order_id", "customer_id", F.col("changed_at").alias("entered_at")
-        )
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        orders = first_deliveries(inserts, ["change_id"]).withColumn("salt", every_salt)
-        own_salt = F.pmod(F.hash("item_id"), F.lit(self.salts))
-        lines = items.where(self.rule.within_cap).withColumn("salt", own_salt)
-        matches = lines.join(orders, ["order_id", "salt"])
-        return for_each_batch(matches, self.store, self.name, self._append)
+        inserts = changes.where(is_change("insert")).withColumnRenamed("changed_at", "entered_at")
+        lines = items.where(self.rule.within_cap)
+        both = lines.unionByName(inserts.select(_INSERT_COLUMNS), allowMissingColumns=True)
+        return for_each_batch(both, self.store, self.name, self._match)
 
     def read(self) -> DataFrame:
         if not self.store.exists(self.name):
             return no_rows(self.store.spark, _SCHEMA)
         return self.store.read(self.name)
 
-    def _append(self, matches: DataFrame, batch: str) -> None:
+    def _match(self, arrived: DataFrame, batch: str) -> None:
+        self.store.append(self.arrivals, arrived.withColumn("arrived_in", F.lit(batch)), batch)
+        is_new = F.col("is_new")
+        seen = self.store.read(self.arrivals).withColumn("is_new", F.col("arrived_in") == batch)
+        seen = seen.transform(near_orders_of(seen.where(is_new)))
+
+        lines = seen.where(F.col("change_id").isNull()).select(*ORDER_ITEMS.columns, is_new)
+        # An insert that is delivered again is not new.
+        inserts = (
+            seen.where(F.col("change_id").isNotNull())
+            .groupBy(_INSERT_COLUMNS)
+            .agg(F.bool_and(is_new).alias("is_new_order"))
+        )
+        matches = lines.join(splittable(inserts), "order_id").where(is_new | F.col("is_new_order"))
         priced = with_prices(matches, self.products)
         self.store.append(self.name, priced.select(as_struct(_SCHEMA).names), batch)

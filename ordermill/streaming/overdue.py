@@ -13,7 +13,7 @@ from ordermill.operators.changes import is_change
 from ordermill.operators.frames import literal_rows
 from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
-from ordermill.streaming.running import for_each_batch
+from ordermill.streaming.running import for_each_stateful_batch
 
 RESOLVING_STATUSES = ("shipped", "completed", "cancelled")
 
@@ -48,7 +48,8 @@ class OverdueOrders:
             F.min(F.when(resolves, moment)).alias("resolved_at"),
             F.max(moment).alias("latest"),
         )
-        return for_each_batch(progress, self.store, self.name, self._update).outputMode("update")
+        writer = for_each_stateful_batch(progress, self.store, self.name, self._update)
+        return writer.outputMode("update")
 
     def read(self) -> DataFrame:
         return self.table.read()

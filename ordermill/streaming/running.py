@@ -25,6 +25,8 @@ STATE_SETTINGS = {
 
 _COPY_SALTS = 64
 
+BatchHandler = Callable[[DataFrame, str], None]
+
 
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row with each ``key``, however much later it comes again.
@@ -37,7 +39,7 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def for_each_batch(
-    stream: DataFrame, store: FolderStore, name: str, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame, store: FolderStore, name: str, apply: BatchHandler
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``apply``, with a label that a retry repeats.
 
@@ -45,17 +47,31 @@ def for_each_batch(
     """
 
     def handle(rows: DataFrame, number: int) -> None:
-        # A stateful stream's own session cannot adapt plans, so it could not split hot join keys.
-        with cached(no_rows(store.spark, rows.schema).union(rows)) as batch:
-            # State advances as the rows are computed, which must happen once and in full.
-            batch.count()
-            apply(batch, f"micro-batch-{number}")
+        # A union belongs to the session of its first frame. The stream's own session does not
+        # adapt plans, so it could not split hot join keys.
+        apply(no_rows(store.spark, rows.schema).union(rows), f"micro-batch-{number}")
 
-    apply_defaults(stream.sparkSession, STATE_SETTINGS)
     checkpoint = files.join(store.folder, f"{name}.checkpoint")
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 
 
+def for_each_stateful_batch(
+    stream: DataFrame, store: FolderStore, name: str, apply: BatchHandler
+) -> DataStreamWriter:
+    """``for_each_batch`` for a stream that aggregates or deduplicates.
+
+    Its state advances as a micro-batch is computed, which must happen once and in full.
+    """
+
+    def apply_to_computed(rows: DataFrame, batch: str) -> None:
+        with cached(rows):
+            rows.count()
+            apply(rows, batch)
+
+    apply_defaults(stream.sparkSession, STATE_SETTINGS)
+    return for_each_batch(stream, store, name, apply_to_computed)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived and stop. To keep running, ``start`` the writer."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermill.functions.times import duration
 from ordermill.operators.changes import is_change
 from ordermill.sources.folder import FolderStore
-from ordermill.streaming.running import first_deliveries, for_each_batch
+from ordermill.streaming.running import first_deliveries, for_each_stateful_batch
 
 _SCHEMA = """
     customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, order_count bigint
@@ -37,7 +37,7 @@ class CustomerSessions:
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         inserts = changes.where(is_change("insert") & F.col("customer_id").isNotNull())
         needed = inserts.select("change_id", "customer_id", "changed_at")
-        return for_each_batch(
+        return for_each_stateful_batch(
             first_deliveries(needed, ["change_id"]), self.store, self.name, self._add
         )
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermill.functions.times import hour_of
 from ordermill.operators.changes import is_change
 from ordermill.sources.folder import FolderStore
-from ordermill.streaming.running import first_deliveries, for_each_batch
+from ordermill.streaming.running import first_deliveries, for_each_stateful_batch
 
 _SCHEMA = """
     window_start timestamp_ntz, change_count bigint, inserts bigint, deletes bigint,
@@ -41,7 +41,8 @@ class HourlyStatusCounts:
                 ),
             )
         )
-        return for_each_batch(hours, self.store, self.name, self.table.upsert).outputMode("update")
+        writer = for_each_stateful_batch(hours, self.store, self.name, self.table.upsert)
+        return writer.outputMode("update")
 
     def read(self) -> DataFrame:
         return self.table.read()

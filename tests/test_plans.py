@@ -8,10 +8,13 @@ import pytest
 
 from ordermill.analytics import queries as analytics
 from ordermill.analytics.customers import ranked_categories
+from ordermill.loading.extract import copy_shop
 from ordermill.operators.frames import with_match
 from ordermill.operators.summaries import customer_summary, customer_totals, product_summary
 from ordermill.plans.ledger import dated_after
-from ordermill.sources.shop import read_shop
+from ordermill.sources.locations import open_store
+from ordermill.sources.shop import Shop, read_shop
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -43,6 +46,19 @@ def test_totals_shuffle_items_orders_and_customers_once_each(scattered, corner_s
     assert nodes(plan(customer_totals(small_catalogue)), "Exchange") == 3
 
 
+@pytest.mark.parametrize(("source", "shuffles"), [("sample_shop", 1), ("awkward_shop", 3)])
+def test_bucketed_tables_join_in_place_unless_an_order_is_hot(
+    request, scattered, plan, source, shuffles
+):
+    original = open_store(scattered, request.getfixturevalue(source))
+    scattered.sql(f"CREATE NAMESPACE bucketed_{source}")
+    copy_shop(original, open_store(scattered, f"catalog:bucketed_{source}?buckets=6"))
+    shop = read_shop(scattered, f"catalog:bucketed_{source}")
+    totals = customer_totals(replace(shop, products=shop.products.hint("broadcast")))
+    assert nodes(plan(totals), "Exchange") == shuffles
+    assert rows_of(totals) == rows_of(customer_totals(Shop.from_store(original)))
+
+
 def test_an_incremental_run_skips_old_orders_and_their_items(spark, corner_shop, plan):
     shop = read_shop(spark, corner_shop)
     new_orders = shop.orders.where(dated_after(datetime(2024, 2, 2, 9)))
@@ -51,6 +67,17 @@ def test_an_incremental_run_skips_old_orders_and_their_items(spark, corner_shop,
     assert text.count("GreaterThanOrEqual(order_id,105)") == 2
 
 
+@pytest.mark.parametrize(("limit", "broadcasts"), [(2, 1), (1, 0)])
+def test_a_batch_s_ids_are_broadcast_only_within_the_limit(
+    scattered, corner_shop, plan, monkeypatch, limit, broadcasts
+):
+    monkeypatch.setattr("ordermill.sources.shop.MAX_BROADCAST_IDS", limit)
+    shop = read_shop(scattered, corner_shop)
+    totals = customer_totals(shop.narrowed_to(shop.orders.where("order_id IN (100, 106)")))
+    assert nodes(plan(totals), "BroadcastExchange") == broadcasts
+    assert rows_of(totals) == [(1, 2, 6000)]
+
+
 def test_best_sellers_are_limited_before_the_shuffle(scattered, corner_shop, plan):
     text = plan(analytics.top_products_per_category(scattered, corner_shop))
     assert "row_number(), 10, Partial" in text

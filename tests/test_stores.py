@@ -160,6 +160,23 @@ def test_a_failed_database_write_changes_nothing(spark, database_url, monkeypatc
     assert rows_of(tables) == [("THINGS",)]
 
 
+def test_a_ledger_that_the_database_s_owner_made_keeps_its_serial_key(spark, database_url):
+    database = DatabaseStore(spark, database_url)
+    database._execute(
+        """CREATE TABLE etl_metadata (
+               run_id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, status VARCHAR(20) NOT NULL,
+               start_time TIMESTAMP, end_time TIMESTAMP, rows_processed INT)"""
+    )
+    night = datetime(2024, 2, 2, 23)
+    for status in ("success", "failed"):
+        Ledger(database).record(night, night, 7, status)
+    assert rows_of(database.read("etl_metadata")) == [
+        (1, "success", night, night, 7),
+        (2, "failed", night, night, 7),
+    ]
+    assert Ledger(database).watermark() == night
+
+
 def test_a_database_table_may_lie_in_another_schema(spark, database_url):
     database = DatabaseStore(spark, database_url)
     for _ in range(2):

@@ -10,6 +10,7 @@ from ordermill.schemas import ORDER_CHANGES, ORDER_ITEMS
 from ordermill.sources.shop import read_shop
 from ordermill.streaming.customer_summary import LiveCustomerSummary
 from ordermill.streaming.feeds import read_feed
+from ordermill.streaming.line_matching import MatchedLines
 from ordermill.streaming.net_revenue import NetCategoryRevenue
 from ordermill.streaming.overdue import OverdueOrders
 from ordermill.streaming.queries import stream_status_windows
@@ -94,6 +95,19 @@ def test_an_order_whose_lines_arrive_apart_counts_once(spark, corner_shop, store
     assert deliver(job, [(2, 100, 10, 1)], ORDER_ITEMS) == [(1, "Ada", 1, 30.0, 30.0, "Books")]
 
 
+def test_lines_match_once_whichever_side_comes_first(spark, corner_shop, store, arrive):
+    def matched_items(changes, items):
+        job = MatchedLines(store, read_shop(spark, corner_shop).products)
+        feeds = {ORDER_CHANGES: arrive(changes), ORDER_ITEMS: arrive(items, ORDER_ITEMS)}
+        catch_up(job.follow(*(read_feed(spark, str(feeds[table]), table, 1) for table in feeds)))
+        return sorted(row.item_id for row in job.read().collect())
+
+    early, late = change(1, 0, "insert", 100), change(2, 0, "insert", 101)
+    assert matched_items([early], [(1, 101, 10, 1)]) == []
+    assert matched_items([late, late], [(2, 100, 10, 1)]) == [1, 2]
+    assert matched_items([early, late], [(3, 101, 10, 1)]) == [1, 2, 3]
+
+
 def test_a_named_query_picks_up_files_added_to_a_table_folder(spark, store, arrive):
     source = str(arrive([change(1, 0, "insert", 1)]).parent)
     assert rows_of(stream_status_windows(spark, source, store.folder)) == [(NOON, 1, 1, 0, 0, 0, 0)]
