@@ -31,7 +31,10 @@ from ordermill.sources.shop import read_sales, read_shop
 def customer_category_revenue(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each customer's categories, sorted from the favourite down."""
+    """Store each customer's categories, sorted from the favourite down.
+
+    The shares show whether a favourite is a clear preference or a near tie.
+    """
     ranked = customers.ranked_categories(read_sales(spark, source))
     store = output_store(spark, output_dir)
     store.replace("customer_category_revenue", ranked.orderBy("customer_id", "category_rank"))
@@ -41,134 +44,232 @@ def customer_category_revenue(
 def customer_summary_as_of(
     spark: SparkSession, source: str, moment: datetime = datetime(2025, 1, 15)
 ) -> DataFrame:
-    """Show the customer summary for the orders as they stood at ``moment``, at current prices."""
+    """Show the customer summary for the orders as they stood at ``moment``, at current prices.
+
+    It explains a figure that was published in the past. It is exact from the time the orders table
+    was stored; before that, only for orders whose earlier changes are in the log.
+    """
     shop, changes = read_shop(spark, source), read_table(spark, source, ORDER_CHANGES)
     return customer_summary(replace(shop, orders=orders_as_of(shop.orders, changes, moment)))
 
 
 def customer_rfm(spark: SparkSession, source: str, as_of: date = date(2024, 12, 31)) -> DataFrame:
-    """Score every buyer from 1 to 5 on recency, number of orders and revenue."""
+    """Score every buyer from 1 to 5 on recency, number of orders and revenue.
+
+    Campaigns choose their audience by these scores. Each step is a fifth of the buyers, 5 is the
+    best, and equal values score alike. Orders after ``as_of`` do not count.
+    """
     return customers.rfm_scores(read_sales(spark, source), as_of)
 
 
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each registration month's customers through the months after it."""
+    """Follow each registration month's customers through the months after it.
+
+    The share that buys and the spending per head so far show whether newer customers are worth as
+    much as earlier ones were at the same age.
+    """
     return customers.cohorts(read_shop(spark, source))
 
 
 def customer_order_sequence(spark: SparkSession, source: str) -> DataFrame:
-    """Number each customer's orders, with the gaps between them and the running revenue."""
+    """Number each customer's orders, with the gaps between them and the running revenue.
+
+    It shows how soon first-time buyers come back. A customer's last row has the totals of the full
+    refresh.
+    """
     return customers.order_sequence(read_sales(spark, source))
 
 
 def top_category_shifts(spark: SparkSession, source: str, year: int = 2024) -> DataFrame:
-    """Count how customers' favourite categories moved from the year before to ``year``."""
+    """Count how customers' favourite categories moved from the year before to ``year``.
+
+    There is one row for each pair of favourites. A null stands for a year without purchases, so
+    customers won and lost are counted too.
+    """
     return customers.favourite_shifts(read_sales(spark, source), year)
 
 
 def city_analytics(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise customers, orders, revenue and the favourite category of each city."""
+    """Summarise customers, orders, revenue and the favourite category of each city.
+
+    Spellings that differ in case or outer spaces are one city. Customers without one share the row
+    whose city is null.
+    """
     return customers.city_summary(read_shop(spark, source))
 
 
 def duplicate_customer_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the accounts that belong to one person, and total each person's revenue."""
+    """Group the accounts that belong to one person, and total each person's revenue.
+
+    Someone with three accounts looks like three small customers. Accounts belong together if any
+    chain of equal mailboxes, or equal names and cities, connects them. Every account has a row.
+    """
     return identities.account_groups(read_shop(spark, source))
 
 
 def lookalike_customers(
     spark: SparkSession, source: str, min_products: int = 5, similarity: Fraction = Fraction(1, 2)
 ) -> DataFrame:
-    """Find every pair of customers who buy nearly the same products."""
+    """Find every pair of customers who buy nearly the same products.
+
+    They make an audience for each other's purchases, or may be one buyer. A pair must share at
+    least ``similarity`` of the products that either has bought, and each must have bought
+    ``min_products``.
+    """
     return similar_customers(valid_lines(read_sales(spark, source)), min_products, similarity)
 
 
 def revenue_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """List the customers whose revenue is over three deviations above the mean."""
+    """List the customers whose revenue is over three deviations above the mean.
+
+    These are the ones that the summaries flag. Each row carries the statistics behind the flag, and
+    how many deviations out the customer is.
+    """
     return outliers.big_spenders(read_sales(spark, source))
 
 
 def outlier_clipping(spark: SparkSession, source: str, max_passes: int = 10) -> DataFrame:
-    """Repeat the outlier test on the remaining customers, to find those that giants mask."""
+    """Repeat the outlier test on the remaining customers, to find those that giants mask.
+
+    One giant account widens the deviation until nobody else stands out. Each customer is listed
+    with the pass that removed them and its threshold.
+    """
     return outliers.clipped_spenders(read_sales(spark, source), max_passes)
 
 
 def robust_category_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """List each category's unusually big spenders, judged by its quartiles."""
+    """List each category's unusually big spenders, judged by its quartiles.
+
+    Unlike a mean, quartiles are not moved by the outliers themselves. The fence lies three
+    interquartile ranges above the third quartile.
+    """
     return outliers.category_big_spenders(read_sales(spark, source))
 
 
 def quantity_cap_sensitivity(
     spark: SparkSession, source: str, caps: Sequence[int] = (5, 20, 100, 500, 1000)
 ) -> DataFrame:
-    """Show what other quantity caps would do to the totals and the outliers."""
+    """Show what other quantity caps would do to the totals and the outliers.
+
+    Run it before changing a specification's ``quantity_max``. There is one row for each of
+    ``caps``.
+    """
     return outliers.cap_sensitivity(read_sales(spark, source), caps)
 
 
 def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Report orders, buyers, units and revenue by month and category, with all subtotals."""
+    """Report orders, buyers, units and revenue by month and category, with all subtotals.
+
+    ``grain`` says which level a row is on. Orders and buyers are counted afresh on each level,
+    since one of them can span categories.
+    """
     return periods.month_category_cube(read_sales(spark, source))
 
 
 def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Track each category's daily revenue against recent weeks and the year before."""
+    """Track each category's daily revenue against recent weeks and the year before.
+
+    Trailing totals smooth out weekends, and going back 52 weeks compares like weekdays. A day
+    without sales has no row.
+    """
     return periods.daily_trend(read_sales(spark, source))
 
 
 def monthly_status_mix(spark: SparkSession, source: str) -> DataFrame:
-    """Lay out each month's orders by status, with the value cancelled or still to ship."""
+    """Lay out each month's orders by status, with the value cancelled or still to ship.
+
+    It shows what cancellations cost, and how much of the counted revenue could still be lost.
+    """
     return periods.status_mix(read_sales(spark, source))
 
 
 def monthly_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
-    """Explain each month's change in revenue by new, returning, steady and lapsed customers."""
+    """Explain each month's change in revenue by new, returning, steady and lapsed customers.
+
+    A flat total can hide that regulars are leaving as fast as others arrive. The month after the
+    last sale has a row too, in which everyone has lapsed.
+    """
     return periods.revenue_bridge(read_sales(spark, source))
 
 
 def fulfilment_times(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how long each week's new orders took to ship."""
+    """Measure how long each week's new orders took to ship.
+
+    Median and 90th percentile are exact, and show the slow orders that a mean hides. Orders that
+    have not shipped are counted but not timed.
+    """
     return lifecycle.shipping_waits(read_table(spark, source, ORDER_CHANGES))
 
 
 def status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count the moves between order statuses, and mark those that lose or regain revenue."""
+    """Count the moves between order statuses, and mark those that lose or regain revenue.
+
+    Their number and delay tell how soon after a load its totals need correcting.
+    """
     return lifecycle.transitions(read_table(spark, source, ORDER_CHANGES))
 
 
 def daily_order_backlog(spark: SparkSession, source: str) -> DataFrame:
-    """Track, day by day, the orders and revenue that are counted but not yet shipped."""
+    """Track, day by day, the orders and revenue that are counted but not yet shipped.
+
+    A growing backlog is revenue at risk. Only orders with changes in the log are covered.
+    """
     return lifecycle.backlog(read_sales(spark, source), read_table(spark, source, ORDER_CHANGES))
 
 
 def top_products_per_category(spark: SparkSession, source: str, places: int = 10) -> DataFrame:
-    """List the best-earning products of each category in each month."""
+    """List the best-earning products of each category in each month.
+
+    Each of the first ``places`` comes with its share of the category, which shows how much rests on
+    one product.
+    """
     return products.monthly_best_sellers(read_sales(spark, source), places)
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Class the catalogue by cumulative share of revenue, and show what never sold."""
+    """Class the catalogue by cumulative share of revenue, and show what never sold.
+
+    Class A earns the first 80% of revenue and deserves the closest stock control, B the next 15%,
+    and C the rest.
+    """
     return products.abc_classes(read_sales(spark, source))
 
 
 def product_pairs(spark: SparkSession, source: str, min_orders: int = 5) -> DataFrame:
-    """Find pairs of products that are bought together, with confidence and lift."""
+    """Find pairs of products that are bought together, with confidence and lift.
+
+    Confidence is how often one product's orders hold the other, and a lift above 1 means more often
+    than by chance. Pairs in fewer than ``min_orders`` orders are not listed.
+    """
     return affinity.pair_rules(valid_lines(read_sales(spark, source)), min_orders)
 
 
 def frequent_baskets(spark: SparkSession, source: str, min_orders: int = 10) -> DataFrame:
-    """Find all sets of three or more products that are often ordered together."""
+    """Find all sets of three or more products that are often ordered together.
+
+    They are candidates for bundles. A set must be in at least ``min_orders`` orders, and may be of
+    any size.
+    """
     return affinity.bundles(valid_lines(read_sales(spark, source)), min_orders)
 
 
 def product_centrality(spark: SparkSession, source: str, steps: int = 20) -> DataFrame:
-    """Rank products by weighted PageRank in the network of products bought together."""
+    """Rank products by weighted PageRank in the network of products bought together.
+
+    A central product draws others into the basket, so running out of it costs more than its own
+    revenue. The scores add up to 1.
+    """
     return affinity.centrality(valid_lines(read_sales(spark, source)), steps)
 
 
 def approx_distinct_buyers(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a buyer sketch for each month and category, and estimate wider groups from them."""
+    """Store a buyer sketch for each month and category, and estimate wider groups from them.
+
+    Exact counts of buyers cannot be added up, but sketches can be merged. Any span of months or
+    categories is then answered to about 1% without reading an order.
+    """
     store = output_store(spark, output_dir)
     store.replace("buyer_sketches", estimates.buyer_sketches(read_sales(spark, source)))
     return estimates.buyer_estimates(store.read("buyer_sketches"))
@@ -177,15 +278,27 @@ def approx_distinct_buyers(
 def approx_rolling_active_customers(
     spark: SparkSession, source: str, days: Sequence[int] = (30, 90)
 ) -> DataFrame:
-    """Estimate for every trading day how many customers have bought in the trailing ``days``."""
+    """Estimate for every trading day how many customers have bought in the trailing ``days``.
+
+    Exact counts would repeat every buyer for each day of each period. Merged daily sketches come
+    within about 1%.
+    """
     return estimates.rolling_buyers(read_sales(spark, source), days)
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each month's median and upper percentiles of order value."""
+    """Estimate each month's median and upper percentiles of order value.
+
+    A few trade orders pull the average far above the typical order. Each estimate is a real order's
+    value, within 0.01% of the true position.
+    """
     return estimates.order_value_quantiles(read_sales(spark, source))
 
 
 def approx_heavy_products(spark: SparkSession, source: str, share: float = 0.002) -> DataFrame:
-    """Find the products that dominate the order lines, in one pass and fixed memory."""
+    """Find the products that dominate the order lines, in one pass and fixed memory.
+
+    These are the hot keys of any join on products. Every product in at least ``share`` of all items
+    is listed, whatever became of their orders.
+    """
     return estimates.heavy_products(read_table(spark, source, ORDER_ITEMS), share)

@@ -4,7 +4,8 @@ WITH members AS (
     FROM customers
 ),
 activity AS (
-    SELECT cohort_month, CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_offset,
+    SELECT cohort_month,
+           CAST(date_diff('month', cohort_month, order_month) AS INTEGER) AS month_offset,
            cohort_size, count(DISTINCT customer_id) AS active_customers, sum(line_total) AS amount
     FROM ${valid_lines_table}
     JOIN members USING (customer_id)

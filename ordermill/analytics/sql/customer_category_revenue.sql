@@ -5,7 +5,8 @@ WITH categories AS (
     GROUP BY ALL
 )
 SELECT customer_id, category, CAST(revenue AS DOUBLE) AS category_revenue, category_orders,
-       CAST(row_number() OVER (customer ORDER BY revenue DESC, category) AS INTEGER) AS category_rank,
+       CAST(row_number() OVER (customer ORDER BY revenue DESC, category) AS INTEGER)
+           AS category_rank,
        revenue / nullif(sum(revenue) OVER customer, 0) AS revenue_share
 FROM categories
 WINDOW customer AS (PARTITION BY customer_id)

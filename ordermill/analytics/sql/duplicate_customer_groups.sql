@@ -1,6 +1,7 @@
 WITH RECURSIVE details AS (
     SELECT customer_id,
-           nullif(regexp_replace(lower(trim(email, ' ')), '^([^+@]*)\+[^@]*@', '\1@'), '') AS mailbox,
+           nullif(regexp_replace(lower(trim(email, ' ')), '^([^+@]*)\+[^@]*@', '\1@'), '')
+               AS mailbox,
            nullif(lower(trim(customer_name, ' ')), '') AS name,
            nullif(lower(trim(city, ' ')), '') AS city
     FROM customers

@@ -13,37 +13,66 @@ from ordermill.sources.shop import read_drop, read_sales, read_shop
 
 
 def audit_not_null(spark: SparkSession, source: str) -> DataFrame:
-    """Count the nulls in every required column of a file drop."""
+    """Count the nulls in every required column of a file drop.
+
+    Clean columns are listed too, so that a missing row cannot pass for a clean one. Empty text is a
+    value.
+    """
     return drop.null_counts(read_drop(spark, source))
 
 
 def audit_unique_key(spark: SparkSession, source: str) -> DataFrame:
-    """List the ids and emails that a file drop repeats."""
+    """List the ids and emails that a file drop repeats.
+
+    A repeated key multiplies the lines it is joined to. With one of ``distinct_rows`` it was merely
+    delivered again; with more, the rows disagree and someone has to choose.
+    """
     return drop.repeated_keys(read_drop(spark, source))
 
 
 def audit_foreign_key(spark: SparkSession, source: str) -> DataFrame:
-    """List the customer, order and product ids that a file drop uses but does not define."""
+    """List the customer, order and product ids that a file drop uses but does not define.
+
+    The summaries' joins would drop these rows without a word. There is one row for each missing id,
+    with the number of rows that point to it.
+    """
     return drop.missing_parents(read_drop(spark, source))
 
 
 def audit_positive(spark: SparkSession, source: str) -> DataFrame:
-    """List a file drop's prices and quantities that are zero or negative."""
+    """List a file drop's prices and quantities that are zero or negative.
+
+    They would lower revenue unnoticed. Prices are judged after rounding to cents. Values that
+    cannot be read at all are left to ``audit_types``.
+    """
     return drop.values_not_positive(read_drop(spark, source, PRODUCTS, ORDER_ITEMS))
 
 
 def audit_allowed_values(spark: SparkSession, source: str) -> DataFrame:
-    """List raw orders with an unknown status, such as one that would escape cancellation."""
+    """List raw orders with an unknown status, such as one that would escape cancellation.
+
+    Statuses compare exactly, so an order marked ``Cancelled`` counts as a sale. Where only case or
+    outer spaces are wrong, the intended status is suggested.
+    """
     return drop.values_not_allowed(read_table(spark, source, ORDERS.raw), ORDERS, "status")
 
 
 def audit_types(spark: SparkSession, source: str) -> DataFrame:
-    """List a file drop's values that do not fit their declared type or length."""
+    """List a file drop's values that do not fit their declared type or length.
+
+    There is one row for each such value, with its whole text, so that the sender can find and
+    correct it before a load quarantines the row.
+    """
     return drop.values_of_wrong_type(read_drop(spark, source))
 
 
 def audit_distribution_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how far a file drop's values are distributed differently from the stored ones."""
+    """Measure how far a file drop's values are distributed differently from the stored ones.
+
+    It catches faults that break no constraint, such as prices in the wrong unit. There is one row
+    for each compared column. A drop of recent orders differs from all history by nature, so watch
+    how the index moves from drop to drop.
+    """
     raw = read_drop(spark, source)
     return drift.distribution_drift(dict(zip(raw, read_tables(spark, source, *raw))), raw)
 
@@ -51,46 +80,80 @@ def audit_distribution_drift(spark: SparkSession, source: str) -> DataFrame:
 def audit_order_consistency(
     spark: SparkSession, source: str, today: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """List orders that are empty, oddly dated, or out of every summary's reach."""
+    """List orders that are empty, oddly dated, or out of every summary's reach.
+
+    No constraint forbids such orders, but they are missed by the jobs or counted in the wrong
+    period. An order has one row for each of its problems. Dates after ``today`` are in the future.
+    """
     tables = read_tables(spark, source, ORDERS, ORDER_ITEMS, CUSTOMERS)
     return orders.implausible_orders(*tables, today)
 
 
 def duplicate_orders(spark: SparkSession, source: str) -> DataFrame:
-    """List orders that were submitted again under a new id."""
+    """List orders that were submitted again under a new id.
+
+    Each inflates its customer's orders and revenue. Two orders are the same if customer, date and
+    all lines agree, in any order; cancelled ones are ignored. The lowest id is taken for the
+    original.
+    """
     return orders.resubmitted_orders(*read_tables(spark, source, ORDERS, ORDER_ITEMS))
 
 
 def order_export_diff(
     spark: SparkSession, source: str, period_start: date = date(2024, 11, 1)
 ) -> DataFrame:
-    """Reconcile a raw orders export with the stored orders before loading it."""
+    """Reconcile a raw orders export with the stored orders before loading it.
+
+    Lists the orders that are ``new`` or ``changed``, in ``conflict`` within the export, or
+    ``missing`` from it although they are dated from ``period_start`` on.
+    """
     return orders.export_differences(*read_tables(spark, source, ORDERS, ORDERS.raw), period_start)
 
 
 def excluded_lines(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the order lines that the customer summary drops, with reason and value."""
+    """Quarantine the order lines that the customer summary drops, with reason and value.
+
+    Together with the counted lines they make up all items, which answers why a total is lower than
+    someone expected.
+    """
     store = output_store(spark, output_dir)
     store.replace("excluded_lines", losses.dropped_lines(read_shop(spark, source)))
     return store.read("excluded_lines")
 
 
 def revenue_control_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Tie each month's ordered value to the published revenue, by what became of every line."""
+    """Tie each month's ordered value to the published revenue, by what became of every line.
+
+    There is one row for each month and outcome. These are the figures to compare with the shop's
+    books when a month is closed.
+    """
     return losses.control_totals(read_shop(spark, source))
 
 
 def customers_without_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """List the registered customers that the summary leaves out, and why."""
+    """List the registered customers that the summary leaves out, and why.
+
+    They have never ordered, have cancelled everything, or have only orders without a valid line.
+    With the summary's customers they make up the whole customer table.
+    """
     return losses.dropped_customers(read_shop(spark, source))
 
 
 def stage_row_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count the rows that are left after each stage of the full refresh."""
+    """Count the rows that are left after each stage of the full refresh.
+
+    Joins and filters lose rows silently. A stage whose count falls further than usual shows where
+    to look.
+    """
     return losses.rows_per_stage(read_shop(spark, source))
 
 
 def watermark_gap_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Show how often the incremental job has loaded each recently entered order."""
+    """Show how often the incremental job has loaded each recently entered order.
+
+    The job goes by an order's date and not by when it was entered, so an order can be ``missed`` or
+    ``repeated`` as well as loaded ``once`` or still ``pending``. Its revenue shows what a full
+    refresh would correct.
+    """
     logs = read_tables(spark, source, ORDER_CHANGES, RUN_LEDGER)
     return watermarks.load_counts(read_sales(spark, source), *logs)

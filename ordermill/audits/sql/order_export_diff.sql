@@ -7,7 +7,8 @@ compared AS (
            concat_ws(
                ',',
                if(e.customer_id IS DISTINCT FROM o.customer_id, 'customer_id', NULL),
-               if(trim(e.order_date, ' ') IS DISTINCT FROM o.order_date::VARCHAR, 'order_date', NULL),
+               if(trim(e.order_date, ' ') IS DISTINCT FROM o.order_date::VARCHAR,
+                  'order_date', NULL),
                if(e.status IS DISTINCT FROM o.status, 'status', NULL)
            ) AS differing,
            CASE WHEN versions > 1 THEN 'conflict'

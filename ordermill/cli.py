@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from ordermill.catalogue import named_queries
 from ordermill.loading.bulk import load_drop, outcome_counts, unchecked_shop
 from ordermill.loading.extract import column_profile, copy_shop
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     add("list", "list the named queries", _list)
+    add("describe", "explain a named query and its parameters", _describe).add_argument("name")
     return parser
 
 
@@ -177,12 +181,17 @@ def _extract(given: argparse.Namespace) -> bool:
     return True
 
 
-def _query(given: argparse.Namespace) -> bool:
-    query = named_queries().get(given.name)
+def _named(name: str) -> tuple[Callable[..., DataFrame], dict[str, Any]]:
+    """The query of that name, and the defaults of its parameters."""
+    query = named_queries().get(name)
     if query is None:
-        raise SettingsError(f"there is no query {given.name}; the command 'list' shows them all")
+        raise SettingsError(f"there is no query {name}; the command 'list' shows them all")
     _, _, *parameters = inspect.signature(query).parameters.values()
-    values = {parameter.name: parameter.default for parameter in parameters}
+    return query, {parameter.name: parameter.default for parameter in parameters}
+
+
+def _query(given: argparse.Namespace) -> bool:
+    query, values = _named(given.name)
     if "output_dir" in values:
         values["output_dir"] = given.output
     for name, _, text in (setting.partition("=") for setting in given.set):
@@ -213,3 +222,15 @@ def _list(given: argparse.Namespace) -> bool:
     for name, query in named_queries().items():
         print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
     return True
+
+
+def _describe(given: argparse.Namespace) -> bool:
+    query, defaults = _named(given.name)
+    defaults.pop("output_dir", None)
+    print(inspect.getdoc(query))
+    if defaults:
+        print("\nParameters, with their defaults:")
+    for name, value in defaults.items():
+        text = ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
+        print(f"  --set {name}={shlex.quote(text)}")
+    return True

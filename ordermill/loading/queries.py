@@ -24,14 +24,24 @@ from ordermill.sources.shop import read_drop, read_sales
 
 
 def shop_bulk_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Load a file drop into the four typed tables, and count what was loaded or quarantined."""
+    """Load a file drop into the four typed tables, and count what was loaded or quarantined.
+
+    Files enforce none of the constraints that a database would. A refused row keeps its raw values
+    in a quarantine, as a ``repeat``, ``missing``, ``type``, ``check``, ``duplicate`` or ``orphan``.
+    Each table's counts add up to its raw rows.
+    """
     store = output_store(spark, output_dir)
     load_drop(read_drop(spark, source), store)
     return outcome_counts(store)
 
 
 def signup_bulk_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Load customer CSV lines into a new customer table with serial ids."""
+    """Load customer CSV lines into a new customer table with serial ids.
+
+    Ids count from 1 in the order of the lines, so a second run gives the same ones. The first good
+    line with an email wins. Every other line goes to a quarantine with its file and reason. Returns
+    the loaded customers.
+    """
     store = output_store(spark, output_dir)
     load_signups(read_table(spark, source, SIGNUP_LINES), store)
     return store.read(CUSTOMERS.name)
@@ -40,7 +50,11 @@ def signup_bulk_load(spark: SparkSession, source: str, output_dir: str | None =
 def raw_drop_to_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a file drop under its constraints, then publish the customer summary from it."""
+    """Load a file drop under its constraints, then publish the customer summary from it.
+
+    Only rows that pass every constraint, and whose parents do, reach the summary; the rest are
+    quarantined. A failed check on the summary raises an error before it is published.
+    """
     destination = Destination.in_folder(spark, output_dir)
     shop = load_drop(read_drop(spark, source), destination.store)
     run_job(FULL_REFRESH, shop, destination)
@@ -50,7 +64,12 @@ def raw_drop_to_analytics(
 def quality_gate_raw_drop(
     spark: SparkSession, source: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Summarise a file drop as it is, and let the quality checks decide whether to publish."""
+    """Summarise a file drop as it is, and let the quality checks decide whether to publish.
+
+    It is the last defence where nobody has vetted the files: repeated customers and missing names
+    show as failed checks, and the earlier outputs stay. Returns one row for each check. With
+    ``strict``, a failure is an error.
+    """
     destination = Destination.in_folder(spark, output_dir)
     shop = unchecked_shop(read_drop(spark, source))
     result = run_job(replace(GATED_REFRESH, strict=strict), shop, destination)
@@ -61,14 +80,23 @@ def quality_gate_raw_drop(
 def assign_serial_keys(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Renumber orders and items from 1, and return each item's old and new keys."""
+    """Renumber orders and items from 1, and return each item's old and new keys.
+
+    A fresh store wants keys without gaps. Orders are numbered by date and items by their order, so
+    the references still hold and the numbers do not depend on how the input is laid out. Both
+    tables are stored.
+    """
     store = output_store(spark, output_dir)
     renumber(*read_tables(spark, source, ORDERS, ORDER_ITEMS), store)
     return store.read(RENUMBERED_ITEMS).select("item_id", "order_id", "new_item_id", "new_order_id")
 
 
 def valid_lines_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Store the joined, priced and filtered order lines, in one folder for each month."""
+    """Store the joined, priced and filtered order lines, in one folder for each month.
+
+    Reports can start from this table instead of repeating the joins, and can read a single month of
+    it. Lines are valued at the prices of the time at which it is built.
+    """
     lines = valid_lines(read_sales(spark, source)).select(
         *LINE_COLUMNS, month_of("order_date").alias("order_month")
     )

@@ -1,4 +1,6 @@
-WITH customers AS (SELECT customer_id, customer_name FROM ${screened_customers} WHERE outcome = 'loaded'),
+WITH customers AS (
+    SELECT customer_id, customer_name FROM ${screened_customers} WHERE outcome = 'loaded'
+),
 products AS (
     SELECT product_id, category, price AS unit_price
     FROM ${screened_products}

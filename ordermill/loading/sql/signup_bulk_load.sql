@@ -8,7 +8,8 @@ WITH matched AS (
 ),
 raw_customers AS (
     SELECT line_id,
-           nullif(replace(regexp_replace(COLUMNS(* EXCLUDE (line_id, field)), '^"|"$', '', 'g'), '""', '"'), '')
+           nullif(replace(regexp_replace(COLUMNS(* EXCLUDE (line_id, field)), '^"|"$', '', 'g'),
+                          '""', '"'), '')
     FROM matched
 ),
 accepted AS (

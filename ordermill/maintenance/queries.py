@@ -36,7 +36,11 @@ FIRST_BATCH = "first-delivery"
 def customers_upsert(
     spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
 ) -> DataFrame:
-    """Merge a file drop's accounts into the customers, and say what happened to each customer."""
+    """Merge a file drop's accounts into the customers, and say what happened to each customer.
+
+    Rows that would break a constraint, or take another customer's email, are quarantined instead.
+    Nobody is deleted.
+    """
     customers, raw = read_tables(spark, source, CUSTOMERS, CUSTOMERS.raw)
     accounts = Accounts(output_store(spark, output_dir))
     accounts.table.start_from(customers)
@@ -47,7 +51,11 @@ def customers_upsert(
 def price_change_restatement(
     spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
 ) -> DataFrame:
-    """Merge a file drop's prices into the catalogue and restate the customers they affect."""
+    """Merge a file drop's prices into the catalogue and restate the customers they affect.
+
+    Revenue is valued at current prices, so a new price changes past totals and perhaps the
+    favourite category. Returns both, old and new. Unusable and conflicting prices are quarantined.
+    """
     shop = read_sales(spark, source)
     summary = PricedSummary(output_store(spark, output_dir))
     summary.start_from(sold_items(shop), shop.products)
@@ -62,7 +70,11 @@ def orders_merge_changes(
     batch: str = FIRST_BATCH,
     parts: int = 2,
 ) -> DataFrame:
-    """Bring the orders up to date from their change log, in parts that each survive a stop."""
+    """Bring the orders up to date from their change log, in parts that each survive a stop.
+
+    An order's highest change wins, whenever it arrives and however often. Returns the orders that
+    remain, each with the last change applied to it.
+    """
     orders, changes = read_tables(spark, source, ORDERS, ORDER_CHANGES)
     book = OrderBook(output_store(spark, output_dir))
     book.start_from(orders)
@@ -76,7 +88,11 @@ def orders_merge_changes(
 def order_status_history(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each order's statuses with the periods in which they held."""
+    """Store each order's statuses with the periods in which they held.
+
+    The orders table knows only the present; this one tells what was true at any logged moment.
+    Changes that keep the status do not start a period.
+    """
     periods = status_periods(read_table(spark, source, ORDER_CHANGES))
     store = output_store(spark, output_dir)
     store.replace("order_status_history", periods.drop("next_status"))
@@ -89,7 +105,12 @@ def customer_totals_upsert(
     output_dir: str | None = None,
     batch_ends: Sequence[date] = (date(2024, 9, 30), date(2024, 10, 31), date(2024, 11, 30)),
 ) -> DataFrame:
-    """Merge the orders into one running total for each customer, period by period."""
+    """Merge the orders into one running total for each customer, period by period.
+
+    Unlike appended deltas, the table always equals a full refresh, and a batch touches only its own
+    customers. The periods close on ``batch_ends``, and one more takes the rest. A period that comes
+    twice counts once.
+    """
     shop = read_sales(spark, source)
     totals = RunningTotals(output_store(spark, output_dir))
     labels = [*(f"until-{end}" for end in batch_ends), f"after-{batch_ends[-1]}"]
@@ -103,7 +124,11 @@ def customer_totals_upsert(
 def late_change_corrections(
     spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
 ) -> DataFrame:
-    """Correct customer totals for orders that were cancelled, reopened, moved or deleted."""
+    """Correct customer totals for orders that were cancelled, reopened, moved or deleted.
+
+    An incremental run never looks at an order again, so these changes would otherwise stay wrong
+    until a full refresh. Returns the old and new figures of the customers concerned.
+    """
     shop, store = read_sales(spark, source), output_store(spark, output_dir)
     totals = CorrectedTotals(store)
     _, (_, revisions) = concurrently(
@@ -116,7 +141,11 @@ def late_change_corrections(
 def monthly_backfill(
     spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
 ) -> DataFrame:
-    """Rebuild those months of the stored revenue table that order changes have touched."""
+    """Rebuild those months of the stored revenue table that order changes have touched.
+
+    A correction then costs a few months instead of all history, and the result equals a full
+    rebuild. Returns the whole table, by month and category, with the rebuilt rows marked.
+    """
     shop, store = read_sales(spark, source), output_store(spark, output_dir)
     revenue = MonthlyRevenue(store)
     _, (orders, revisions) = concurrently(

@@ -31,7 +31,11 @@ def customer_segments(
     today: date = date(2025, 1, 1),
     segments: int = 5,
 ) -> DataFrame:
-    """Learn customer segments from recency, number of orders and revenue."""
+    """Learn customer segments from recency, number of orders and revenue.
+
+    Unlike fixed scores, the segments follow where the customers really cluster. Their numbers carry
+    no order. Recency is counted up to ``today``.
+    """
     store = output_store(spark, output_dir)
     return segmented_customers(read_sales(spark, source), today, segments, store)
 
@@ -43,7 +47,11 @@ def product_recommendations(
     cutoff: date = THIRD_QUARTER_END,
     offers: int = 10,
 ) -> DataFrame:
-    """Learn from purchase histories which new products to offer each customer."""
+    """Learn from purchase histories which new products to offer each customer.
+
+    Only purchases up to ``cutoff`` are used. The report counts how many offers were bought later,
+    beside the count for simply offering best sellers.
+    """
     store = output_store(spark, output_dir)
     return recommended_products(read_sales(spark, source), cutoff, offers, store)
 
@@ -54,7 +62,11 @@ def repeat_purchase_model(
     output_dir: str | None = None,
     cutoff: date = THIRD_QUARTER_END,
 ) -> DataFrame:
-    """Predict which customers will buy again next quarter, to find those about to lapse."""
+    """Predict which customers will buy again next quarter, to find those about to lapse.
+
+    Everyone who has bought by ``cutoff`` gets a probability. The report compares the ranking with
+    that by recency alone.
+    """
     return repeat_probabilities(read_sales(spark, source), cutoff, output_store(spark, output_dir))
 
 
@@ -64,7 +76,11 @@ def customer_value_forecast(
     output_dir: str | None = None,
     cutoff: date = THIRD_QUARTER_END,
 ) -> DataFrame:
-    """Predict each customer's revenue in the next quarter."""
+    """Predict each customer's revenue in the next quarter.
+
+    It says how much a customer is worth keeping. The report compares the error with that of
+    assuming that the quarter before ``cutoff`` repeats.
+    """
     return revenue_forecast(read_sales(spark, source), cutoff, output_store(spark, output_dir))
 
 
@@ -74,7 +90,11 @@ def cancellation_risk(
     output_dir: str | None = None,
     cutoff: date = THIRD_QUARTER_END,
 ) -> DataFrame:
-    """Score new orders by their risk of cancellation."""
+    """Score new orders by their risk of cancellation.
+
+    Orders count as revenue from their entry, so the scores say how much of it to expect back. The
+    model learns from orders up to ``cutoff`` and scores all later ones.
+    """
     orders, items = read_tables(spark, source, ORDERS, ORDER_ITEMS)
     return cancellation_probabilities(orders, items, cutoff, output_store(spark, output_dir))
 
@@ -85,14 +105,22 @@ def category_demand_forecast(
     output_dir: str | None = None,
     cutoff: date = date(2024, 11, 30),
 ) -> DataFrame:
-    """Forecast each category's daily units for the next four weeks."""
+    """Forecast each category's daily units for the next four weeks.
+
+    Stock is ordered ahead, and a flat average misses weekends and seasons. The forecast starts the
+    day after ``cutoff``, and the report compares its error with that average's.
+    """
     return demand_forecast(read_sales(spark, source), cutoff, output_store(spark, output_dir))
 
 
 def product_category_model(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn categories from product names, and suggest one for each product in a file drop."""
+    """Learn categories from product names, and suggest one for each product in a file drop.
+
+    A wrong or missing category moves revenue and customers' favourites, and a suggestion that
+    disagrees is worth a look. The report gives the accuracy on held-out products.
+    """
     products, incoming = read_tables(spark, source, PRODUCTS, PRODUCTS.raw)
     return predicted_categories(products, incoming, output_store(spark, output_dir))
 
@@ -103,5 +131,9 @@ def customer_anomaly_scores(
     output_dir: str | None = None,
     today: date = date(2024, 12, 31),
 ) -> DataFrame:
-    """Score customers by how unusual their order rate, baskets, quantities or cancellations are."""
+    """Score customers by how unusual their order rate, baskets, quantities or cancellations are.
+
+    The revenue flag misses accounts that abuse the shop without spending much. Each customer gets a
+    score, the signal that is most responsible for it, and a flag.
+    """
     return anomaly_scores(read_shop(spark, source), today, output_store(spark, output_dir))

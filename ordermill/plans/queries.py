@@ -35,7 +35,12 @@ YEAR_END_RUN = datetime(2025, 1, 1, 6)
 def customer_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish every customer's orders, revenue, average order value and favourite category."""
+    """Publish every customer's orders, revenue, average order value and favourite category.
+
+    This is the table that the rest of the business reads, so a failed check raises an error before
+    anything is written. Replaces the table and its CSV, and returns the table: one row for each
+    known customer with a valid line.
+    """
     destination = Destination.in_folder(spark, output_dir)
     run_job(FULL_REFRESH, read_shop(spark, source), destination)
     return destination.store.read(FULL_REFRESH.table)
@@ -44,7 +49,11 @@ def customer_analytics(
 def customer_analytics_outliers(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the customer summary with a high-revenue flag and a quality report."""
+    """Publish the customer summary with a high-revenue flag and a quality report.
+
+    The flag shows readers which accounts would distort an average; flagged rows stay. The report is
+    always written, but table and CSV only if the checks pass. Returns the summary either way.
+    """
     destination = Destination.in_folder(spark, output_dir)
     return run_job(OUTLIER_REFRESH, read_shop(spark, source), destination).summary
 
@@ -52,7 +61,12 @@ def customer_analytics_outliers(
 def customer_analytics_incremental(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append customers' totals over the orders dated after the last successful run."""
+    """Append customers' totals over the orders dated after the last successful run.
+
+    A nightly run then costs as much as the day's orders, not the shop's history. Totals and
+    outliers describe the new orders alone, so a customer gains one row with every run they bought
+    in. Records the run in the ledger and returns its rows.
+    """
     destination = Destination.in_folder(spark, output_dir)
     return run_on_store(INCREMENTAL, open_store(spark, source), destination).summary
 
@@ -60,7 +74,12 @@ def customer_analytics_incremental(
 def customer_analytics_configured(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the flagged customer totals under the names in a configuration file."""
+    """Publish the flagged customer totals under the names in a configuration file.
+
+    One job can then serve several environments. This query uses the example configuration with
+    ``source`` and ``output_dir`` put in; the ``configured`` command takes any other. An empty
+    summary leaves the earlier outputs alone.
+    """
     config = _config(source, output_store(spark, output_dir).folder)
     [result] = run_configured(spark, config, [config.refresh])
     return result.summary
@@ -69,7 +88,12 @@ def customer_analytics_configured(
 def chained_refresh_and_append(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh, append and refresh again, and return the table that the first two jobs share."""
+    """Refresh, append and refresh again, and return the table that the first two jobs share.
+
+    The outlier refresh replaces that table and the incremental job adds to it, with nulls for the
+    average and the favourite category, which it does not compute. The configured refresh comes last
+    and has outputs of its own.
+    """
     config = _config(source, output_store(spark, output_dir).folder)
     refresh, *_ = run_configured(spark, config, config.chain)
     store = Destination.beside(open_store(spark, source), config.output_dir).store
@@ -86,35 +110,57 @@ def pipeline_from_spec(
     output_dir: str | None = None,
     spec: Path = SPECS / "completed_product_sales.json",
 ) -> DataFrame:
-    """Run the job that any JSON specification describes, and return its summary."""
+    """Run the job that any JSON specification describes, and return its summary.
+
+    A specification names the source queries, filters, checks and targets, so a new audience needs a
+    new file and no new code. The summary is returned whether or not its checks let it be published.
+    """
     return _run_spec(spark, source, output_dir, spec).summary
 
 
 def customer_analytics_from_spec(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append new customer sales, as a JSON specification describes."""
+    """Append new customer sales, as a JSON specification describes.
+
+    The target has a ledger of its own, so no other job's runs move its watermark. The first run
+    takes every order dated after 2000-01-01. Returns the flagged totals of that run.
+    """
     return pipeline_from_spec(spark, source, output_dir, SPECS / "new_customer_sales.json")
 
 
 def product_analytics(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append each product's new orders, units and revenue, as a JSON specification describes."""
+    """Append each product's new orders, units and revenue, as a JSON specification describes.
+
+    It shares the customer jobs' runner, checks and ledger. Products are told apart by id, since
+    names repeat. Returns one row for each product that sold in the run.
+    """
     return pipeline_from_spec(spark, source, output_dir, SPECS / "new_product_sales.json")
 
 
 def spec_query_sources(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the totals of 2024's retail customers, chosen by a specification's SQL alone."""
+    """Publish the totals of 2024's retail customers, chosen by a specification's SQL alone.
+
+    The audience is customers with a city, their orders that are past processing, and quantities up
+    to 20. Table and CSV are replaced, and no ledger is kept. Buyers outside the audience still
+    count towards the outlier threshold.
+    """
     return pipeline_from_spec(spark, source, output_dir, SPECS / "retail_customers_2024.json")
 
 
 def spec_validation_checks(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Hold a mailing list to its specification's own checks, and return how each one went."""
+    """Hold a mailing list to its specification's own checks, and return how each one went.
+
+    A row violates a check unless the condition is true for it, so a null does too.
+    ``first_customer_id`` is a place to start looking. The list is published only if every check
+    passes.
+    """
     verdict = _run_spec(spark, source, output_dir, SPECS / "mailing_list.json").verdict
     return verdict.as_table(spark).withColumnRenamed("first_id", "first_customer_id")
 
@@ -125,7 +171,12 @@ def quality_report_summary(
     output_dir: str | None = None,
     moment: datetime = datetime(2025, 1, 1, 6, 0, 0, 250_000),
 ) -> DataFrame:
-    """Write the flagged summary's JSON quality report, and return a row for each outlier in it."""
+    """Write the flagged summary's JSON quality report, and return a row for each outlier in it.
+
+    Monitoring reads this file, so the rows come from reading it back under a declared schema. Its
+    time, counts and verdicts repeat on every row. Without outliers there is one row, with no
+    customer.
+    """
     summary, count = stored_with_outlier_count(flagged_customer_totals(read_shop(spark, source)))
     verdict = evaluate(summary, "customer_id", standard_checks())
     path = files.join(output_store(spark, output_dir).folder, OUTLIER_REFRESH.report_path)
@@ -136,7 +187,11 @@ def quality_report_summary(
 def customer_csv_export(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the flagged customer totals as one sorted CSV file and return its numbered records."""
+    """Export the flagged customer totals as one sorted CSV file and return its numbered records.
+
+    The file is for spreadsheets and other tools that cannot take a folder of parts. Reading it back
+    shows that names with commas, quotes, line breaks or outer spaces have survived.
+    """
     summary = flagged_customer_totals(read_shop(spark, source))
     path = files.join(output_store(spark, output_dir).folder, "customer_export.csv")
     write_csv_file(summary, path, order_by="customer_id")
@@ -150,7 +205,12 @@ def run_ledger_history(
     start: datetime = YEAR_END_RUN,
     end: datetime = YEAR_END_RUN + timedelta(minutes=5),
 ) -> DataFrame:
-    """Record an incremental run, then list every run with its watermark and earlier failures."""
+    """Record an incremental run, then list every run with its watermark and earlier failures.
+
+    The run is logged from ``start`` to ``end``, in a copy of the source's ledger.
+    ``failures_before`` counts the failed runs since the last success, which shows how long new
+    orders were left waiting.
+    """
     destination = Destination.in_folder(spark, output_dir)
     readings = chain([start], repeat(end))
     run_on_store(INCREMENTAL, open_store(spark, source), destination, lambda: next(readings))

@@ -8,7 +8,9 @@ from functools import partial
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.operators.checks import IDENTIFIER_LABELS, Check, RowCheck, standard_checks
 from ordermill.operators.lines import STANDARD_RULE, SalesRule
@@ -37,6 +39,7 @@ class Spec:
 
     queries: dict[str, str]
     job: Job
+    has_own_checks: bool
 
     @classmethod
     def load(cls, path: str | Path) -> Spec:
@@ -70,7 +73,7 @@ class Spec:
             # A shared ledger would let one job's run move another job's watermark.
             ledger_table=f"{table}_runs" if incremental else None,
         )
-        return cls(queries, job)
+        return cls(queries, job, has_own_checks=bool(spec.get("validation_checks")))
 
     def read_sources(self, source: Store) -> Shop:
         def read(name: str) -> DataFrame:
@@ -83,7 +86,19 @@ class Spec:
     def run(
         self, source: Store, destination: Destination, clock: Clock = datetime.now
     ) -> RunResult:
-        return run_job(self.job, self.read_sources(source), destination, clock)
+        shop = self.read_sources(source)
+        if self.has_own_checks:
+            self._try_checks(shop)
+        return run_job(self.job, shop, destination, clock)
+
+    def _try_checks(self, shop: Shop) -> None:
+        """Find a mistyped check on a summary of no orders, not after hours of work."""
+        summary = self.job.summarise(shop.with_orders(F.lit(False)))
+        for check in self.job.checks:
+            try:
+                summary.agg(check.violations_per_key())
+            except AnalysisException as error:
+                raise SettingsError(f"check {check.label}: {error.getMessage()}") from error
 
 
 def _source_queries(sources: Any) -> dict[str, str]:

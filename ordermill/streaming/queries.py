@@ -2,6 +2,7 @@
 
 Each follows its input tables as streams, in about ``batches`` micro-batches, until it has caught
 up, and returns its table. Run again with the same ``output_dir``, it resumes from its checkpoint.
+With ``every_seconds`` it keeps running, and looks that often for a table folder's new files.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from ordermill.streaming.item_intake import ItemIntake
 from ordermill.streaming.line_matching import MatchedLines
 from ordermill.streaming.net_revenue import NetCategoryRevenue
 from ordermill.streaming.overdue import OverdueOrders
-from ordermill.streaming.running import catch_up
+from ordermill.streaming.running import run_stream
 from ordermill.streaming.sessions import CustomerSessions
 from ordermill.streaming.status_counts import HourlyStatusCounts
 
@@ -25,71 +26,127 @@ BATCHES = 3
 
 
 def stream_customer_analytics(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Keep the customer summary current as order lines arrive."""
+    """Keep the customer summary current as order lines arrive.
+
+    After every micro-batch the table equals a full refresh over the lines so far. Only the
+    customers in the batch are written.
+    """
     store = output_store(spark, output_dir)
     job = LiveCustomerSummary(store, *read_tables(spark, source, ORDERS, PRODUCTS, CUSTOMERS))
-    catch_up(job.follow(replay(source, ORDER_ITEMS, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_ITEMS, store, batches)), every_seconds)
     return job.read()
 
 
 def stream_item_quarantine(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Check raw order lines as they arrive, and route each to a typed table or a quarantine."""
+    """Check raw order lines as they arrive, and route each to a typed table or a quarantine.
+
+    A line that is delivered again is dropped, so that it cannot count twice. Returns the lines of
+    both tables with their outcomes.
+    """
     store = output_store(spark, output_dir)
     job = ItemIntake(store, *read_tables(spark, source, ORDERS.raw, PRODUCTS.raw))
-    catch_up(job.follow(replay(source, ORDER_ITEMS.raw, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_ITEMS.raw, store, batches)), every_seconds)
     return job.read()
 
 
 def stream_status_windows(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Count new, shipped, completed, cancelled and deleted orders for each hour."""
+    """Count new, shipped, completed, cancelled and deleted orders for each hour.
+
+    A stalled warehouse or a wave of cancellations shows within the hour. Each change counts once,
+    in the hour in which it happened.
+    """
     store = output_store(spark, output_dir)
     job = HourlyStatusCounts(store)
-    catch_up(job.follow(replay(source, ORDER_CHANGES, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
     return job.read()
 
 
 def stream_order_line_join(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Match new orders with their lines, whichever arrives first, and price the matches."""
+    """Match new orders with their lines, whichever arrives first, and price the matches.
+
+    It shows what is being ordered before the orders table is next exported. Later cancellations are
+    not taken back; ``stream_net_category_revenue`` does that.
+    """
     store = output_store(spark, output_dir)
     job = MatchedLines(store, read_table(spark, source, PRODUCTS))
     feeds = [replay(source, table, store, batches) for table in (ORDER_CHANGES, ORDER_ITEMS)]
-    catch_up(job.follow(*feeds))
+    run_stream(job.follow(*feeds), every_seconds)
     return job.read()
 
 
 def stream_net_category_revenue(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Keep daily category revenue current, taking it back when orders are cancelled or deleted."""
+    """Keep daily category revenue current, taking it back when orders are cancelled or deleted.
+
+    The table starts from the stored orders and follows the change log. A reopened order counts
+    again, and a change older than the last one applied is ignored.
+    """
     store = output_store(spark, output_dir)
     job = NetCategoryRevenue(store, read_sales(spark, source))
-    catch_up(job.follow(replay(source, ORDER_CHANGES, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
     return job.read()
 
 
 def stream_customer_sessions(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Group each customer's new orders into bursts with at most half an hour between orders."""
+    """Group each customer's new orders into bursts with at most half an hour between orders.
+
+    A burst can be shipped together, and a very long one suggests a program. An order that arrives
+    late can unite two bursts.
+    """
     store = output_store(spark, output_dir)
     job = CustomerSessions(store)
-    catch_up(job.follow(replay(source, ORDER_CHANGES, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
     return job.read()
 
 
 def stream_overdue_orders(
-    spark: SparkSession, source: str, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    source: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    every_seconds: int = 0,
 ) -> DataFrame:
-    """Raise an alert for each order that is still unshipped three days after entry."""
+    """Raise an alert for each order that is still unshipped three days after entry.
+
+    Such an order already counts as revenue. Its alert stays if it is resolved after the deadline,
+    and then says when.
+    """
     store = output_store(spark, output_dir)
     job = OverdueOrders(store)
-    catch_up(job.follow(replay(source, ORDER_CHANGES, store, batches)))
+    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
     return job.read()

@@ -72,6 +72,10 @@ def for_each_stateful_batch(
     return for_each_batch(stream, store, name, apply_to_computed)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived and stop. To keep running, ``start`` the writer."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run_stream(writer: DataStreamWriter, every_seconds: int = 0) -> None:
+    """Process everything that has arrived and stop, or go on ``every_seconds`` until stopped."""
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()

@@ -68,6 +68,12 @@ def test_tables_are_never_written_into_the_source_folder(spark, tmp_path, words)
     assert {path: path.read_bytes() for path in tmp_path.iterdir()} == stored
 
 
+def test_a_query_is_described_with_parameters_that_can_be_pasted(capsys):
+    assert main(["describe", "quantity_cap_sensitivity"]) == 0
+    text = capsys.readouterr().out
+    assert "quantity caps" in text and "--set caps=5,20,100,500,1000" in text
+
+
 def test_a_configuration_must_be_complete(spark, corner_shop, tmp_path):
     path, output = tmp_path / "config.json", tmp_path / "out"
     config = {"db_url": corner_shop, "output_dir": str(output), "log_file": str(output / "log")}

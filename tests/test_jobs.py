@@ -198,6 +198,17 @@ def test_a_specification_s_own_checks_gate_its_target(spark, corner_shop, destin
     assert [path.name for path in tmp_path.iterdir()] == ["mailing_list_quality_report.json"]
 
 
+@pytest.mark.parametrize("condition", ["total_revenu > 0", "total_revenue >", "total_orders"])
+def test_a_mistyped_check_stops_the_job_before_it_starts(
+    spark, corner_shop, destination, tmp_path, condition
+):
+    checks = {"validation_checks": {"Sound": condition}}
+    spec = Spec.parse(read_settings(SPECS / "new_customer_sales.json") | checks)
+    with pytest.raises(SettingsError, match="check Sound"):
+        spec.run(open_store(spark, corner_shop), destination)
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [

@@ -1,5 +1,6 @@
 """What late and repeated rows do to the streaming tables, delivery by delivery."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -14,7 +15,7 @@ from ordermill.streaming.line_matching import MatchedLines
 from ordermill.streaming.net_revenue import NetCategoryRevenue
 from ordermill.streaming.overdue import OverdueOrders
 from ordermill.streaming.queries import stream_status_windows
-from ordermill.streaming.running import catch_up
+from ordermill.streaming.running import run_stream
 from ordermill.streaming.sessions import CustomerSessions
 from tests.comparison import rows_of
 from tests.shops import arrow_table
@@ -39,7 +40,9 @@ def arrive(tmp_path):
     def add_file(rows, table=ORDER_CHANGES):
         folder = tmp_path / "feeds" / f"{table.name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, table.schema), folder / f"{next(numbers)}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(arrow_table(rows, table.schema), tmp_path / "upload")
+        (tmp_path / "upload").rename(folder / f"{next(numbers)}.parquet")
         return folder
 
     return add_file
@@ -50,7 +53,7 @@ def deliver(spark, arrive):
     """Restarts a job on one more file, and returns its table."""
 
     def run(job, rows, table=ORDER_CHANGES):
-        catch_up(job.follow(read_feed(spark, str(arrive(rows, table)), table, files_per_batch=1)))
+        run_stream(job.follow(read_feed(spark, str(arrive(rows, table)), table, files_per_batch=1)))
         return rows_of(job.read())
 
     return run
@@ -99,7 +102,7 @@ def test_lines_match_once_whichever_side_comes_first(spark, corner_shop, store,
     def matched_items(changes, items):
         job = MatchedLines(store, read_shop(spark, corner_shop).products)
         feeds = {ORDER_CHANGES: arrive(changes), ORDER_ITEMS: arrive(items, ORDER_ITEMS)}
-        catch_up(job.follow(*(read_feed(spark, str(feeds[table]), table, 1) for table in feeds)))
+        run_stream(job.follow(*(read_feed(spark, str(feeds[table]), table, 1) for table in feeds)))
         return sorted(row.item_id for row in job.read().collect())
 
     early, late = change(1, 0, "insert", 100), change(2, 0, "insert", 101)
@@ -113,3 +116,19 @@ def test_a_named_query_picks_up_files_added_to_a_table_folder(spark, store, arri
     assert rows_of(stream_status_windows(spark, source, store.folder)) == [(NOON, 1, 1, 0, 0, 0, 0)]
     arrive([change(1, 0, "insert", 1), change(2, 0.5, "update", 1, "shipped")])
     assert rows_of(stream_status_windows(spark, source, store.folder)) == [(NOON, 2, 1, 0, 1, 0, 0)]
+
+
+def test_a_named_query_can_keep_running_until_it_is_stopped(spark, store, arrive):
+    source = str(arrive([change(1, 0, "insert", 1)]).parent)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_status_windows, spark, source, store.folder, every_seconds=1)
+        while not (spark.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        [stream] = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            arrive([change(2, 0, "insert", 2)])
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert rows_of(running.result()) == [(NOON, 2, 2, 0, 0, 0, 0)]
