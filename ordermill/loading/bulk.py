@@ -33,7 +33,7 @@ def load_drop(drop: Drop, store: Store) -> Shop:
         ready = [table for table in waiting if set(table.parents) <= set(loaded)]
         loads = [partial(_load_table, drop[table], table, loaded, store) for table in ready]
         loaded.update(zip(ready, concurrently(store.spark, loads)))
-    return Shop(*(loaded[table] for table in SOURCES.values()))
+    return Shop(*(loaded[table] for table in SOURCES.values()), unique_orders=True)
 
 
 def accepted_rows(screened: DataFrame, table: Table) -> DataFrame:

@@ -72,12 +72,11 @@ def _candidates(ranked: DataFrame, threshold: Fraction) -> DataFrame:
     ranked = ranked.withColumn("rest", size - F.col("position") + 1)
     tiles = F.ceil(F.col("buyers") / _BUYERS_PER_TILE)
     # From their first shared product on, both sets must still have room for the whole overlap.
-    small = ranked.where(_suffices(rest, 2 * size, threshold)).withColumn(
+    rarest = materialize(ranked.where(_suffices(rest, size + rest, threshold)), "rarest-products")
+    small = rarest.where(_suffices(rest, 2 * size, threshold)).withColumn(
         "tile", F.pmod(F.xxhash64("customer_id"), tiles)
     )
-    large = ranked.where(_suffices(rest, size + rest, threshold)).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), tiles - 1))
-    )
+    large = rarest.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
 
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"small.{name}"), F.col(f"large.{name}")

@@ -49,8 +49,9 @@ FLAGGED_TOTALS_COLUMNS = (
 def customer_totals(shop: Shop, rule: SalesRule = STANDARD_RULE, **figures: Column) -> DataFrame:
     """``total_orders``, ``cents`` and any ``figures`` of their orders, for every buyer's id."""
     orders = order_totals(shop, rule).where(F.col("customer_id").isNotNull())
+    order_count = F.count("*") if shop.unique_orders else F.count_distinct("order_id")
     return orders.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count.alias("total_orders"),
         total("cents").alias("cents"),
         *(figure.alias(name) for name, figure in figures.items()),
     )

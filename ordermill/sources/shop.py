@@ -29,16 +29,21 @@ Drop = dict[Table, DataFrame]
 
 @dataclass(frozen=True)
 class Shop:
-    """Lazy source tables. Each needs only the columns that the job at hand uses."""
+    """Lazy source tables. Each needs only the columns that the job at hand uses.
+
+    ``unique_orders`` says that no order id repeats, as is declared for a stored orders table. It
+    spares the totals a distinct count, which is about a third of their cost.
+    """
 
     order_items: DataFrame
     orders: DataFrame
     products: DataFrame
     customers: DataFrame | None = None
+    unique_orders: bool = False
 
     @classmethod
     def from_store(cls, store: Store) -> Shop:
-        return cls(*store.read_declared(*SOURCES.values()))
+        return cls(*store.read_declared(*SOURCES.values()), unique_orders=True)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -84,7 +89,7 @@ def read_shop(spark: SparkSession, location: str) -> Shop:
 
 def read_sales(spark: SparkSession, location: str) -> Shop:
     """Items, orders and products, for jobs that need no customer details."""
-    return Shop(*read_tables(spark, location, ORDER_ITEMS, ORDERS, PRODUCTS))
+    return Shop(*read_tables(spark, location, ORDER_ITEMS, ORDERS, PRODUCTS), unique_orders=True)
 
 
 def read_drop(spark: SparkSession, location: str, *tables: Table) -> Drop:

@@ -4,17 +4,19 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.loading.bulk import unchecked_shop
 from ordermill.operators.checks import QualityError, evaluate
 from ordermill.operators.lines import SalesRule
 from ordermill.operators.outliers import Spread
 from ordermill.operators.summaries import (
     customer_summary,
+    customer_totals,
     flagged_customer_totals,
     product_summary,
     with_outlier_flag,
 )
 from ordermill.plans.jobs import FULL_REFRESH
-from ordermill.sources.shop import Shop, read_shop
+from ordermill.sources.shop import Shop, read_drop, read_shop
 from ordermill.steps.queries import sort_category_revenue
 from tests.comparison import rows_of
 from tests.shops import CORNER_SUMMARY, frame
@@ -76,6 +78,14 @@ def test_an_order_listed_twice_doubles_revenue_but_counts_once(spark):
     assert rows_of(flagged_customer_totals(shop)) == [(5, 1, 120.0, False, "Noa")]
 
 
+def test_a_raw_drop_s_repeated_orders_count_once(spark, awkward_shop):
+    shop = unchecked_shop(read_drop(spark, awkward_shop))
+    once = replace(shop, orders=shop.orders.distinct())
+    twice = replace(shop, orders=shop.orders.union(shop.orders))
+    counts = [rows_of(customer_totals(variant).drop("cents")) for variant in (once, twice)]
+    assert counts[0] and counts[0] == counts[1]
+
+
 def test_categories_are_sorted_from_the_favourite_down(scattered, corner_shop):
     rows = [row[:2] for row in sort_category_revenue(scattered, corner_shop).collect()]
     assert rows[:5] == [(1, "Games"), (1, "Books"), (1, "Tools & DIY"), (2, "Books"), (2, "Games")]
