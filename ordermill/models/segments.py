@@ -37,7 +37,8 @@ def segmented_customers(shop: Shop, today: date, segments: int, store: FolderSto
     )
     stages = [
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=1, maxIter=30, tol=0.02),
+        # The other solver, in blocks, fails on fewer distinct buyers than segments.
+        KMeans(k=segments, predictionCol="segment", solver="row", seed=1, maxIter=30, tol=0.02),
     ]
     model = saved(Pipeline(stages=stages).fit(measured), store, "customer_segments")
     return model.transform(measured).select(*buyers.columns, "segment")

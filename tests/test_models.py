@@ -1,5 +1,6 @@
 """The models' accuracy on what they were not shown."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 
 from ordermill.models import queries
 from ordermill.plans.settings import read_settings
-from ordermill.schemas import SHOP_TABLES
+from ordermill.schemas import ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tests.comparison import connect, rows_of, sql_rows
+from tests.shops import CORNER_SHOP, write_tables
 
 NEXT_QUARTER = """
     SELECT customer_id, sum(line_total)::DOUBLE FROM ${valid_lines}
@@ -54,6 +56,17 @@ def test_segments_are_compact(run):
     assert distances[buyers.segment, buyers.index].sum() <= 0.35 * (points**2).values.sum()
 
 
+@pytest.mark.parametrize("quantities", [[1], [1, 1, 1], [1, 9], [1, 1, 9, 9, 50]])
+def test_fewer_kinds_of_buyer_than_segments_get_one_each(spark, tmp_path, quantities):
+    tables = {
+        ORDERS: [(n, n, date(2024, 5, 1), "shipped") for n in range(len(quantities))],
+        ORDER_ITEMS: [(n, n, 10, quantity) for n, quantity in enumerate(quantities)],
+    }
+    buyers = queries.customer_segments(spark, write_tables(tmp_path, CORNER_SHOP | tables))
+    kinds = rows_of(buyers.select("segment", "total_revenue").distinct())
+    assert [segment for segment, _ in kinds] == list(range(len(set(quantities))))
+
+
 def test_repeat_probabilities_beat_recency(run, larger_shop):
     buyers, report = run(queries.repeat_purchase_model)
     bought = buyers.customer_id.isin(dict(sql_rows(larger_shop, NEXT_QUARTER)))
