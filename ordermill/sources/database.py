@@ -6,6 +6,7 @@ in its place or adds to it. So readers never see half a load, and a failed one c
 
 from __future__ import annotations
 
+import math
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
@@ -23,15 +24,16 @@ from ordermill.operators.frames import no_rows
 from ordermill.sources.store import LOAD_ID, Store, checked_name
 
 _WRITE_ATTEMPTS = 3
+_HISTOGRAM_BARS = 256
 
 _RENAME = "ALTER TABLE {old} RENAME TO {new}"
 _DERBY_RENAME = "RENAME TABLE {old} TO {new}"
 
 
 class _KeyRange(NamedTuple):
-    rows: int
     low: int
     high: int
+    rows: int
 
 
 class DatabaseStore(Store):
@@ -70,7 +72,7 @@ class DatabaseStore(Store):
         self._one_at_a_time = threading.RLock()
 
     def exists(self, name: str) -> bool:
-        with self._connection() as connection:
+        with self._one_at_a_time, self._connection() as connection:
             about = connection.getMetaData()
             if about.storesUpperCaseIdentifiers():
                 name = name.upper()
@@ -129,25 +131,20 @@ class DatabaseStore(Store):
         """Conditions that cover every row once, and about equally many each.
 
         Equal steps between the lowest and highest id would leave one task with nearly all rows
-        when a few ids lie far out. So the fullest range is halved until all are small enough.
+        when a few ids lie far out. So the cuts follow a histogram that the database makes.
         """
         column = self._quoted(key)
-
-        def measure(condition: str) -> _KeyRange:
-            figures = f"COUNT(*), MIN({column}), MAX({column})"
-            return _KeyRange(*self._numbers(f"SELECT {figures} FROM {relation} WHERE {condition}"))
-
-        ranges = [measure(f"{column} IS NOT NULL")]
-        while len(ranges) < self.max_readers:
-            fullest = max((part for part in ranges if part.low < part.high), default=None)
-            if fullest is None or fullest.rows <= self.rows_per_task:
-                break
-            middle = (fullest.low + fullest.high) // 2
-            ranges.remove(fullest)
-            ranges.append(measure(f"{column} BETWEEN {fullest.low} AND {middle}"))
-            ranges.append(measure(f"{column} BETWEEN {middle + 1} AND {fullest.high}"))
-
-        cuts = sorted(part.low for part in ranges)[1:]
+        [(rows, *ids)] = self._numbers(
+            f"SELECT COUNT(*), MIN({column}), MAX({column}), COUNT({column}) FROM {relation}"
+        )
+        whole = _KeyRange(*ids)
+        per_slice = max(self.rows_per_task, math.ceil(rows / self.max_readers))
+        starts, earlier_rows = {}, rows - whole.rows
+        for bar in self._histogram(relation, column, whole, per_slice):
+            starts.setdefault(earlier_rows // per_slice, bar.low)
+            earlier_rows += bar.rows
+
+        _, *cuts = starts.values()
         if not cuts:
             return ["1 = 1"]
         return [
@@ -156,6 +153,22 @@ class DatabaseStore(Store):
             f"{column} >= {cuts[-1]}",
         ]
 
+    def _histogram(
+        self, relation: str, column: str, part: _KeyRange, most_rows: int
+    ) -> Iterator[_KeyRange]:
+        """``part`` in ascending ranges that each have at most ``most_rows`` rows, or one id."""
+        if part.rows <= most_rows or part.low == part.high:
+            yield part
+            return
+        width = max((part.high - part.low) // _HISTOGRAM_BARS, 1)
+        ids = (
+            f"SELECT {column} AS id, {column} - MOD({column}, {width}) AS bar FROM {relation} "
+            f"WHERE {column} BETWEEN {part.low} AND {part.high}"
+        )
+        bars = self._numbers(f"SELECT MIN(id), MAX(id), COUNT(*) FROM ({ids}) ids GROUP BY bar")
+        for bar in sorted(bars):
+            yield from self._histogram(relation, column, _KeyRange(*bar), most_rows)
+
     @contextmanager
     def _staged(self, name: str, rows: DataFrame) -> Iterator[str]:
         """A new table beside ``name`` that holds exactly ``rows``, for the length of a block.
@@ -184,7 +197,7 @@ class DatabaseStore(Store):
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             self._write(stage, rows, "append")
-            if self._numbers(f"SELECT COUNT(*) FROM {stage}") == [expected]:
+            if self._numbers(f"SELECT COUNT(*) FROM {stage}") == [(expected,)]:
                 return
             self._execute(f"TRUNCATE TABLE {stage}")
         raise RuntimeError(f"the database did not receive exactly {expected} rows")
@@ -206,7 +219,7 @@ class DatabaseStore(Store):
 
     def _execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
-        with self._connection() as connection:
+        with self._one_at_a_time, self._connection() as connection:
             connection.setAutoCommit(False)
             try:
                 for sql in statements:
@@ -216,11 +229,15 @@ class DatabaseStore(Store):
                 raise
             connection.commit()
 
-    def _numbers(self, sql: str) -> list[int]:
+    def _numbers(self, sql: str) -> list[tuple[int, ...]]:
+        """The few rows of a query for whole numbers."""
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(sql)
-            result.next()
-            return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            rows = []
+            while result.next():
+                rows.append(tuple(result.getLong(column) for column in columns))
+            return rows
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -228,8 +245,7 @@ class DatabaseStore(Store):
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
-        connect = java.sql.DriverManager.getConnection
-        with self._one_at_a_time, closing(connect(self.url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             yield connection
 
 

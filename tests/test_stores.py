@@ -2,6 +2,7 @@ import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -122,6 +123,17 @@ def test_database_reads_stay_even_when_a_few_ids_lie_far_out(spark, database_url
     assert things.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 60
 
 
+def test_a_database_read_is_planned_in_two_queries_within_the_connection_limit(
+    spark, database_url, monkeypatch
+):
+    database = DatabaseStore(spark, database_url, {"numPartitions": "5"}, rows_per_task=10)
+    database.replace("things", spark.range(2**62, 2**62 + 1000))
+    monkeypatch.setattr(database, "_numbers", Mock(wraps=database._numbers))
+    tasks = database.read("things", key="id").groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in rows_of(tasks)] == pytest.approx([200] * 5, abs=3)
+    assert database._numbers.call_count == 2
+
+
 def test_rows_that_a_retried_task_inserts_twice_are_noticed(spark, database_url, monkeypatch):
     database = DatabaseStore(spark, database_url)
     write, retries = database._write, [1]
