@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.frames import splittable
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _is_forest_of_stars(links):
-        links = materialize(_unite_roots(_skip_to_lowest(links)), "links")
+        previous, links = links, materialize(_unite_roots(_skip_to_lowest(links)), "links")
+        release(previous)
     return links
 
 

@@ -95,6 +95,13 @@ def in_order(
     )
 
 
+def in_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str], **figures: Figure
+) -> DataFrame:
+    """``in_order`` for groups that are expected to be large, which spares measuring them."""
+    return _across_slices(rows, order_by, group_by, figures)
+
+
 def with_position(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:

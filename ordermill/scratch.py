@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from ordermill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where each table that ``materialize`` returned was written.
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that lasts until the application ends."""
@@ -44,7 +48,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` wrote. Any other frame is left alone."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            files.remove_own(table.sparkSession, path)
 
 
 def materialize_and_measure(

@@ -60,6 +60,10 @@ def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
     """Fit the number of shuffle partitions to the input, unless the session's owner has chosen one.
 

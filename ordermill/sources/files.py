@@ -25,8 +25,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def same_path(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two spellings name one place, such as a relative and an absolute one."""
-    located = [_locate(spark, path) for path in (one, other)]
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    return qualified(spark, one) == qualified(spark, other)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -66,6 +65,18 @@ def create_temporary_folder(spark: SparkSession, folder: str) -> None:
         system.deleteOnExit(location)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application itself has named and created."""
+    system, location = _locate(spark, folder, checksums=True)
+    system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URL, which names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def move_into(spark: SparkSession, path: str, folder: str) -> None:
     system, source = _locate(spark, path, checksums=True)
     _, target = _locate(spark, join(folder, source.getName()))
@@ -84,9 +95,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or overwrite a small UTF-8 file, along with its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def concatenate(
