@@ -46,6 +46,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]*(body|content|text)")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,11 +59,16 @@ class Element(NamedTuple):
     depth: int = 0
     # The number of the innermost element that is marked as furniture, 0 if there is none.
     furniture: int = 0
-    in_article: bool = False
+    # The depth of the innermost element that is declared to be the article, 0 if there is none.
+    article_depth: int = 0
     in_article_header: bool = False
     in_link: bool = False
     unseen: bool = False
 
+    @property
+    def in_article(self) -> bool:
+        return self.article_depth > 0
+
 
 @dataclass(eq=False)
 class Block:
@@ -80,10 +86,12 @@ class Block:
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, references decoded and white space reduced to spaces."""
+    # The parser would raise an error on "<![" of an unknown kind, which browsers take for a
+    # comment, and on a character reference of thousands of digits.
+    html = _OVERLONG_REFERENCE.sub("&#xFFFD;", html.replace("<![", "<! ["))
     splitter = _Splitter()
-    # The parser raises an error on "<![" of an unknown kind, which browsers take for a comment.
-    # What it still holds back after the final line break is a tag or comment that was cut off.
-    splitter.feed(html.replace("<![", "<! [") + "\n")
+    # What the parser still holds back after a final line break is a tag that was cut off.
+    splitter.feed(html + "\n")
     splitter.end_block()
     return splitter.blocks
 
@@ -159,7 +167,7 @@ def _inside(parent: Element, tag: str, attributes: dict[str, str | None], number
         tag if is_block else parent.block,
         parent.depth + is_block,
         number if is_furniture else 0 if tag == "main" else parent.furniture,
-        parent.in_article or is_article,
+        parent.depth + 1 if is_article else parent.article_depth,
         parent.in_article_header or is_article_header,
         parent.in_link or (tag == "a" and "href" in attributes),
         parent.unseen or unseen or tag in _UNSEEN,

@@ -50,7 +50,10 @@ class Label(Enum):
 
 
 class Neighbour(NamedTuple):
-    """The nearest decided block on one side, and the depth of the element that holds both."""
+    """The nearest decided block on one side, and the depth of the element that holds both.
+
+    The defaults stand for the edge of the page.
+    """
 
     label: Label = Label.BOILERPLATE
     element: Element = Element()
@@ -132,6 +135,10 @@ def _inherited(element: Element, before: Neighbour, after: Neighbour) -> Label:
     """The neighbours' label if they agree, and otherwise that of the one the block belongs with."""
     if element.block == "h1" and (element.in_article or after.label is Label.CONTENT):
         return Label.CONTENT
+    if element.in_article:
+        # The edge of a declared article vouches for what lies inside it.
+        edge = Neighbour(Label.CONTENT, element, element.article_depth)
+        before, after = (edge if side == Neighbour() else side for side in (before, after))
     if before.label is after.label:
         return before.label
     content, other = (before, after) if before.label is Label.CONTENT else (after, before)
