@@ -62,37 +62,48 @@ def run_configured(
 
     A job that fails its checks loads nothing and does not hold up the next.
     """
-    with _logging_to(spark, config.log_file):
+    results = []
+    with _logging_to(spark, config.log_file) as handler:
         source = open_store(spark, config.db_url, options)
         destination = Destination.beside(source, config.output_dir, single_csv)
-        return [run_on_store(job, source, destination, clock) for job in jobs]
+        for job in jobs:
+            results.append(run_on_store(job, source, destination, clock))
+            handler.flush()
+    return results
 
 
 class _SharedFileHandler(logging.Handler):
-    """Adds to a log on any file system. Object stores cannot append, so the file is rewritten."""
+    """Adds to a log on any file system. Object stores cannot append, so a flush rewrites it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(logging.INFO)
         self.setFormatter(logging.Formatter(LOG_FORMAT))
         self._spark, self._path = spark, path
-        self._text = files.read_text(spark, path) if files.exists(spark, path) else ""
+        self._waiting = ""
 
     def emit(self, record: logging.LogRecord) -> None:
-        self._text += self.format(record) + "\n"
-        files.write_text(self._spark, self._path, self._text)
+        self._waiting += self.format(record) + "\n"
+
+    def flush(self) -> None:
+        lines, self._waiting = self._waiting, ""
+        if lines:
+            is_old = files.exists(self._spark, self._path)
+            earlier = files.read_text(self._spark, self._path) if is_old else ""
+            files.write_text(self._spark, self._path, earlier + lines)
 
 
 @contextmanager
-def _logging_to(spark: SparkSession, path: str) -> Iterator[None]:
+def _logging_to(spark: SparkSession, path: str) -> Iterator[logging.Handler]:
     package = logging.getLogger("ordermill")
     handler, level = _SharedFileHandler(spark, path), package.level
     package.addHandler(handler)
     package.setLevel(min(package.getEffectiveLevel(), logging.INFO))
     try:
-        yield
+        yield handler
     except Exception as error:
         log.critical("the run stopped: %s", error)
         raise
     finally:
         package.removeHandler(handler)
         package.setLevel(level)
+        handler.flush()

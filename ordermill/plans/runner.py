@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import timestamp_literal
 from ordermill.operators.checks import Check, Verdict, evaluate
-from ordermill.operators.frames import row_counts
 from ordermill.operators.outliers import stored_with_outlier_count
 from ordermill.plans.ledger import FAILED, SUCCESS, Ledger, dated_after
 from ordermill.plans.reports import Layout, write_report
@@ -107,17 +106,12 @@ def run_job(
     """
     start = clock()
     if not job.ledger_table:
-        return _run_stages(job, shop, destination, start, load_id=None)
+        return _run_stages(job, shop, destination, start, watermark=None)
 
     ledger = Ledger(destination.store, job.ledger_table)
     try:
-        load_id = None
-        if job.incremental:
-            watermark = ledger.watermark()
-            log.info("%s: taking orders dated after %s", job.table, watermark)
-            shop = shop.narrowed_to(shop.orders.where(dated_after(watermark)))
-            load_id = f"after-{watermark:%Y%m%d-%H%M%S-%f}"
-        result = _run_stages(job, shop, destination, start, load_id)
+        watermark = ledger.watermark() if job.incremental else None
+        result = _run_stages(job, shop, destination, start, watermark)
     except Exception:
         ledger.record(start, clock(), 0, FAILED)
         raise
@@ -137,17 +131,19 @@ def run_on_store(
 
 
 def _run_stages(
-    job: Job, shop: Shop, destination: Destination, start: datetime, load_id: str | None
+    job: Job, shop: Shop, destination: Destination, start: datetime, watermark: datetime | None
 ) -> RunResult:
     spark = destination.store.spark
-    stamp = {job.start_column: timestamp_literal(start)} if job.start_column else {}
-    extracted, (summary, outliers) = concurrently(
-        spark,
-        [
-            lambda: dict(row_counts(shop.tables).collect()),
-            lambda: stored_with_outlier_count(job.summarise(shop).withColumns(stamp)),
-        ],
-    )
+    if watermark:
+        log.info("%s: taking orders dated after %s", job.table, watermark)
+        shop = shop.with_orders(dated_after(watermark))
+
+    def summarise() -> tuple[DataFrame, int]:
+        summary = job.summarise(shop.narrowed_to(shop.orders) if watermark else shop)
+        stamp = {job.start_column: timestamp_literal(start)} if job.start_column else {}
+        return stored_with_outlier_count(summary.withColumns(stamp))
+
+    extracted, (summary, outliers) = concurrently(spark, [shop.sizes, summarise])
     for source, count in extracted.items():
         log.info("%s: extracted %d rows from %s", job.table, count, source)
 
@@ -166,9 +162,7 @@ def _run_stages(
         report = partial(write_report, summary, outliers, verdict, job.report_layout, path, start)
         writes.append(report)
     if verdict.passed:
-        writes.append(partial(_write_table, job, summary, destination.store, load_id))
-    if verdict.passed and job.csv_path:
-        writes.append(partial(_write_csv, job, summary, destination))
+        writes.append(partial(_publish, job, summary, destination, watermark))
     concurrently(spark, writes)
 
     if job.strict:
@@ -178,11 +172,16 @@ def _run_stages(
     return result
 
 
-def _write_table(job: Job, summary: DataFrame, store: Store, load_id: str | None) -> None:
-    if job.incremental:
-        store.append(job.table, summary, load_id)
+def _publish(
+    job: Job, summary: DataFrame, destination: Destination, watermark: datetime | None
+) -> None:
+    """The table comes first, so that rows which it refuses never reach the CSV."""
+    if watermark:
+        destination.store.append(job.table, summary, f"after-{watermark:%Y%m%d-%H%M%S-%f}")
     else:
-        store.replace(job.table, summary)
+        destination.store.replace(job.table, summary)
+    if job.csv_path:
+        _write_csv(job, summary, destination)
 
 
 def _write_csv(job: Job, summary: DataFrame, destination: Destination) -> None:

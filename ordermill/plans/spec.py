@@ -9,7 +9,6 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.checks import IDENTIFIER_LABELS, Check, RowCheck, standard_checks
@@ -76,12 +75,9 @@ class Spec:
         return cls(queries, job, has_own_checks=bool(spec.get("validation_checks")))
 
     def read_sources(self, source: Store) -> Shop:
-        def read(name: str) -> DataFrame:
-            table = SOURCES[name]
-            return table.conform(source.query(self.queries[name], table.key))
-
-        frames = concurrently(source.spark, [partial(read, name) for name in self.queries])
-        return Shop(**dict(zip(self.queries, frames)))
+        reads = [partial(source.query_declared, sql, SOURCES[n]) for n, sql in self.queries.items()]
+        tables = dict(zip(self.queries, concurrently(source.spark, reads)))
+        return Shop(**tables, known_sizes=source.known_sizes)
 
     def run(
         self, source: Store, destination: Destination, clock: Clock = datetime.now

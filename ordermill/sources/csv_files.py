@@ -25,7 +25,7 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
 def write_csv_parts(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of part files, each with a header. Fully parallel.
+    """Replace ``path`` with a folder of part files, each with a header. Fully parallel.
 
     A folder that holds anything but an earlier export is refused, so a mistyped path loses nothing.
     """
@@ -33,7 +33,15 @@ def write_csv_parts(rows: DataFrame, path: str) -> None:
     entries = files.list_names(spark, path) if files.is_folder(spark, path) else []
     if not all(entry.lstrip(".").startswith(("part-", "_")) for entry in entries):
         raise FileExistsError(f"{path} is a folder with other content than a CSV export")
-    _spelled(rows).write.mode("overwrite").options(**_RFC_4180).csv(path, header=True)
+    with files.replacing(spark, path) as draft:
+        _spelled(rows).write.options(**_RFC_4180).csv(draft, header=True)
+
+
+def read_csv_parts(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The records of a folder of part files, a task to each. One that does not fit is an error."""
+    # With its default mark for null, Spark would also read a quoted empty text as null.
+    options = _RFC_4180 | {"multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"}
+    return spark.read.schema(schema).options(**options).csv(path, header=True)
 
 
 def write_csv_file(rows: DataFrame, path: str, order_by: str) -> None:

@@ -118,17 +118,18 @@ class DatabaseStore(Store):
             self._execute(*statements)
 
     def _select(self, relation: str, key: str | None) -> DataFrame:
+        """The relation in slices of ``key``, or without it, of its first integer column."""
         whole = self.spark.read.jdbc(self.url, relation, properties=self.options)
-        for field in whole.schema:
-            if field.name.lower() == key and isinstance(field.dataType, IntegralType):
-                slices = self._slices(relation, field.name)
-                return self.spark.read.jdbc(
-                    self.url, relation, predicates=slices, properties=self.options
-                )
-        return whole
+        integers = [each.name for each in whole.schema if isinstance(each.dataType, IntegralType)]
+        if not (key and integers):
+            return whole
+        slices, count = self._slices(relation, min(integers, key=lambda name: name.lower() != key))
+        rows = self.spark.read.jdbc(self.url, relation, predicates=slices, properties=self.options)
+        self.known_sizes[rows] = count
+        return rows
 
-    def _slices(self, relation: str, key: str) -> list[str]:
-        """Conditions that cover every row once, and about equally many each.
+    def _slices(self, relation: str, key: str) -> tuple[list[str], int]:
+        """Conditions that cover every row once, and about equally many each, and the row count.
 
         Equal steps between the lowest and highest id would leave one task with nearly all rows
         when a few ids lie far out. So the cuts follow a histogram that the database makes.
@@ -146,12 +147,12 @@ class DatabaseStore(Store):
 
         _, *cuts = starts.values()
         if not cuts:
-            return ["1 = 1"]
+            return ["1 = 1"], rows
         return [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
-        ]
+        ], rows
 
     def _histogram(
         self, relation: str, column: str, part: _KeyRange, most_rows: int

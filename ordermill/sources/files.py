@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import datetime
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+# Beside a table or export, the folder of its earlier versions. A retention job may empty it.
+REPLACED = "_replaced"
+
 _COPY_BUFFER_BYTES = 1 << 20
 
 
@@ -77,11 +83,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def move_into(spark: SparkSession, path: str, folder: str) -> None:
+def move(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = _locate(spark, path, checksums=True)
-    _, target = _locate(spark, join(folder, source.getName()))
+    _, target = _locate(spark, new_path)
     if not (system.mkdirs(target.getParent()) and system.rename(source, target)):
-        raise OSError(f"cannot move {path} into {folder}")
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path beside ``path``, which takes its place once the block has ended without an error.
+
+    Until then the earlier version stays readable. It is then set aside, never deleted.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    version = f"{name}.{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, retired = f"{parent}/draft.{version}", f"{parent}/{REPLACED}/{version}"
+    try:
+        yield draft
+        if exists(spark, path):
+            move(spark, path, retired)
+        move(spark, draft, path)
+    except BaseException:
+        if exists(spark, retired) and not exists(spark, path):
+            move(spark, retired, path)
+        remove_own(spark, draft)
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -50,12 +50,14 @@ class FolderStore(Store):
         return query_over(self, sql, stored)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table, in one folder for each value of ``partition_by``."""
-        path = self.path(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
-        if partition_by and not files.holds_data(self.spark, path):
-            rows.limit(0).write.mode("append").parquet(path)
+        """Make ``rows`` the whole table, in one folder for each value of ``partition_by``.
+
+        A write that fails leaves the earlier table as it was.
+        """
+        with files.replacing(self.spark, self.path(name)) as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft)
+            if partition_by and not files.holds_data(self.spark, draft):
+                rows.limit(0).write.mode("append").parquet(draft)
         self._written[name] = rows.schema
 
     def _scan(self, name: str, key: str | None) -> DataFrame:
@@ -75,8 +77,9 @@ class FolderStore(Store):
             rows.write.mode("append").parquet(path)
         else:
             # Spark ignores files that lie beside partition folders, so those get a partition too.
+            initial = f"{path}/{LOAD_ID}={INITIAL_LOAD}"
             for entry in loose:
-                files.move_into(self.spark, f"{path}/{entry}", f"{path}/{LOAD_ID}={INITIAL_LOAD}")
+                files.move(self.spark, f"{path}/{entry}", f"{initial}/{entry}")
             load_id = load_id or f"load-{uuid.uuid4().hex}"
             rows.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
         self._written[name] = rows.schema

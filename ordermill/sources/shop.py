@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import row_counts
+from ordermill.operators.key_ranges import key_ranges
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Table
 from ordermill.sources.locations import open_store, read_tables
 from ordermill.sources.store import Store
@@ -32,7 +34,8 @@ class Shop:
     """Lazy source tables. Each needs only the columns that the job at hand uses.
 
     ``unique_orders`` says that no order id repeats, as is declared for a stored orders table. It
-    spares the totals a distinct count, which is about a third of their cost.
+    spares the totals a distinct count, which is about a third of their cost. ``known_sizes`` has
+    the row counts that a database reported when its tables were opened.
     """
 
     order_items: DataFrame
@@ -40,10 +43,12 @@ class Shop:
     products: DataFrame
     customers: DataFrame | None = None
     unique_orders: bool = False
+    known_sizes: Mapping[DataFrame, int] = field(default_factory=dict)
 
     @classmethod
     def from_store(cls, store: Store) -> Shop:
-        return cls(*store.read_declared(*SOURCES.values()), unique_orders=True)
+        tables = store.read_declared(*SOURCES.values())
+        return cls(*tables, unique_orders=True, known_sizes=store.known_sizes)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -51,6 +56,12 @@ class Shop:
         members = {table.name: getattr(self, source) for source, table in SOURCES.items()}
         return {name: rows for name, rows in members.items() if rows is not None}
 
+    def sizes(self) -> dict[str, int]:
+        """The rows of each table. No table is fetched from a database just to be counted."""
+        sizes = {name: self.known_sizes.get(rows) for name, rows in self.tables.items()}
+        unknown = {name: rows for name, rows in self.tables.items() if sizes[name] is None}
+        return sizes | dict(row_counts(unknown).collect() if unknown else ())
+
     def with_orders(self, condition: Column) -> Shop:
         """The shop with only the orders that meet ``condition``."""
         return replace(self, orders=self.orders.where(condition))
@@ -65,17 +76,16 @@ def near_orders_of(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that drops most rows whose ``order_id`` is not in ``batch``, without a shuffle.
 
     Joining a batch to a large table would read and shuffle that table whole. Order ids rise with
-    time, so the batch's range of ids lets Parquet statistics or a database index skip most of it.
-    A few stray ids can leave that range mostly empty. Then the ids themselves filter the rows, if
-    they have been counted as few enough to broadcast.
+    time, so the batch's ranges of ids let Parquet statistics or a database index skip most of it.
+    Stray ids can leave those ranges mostly empty. Then the ids themselves filter the rows, if they
+    have been counted as few enough to broadcast.
     """
     ids = batch.select("order_id")
-    low, high, size = ids.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
-    few_and_scattered = 0 < size <= MAX_BROADCAST_IDS and 2 * size < high - low
+    ranges = key_ranges(ids, "order_id")
 
     def nearby(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col("order_id").between(low, high))
-        if not few_and_scattered:
+        in_range = rows.where(ranges.condition)
+        if not ranges.scattered or ranges.rows > MAX_BROADCAST_IDS:
             return in_range
         return in_range.join(F.broadcast(ids), "order_id", "left_semi").select(rows.columns)
 

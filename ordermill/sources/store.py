@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ class Store(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        # The row counts of frames from this store, where opening them has shown these anyway.
+        self.known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
     @abstractmethod
     def exists(self, name: str) -> bool:
@@ -54,7 +57,8 @@ class Store(ABC):
         """The table as it is stored. ``key`` is its id column, if known."""
         if not self.exists(name):
             raise SchemaError(f"there is no table {name}")
-        return self._scan(name, key).drop(LOAD_ID)
+        stored = self._scan(name, key)
+        return self._sized_like(stored, stored.drop(LOAD_ID))
 
     def read_declared(self, *tables: Table) -> list[DataFrame]:
         """The given tables, each conformed to its declaration."""
@@ -62,7 +66,18 @@ class Store(ABC):
 
     def _read_declared(self, table: Table) -> DataFrame:
         use_alias = table.alias and not self.exists(table.name) and self.exists(table.alias)
-        return table.conform(self.read(table.alias if use_alias else table.name, table.key))
+        stored = self.read(table.alias if use_alias else table.name, table.key)
+        return self._sized_like(stored, table.conform(stored))
+
+    def query_declared(self, sql: str, table: Table) -> DataFrame:
+        """The result of a query that stands in for ``table``, conformed to its declaration."""
+        selected = self.query(sql, table.key)
+        return self._sized_like(selected, table.conform(selected))
+
+    def _sized_like(self, rows: DataFrame, projected: DataFrame) -> DataFrame:
+        if rows in self.known_sizes:
+            self.known_sizes[projected] = self.known_sizes[rows]
+        return projected
 
     def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Add ``rows`` by column name, creating the table if it is absent.

@@ -5,8 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from ordermill.scratch import SHARED_FOLDER_SETTING, materialize
-from ordermill.sources.csv_files import read_csv_file, write_csv_file, write_csv_parts
+from ordermill.scratch import SHARED_FOLDER_SETTING, materialize, release
+from ordermill.sources.csv_files import (
+    read_csv_file,
+    read_csv_parts,
+    write_csv_file,
+    write_csv_parts,
+)
 from ordermill.sources.json_files import read_json, write_json
 from tests.comparison import rows_of
 from tests.shops import AWKWARD_NAMES, frame
@@ -57,6 +62,11 @@ def test_csv_parts_have_a_header_and_no_exponents(spark, tmp_path):
     assert part.read_text() == "id,amount,flag,name\n1,123456789.5,,a\n2,10000000.0,True,b\n"
 
 
+def test_csv_parts_are_read_back_exactly(spark, tmp_path):
+    write_csv_parts(frame(spark, ROWS, SCHEMA), str(tmp_path / "parts"))
+    assert rows_of(read_csv_parts(spark, str(tmp_path / "parts"), SCHEMA)) == ROWS
+
+
 def test_csv_parts_never_replace_a_folder_of_other_files(spark, tmp_path):
     write_csv_parts(spark.range(1), str(tmp_path))
     write_csv_parts(spark.range(2), str(tmp_path))
@@ -82,3 +92,11 @@ def test_intermediate_tables_go_to_the_session_s_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     [written] = materialize(spark.range(1, numPartitions=1), "test").inputFiles()
     assert Path(written.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_only_intermediate_tables_can_be_released(spark, store):
+    store.replace("things", spark.range(1, numPartitions=1))
+    tables = [store.read("things"), materialize(store.read("things"), "test")]
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [path.exists() for path in paths] == [True, False]

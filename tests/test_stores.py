@@ -1,4 +1,6 @@
+import re
 import uuid
+from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -12,7 +14,7 @@ from ordermill.loading.extract import copy_shop
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL
 from ordermill.plans.ledger import Ledger
 from ordermill.plans.runner import Destination, run_job
-from ordermill.schemas import CUSTOMERS, ORDERS
+from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.sources.database import DatabaseStore
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store
@@ -134,6 +136,54 @@ def test_a_database_read_is_planned_in_two_queries_within_the_connection_limit(
     assert database._numbers.call_count == 2
 
 
+def test_a_query_without_its_table_s_id_is_split_on_another_integer(spark, database_url):
+    database = DatabaseStore(spark, database_url, rows_per_task=50)
+    database.replace("items", spark.range(200).selectExpr("id AS item_id", "id DIV 2 AS order_id"))
+    items = database.query_declared('SELECT "order_id" FROM items', ORDER_ITEMS)
+    tasks = items.groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in rows_of(tasks)] == [50] * 4
+    assert database.known_sizes[items] == 200
+
+
+@pytest.fixture
+def postgres(spark, monkeypatch):
+    """A PostgreSQL store that holds ``things``, and all it sends over a made-up connection."""
+    database, sent, connection = open_store(spark, "postgresql://db.example.test/shop"), [], Mock()
+    about = connection.getMetaData()
+    about.storesUpperCaseIdentifiers.return_value = False
+    about.getIdentifierQuoteString.return_value = '"'
+    about.getTables.side_effect = lambda catalog, schema, table, kinds: Mock(
+        next=Mock(side_effect=[table == "things", False]), getString=lambda _: table
+    )
+    connection.createStatement().executeUpdate = lambda sql: sent.append(
+        re.sub(r"stage_\w+", "stage", sql)
+    )
+    connection.commit = lambda: sent.append("COMMIT")
+    monkeypatch.setattr(database, "_connection", lambda: nullcontext(connection))
+    monkeypatch.setattr(database, "_write", lambda *_: None)
+    monkeypatch.setattr(database, "_numbers", lambda sql: [(2,)])
+    monkeypatch.setattr(database, "_scan", lambda *_: spark.range(0))
+    return database, sent
+
+
+def test_postgresql_swaps_a_replaced_table_in_one_transaction(spark, postgres):
+    database, sent = postgres
+    database.replace("marts.Things", spark.range(2))
+    assert sent == ["DROP TABLE marts.Things", "ALTER TABLE marts.stage RENAME TO Things", "COMMIT"]
+    assert database.options["pushDownPredicate"] == "true"
+
+
+def test_postgresql_takes_a_repeated_load_back_in_the_transaction_that_adds_it(spark, postgres):
+    database, sent = postgres
+    database.append("things", spark.range(2), "one")
+    assert 'ALTER TABLE things ADD "load_id" VARCHAR(100)' in sent
+    assert sent[-3:] == [
+        """DELETE FROM things WHERE "load_id" = 'one'""",
+        'INSERT INTO things ("id", "load_id") SELECT "id", "load_id" FROM stage',
+        "COMMIT",
+    ]
+
+
 def test_rows_that_a_retried_task_inserts_twice_are_noticed(spark, database_url, monkeypatch):
     database = DatabaseStore(spark, database_url)
     write, retries = database._write, [1]
