@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from ordermill.sources.store import (
     query_over,
 )
 
-log = logging.getLogger(__name__)
+_BUCKET = "_bucket"
 
 
 class CatalogStore(Store):
@@ -63,21 +62,14 @@ class CatalogStore(Store):
 
     def _create(self, name: str, rows: DataFrame, load_id: str) -> None:
         rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-        if self.buckets and ORDERS.key in rows.columns and self._fills_buckets_evenly(name, rows):
-            in_buckets = rows.repartition(self.buckets, ORDERS.key)
+        if self.buckets and ORDERS.key in rows.columns:
+            # A task writes whole buckets, except that a giant order's bucket is shared by several.
+            bucket = F.pmod(F.hash(ORDERS.key), F.lit(self.buckets))
+            in_buckets = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).drop(_BUCKET)
             writer = in_buckets.write.bucketBy(self.buckets, ORDERS.key).sortBy(ORDERS.key)
         else:
             writer = rows.write
         writer.partitionBy(LOAD_ID).mode("overwrite").saveAsTable(self._qualified(name))
 
-    def _fills_buckets_evenly(self, name: str, rows: DataFrame) -> bool:
-        """Whether no order is larger than a bucket. Spark can split a hot key only in a shuffle."""
-        sizes = rows.groupBy(ORDERS.key).count()
-        largest, count = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
-        if largest * self.buckets > count:
-            log.warning("%s is not bucketed: one order has %d of its %d rows", name, largest, count)
-            return False
-        return True
-
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{checked_name(name)}"

@@ -2,8 +2,8 @@
 
 Plain Parquet has no ``MERGE``. So each batch writes only the rows it changes, to a folder of its
 own, and a read keeps each key's latest rows. A batch counts once its marker file exists: a stopped
-write is invisible, and a batch that is delivered again is recognised by its label. The table is
-meant for one writer at a time.
+write is invisible, and a batch that is delivered again is recognised by its label. Files are sorted
+by key, so a lookup skips those outside its keys' ranges. The table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.frames import as_struct, no_rows
+from ordermill.operators.key_ranges import key_ranges
 from ordermill.sources import files
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,11 @@ class KeyedTable:
         """The labels of the applied batches, oldest first."""
         return [label for label in self._labels if label != _SNAPSHOT]
 
+    def has_applied(self, batch: str) -> bool:
+        if batch in self._labels:
+            log.info("%s: batch %s has been applied before", self.path, batch)
+        return batch in self._labels
+
     def start_from(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's first state. A table that exists stays as it is."""
         if not self.exists:
@@ -84,7 +90,10 @@ class KeyedTable:
     def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
         """The rows whose key occurs in ``keys``. Only their versions are ever compared."""
         commits = self._live(before)
-        found = self._scan(commits).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        nearby = self._scan(commits).where(key_ranges(keys, self.key[0]).condition)
+        found = nearby.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return self._visible(self._latest(found) if len(commits) > 1 else found)
 
     def upsert(self, rows: DataFrame, batch: str, remove: Column | None = None) -> None:
@@ -94,8 +103,7 @@ class KeyedTable:
         """
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch label consists of letters, digits and dashes, not {batch!r}")
-        if batch in self._labels:
-            log.info("%s: batch %s has been applied before", self.path, batch)
+        if self.has_applied(batch):
             return
         self._commit(rows, batch, remove)
         if len(self._live()) > self.max_batches:
@@ -105,6 +113,10 @@ class KeyedTable:
         """The rows that were given for an applied batch, including those that removed a key."""
         return self._scan([self._labels.index(batch)]).select(self.schema.names)
 
+    def kept_by(self, batch: str) -> DataFrame:
+        """Those of them that were not removed."""
+        return self._visible(self._scan([self._labels.index(batch)]))
+
     def superseded_folders(self) -> list[str]:
         """Folders that neither the current rows nor a repeat of the latest batch needs.
 
@@ -140,7 +152,9 @@ class KeyedTable:
         commit = len(self._labels)
         removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
         typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        writer = rows.select(*typed, removed.alias(_REMOVED)).write.partitionBy(*self.partition_by)
+        rows = rows.select(*typed, removed.alias(_REMOVED))
+        sort = rows.orderBy if label == _SNAPSHOT else rows.sortWithinPartitions
+        writer = sort(self.key).write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), "overwrite")
         files.write_text(self.spark, f"{self.path}/_commits/{commit:010d}-{label}", "")
         self._labels.append(label)
