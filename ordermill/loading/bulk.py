@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.constraints import LOADED, screen, typed_columns
 from ordermill.operators.frames import stacked
 from ordermill.schemas import SHOP_TABLES, Table
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, release
 from ordermill.session import concurrently
 from ordermill.sources.shop import SOURCES, Drop, Shop
 from ordermill.sources.store import Store
@@ -28,11 +28,18 @@ def load_drop(drop: Drop, store: Store) -> Shop:
     A rejected parent takes its children with it. Every output is replaced whole, so running again
     after a stop gives the same tables.
     """
+    return parents_first(store.spark, partial(_load_table, drop, store))
+
+
+def parents_first(
+    spark: SparkSession, load: Callable[[Table, Mapping[Table, DataFrame]], DataFrame]
+) -> Shop:
+    """The shop that ``load`` makes of each table, given the tables that have been loaded before."""
     loaded: dict[Table, DataFrame] = {}
     while waiting := [table for table in SHOP_TABLES if table not in loaded]:
         ready = [table for table in waiting if set(table.parents) <= set(loaded)]
-        loads = [partial(_load_table, drop[table], table, loaded, store) for table in ready]
-        loaded.update(zip(ready, concurrently(store.spark, loads)))
+        loads = [partial(load, table, loaded) for table in ready]
+        loaded.update(zip(ready, concurrently(spark, loads)))
     return Shop(*(loaded[table] for table in SOURCES.values()), unique_orders=True)
 
 
@@ -76,9 +83,9 @@ def unchecked_shop(drop: Drop) -> Shop:
 
 
 def _load_table(
-    raw: DataFrame, table: Table, parents: Mapping[Table, DataFrame], store: Store
+    drop: Drop, store: Store, table: Table, parents: Mapping[Table, DataFrame]
 ) -> DataFrame:
-    screened = materialize(screen(raw, table, parents), "screened")
+    screened = materialize(screen(drop[table], table, parents), "screened")
     concurrently(
         store.spark,
         [
@@ -86,4 +93,5 @@ def _load_table(
             lambda: store.replace(quarantine_name(table), rejected_rows(screened)),
         ],
     )
+    release(screened)
     return store.read(table.name, table.key)

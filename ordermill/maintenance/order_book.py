@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import latest_changes
 from ordermill.operators.frames import signed_difference
 from ordermill.schemas import ORDERS
+from ordermill.scratch import materialize, release
 from ordermill.sources.folder import FolderStore
+from ordermill.sources.keyed_table import KeyedTable
 
 
 class OrderBook:
@@ -49,6 +53,15 @@ class OrderBook:
         old, new = (_existing(rows).select(ORDERS.columns) for rows in (replaced, written))
         return signed_difference(old, new)
 
+    def revisions_missing_from(self, follower: KeyedTable) -> Iterator[tuple[str, DataFrame]]:
+        """Each batch that a table derived from the orders has yet to apply, with its revisions."""
+        applied = set(follower.batches)
+        for batch in self.table.batches:
+            if batch not in applied:
+                revisions = materialize(self.revisions(batch), "revisions")
+                yield batch, revisions
+                release(revisions)
+
 
 def _existing(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col("deleted")).drop("deleted")

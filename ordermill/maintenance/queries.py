@@ -1,8 +1,9 @@
 """The maintenance jobs as named queries.
 
 Each starts its stored tables in ``output_dir`` from the source if they are not there yet, and then
-applies the source's changes under the label ``batch``. Give every new delivery a new label. Without
-an ``output_dir`` it is a trial run, whose tables last only as long as the application.
+applies the source's delivery: its file drop or its change log. A delivery is known by a fingerprint
+of its rows, so a repeated one is skipped and any other is applied. Without an ``output_dir`` it is
+a trial run, whose tables last only as long as the application.
 """
 
 from __future__ import annotations
@@ -15,60 +16,65 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.maintenance.accounts import Accounts
 from ordermill.maintenance.corrections import CorrectedTotals
+from ordermill.maintenance.drops import MergedTable, merge_drop
 from ordermill.maintenance.monthly import MonthlyRevenue
 from ordermill.maintenance.order_book import OrderBook
 from ordermill.maintenance.prices import PricedSummary
-from ordermill.maintenance.running_totals import RunningTotals
+from ordermill.maintenance.running_totals import RunningTotals, periods_ending
 from ordermill.operators.changes import status_periods
+from ordermill.operators.fingerprints import fingerprint
 from ordermill.operators.lines import sold_items
+from ordermill.plans.jobs import MERGED_REFRESH
+from ordermill.plans.runner import Destination, run_job
 from ordermill.schemas import CUSTOMERS, ORDER_CHANGES, ORDERS, PRODUCTS
-from ordermill.scratch import materialize
 from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import output_store, read_table, read_tables
-from ordermill.sources.shop import read_sales
+from ordermill.sources.shop import read_drop, read_sales, read_shop
 
-FIRST_BATCH = "first-delivery"
 
-
-def customers_upsert(
-    spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
-) -> DataFrame:
+def customers_upsert(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Merge a file drop's accounts into the customers, and say what happened to each customer.
 
     Rows that would break a constraint, or take another customer's email, are quarantined instead.
     Nobody is deleted.
     """
     customers, raw = read_tables(spark, source, CUSTOMERS, CUSTOMERS.raw)
-    accounts = Accounts(output_store(spark, output_dir))
+    accounts, batch = MergedTable(output_store(spark, output_dir), CUSTOMERS), fingerprint(raw)
     accounts.table.start_from(customers)
-    accounts.merge(raw, batch)
+    accounts.merge(raw, batch, parents={})
     return accounts.with_actions(batch)
 
 
+def shop_drop_merge(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Merge a file drop into all four stored tables, then publish the customers' totals.
+
+    Raw rows replace or add by id, parents first, and those that would break a constraint are
+    quarantined. The totals are returned either way, but published only if their checks pass.
+    """
+    store = output_store(spark, output_dir)
+    shop = merge_drop(read_drop(spark, source), read_shop(spark, source), store)
+    return run_job(MERGED_REFRESH, shop, Destination(store, store.folder)).summary
+
+
 def price_change_restatement(
-    spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
+    spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a file drop's prices into the catalogue and restate the customers they affect.
 
     Revenue is valued at current prices, so a new price changes past totals and perhaps the
     favourite category. Returns both, old and new. Unusable and conflicting prices are quarantined.
     """
-    shop = read_sales(spark, source)
-    summary = PricedSummary(output_store(spark, output_dir))
+    shop, price_list = read_sales(spark, source), read_table(spark, source, PRODUCTS.raw)
+    summary, batch = PricedSummary(output_store(spark, output_dir)), fingerprint(price_list)
     summary.start_from(sold_items(shop), shop.products)
-    summary.merge(read_table(spark, source, PRODUCTS.raw), sold_items(shop), batch)
+    summary.merge(price_list, sold_items(shop), batch)
     return summary.restatement(batch)
 
 
 def orders_merge_changes(
-    spark: SparkSession,
-    source: str,
-    output_dir: str | None = None,
-    batch: str = FIRST_BATCH,
-    parts: int = 2,
+    spark: SparkSession, source: str, output_dir: str | None = None, parts: int = 2
 ) -> DataFrame:
     """Bring the orders up to date from their change log, in parts that each survive a stop.
 
@@ -76,12 +82,12 @@ def orders_merge_changes(
     remain, each with the last change applied to it.
     """
     orders, changes = read_tables(spark, source, ORDERS, ORDER_CHANGES)
-    book = OrderBook(output_store(spark, output_dir))
+    book, batch = OrderBook(output_store(spark, output_dir)), fingerprint(changes)
     book.start_from(orders)
     low, high = changes.agg(F.min("change_id"), F.max("change_id")).fillna(0).first()
     cuts = [low + (high - low) * part // parts for part in range(1, parts)]
     for part, within in enumerate(_spans("change_id", cuts)):
-        book.merge(changes.where(within), f"{batch}-{part}")
+        book.merge(changes.where(within), f"{batch}-{part + 1}-of-{parts}")
     return book.orders()
 
 
@@ -109,20 +115,18 @@ def customer_totals_upsert(
 
     Unlike appended deltas, the table always equals a full refresh, and a batch touches only its own
     customers. The periods close on ``batch_ends``, and one more takes the rest. A period that comes
-    twice counts once.
+    again counts once, in its latest state, even if its orders or its bounds have changed.
     """
-    shop = read_sales(spark, source)
+    shop, periods = read_sales(spark, source), periods_ending(batch_ends)
     totals = RunningTotals(output_store(spark, output_dir))
-    labels = [*(f"until-{end}" for end in batch_ends), f"after-{batch_ends[-1]}"]
-    deliveries = list(zip(labels, _spans("order_date", batch_ends)))
     # A sender that is unsure whether its last closed period arrived sends it again.
-    for label, within in [*deliveries, deliveries[-2]]:
-        totals.merge(shop.with_orders(within), label)
+    for period in [*periods, *periods[-2:-1]]:
+        totals.merge(shop, period)
     return totals.table.read()
 
 
 def late_change_corrections(
-    spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
+    spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
     """Correct customer totals for orders that were cancelled, reopened, moved or deleted.
 
@@ -131,16 +135,15 @@ def late_change_corrections(
     """
     shop, store = read_sales(spark, source), output_store(spark, output_dir)
     totals = CorrectedTotals(store)
-    _, (_, revisions) = concurrently(
-        spark, [lambda: totals.start_from(shop), lambda: _merge_log(store, source, batch)]
+    _, (book, batch) = concurrently(
+        spark, [lambda: totals.start_from(shop), lambda: _merge_log(store, source)]
     )
-    totals.correct(shop, revisions, batch)
+    for label, revisions in book.revisions_missing_from(totals.table):
+        totals.correct(shop, revisions, label)
     return totals.adjustments(batch)
 
 
-def monthly_backfill(
-    spark: SparkSession, source: str, output_dir: str | None = None, batch: str = FIRST_BATCH
-) -> DataFrame:
+def monthly_backfill(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild those months of the stored revenue table that order changes have touched.
 
     A correction then costs a few months instead of all history, and the result equals a full
@@ -148,20 +151,21 @@ def monthly_backfill(
     """
     shop, store = read_sales(spark, source), output_store(spark, output_dir)
     revenue = MonthlyRevenue(store)
-    _, (orders, revisions) = concurrently(
-        spark, [lambda: revenue.start_from(shop), lambda: _merge_log(store, source, batch)]
+    _, (book, batch) = concurrently(
+        spark, [lambda: revenue.start_from(shop), lambda: _merge_log(store, source)]
     )
-    revenue.backfill(replace(shop, orders=orders), revisions, batch)
+    for label, revisions in book.revisions_missing_from(revenue.table):
+        revenue.backfill(replace(shop, orders=book.orders()), revisions, label)
     return revenue.with_rebuilt_flag(batch)
 
 
-def _merge_log(store: FolderStore, source: str, batch: str) -> tuple[DataFrame, DataFrame]:
-    """The stored orders after the source's change log, and the revisions that it made."""
+def _merge_log(store: FolderStore, source: str) -> tuple[OrderBook, str]:
+    """The stored orders after the source's change log, and the label that it was applied under."""
     orders, changes = read_tables(store.spark, source, ORDERS, ORDER_CHANGES)
-    book = OrderBook(store)
+    book, batch = OrderBook(store), fingerprint(changes)
     book.start_from(orders)
     book.merge(changes, batch)
-    return book.orders(), materialize(book.revisions(batch), "revisions")
+    return book, batch
 
 
 def _spans(column: str, ends: Sequence[date | int]) -> list[Column]:

@@ -1,10 +1,15 @@
-"""Customer totals that grow batch by batch and always equal a full refresh."""
+"""Customer totals that grow period by period and always equal a full refresh."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.fingerprints import materialize_and_fingerprint
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, valid_lines
 from ordermill.operators.summaries import (
     additive_parts,
@@ -12,11 +17,13 @@ from ordermill.operators.summaries import (
     profile_figures,
     with_revenue,
 )
+from ordermill.scratch import release
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import Shop
 
 _PARTS_SCHEMA = """
-    customer_id bigint, category string, orders bigint, cents bigint, last_order_date date
+    customer_id bigint, category string, orders bigint, cents bigint, last_order_date date,
+    batch int
 """
 _TOTALS_SCHEMA = """
     customer_id bigint, total_orders bigint, total_revenue double, avg_order_value double,
@@ -24,51 +31,84 @@ _TOTALS_SCHEMA = """
 """
 
 
-class CustomerParts:
-    """Each customer's order count and revenue per category so far.
+class Period(NamedTuple):
+    """The order dates from ``first`` to ``last``."""
 
-    A favourite category cannot be updated from totals alone, but it can from these.
-    """
+    first: date
+    last: date
 
-    def __init__(self, store: FolderStore, name: str) -> None:
-        self.store, self.name = store, name
-        self.table = store.keyed(name, _PARTS_SCHEMA, ["customer_id"])
+    def overlaps(self, other: Period) -> bool:
+        return self.first <= other.last and other.first <= self.last
 
-    def batch_totals(self, lines: DataFrame) -> DataFrame:
-        """A batch of valid lines by order and by category, as ``add`` takes them.
 
-        They are used several times, so they go to a working table that the next batch replaces.
-        """
-        totals = order_and_category_totals(lines, F.max("order_date").alias("last_order_date"))
-        self.store.replace(f"{self.name}_batch", totals)
-        return self.store.read(f"{self.name}_batch")
-
-    def add(self, totals: DataFrame, batch: str) -> DataFrame:
-        """Add ``batch_totals``, and return the overall figures of the customers in them."""
-        last_date = F.max("last_order_date").alias("last_order_date")
-        new = additive_parts(totals)
-        stored = self.table.lookup(new, before=batch)
-        self.table.upsert(
-            stored.unionByName(new)
-            .groupBy("customer_id", "category")
-            .agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"), last_date),
-            batch,
-        )
-        parts = self.table.written_by(batch)
-        return with_revenue(parts.groupBy("customer_id").agg(*profile_figures(), last_date))
+def periods_ending(ends: Sequence[date]) -> list[Period]:
+    """All of time, cut after each of ``ends``."""
+    ends = sorted(set(ends))
+    firsts = [date.min, *(end + timedelta(1) for end in ends)]
+    return list(map(Period, firsts, [*ends, date.max]))
 
 
 class RunningTotals:
-    """One row for each customer, over batches of whole orders that do not overlap."""
+    """One row for each customer, and beside it what each batch has contributed to that row.
+
+    A batch's label records the dates it covers and a fingerprint of its figures. It is skipped only
+    if both are unchanged. Otherwise it takes back every batch that it overlaps, such as the open
+    period of the last run, so no order is ever counted twice.
+    """
 
     def __init__(self, store: FolderStore, rule: SalesRule = STANDARD_RULE) -> None:
         self.rule = rule
-        self.parts = CustomerParts(store, "customer_running_parts")
+        self.parts = store.keyed("customer_running_parts", _PARTS_SCHEMA, ["customer_id"])
         self.table = store.keyed("customer_running_totals", _TOTALS_SCHEMA, ["customer_id"])
 
-    def merge(self, new_sales: Shop, batch: str) -> None:
-        """Add the orders of ``new_sales``, touching only their customers."""
-        if batch in self.table.batches:
-            return
-        lines = valid_lines(new_sales.narrowed_to(new_sales.orders), self.rule)
-        self.table.upsert(self.parts.add(self.parts.batch_totals(lines), batch), batch)
+    def merge(self, shop: Shop, period: Period) -> None:
+        """Bring ``period`` up to date from its own orders, touching only its own customers."""
+        self._publish_parts()
+        within = shop.orders.where(F.col("order_date").between(*map(str, period)))
+        lines = valid_lines(shop.narrowed_to(within), self.rule)
+        totals = order_and_category_totals(lines, F.max("order_date").alias("last_order_date"))
+        new, content = materialize_and_fingerprint(_by_category(additive_parts(totals)), "parts")
+
+        standing = self._standing_batches()
+        if (period, content) not in standing.values():
+            number = len(self.parts.batches)
+            replaced = [n for n, (other, _) in standing.items() if period.overlaps(other)]
+            is_replaced = F.col("batch").isin(replaced)
+            losing = self.parts.read().where(is_replaced).select("customer_id")
+            stored = self.parts.lookup(new.select("customer_id").union(losing))
+            self.parts.upsert(
+                stored.unionByName(new.withColumn("batch", F.lit(number))),
+                f"{number}_{period.first}_{period.last}_{content}",
+                remove=is_replaced,
+            )
+            self._publish_parts()
+        release(new)
+
+    def _standing_batches(self) -> dict[int, tuple[Period, str]]:
+        """The period and fingerprint of each batch that no later one has replaced."""
+        standing: dict[int, tuple[Period, str]] = {}
+        for label in self.parts.batches:
+            number, first, last, content = label.split("_")
+            period = Period(date.fromisoformat(first), date.fromisoformat(last))
+            standing = {n: batch for n, batch in standing.items() if not period.overlaps(batch[0])}
+            standing[int(number)] = period, content
+        return standing
+
+    def _publish_parts(self) -> None:
+        """Update the totals from the batches that they lack, including one of a stopped run."""
+        for batch in self.parts.batches[len(self.table.batches) :]:
+            touched = self.parts.written_by(batch).select("customer_id").distinct()
+            parts = _by_category(self.parts.kept_by(batch)).groupBy("customer_id")
+            totals = parts.agg(*profile_figures(), _last_date())
+            rows = touched.join(with_revenue(totals), "customer_id", "left")
+            self.table.upsert(rows, batch, remove=F.col("total_orders").isNull())
+
+
+def _by_category(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id", "category").agg(
+        F.sum("orders").alias("orders"), F.sum("cents").alias("cents"), _last_date()
+    )
+
+
+def _last_date() -> Column:
+    return F.max("last_order_date").alias("last_order_date")

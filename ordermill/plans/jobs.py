@@ -66,6 +66,14 @@ GATED_REFRESH = Job(
     ledger_table="gated_customer_totals_runs",
 )
 
+# The totals of a shop into which a file drop has been merged.
+MERGED_REFRESH = Job(
+    summarise=lambda shop: named_customer_totals(shop).drop("avg_order_value"),
+    checks=standard_checks(),
+    table="merged_customer_totals",
+    csv_path="merged_customer_totals.csv",
+)
+
 
 def configured_refresh(table: str, csv_path: str) -> Job:
     """A full refresh of the flagged totals under names of the caller's choice."""

@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ordermill.maintenance.running_totals import CustomerParts
+from ordermill.operators.frames import summed
 from ordermill.operators.lines import valid_lines
-from ordermill.operators.summaries import with_names
+from ordermill.operators.summaries import (
+    additive_parts,
+    order_and_category_totals,
+    profile_figures,
+    with_names,
+    with_revenue,
+)
+from ordermill.scratch import materialize, release
 from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import Shop, near_orders_of
 from ordermill.streaming.running import for_each_batch
 
+_PARTS_SCHEMA = "customer_id bigint, category string, orders bigint, cents bigint"
 _SCHEMA = """
     customer_id bigint, customer_name string, total_orders bigint, total_revenue double,
     avg_order_value double, top_category string
@@ -23,7 +31,8 @@ _SCHEMA = """
 class LiveCustomerSummary:
     """A summary table that equals a full refresh after every micro-batch.
 
-    An order's lines can arrive apart, so the orders that have been counted are remembered.
+    An order's lines can arrive apart, so the orders that have been counted are remembered. A
+    favourite category cannot be updated from totals alone, so the revenue by category is too.
     """
 
     name = "live_customer_analytics"
@@ -33,7 +42,7 @@ class LiveCustomerSummary:
     ) -> None:
         self.store = store
         self.orders, self.products, self.customers = orders, products, customers
-        self.parts = CustomerParts(store, f"{self.name}_parts")
+        self.parts = store.keyed(f"{self.name}_parts", _PARTS_SCHEMA, ["customer_id"])
         self.counted = store.keyed(f"{self.name}_orders", "order_id bigint", ["order_id"])
         self.table = store.keyed(self.name, _SCHEMA, ["customer_id"])
 
@@ -48,13 +57,17 @@ class LiveCustomerSummary:
         lines = valid_lines(Shop(items, nearby(self.orders), self.products))
         counted = nearby(self.counted.read(before=batch))
         is_order = F.col("order_id").isNotNull()
-        totals = self.parts.batch_totals(lines)
+        totals = materialize(order_and_category_totals(lines), "totals")
         new_orders = totals.where(is_order).join(counted, "order_id", "left_anti")
 
         def update_summary() -> None:
-            figures = self.parts.add(totals.where(~is_order).unionByName(new_orders), batch)
-            self.table.upsert(with_names(figures, self.customers), batch)
+            new = additive_parts(totals.where(~is_order).unionByName(new_orders))
+            stored = self.parts.lookup(totals, before=batch)
+            self.parts.upsert(summed(stored.unionByName(new), "customer_id", "category"), batch)
+            figures = self.parts.written_by(batch).groupBy("customer_id").agg(*profile_figures())
+            self.table.upsert(with_names(with_revenue(figures), self.customers), batch)
 
         concurrently(
             self.store.spark, [update_summary, lambda: self.counted.upsert(new_orders, batch)]
         )
+        release(totals)

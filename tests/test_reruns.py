@@ -23,6 +23,7 @@ STOPS = {
     "shop_bulk_load": 5,
     "signup_bulk_load": 1,
     "customers_upsert": 2,
+    "shop_drop_merge": 8,
     "price_change_restatement": 3,
     "orders_merge_changes": 2,
     "customer_totals_upsert": 3,
@@ -31,7 +32,7 @@ STOPS = {
     "stream_customer_analytics": 4,
     "stream_item_quarantine": 4,
     "stream_status_windows": 3,
-    "stream_order_line_join": 4,
+    "stream_order_line_join": 5,
     "stream_net_category_revenue": 6,
     "stream_customer_sessions": 3,
     "stream_overdue_orders": 4,
@@ -82,12 +83,12 @@ def test_a_stopped_job_resumes_and_repeats_without_loss_or_doubling(interrupted_
 def test_a_backfill_drops_an_emptied_month_and_leaves_others_files_alone(spark, tmp_path):
     output, now = tmp_path / "out", datetime(2024, 3, 1)
     quiet = write_tables(tmp_path / "quiet", CORNER_SHOP | {ORDER_CHANGES: []})
-    monthly_backfill(spark, quiet, str(output), batch="quiet")
+    monthly_backfill(spark, quiet, str(output))
     stored = {path: path.stat().st_mtime_ns for path in output.rglob("order_month=*/part-*")}
 
     moved = [(1, now, "update", 100, 1, date(2023, 12, 5), "completed")]
     source = write_tables(tmp_path / "moved", CORNER_SHOP | {ORDER_CHANGES: moved})
-    table = monthly_backfill(spark, source, str(output), batch="moved")
+    table = monthly_backfill(spark, source, str(output))
     assert rows_of(table.select("order_month", "rebuilt").distinct()) == [
         (date(2023, 12, 1), True),
         (date(2024, 2, 1), False),
