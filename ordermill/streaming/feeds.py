@@ -6,39 +6,70 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.fingerprints import fingerprint
 from ordermill.schemas import Table
+from ordermill.scratch import materialize_and_count, release
 from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.locations import open_store
 
+# The most bytes of files in one micro-batch. By default, one input split for each core.
+BATCH_BYTES_SETTING = "spark.ordermill.maxBatchBytes"
+
+_BYTES_PER_CORE = 128 << 20
 _ROWS_PER_FILE = 250_000
 
-# Marks a spool that was written to its end. Spark does not read files that start like this.
-_COMPLETE = "_complete"
+# Holds the fingerprint of the table as it was last spooled. Spark skips files that start like this.
+_SPOOLED = "_spooled"
+
 
+def read_feed(
+    spark: SparkSession, folder: str, table: Table, batch_bytes: float = math.inf
+) -> DataFrame:
+    """The rows of ``table`` in the files of ``folder``, present and future, as a stream.
 
-def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
-    """The rows of ``table`` in the files of ``folder``, present and future, as a stream."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    A micro-batch takes whole files: at least one, and no more than ``batch_bytes`` and the
+    session's limit allow.
+    """
+    default = str(_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    limit = min(batch_bytes, int(spark.conf.get(BATCH_BYTES_SETTING, default)))
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", math.ceil(limit))
     return reader.parquet(folder).select(table.columns)
 
 
-def replay(source: str, table: Table, output: FolderStore, batches: int) -> DataFrame:
-    """A stored table as a stream that takes up to ``batches`` micro-batches to catch up.
+def replay(source: str, table: Table, output: FolderStore, batches: int, live: bool) -> DataFrame:
+    """A stored table as a stream. Unless it stays ``live``, it takes about ``batches`` at least.
 
     A table folder is followed where it is, so files that are added later join the stream. Any other
-    table is first spooled into ``output``, once, since a checkpoint remembers files by name.
+    table's new rows are first spooled into ``output``, since a checkpoint remembers files by name.
     """
     spark = output.spark
     store = open_store(spark, source)
     [rows] = store.read_declared(table)
     if isinstance(store, FolderStore) and files.is_folder(spark, store.path(table.name)):
         folder = store.path(table.name)
+    elif live:
+        raise ValueError(f"{table.name} is not a folder, so a running stream would miss new rows")
     else:
         folder = output.path(f"{table.name}_feed")
-        if not files.exists(spark, f"{folder}/{_COMPLETE}"):
-            per_file = min(math.ceil(rows.count() / batches), _ROWS_PER_FILE)
-            rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="overwrite")
-            files.write_text(spark, f"{folder}/{_COMPLETE}", "")
-        rows = spark.read.schema(table.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+        _spool(rows, table, folder, batches)
+    share = math.inf if live else files.size(spark, folder) / batches + 1
+    return read_feed(spark, folder, table, share)
+
+
+def _spool(rows: DataFrame, table: Table, folder: str, least_files: int) -> None:
+    """Add the rows that ``folder`` lacks, which also completes a spool that was stopped."""
+    spark, marker, content = rows.sparkSession, f"{folder}/{_SPOOLED}", fingerprint(rows)
+    if files.exists(spark, marker) and files.read_text(spark, marker) == content:
+        return
+    if files.exists(spark, folder):
+        spooled = spark.read.schema(table.schema).parquet(folder)
+        rows, count = materialize_and_count(rows.exceptAll(spooled), "unspooled")
+        if table.fields[0].unique and not rows.join(spooled, table.key, "left_semi").isEmpty():
+            raise ValueError(f"rows of {table.name} have changed since they were streamed")
+    else:
+        count = rows.count()
+    per_file = min(math.ceil(count / least_files), _ROWS_PER_FILE)
+    rows.write.option("maxRecordsPerFile", per_file).parquet(folder, mode="append")
+    files.write_text(spark, marker, content)
+    release(rows)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.operators.changes import is_change
-from ordermill.operators.frames import as_struct, no_rows, splittable
+from ordermill.operators.frames import as_struct, no_rows
 from ordermill.operators.lines import STANDARD_RULE, SalesRule, with_prices
 from ordermill.schemas import ORDER_ITEMS
+from ordermill.session import concurrently
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import near_orders_of
 from ordermill.streaming.running import for_each_batch
 
-_INSERT_COLUMNS = ["change_id", "order_id", "customer_id", "entered_at"]
+_INSERT = "change_id bigint, order_id bigint, customer_id bigint, entered_at timestamp_ntz"
 _SCHEMA = """
     item_id bigint, change_id bigint, order_id bigint, product_id bigint, customer_id bigint,
     entered_at timestamp_ntz, line_total decimal(21,2)
@@ -26,22 +27,24 @@ class MatchedLines:
 
     No row is dropped for being late, so both sides have to be kept for good. Spark's own join of
     two streams would keep them in its state store, row by row, with all of a hot order's lines in
-    one task. Here they are kept in a table, and each micro-batch is an ordinary join against it.
+    one task. Here they are kept in tables that are compacted and sorted by order, and each
+    micro-batch is an ordinary join against its own ranges of them.
     """
 
     name = "matched_lines"
-    arrivals = "matched_lines_arrivals"
 
     def __init__(
         self, store: FolderStore, products: DataFrame, rule: SalesRule = STANDARD_RULE
     ) -> None:
         self.store = store
         self.products, self.rule = products, rule
+        self.lines = store.keyed(f"{self.name}_items", ORDER_ITEMS.schema, ["order_id", "item_id"])
+        self.inserts = store.keyed(f"{self.name}_orders", _INSERT, ["order_id", "change_id"])
 
     def follow(self, changes: DataFrame, items: DataFrame) -> DataStreamWriter:
         inserts = changes.where(is_change("insert")).withColumnRenamed("changed_at", "entered_at")
         lines = items.where(self.rule.within_cap)
-        both = lines.unionByName(inserts.select(_INSERT_COLUMNS), allowMissingColumns=True)
+        both = lines.unionByName(inserts.select(as_struct(_INSERT).names), allowMissingColumns=True)
         return for_each_batch(both, self.store, self.name, self._match)
 
     def read(self) -> DataFrame:
@@ -50,18 +53,18 @@ class MatchedLines:
         return self.store.read(self.name)
 
     def _match(self, arrived: DataFrame, batch: str) -> None:
-        self.store.append(self.arrivals, arrived.withColumn("arrived_in", F.lit(batch)), batch)
-        is_new = F.col("is_new")
-        seen = self.store.read(self.arrivals).withColumn("is_new", F.col("arrived_in") == batch)
-        seen = seen.transform(near_orders_of(seen.where(is_new)))
-
-        lines = seen.where(F.col("change_id").isNull()).select(*ORDER_ITEMS.columns, is_new)
+        nearby, is_line = near_orders_of(arrived), F.col("change_id").isNull()
+        old_lines, old_inserts = (nearby(t.read(before=batch)) for t in (self.lines, self.inserts))
         # An insert that is delivered again is not new.
-        inserts = (
-            seen.where(F.col("change_id").isNotNull())
-            .groupBy(_INSERT_COLUMNS)
-            .agg(F.bool_and(is_new).alias("is_new_order"))
+        unseen = arrived.where(~is_line).select(old_inserts.columns).subtract(old_inserts)
+        concurrently(
+            self.store.spark,
+            [
+                lambda: self.lines.upsert(arrived.where(is_line), batch),
+                lambda: self.inserts.upsert(unseen, batch),
+            ],
         )
-        matches = lines.join(splittable(inserts), "order_id").where(is_new | F.col("is_new_order"))
-        priced = with_prices(matches, self.products)
+        lines, inserts = self.lines.written_by(batch), self.inserts.written_by(batch)
+        matches = lines.join(old_inserts.union(inserts), "order_id")
+        priced = with_prices(matches.union(old_lines.join(inserts, "order_id")), self.products)
         self.store.append(self.name, priced.select(as_struct(_SCHEMA).names), batch)

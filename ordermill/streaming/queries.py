@@ -1,15 +1,16 @@
 """The streaming jobs as named queries.
 
-Each follows its input tables as streams, in about ``batches`` micro-batches, until it has caught
-up, and returns its table. Run again with the same ``output_dir``, it resumes from its checkpoint.
-With ``every_seconds`` it keeps running, and looks that often for a table folder's new files.
+Each follows its input tables as streams until it has caught up, and returns its table. A first run
+takes about ``batches`` micro-batches, or more if they would be too large. Run again with the same
+``output_dir``, it resumes with the rows that have come since. With ``every_seconds`` it keeps
+running, and looks that often for a table folder's new files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS
+from ordermill.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, Table
 from ordermill.sources.locations import output_store, read_table, read_tables
 from ordermill.sources.shop import read_sales
 from ordermill.streaming.customer_summary import LiveCustomerSummary
@@ -18,7 +19,7 @@ from ordermill.streaming.item_intake import ItemIntake
 from ordermill.streaming.line_matching import MatchedLines
 from ordermill.streaming.net_revenue import NetCategoryRevenue
 from ordermill.streaming.overdue import OverdueOrders
-from ordermill.streaming.running import run_stream
+from ordermill.streaming.running import StreamingJob, run_stream
 from ordermill.streaming.sessions import CustomerSessions
 from ordermill.streaming.status_counts import HourlyStatusCounts
 
@@ -39,8 +40,7 @@ def stream_customer_analytics(
     """
     store = output_store(spark, output_dir)
     job = LiveCustomerSummary(store, *read_tables(spark, source, ORDERS, PRODUCTS, CUSTOMERS))
-    run_stream(job.follow(replay(source, ORDER_ITEMS, store, batches)), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_ITEMS], batches, every_seconds)
 
 
 def stream_item_quarantine(
@@ -57,8 +57,7 @@ def stream_item_quarantine(
     """
     store = output_store(spark, output_dir)
     job = ItemIntake(store, *read_tables(spark, source, ORDERS.raw, PRODUCTS.raw))
-    run_stream(job.follow(replay(source, ORDER_ITEMS.raw, store, batches)), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_ITEMS.raw], batches, every_seconds)
 
 
 def stream_status_windows(
@@ -75,8 +74,7 @@ def stream_status_windows(
     """
     store = output_store(spark, output_dir)
     job = HourlyStatusCounts(store)
-    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_CHANGES], batches, every_seconds)
 
 
 def stream_order_line_join(
@@ -93,9 +91,7 @@ def stream_order_line_join(
     """
     store = output_store(spark, output_dir)
     job = MatchedLines(store, read_table(spark, source, PRODUCTS))
-    feeds = [replay(source, table, store, batches) for table in (ORDER_CHANGES, ORDER_ITEMS)]
-    run_stream(job.follow(*feeds), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_CHANGES, ORDER_ITEMS], batches, every_seconds)
 
 
 def stream_net_category_revenue(
@@ -112,8 +108,7 @@ def stream_net_category_revenue(
     """
     store = output_store(spark, output_dir)
     job = NetCategoryRevenue(store, read_sales(spark, source))
-    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_CHANGES], batches, every_seconds)
 
 
 def stream_customer_sessions(
@@ -130,8 +125,7 @@ def stream_customer_sessions(
     """
     store = output_store(spark, output_dir)
     job = CustomerSessions(store)
-    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
-    return job.read()
+    return _follow(job, source, [ORDER_CHANGES], batches, every_seconds)
 
 
 def stream_overdue_orders(
@@ -148,5 +142,12 @@ def stream_overdue_orders(
     """
     store = output_store(spark, output_dir)
     job = OverdueOrders(store)
-    run_stream(job.follow(replay(source, ORDER_CHANGES, store, batches)), every_seconds)
+    return _follow(job, source, [ORDER_CHANGES], batches, every_seconds)
+
+
+def _follow(
+    job: StreamingJob, source: str, tables: list[Table], batches: int, every_seconds: int
+) -> DataFrame:
+    feeds = [replay(source, table, job.store, batches, every_seconds > 0) for table in tables]
+    run_stream(job.follow(*feeds), every_seconds)
     return job.read()

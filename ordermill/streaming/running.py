@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ _COPY_SALTS = 64
 BatchHandler = Callable[[DataFrame, str], None]
 
 
+class StreamingJob(Protocol):
+    """A table in ``store`` that is kept current from one or more feeds."""
+
+    store: FolderStore
+
+    def follow(self, *feeds: DataFrame) -> DataStreamWriter: ...
+
+    def read(self) -> DataFrame: ...
+
+
 def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row with each ``key``, however much later it comes again.
 

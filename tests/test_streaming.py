@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.schemas import ORDER_CHANGES, ORDER_ITEMS
+from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import read_shop
 from ordermill.streaming.customer_summary import LiveCustomerSummary
-from ordermill.streaming.feeds import read_feed
+from ordermill.streaming.feeds import BATCH_BYTES_SETTING, read_feed, replay
 from ordermill.streaming.line_matching import MatchedLines
 from ordermill.streaming.net_revenue import NetCategoryRevenue
 from ordermill.streaming.overdue import OverdueOrders
@@ -18,7 +19,7 @@ from ordermill.streaming.queries import stream_status_windows
 from ordermill.streaming.running import run_stream
 from ordermill.streaming.sessions import CustomerSessions
 from tests.comparison import rows_of
-from tests.shops import arrow_table
+from tests.shops import arrow_table, write_tables
 
 NOON = datetime(2024, 5, 1, 12)
 JANUARY = date(2024, 1, 10)
@@ -53,7 +54,7 @@ def deliver(spark, arrive):
     """Restarts a job on one more file, and returns its table."""
 
     def run(job, rows, table=ORDER_CHANGES):
-        run_stream(job.follow(read_feed(spark, str(arrive(rows, table)), table, files_per_batch=1)))
+        run_stream(job.follow(read_feed(spark, str(arrive(rows, table)), table)))
         return rows_of(job.read())
 
     return run
@@ -102,7 +103,7 @@ def test_lines_match_once_whichever_side_comes_first(spark, corner_shop, store,
     def matched_items(changes, items):
         job = MatchedLines(store, read_shop(spark, corner_shop).products)
         feeds = {ORDER_CHANGES: arrive(changes), ORDER_ITEMS: arrive(items, ORDER_ITEMS)}
-        run_stream(job.follow(*(read_feed(spark, str(feeds[table]), table, 1) for table in feeds)))
+        run_stream(job.follow(*(read_feed(spark, str(feeds[table]), table) for table in feeds)))
         return sorted(row.item_id for row in job.read().collect())
 
     early, late = change(1, 0, "insert", 100), change(2, 0, "insert", 101)
@@ -118,6 +119,25 @@ def test_a_named_query_picks_up_files_added_to_a_table_folder(spark, store, arri
     assert rows_of(stream_status_windows(spark, source, store.folder)) == [(NOON, 2, 1, 0, 1, 0, 0)]
 
 
+def test_micro_batches_are_bounded_in_bytes(spark, store, arrive):
+    [folder] = {arrive([change(n, 0, "insert", n)]) for n in range(6)}
+    session, sizes = spark.newSession(), []
+    session.conf.set(BATCH_BYTES_SETTING, str(2 * (folder / "0.parquet").stat().st_size))
+    feed = replay(str(folder.parent), ORDER_CHANGES, FolderStore(session, store.folder), 1, False)
+    run_stream(feed.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count())))
+    assert sizes == [2, 2, 2]
+
+
+def test_a_source_that_cannot_be_followed_is_an_error(store, tmp_path):
+    source = write_tables(tmp_path / "shop", {ORDER_ITEMS: [(1, 100, 10, 1)]})
+    replay(source, ORDER_ITEMS, store, 1, live=False)
+    with pytest.raises(ValueError, match="would miss new rows"):
+        replay(source, ORDER_ITEMS, store, 1, live=True)
+    write_tables(tmp_path / "shop", {ORDER_ITEMS: [(1, 100, 10, 2)]})
+    with pytest.raises(ValueError, match="have changed"):
+        replay(source, ORDER_ITEMS, store, 1, live=False)
+
+
 def test_a_named_query_can_keep_running_until_it_is_stopped(spark, store, arrive):
     source = str(arrive([change(1, 0, "insert", 1)]).parent)
     with ThreadPoolExecutor() as pool:
