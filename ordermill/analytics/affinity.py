@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.aggregates import total
 from ordermill.operators.baskets import TILE_SIZE, Baskets, frequent_sets, paired
 from ordermill.operators.frames import stacked
-from ordermill.scratch import cached, materialize, materialize_and_count
+from ordermill.scratch import cached, materialize, materialize_and_count, release
 
 DAMPING = 0.85
 
@@ -16,6 +16,9 @@ DAMPING = 0.85
 _NETWORK_GIANTS = 8
 _STEPS_PER_TABLE = 5
 
+# A product's links are divided into strands of about this many, which go to different tasks.
+_LINKS_PER_STRAND = 1024
+
 
 def pair_rules(lines: DataFrame, min_orders: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs of products in at least ``min_orders`` baskets, with confidence both ways and lift."""
@@ -64,32 +67,48 @@ def centrality(lines: DataFrame, steps: int, tile_size: int = TILE_SIZE) -> Data
     nodes, count = materialize_and_count(_nodes(baskets, links), "nodes")
     even_share = 1 / max(count, 1)
 
-    # A giant basket's sum includes a product's own share, which a link to itself takes back.
-    own = nodes.select(
-        "product_id", F.col("product_id").alias("target"), (-F.bit_count("giants")).alias("weight")
-    )
-    flows = (
-        links.select(own.columns)
-        .union(own)
-        .join(nodes, "product_id")
-        .select("product_id", "target", (F.col("weight") / F.col("total_weight")).alias("part"))
-    )
-    scores = nodes.select("product_id", F.lit(even_share).alias("score"))
-    with cached(flows.repartition("product_id")) as flows:
+    scores = stored = nodes.select("product_id", F.lit(even_share).alias("score"), "strands")
+    with cached(_flows(nodes, links).repartition("product_id", "strand")) as flows:
         for step in range(1, steps + 1):
-            inflows = flows.join(scores, "product_id").select(
-                F.col("target").alias("product_id"),
-                (F.col("score") * F.col("part")).alias("inflow"),
-            )
+            # Only the score is repeated for each strand of a best seller's links.
+            each = F.explode(F.sequence(F.lit(0), F.col("strands") - 1)).alias("strand")
+            sent = flows.join(scores.select("product_id", "score", each), ["product_id", "strand"])
+            inflow = (F.col("score") * F.col("part")).alias("inflow")
+            inflows = sent.select(F.col("target").alias("product_id"), inflow, "strands")
             if baskets.giant_sizes:
                 inflows = inflows.union(_inflows_from_giants(nodes, scores, baskets))
             score = (1 - DAMPING) * even_share + DAMPING * F.sum("inflow")
-            scores = inflows.groupBy("product_id").agg(score.alias("score"))
+            scores = inflows.groupBy("product_id").agg(
+                score.alias("score"), F.max("strands").alias("strands")
+            )
             if baskets.giant_sizes or step % _STEPS_PER_TABLE == 0 or step == steps:
                 scores = materialize(scores, "scores")
+                release(stored)
+                stored = scores
     return nodes.join(scores, "product_id").select("product_id", "neighbour_count", "score")
 
 
+def _flows(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``part`` of each product's score that goes to a ``target``, and its link's ``strand``."""
+    # A giant basket's sum includes a product's own share, which a link to itself takes back. That
+    # link also carries the product's number of strands on to the next step.
+    own = nodes.select(
+        "product_id", F.col("product_id").alias("target"), (-F.bit_count("giants")).alias("weight")
+    )
+    return (
+        links.select(own.columns)
+        .union(own)
+        .join(nodes, "product_id")
+        .select(
+            "product_id",
+            F.pmod(F.hash("target"), F.col("strands")).alias("strand"),
+            "target",
+            (F.col("weight") / F.col("total_weight")).alias("part"),
+            F.when(F.col("target") == F.col("product_id"), F.col("strands")).alias("strands"),
+        )
+    )
+
+
 def _links(baskets: Baskets) -> DataFrame:
     """The ordinary baskets' links from ``product_id`` to ``target``, both ways."""
     members = baskets.members.join(baskets.products.drop("orders"), "product_id")
@@ -103,7 +122,7 @@ def _links(baskets: Baskets) -> DataFrame:
 
 
 def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """The linked products, with their ``giants``, ``neighbour_count`` and ``total_weight``."""
+    """The linked products: ``giants``, ``neighbour_count``, ``total_weight`` and ``strands``."""
     giants = F.col("giants")
     giant_weight = giant_neighbours = F.lit(0)
     if baskets.giant_sizes:
@@ -113,13 +132,16 @@ def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
         by_class = F.map_from_arrays(F.lit(list(classes)), F.lit(reach))
         giant_neighbours = F.zeroifnull(F.try_element_at(by_class, giants.cast("int")))
     ordinary = links.groupBy("product_id").agg(
-        F.count_if(~F.col("share_a_giant")).alias("neighbours"), F.sum("weight").alias("weight")
+        F.count_if(~F.col("share_a_giant")).alias("neighbours"),
+        F.sum("weight").alias("weight"),
+        F.ceil(F.count("*") / _LINKS_PER_STRAND).cast("int").alias("strands"),
     )
     nodes = baskets.products.join(ordinary, "product_id", "left").select(
         "product_id",
         giants,
         (F.zeroifnull("neighbours") + giant_neighbours).alias("neighbour_count"),
         (F.zeroifnull("weight") + giant_weight).alias("total_weight"),
+        F.coalesce("strands", F.lit(1)).alias("strands"),
     )
     return nodes.where(F.col("neighbour_count") > 0)
 
@@ -127,11 +149,11 @@ def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
 def _inflows_from_giants(nodes: DataFrame, scores: DataFrame, baskets: Baskets) -> DataFrame:
     members = nodes.where(F.col("giants") != 0)
     share = F.col("score") / F.col("total_weight")
-    pools = members.join(scores, "product_id").agg(
-        *(total(share * _in_giant(bit)) for bit in range(len(baskets.giant_sizes)))
-    )
-    inflow = sum(_in_giant(bit) * pool for bit, pool in enumerate(pools.first()))
-    return members.select("product_id", inflow)
+    bits = range(len(baskets.giant_sizes))
+    sums = F.array(*(total(share * _in_giant(bit)) for bit in bits))
+    pools = members.join(scores, "product_id").agg(sums).scalar()
+    inflow = sum(_in_giant(bit) * F.col("pools")[bit] for bit in bits)
+    return members.withColumn("pools", pools).select("product_id", inflow, "strands")
 
 
 def _in_giant(bit: int) -> Column:

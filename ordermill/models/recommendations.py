@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.models.artifacts import report_quality
-from ordermill.operators.frames import splittable
+from ordermill.operators.frames import counted_out, splittable
 from ordermill.operators.lines import valid_lines
 from ordermill.operators.ordering import with_position
 from ordermill.scratch import materialize
@@ -90,13 +90,10 @@ def _candidates(history: DataFrame, shelves: DataFrame, offers: int) -> DataFram
 
     Whoever has bought n products of a shelf finds enough others among its first n + ``offers``.
     """
-    places = F.explode(F.sequence(F.lit(1), F.col("bought") + offers))
     score = F.col("prior") + F.col("bought") * F.col("pull")
+    tastes = _on_shelves(history).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
     return (
-        _on_shelves(history)
-        .groupBy("customer_id", "shelf")
-        .agg(F.count("*").alias("bought"))
-        .withColumn("place", places)
+        counted_out(tastes, "place", F.col("bought") + offers)
         .join(shelves, ["shelf", "place"])
         .join(history, _PURCHASE, "left_anti")
         .groupBy(*_PURCHASE)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.scratch import materialize, materialize_and_count
+from ordermill.scratch import materialize, materialize_and_count, release
 
 TILE_SIZE = 256
 
@@ -26,9 +26,10 @@ MAX_GIANTS = 63
 class Baskets:
     """The distinct products of each order.
 
-    ``members`` has ``order_id``, ``product_id`` and the basket's number of ``tiles``, for all but
-    the giant baskets. ``products`` has every ``product_id`` with the number of ``orders`` it is in
-    and its ``giants`` mask. ``giant_sizes`` lists the giants in the order of their bits.
+    ``members`` has ``order_id``, ``product_id`` and the basket's ``size`` and number of ``tiles``,
+    for the baskets that hold a pair and are no giants. ``products`` has every ``product_id`` with
+    the number of ``orders`` it is in and its ``giants`` mask. ``giant_sizes`` lists the giants in
+    the order of their bits.
     """
 
     members: DataFrame
@@ -49,10 +50,11 @@ class Baskets:
         products = members.groupBy("product_id").agg(
             F.count("*").alias("orders"), F.bit_or(giant_bit).alias("giants")
         )
-        tiles = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1)).cast("int")
-        ordinary = members.where(giant_bit == 0).join(large, "order_id", "left")
+        size = F.col("count").cast("int")
+        tiles = F.ceil(size / tile_size).cast("int").alias("tiles")
+        ordinary = members.where(giant_bit == 0).join(sizes.where(size > 1), "order_id")
         return cls(
-            ordinary.select("order_id", "product_id", tiles.alias("tiles")),
+            ordinary.select("order_id", "product_id", size.alias("size"), tiles),
             materialize(products, "basket-products"),
             [size for _, size in largest],
             count,
@@ -107,4 +109,7 @@ def frequent_sets(baskets: Baskets, min_orders: int) -> Iterator[DataFrame]:
         if found < 2:
             return
         frequent = candidates.drop("partner").join(sets, ["prefix", "product_id"], "left_semi")
-        members = materialize(frequent, "set-members")
+        # Only a basket that is larger than these sets can hold one of the next size.
+        roomy = frequent.where(F.col("size") > F.size("prefix") + 1)
+        previous, members = members, materialize(roomy, "set-members")
+        release(previous)

@@ -7,10 +7,12 @@ from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill.session import shuffle_partitions
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
@@ -75,6 +77,18 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.hint("rebalance")
 
 
+def counted_out(rows: DataFrame, name: str, last: Column, block: int = 1024) -> DataFrame:
+    """Each row once for each number ``name`` from 1 to ``last``, which must be at least 1.
+
+    A row is first repeated for each ``block`` of numbers, and these are spread over the tasks, so
+    that no array and no task grows with ``last``.
+    """
+    blocks = rows.withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(block))))
+    spread = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    numbers = F.sequence(name, F.least(F.col(name) + block - 1, last))
+    return spread.withColumn(name, F.explode(numbers))
+
+
 def with_match(
     rows: DataFrame, others: DataFrame, key: str, flag: str, unique: bool = False
 ) -> DataFrame:

@@ -49,11 +49,15 @@ def with_prices(items: DataFrame, products: DataFrame, how: str = "inner") -> Da
     return items.join(priced, "product_id", how).withColumns(values).drop("unit_cents")
 
 
+def with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The items of known orders, with their order's columns."""
+    return items.join(orders, "order_id")
+
+
 def sold_items(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
     """The items that the rule admits, with the columns of their order but not yet priced."""
-    return shop.order_items.where(rule.within_cap).join(
-        shop.orders.where(rule.order_counts), "order_id"
-    )
+    items = shop.order_items.where(rule.within_cap)
+    return with_orders(items, shop.orders.where(rule.order_counts))
 
 
 def valid_lines(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ordermill.operators.lines import (
     SalesRule,
     order_totals,
     sold_items,
-    valid_lines,
+    with_prices,
 )
 from ordermill.operators.outliers import stored_with_spread
 from ordermill.schemas import CUSTOMERS
@@ -96,8 +97,12 @@ def profile_figures() -> list[Column]:
 
 
 def customer_profiles(shop: Shop, rule: SalesRule = STANDARD_RULE) -> DataFrame:
-    """``total_orders``, ``cents`` and ``top_category`` for every buyer's id."""
-    parts = additive_parts(order_and_category_totals(valid_lines(shop, rule)))
+    """``total_orders``, ``cents`` and ``top_category`` for every buyer's id.
+
+    The orders are joined last. An order's lines then lie in one task, and cross the network as one.
+    """
+    priced = replace(shop, order_items=with_prices(shop.order_items, shop.products))
+    parts = additive_parts(order_and_category_totals(sold_items(priced, rule)))
     profiles = parts.groupBy("customer_id").agg(*profile_figures())
     return profiles.where(F.col("top_category").isNotNull())
 

@@ -4,17 +4,23 @@ import re
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from ordermill.analytics import affinity
 from ordermill.analytics import queries as analytics
 from ordermill.analytics.customers import ranked_categories
 from ordermill.loading.extract import copy_shop
-from ordermill.operators.frames import with_match
+from ordermill.operators.frames import counted_out, with_match
 from ordermill.operators.summaries import customer_summary, customer_totals, product_summary
 from ordermill.plans.ledger import dated_after
+from ordermill.scratch import cached
+from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.locations import open_store
 from ordermill.sources.shop import Shop, read_shop
 from tests.comparison import rows_of
+from tests.shops import frame
 
 
 @pytest.fixture
@@ -46,16 +52,14 @@ def test_totals_shuffle_items_orders_and_customers_once_each(scattered, corner_s
     assert nodes(plan(customer_totals(small_catalogue)), "Exchange") == 3
 
 
-@pytest.mark.parametrize(("source", "shuffles"), [("sample_shop", 1), ("awkward_shop", 3)])
-def test_bucketed_tables_join_in_place_unless_an_order_is_hot(
-    request, scattered, plan, source, shuffles
-):
+@pytest.mark.parametrize("source", ["sample_shop", "awkward_shop"])
+def test_bucketed_tables_join_in_place_even_if_an_order_is_hot(request, scattered, plan, source):
     original = open_store(scattered, request.getfixturevalue(source))
     scattered.sql(f"CREATE NAMESPACE bucketed_{source}")
     copy_shop(original, open_store(scattered, f"catalog:bucketed_{source}?buckets=6"))
     shop = read_shop(scattered, f"catalog:bucketed_{source}")
     totals = customer_totals(replace(shop, products=shop.products.hint("broadcast")))
-    assert nodes(plan(totals), "Exchange") == shuffles
+    assert nodes(plan(totals), "Exchange") == 1
     assert rows_of(totals) == rows_of(customer_totals(Shop.from_store(original)))
 
 
@@ -78,6 +82,45 @@ def test_a_batch_s_ids_are_broadcast_only_within_the_limit(
     assert rows_of(totals) == [(1, 2, 6000)]
 
 
+def test_a_lookup_reads_only_the_files_around_its_keys(scattered, tmp_path, plan):
+    table = KeyedTable(scattered, str(tmp_path), "id bigint", ["id"])
+    table.start_from(scattered.range(0, 9_000_000, 1000).repartition(4))
+    ranges = sorted(pq.read_table(path)["id"].to_pylist() for path in tmp_path.rglob("part-*"))
+    assert len(ranges) == 3 and sum(ranges, []) == list(range(0, 9_000_000, 1000))
+
+    keys = [(1000,), (8_998_000,), (8_999_000,)]
+    found = table.lookup(frame(scattered, keys, "id bigint"))
+    [pushed] = re.findall("PushedFilters: .*", plan(found))
+    assert "And(GreaterThanOrEqual(id,1000),LessThanOrEqual(id,1000))" in pushed
+    assert "And(GreaterThanOrEqual(id,8998000),LessThanOrEqual(id,8999000))" in pushed
+    assert rows_of(found) == keys
+
+
+def rows_by_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_giant_customer_s_places_are_counted_out_by_several_tasks(scattered):
+    places = counted_out(scattered.range(1), "place", F.lit(50_001))
+    assert tuple(places.agg(F.count_distinct("place"), F.max("place")).first()) == (50_001, 50_001)
+    assert len(counts := rows_by_task(places)) == 3 and sum(counts) == 50_001
+
+
+def test_a_hub_product_s_links_are_cached_in_several_tasks(scattered, monkeypatch):
+    counts = []
+
+    def measured(flows):
+        counts.extend(rows_by_task(flows.where("product_id = 0")))
+        return cached(flows)
+
+    monkeypatch.setattr(affinity, "cached", measured)
+    products = F.explode(F.array(F.lit(0), "id")).alias("product_id")
+    lines = scattered.range(1, 20_001).select(F.col("id").alias("order_id"), products)
+    hub = affinity.centrality(lines, 2).where("product_id = 0").first()
+    assert len(counts) == 3 and max(counts) < 0.6 * sum(counts)
+    assert hub.score == pytest.approx((0.15 + 0.85 * (0.15 * 20_000 + 0.85)) / 20_001)
+
+
 def test_best_sellers_are_limited_before_the_shuffle(scattered, corner_shop, plan):
     text = plan(analytics.top_products_per_category(scattered, corner_shop))
     assert "row_number(), 10, Partial" in text
