@@ -23,6 +23,10 @@ SIGNALS = {
     "cancelled_share": ("cancelled", "orders"),
 }
 
+# Quantities are judged by each line's signed logarithm. One slip of the keyboard weighs little,
+# while larger orders still score higher and a refund does not pass for a purchase.
+_JUDGED = SIGNALS | {"units_per_line": ("magnitudes", "lines")}
+
 # The usual threshold for a robust z-score, after Iglewicz and Hoaglin (1993).
 ANOMALY_THRESHOLD = 3.5
 
@@ -67,12 +71,16 @@ def anomaly_scores(shop: Shop, today: date, store: FolderStore) -> DataFrame:
 
 
 def _behaviour(shop: Shop, today: date) -> DataFrame:
-    # An entry error counts as the cap, so that one slip of the keyboard does not rank first.
-    units = F.least(F.abs(F.col("quantity").cast("long")), F.lit(STANDARD_RULE.quantity_max))
+    units = F.col("quantity").cast("long")
+    magnitude = F.signum(units) * F.log1p(F.abs(units))
     baskets = (
         shop.order_items.join(shop.products, "product_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.count("*").alias("lines"), F.sum(units).alias("units"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum(units).alias("units"),
+            F.sum(magnitude).alias("magnitudes"),
+        )
     )
     # Some orders carry placeholder dates, so the registration is the better start where known.
     days = F.datediff(F.lit(today), F.coalesce("registration_date", "first_order"))
@@ -84,6 +92,7 @@ def _behaviour(shop: Shop, today: date) -> DataFrame:
             F.count_if(~STANDARD_RULE.order_counts).alias("cancelled"),
             total("lines").alias("lines"),
             total("units").alias("units"),
+            total("magnitudes").alias("magnitudes"),
             F.min("order_date").alias("first_order"),
         )
         .join(shop.customers.select("customer_id", "registration_date"), "customer_id", "left")
@@ -96,15 +105,17 @@ def _evidence(signal: str, typical: Column) -> Column:
 
     A share cannot pass 1 and so could never stand out; its odds can.
     """
-    count, units = map(F.col, SIGNALS[signal])
+    count, units = map(F.col, _JUDGED[signal])
     rate = (count + _PRIOR_UNITS * typical) / (units + _PRIOR_UNITS)
+    if _JUDGED[signal] != SIGNALS[signal]:
+        return rate
     return F.log(rate / (1 - rate) if signal.endswith("_share") else rate)
 
 
 def _normal_behaviour(behaviour: DataFrame) -> DataFrame:
     """One row: each signal's ``typical`` rate, and the ``centre`` and ``deviation`` of evidence."""
     # Half a count keeps the typical rate above zero where most customers have none.
-    rates = [(F.col(count) + 0.5) / (F.col(units) + 1) for count, units in SIGNALS.values()]
+    rates = [(F.col(count) + 0.5) / (F.col(units) + 1) for count, units in _JUDGED.values()]
     medians = behaviour.agg(*(F.percentile_approx(rate, 0.5) for rate in rates)).first()
 
     def normal(signal: str, median: float | None) -> Column:

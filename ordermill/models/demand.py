@@ -1,14 +1,17 @@
 """A forecast of each category's daily units.
 
 One category's day is too noisy to learn a pattern from. So the weekly pattern and the season come
-from the whole shop, and a category contributes its recent share of the units.
+from the whole shop, and a category contributes its share of the units. All history counts, the less
+the older it is. No day is clipped: levels are medians, which a single sale day cannot lift.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.periods import YEAR_IN_DAYS
@@ -22,13 +25,8 @@ from ordermill.sources.shop import Shop
 FORECAST_TABLE = "category_demand_forecast"
 HORIZON_DAYS = 28
 
-_SHARE_DAYS = 91
-
-# A day counts for at most this many median days, so that a sale day does not lift the level.
-_PEAK_LIMIT = 2
-
-# Last year's change from these four weeks to the next is believed only within these bounds.
-_SEASON_BOUNDS = (0.5, 2.0)
+# The days after which a figure has half its weight: for the level, for shares, and for patterns.
+_LEVEL_HALF_LIFE, _SHARE_HALF_LIFE, _PATTERN_HALF_LIFE = 28, 91, 365
 
 
 def demand_forecast(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
@@ -41,14 +39,19 @@ def demand_forecast(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
         "daily-units",
     )
     history = days.where(age >= 0)
+    # Decimals add up alike in any order.
+    faded = (F.col("units") * F.pow(0.5, age / _SHARE_HALF_LIFE)).cast("decimal(24,6)")
     categories = history.groupBy("category").agg(
-        (_units(0, HORIZON_DAYS) / HORIZON_DAYS).alias("baseline_units"),
-        F.greatest(_units(0, _SHARE_DAYS), F.lit(0)).alias("recent"),
+        (total("units", where=age < HORIZON_DAYS) / HORIZON_DAYS).alias("baseline_units"),
+        F.greatest(F.sum(faded), F.lit(0)).alias("recent"),
     )
-    share = F.zeroifnull(F.try_divide("recent", categories.agg(F.sum("recent")).scalar()))
+    overall = categories.agg(F.sum("recent").cast("double")).scalar()
+    share = F.zeroifnull(F.try_divide("recent", overall))
     ahead = F.explode(F.sequence(F.lit(-1), F.lit(-HORIZON_DAYS)))
     forecast_date = F.date_sub(F.lit(cutoff), age).alias("forecast_date")
-    predicted = share * F.lit(_shop_week(history))[F.pmod(age, F.lit(7))]
+    # One row for each calendar day, however large the shop.
+    daily = dict(history.groupBy(age).agg(F.greatest(F.sum("units"), F.lit(0))).collect())
+    predicted = share * F.lit(shop_week(daily))[F.pmod(age, F.lit(7))]
     store.replace(
         FORECAST_TABLE,
         categories.withColumn("age", ahead).select(
@@ -68,30 +71,42 @@ def demand_forecast(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
     return forecast
 
 
-def _units(youngest: int, days: int) -> Column:
-    return total("units", where=F.col("age").between(youngest, youngest + days - 1))
+def shop_week(units_by_age: Mapping[int, float]) -> list[float]:
+    """The whole shop's expected units on each day of a coming week, by age modulo 7.
 
+    History is cut into blocks of four weeks. The level of the latest blocks is multiplied by the
+    season, which is how the next block compared with that same level in each earlier year.
+    """
+    blocks = np.zeros((max(units_by_age, default=0) // HORIZON_DAYS + 1, HORIZON_DAYS // 7, 7))
+    blocks.flat[list(units_by_age)] = list(units_by_age.values())
+    weekdays = _weekday_factors(blocks.reshape(-1, 7))
+    trading = weekdays > 0
+    levels = np.array([_centre(block[:, trading] / weekdays[trading]) for block in blocks])
 
-def _shop_week(history: DataFrame) -> list[float]:
-    """The whole shop's expected units on each day of a coming week, by age modulo 7."""
-    age = F.col("age")
-    days = (
-        history.where(age < YEAR_IN_DAYS + HORIZON_DAYS)
-        .groupBy("age")
-        .agg(F.greatest(F.sum("units"), F.lit(0)).alias("units"))
-    )
-    limit = _PEAK_LIMIT * days.agg(F.median("units")).scalar()
-    recent, year_ago, year_ago_next, *weekdays = (
-        days.withColumn("units", F.least("units", limit))
-        .agg(
-            _units(0, HORIZON_DAYS),
-            _units(YEAR_IN_DAYS, HORIZON_DAYS),
-            _units(YEAR_IN_DAYS - HORIZON_DAYS, HORIZON_DAYS),
-            *(total("units", where=age % 7 == weekday) for weekday in range(7)),
-        )
-        .first()
-    )
-    lowest, highest = _SEASON_BOUNDS
-    season = min(max(year_ago_next / year_ago, lowest), highest) if year_ago else 1
-    week = season * recent * 7 / HORIZON_DAYS
-    return [week * units / (sum(weekdays) or 1) for units in weekdays]
+    def level_from(block: int) -> float:
+        weights = _fading(len(levels) - block, HORIZON_DAYS, _LEVEL_HALF_LIFE)
+        return float(np.average(levels[block:], weights=weights))
+
+    year = YEAR_IN_DAYS // HORIZON_DAYS
+    # A year counts only if the shop was already trading before the block that it is measured from.
+    years = [block for block in range(year, len(levels) - 1, year) if levels[block + 1]]
+    weights = _fading(len(levels), HORIZON_DAYS, _PATTERN_HALF_LIFE)
+    usual = sum(weights[block] * level_from(block) for block in years)
+    season = sum(weights[block] * levels[block - 1] for block in years) / usual if usual else 1
+    return (season * level_from(0) * weekdays).tolist()
+
+
+def _weekday_factors(weeks: np.ndarray) -> np.ndarray:
+    """Each weekday's units over an average day's. A week has one vote, however much it sold."""
+    totals = weeks.sum(axis=1, keepdims=True)
+    shares = _fading(len(weeks), 7, _PATTERN_HALF_LIFE) @ (weeks / np.where(totals, totals, 1))
+    return shares / shares.mean() if shares.any() else np.ones(7)
+
+
+def _centre(days: np.ndarray) -> float:
+    """The median of all pairs' means, after Hodges and Lehmann, or for rare sales the mean."""
+    return float(np.median(np.add.outer(days, days)) / 2 or days.mean())
+
+
+def _fading(count: int, step_days: int, half_life: int) -> np.ndarray:
+    return 0.5 ** (np.arange(count) * step_days / half_life)

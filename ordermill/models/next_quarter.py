@@ -6,6 +6,7 @@ they went on to do up to the cutoff.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from itertools import pairwise
 
@@ -24,15 +25,16 @@ from ordermill.sources.shop import Shop
 
 QUARTER_DAYS = 92
 
-# Past orders are counted in these spans of age, in days: recent ones say the most.
-_AGE_SPANS = {f"orders_from_{span[0]}": span for span in pairwise((0, 30, QUARTER_DAYS, 183, 365))}
+# Past orders are counted in spans of age that start at these days. The last span has no end.
+_SPAN_STARTS = (0, 30, QUARTER_DAYS, 183)
+_AGE_SPANS = {f"orders_from_{span[0]}": span for span in pairwise((*_SPAN_STARTS, math.inf))}
 
 
 def repeat_probabilities(shop: Shop, cutoff: date, store: FolderStore) -> DataFrame:
     """For everyone who has bought by ``cutoff``, the probability of buying in the next quarter."""
     past, present = _snapshots(shop, cutoff)
     features = [F.log1p(name) for name in ("recency_days", "past_orders", *_AGE_SPANS)]
-    features.append(F.least("recency_days", F.lit(365)))
+    features.append(F.exp(-F.col("recency_days") / 365))
     model = saved(fit_logistic(past, features), store, "repeat_purchase")
     scored = with_probability(model, present, features)
     report_quality(store, "repeat_purchase", ranking_quality(scored, -F.col("recency_days")))

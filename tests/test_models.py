@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ordermill.models import queries
+from ordermill.models.demand import shop_week
 from ordermill.plans.settings import read_settings
 from ordermill.schemas import ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tests.comparison import connect, rows_of, sql_rows
@@ -82,7 +83,7 @@ def test_revenue_forecast_beats_last_quarter(run, larger_shop):
     assert report["model_mae"] == pytest.approx((buyers.predicted_revenue - actual).abs().mean())
     assert report["model_mae"] < (buyers.last_quarter_revenue - actual).abs().mean()
     assert buyers.predicted_revenue.sum() == pytest.approx(actual.sum(), rel=0.3)
-    assert buyers.predicted_revenue.min() >= 0
+    assert buyers.predicted_revenue.min() > 0
 
 
 def test_cancellation_risk_beats_the_customer_s_plain_share(run, larger_shop):
@@ -108,6 +109,12 @@ def test_demand_forecast_beats_the_flat_average(run, larger_shop):
     assert error < (forecast.baseline_units - actual).abs().sum()
 
 
+def test_a_season_that_triples_is_forecast_and_a_sale_day_is_not():
+    units = {age: (20 if age % 7 else 40) * (3 if age % 364 >= 336 else 1) for age in range(1456)}
+    assert shop_week(units) == pytest.approx([120] + [60] * 6, rel=0.01)
+    assert shop_week(units | {3: 2000}) == pytest.approx([120] + [60] * 6, rel=0.12)
+
+
 def test_offers_are_the_best_of_the_whole_catalogue_and_beat_popularity(run, larger_shop):
     offers, report = run(queries.product_recommendations)
     every_score = """
@@ -169,6 +176,18 @@ def test_planted_anomalies_are_found_for_the_right_reason(spark, sample_shop, tm
     assert scores.is_anomaly.mean() < 0.06
 
 
+def test_larger_quantities_score_higher_and_refunds_do_not(spark, tmp_path):
+    quantities = [100, 5000, -100, *[1] * 60]
+    tables = {
+        ORDERS: [(n, 10 + n, date(2024, 5, 1), "shipped") for n in range(len(quantities))],
+        ORDER_ITEMS: [(n, n, 10, quantity) for n, quantity in enumerate(quantities)],
+    }
+    scores = queries.customer_anomaly_scores(spark, write_tables(tmp_path, CORNER_SHOP | tables))
+    large, huge, refund = first = sorted(scores.collect())[:3]
+    assert [row.units_per_line for row in first] == quantities[:3]
+    assert huge.anomaly_score > large.anomaly_score > refund.anomaly_score == 0
+
+
 @pytest.mark.parametrize(
     "query",
     [
