@@ -14,15 +14,16 @@ from ordermill.functions.aggregates import total
 from ordermill.functions.labels import first_label
 from ordermill.functions.money import to_amount
 from ordermill.functions.times import seconds_between, week_of
-from ordermill.operators.changes import DELETED, entry_times, status_periods
-from ordermill.operators.frames import splittable
+from ordermill.operators.changes import DELETED, entry_times, is_change, status_periods
+from ordermill.operators.frames import splittable, summed
 from ordermill.operators.lines import STANDARD_RULE, item_totals
 from ordermill.operators.ordering import SumBefore, exact_quantiles, in_order
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, materialize_and_measure
 from ordermill.sources.shop import Shop
 
 _WAIT_QUANTILES = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
 _SECONDS_PER_HOUR = 3600
+_WAITING = "processing"
 
 
 def shipping_waits(changes: DataFrame) -> DataFrame:
@@ -80,25 +81,33 @@ def transitions(changes: DataFrame) -> DataFrame:
 
 
 def backlog(shop: Shop, changes: DataFrame) -> DataFrame:
-    """The orders that are ``processing`` at the end of each day on which any came or went.
+    """The orders that are ``processing`` at the end of each day, up to the end of the log.
 
     ``open_value`` is revenue that the summaries already count but that has not shipped. Each stay
     adds to the day it begins and takes from the day it ends, so no order is repeated for every day.
     """
-    stays = status_periods(changes).where(F.col("status") == "processing")
-    ends = F.create_map(F.lit(1), "valid_from", F.lit(-1), "valid_to")
+    ends = F.create_map(F.lit(1), "came", F.lit(-1), "went")
     sign, opened, closed = F.col("sign"), F.col("opened"), F.col("closed")
-    days = (
-        stays.join(splittable(item_totals(shop)), "order_id", "left")
-        .select("cents", F.explode(ends).alias("sign", "moment"))
-        .where(F.col("moment").isNotNull())
-        .groupBy(F.col("moment").cast("date").alias("day"))
+    moves, span = materialize_and_measure(
+        _stays(shop.orders, changes)
+        .join(splittable(item_totals(shop)), "order_id", "left")
+        .select("cents", F.explode(ends).alias("sign", "day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("day")
         .agg(
             F.count_if(sign > 0).alias("opened"),
             F.count_if(sign < 0).alias("closed"),
             total(sign * F.col("cents")).alias("cents"),
-        )
+        ),
+        "moves",
+        first=F.min("day").cast("string"),
+        last=F.max("day").cast("string"),
     )
+    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    calendar = changes.agg(F.greatest(F.max("changed_at").cast("date"), last).alias("last")).select(
+        F.explode(F.sequence(first, "last")), *[F.lit(0)] * 3
+    )
+    days = summed(moves.union(calendar), "day")
     running = in_order(
         days, ["day"], carried=SumBefore(opened - closed), carried_cents=SumBefore(F.col("cents"))
     )
@@ -109,3 +118,20 @@ def backlog(shop: Shop, changes: DataFrame) -> DataFrame:
         (F.col("carried") + opened - closed).alias("open_orders"),
         to_amount(F.col("carried_cents") + F.col("cents")).alias("open_value"),
     )
+
+
+def _stays(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The days on which each order ``came`` into processing and ``went`` out of it, if it has.
+
+    An order that is stored as processing, and whose entry the log does not show, has been waiting
+    from its date until the log takes over.
+    """
+    periods = status_periods(changes).where(F.col("status") == _WAITING)
+    logged = periods.select("order_id", F.to_date("valid_from"), F.to_date("valid_to"))
+    firsts = changes.groupBy("order_id").agg(
+        F.min("changed_at").cast("date").alias("went"), F.bool_or(is_change("insert")).alias("new")
+    )
+    older = orders.where(F.col("status") == _WAITING).join(firsts, "order_id", "left")
+    older = older.where(~F.col("new").eqNullSafe(True))
+    came = F.least("order_date", "went").alias("came")
+    return older.select("order_id", came, "went").union(logged)

@@ -46,8 +46,8 @@ def customer_summary_as_of(
 ) -> DataFrame:
     """Show the customer summary for the orders as they stood at ``moment``, at current prices.
 
-    It explains a figure that was published in the past. It is exact from the time the orders table
-    was stored; before that, only for orders whose earlier changes are in the log.
+    It explains a figure that was published in the past. An order counts from its logged entry, or
+    else from its date. If the log has no change to it by then, it has its stored status.
     """
     shop, changes = read_shop(spark, source), read_table(spark, source, ORDER_CHANGES)
     return customer_summary(replace(shop, orders=orders_as_of(shop.orders, changes, moment)))
@@ -212,7 +212,8 @@ def status_transitions(spark: SparkSession, source: str) -> DataFrame:
 def daily_order_backlog(spark: SparkSession, source: str) -> DataFrame:
     """Track, day by day, the orders and revenue that are counted but not yet shipped.
 
-    A growing backlog is revenue at risk. Only orders with changes in the log are covered.
+    A growing backlog is revenue at risk. Every calendar day has a row. Orders that are stored as
+    processing but older than the log form the opening balance, each from its date.
     """
     return lifecycle.backlog(read_sales(spark, source), read_table(spark, source, ORDER_CHANGES))
 

@@ -8,5 +8,6 @@ shop_orders AS (
     FROM main.shop_orders
     ANTI JOIN happened USING (order_id)
     ANTI JOIN ${entry_times} USING (order_id)
+    WHERE order_date <= DATE '2025-01-15'
 )
 SELECT * FROM ${customer_analytics}

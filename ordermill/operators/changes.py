@@ -43,12 +43,14 @@ def orders_as_of(orders: DataFrame, changes: DataFrame, moment: datetime) -> Dat
     """The orders as they stood at ``moment``, as far as the log tells.
 
     An order takes the state of its highest change by then, and is left out if it was only entered
-    later. The log holds no earlier state for any other order, so those keep their stored rows.
+    later. The log holds no earlier state for any other order, so such an order keeps its stored row
+    and counts from the start of its date.
     """
     happened = F.col("changed_at") <= timestamp_literal(moment)
     logged = latest_changes(changes.where(happened)).where(~F.col("deleted"))
     decided = changes.where(happened | is_change("insert")).select("order_id").distinct()
-    untouched = orders.join(decided, "order_id", "left_anti")
+    dated = orders.where(F.col("order_date") <= F.lit(moment.date()))
+    untouched = dated.join(decided, "order_id", "left_anti")
     return untouched.unionByName(logged.select(ORDERS.columns))
 
 

@@ -66,7 +66,16 @@ def test_a_summary_as_of_a_moment_sees_only_the_changes_until_then(spark, tmp_pa
     ]
     source = write_tables(tmp_path, CORNER_SHOP | {ORDER_CHANGES: changes})
     ada, bo, di = CORNER_SUMMARY
-    expected = {datetime(2024, 2, 1): [ada, di], entered: [ada, bo, di], cancelled: [ada, bo]}
+    ada_in_january = (1, "Ada", 1, 30.0, 30.0, "Books")
+    ada_at_first = (1, "Ada", 2, 40.0, 20.0, "Books")
+    expected = {
+        datetime(2024, 1, 9, 23, 59): [],
+        datetime(2024, 1, 10): [ada_in_january],
+        datetime(2024, 2, 1): [ada_at_first],
+        entered: [ada_at_first, bo],
+        datetime(2024, 3, 1): [ada, bo, di],
+        cancelled: [ada, bo],
+    }
     for moment, summary in expected.items():
         assert rows_of(analytics.customer_summary_as_of(spark, source, moment)) == summary
 
