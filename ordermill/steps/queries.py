@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import to_amount
 from ordermill.functions.times import timestamp_literal
 from ordermill.operators import lines, summaries
-from ordermill.operators.checks import check_outcomes, evaluate
+from ordermill.operators.checks import check_outcomes, evaluate, standard_checks
 from ordermill.operators.frames import literal_rows, row_counts
 from ordermill.operators.outliers import Spread, outlier_details
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL, OUTLIER_REFRESH, configured_refresh
 from ordermill.plans.ledger import Ledger, dated_after
 from ordermill.plans.queries import YEAR_END_RUN
-from ordermill.plans.reports import REFRESH_LAYOUT, read_report
-from ordermill.plans.runner import Destination, Job, run_job
+from ordermill.plans.reports import INCREMENTAL_LAYOUT, REFRESH_LAYOUT, read_report, write_report
+from ordermill.plans.runner import Destination, Job, run_job, run_on_store
 from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.sources import files
-from ordermill.sources.csv_files import read_csv_file, write_csv_file
-from ordermill.sources.json_files import json_objects, read_json, write_json
+from ordermill.sources.csv_files import read_csv_parts, write_csv_parts
+from ordermill.sources.json_files import json_objects
 from ordermill.sources.locations import open_store, output_store, read_table, read_tables
 from ordermill.sources.shop import read_sales, read_shop
 
@@ -82,8 +82,8 @@ def filter_quantity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def join_items_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Give each kept item the customer, date and status of its kept order."""
-    return lines.sold_items(read_sales(spark, source))
+    """Give each item the customer, date and status of its order, whatever they are."""
+    return lines.with_orders(*read_tables(spark, source, ORDER_ITEMS, ORDERS))
 
 
 def join_lines_products(spark: SparkSession, source: str) -> DataFrame:
@@ -251,7 +251,7 @@ def cast_report_values(
 def report_incremental(
     spark: SparkSession, source: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read back the quality report of an incremental run."""
+    """Read back the quality report on the orders since the source ledger's last success."""
     return _report(spark, source, output_dir, INCREMENTAL)
 
 
@@ -283,19 +283,20 @@ def sink_table_append(spark: SparkSession, source: str, output_dir: str | None =
 
 
 def sink_csv(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Write the product summary as a CSV file, and read it back."""
+    """Write the product summary as a folder of CSV files, and read it back."""
     summary = summaries.product_summary(read_sales(spark, source))
     path = files.join(output_store(spark, output_dir).folder, "product_totals.csv")
-    write_csv_file(summary, path, order_by="product_id")
-    return read_csv_file(spark, path, summary.schema).drop("record_no")
+    write_csv_parts(summary, path)
+    return read_csv_parts(spark, path, summary.schema)
 
 
 def sink_json_report(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Write the product summary as one JSON document, and read it back."""
+    """Write a JSON report on how the product summary meets its checks, and read it back."""
     summary = summaries.product_summary(read_sales(spark, source))
-    path = files.join(output_store(spark, output_dir).folder, "product_totals.json")
-    write_json(spark, path, {"subject": "products", "rows": []}, summary)
-    return read_json(spark, path, "subject string", summary.schema)[1]
+    verdict = evaluate(summary, "product_id", standard_checks("product"))
+    path = files.join(output_store(spark, output_dir).folder, "product_quality_report.json")
+    write_report(summary, 0, verdict, INCREMENTAL_LAYOUT, path, YEAR_END_RUN)
+    return read_report(spark, path, INCREMENTAL_LAYOUT).drop("customer_id", "total_revenue")
 
 
 def run_ledger(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -317,5 +318,5 @@ def _check(spark: SparkSession, source: str, label: str) -> DataFrame:
 def _report(spark: SparkSession, source: str, output_dir: str | None, job: Job) -> DataFrame:
     destination = Destination.in_folder(spark, output_dir)
     always_reporting = replace(job, skip_empty=False)
-    run_job(always_reporting, read_shop(spark, source), destination, lambda: YEAR_END_RUN)
+    run_on_store(always_reporting, open_store(spark, source), destination, lambda: YEAR_END_RUN)
     return read_report(spark, files.join(destination.folder, job.report_path), job.report_layout)

@@ -1,3 +1,3 @@
 SELECT order_id, item_id, product_id, quantity, customer_id, order_date, status
-FROM ${filter_quantity}
-JOIN ${filter_status} USING (order_id)
+FROM order_items
+JOIN shop_orders USING (order_id)
