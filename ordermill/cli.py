@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ordermill.catalogue import named_queries
+from ordermill.loading import sql_scripts
 from ordermill.loading.bulk import load_drop, outcome_counts, unchecked_shop
 from ordermill.loading.extract import column_profile, copy_shop
 from ordermill.operators.checks import QualityError
@@ -25,10 +26,12 @@ from ordermill.plans.jobs import (
     OUTLIER_REFRESH,
     SCHEDULED_INCREMENTAL,
 )
+from ordermill.plans.ledger import SUCCESS
 from ordermill.plans.periods import publish_periods
 from ordermill.plans.runner import Destination, run_job, run_on_store
 from ordermill.plans.settings import SettingsError, read_settings
 from ordermill.plans.spec import Spec
+from ordermill.plans.spec_folder import run_spec_folder
 from ordermill.session import build_session, size_shuffles
 from ordermill.sources import files
 from ordermill.sources.folder import FolderStore
@@ -88,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     }.items():
         add(name, purpose, _configured, connection, chain=name == "chain").add_argument("config")
     add("spec", "run a JSON job specification", _spec, stores).add_argument("spec")
+    add("specs", "run every specification in a folder", _specs, stores).add_argument("folder")
 
     periods = add("periods", "publish totals for a closed period and since", _periods, stores)
     periods.add_argument("table")
@@ -98,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     gate = add("gate", "publish straight from a file drop if the checks pass", _gate, stores)
     gate.add_argument("--strict", action="store_true", help="stop at the first failed check")
     add("extract", "copy the four tables to the output folder", _extract, stores)
+    add("dump", "write the four tables as PostgreSQL scripts", _dump, stores)
+    add("restore", "load the tables that a folder of scripts inserts", _restore, stores)
 
     query = add("query", "run a named query and store its result", _query, places)
     query.add_argument("name")
@@ -153,6 +159,11 @@ def _spec(given: argparse.Namespace) -> bool:
     return spec.run(*_open(given)).verdict.passed
 
 
+def _specs(given: argparse.Namespace) -> bool:
+    outcomes = list(run_spec_folder(given.folder, *_open(given)))
+    return all(outcome.status == SUCCESS for outcome in outcomes)
+
+
 def _periods(given: argparse.Namespace) -> bool:
     source, destination = _open(given)
     publish_periods(Shop.from_store(source), destination.store, given.table, given.closed_until)
@@ -181,6 +192,18 @@ def _extract(given: argparse.Namespace) -> bool:
     return True
 
 
+def _dump(given: argparse.Namespace) -> bool:
+    source, destination = _open(given)
+    sql_scripts.dump(Shop.from_store(source), files.join(destination.folder, sql_scripts.DUMP))
+    return True
+
+
+def _restore(given: argparse.Namespace) -> bool:
+    _, destination = _open(given)
+    sql_scripts.restore(given.source, destination.store)
+    return True
+
+
 def _named(name: str) -> tuple[Callable[..., DataFrame], dict[str, Any]]:
     """The query of that name, and the defaults of its parameters."""
     query = named_queries().get(name)

@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import month_of
+from ordermill.loading.archive import read_archive, write_archive
 from ordermill.loading.bulk import load_drop, outcome_counts, unchecked_shop
 from ordermill.loading.serial_keys import RENUMBERED_ITEMS, renumber
 from ordermill.loading.signups import load_signups
+from ordermill.loading.sql_scripts import DUMP, dump, restore, row_literal
+from ordermill.operators.frames import stacked
 from ordermill.operators.lines import LINE_COLUMNS, valid_lines
 from ordermill.plans.jobs import FULL_REFRESH, GATED_REFRESH
 from ordermill.plans.runner import Destination, run_job
-from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SIGNUP_LINES
+from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, SIGNUP_LINES
+from ordermill.sources import files
 from ordermill.sources.locations import output_store, read_table, read_tables
-from ordermill.sources.shop import read_drop, read_sales
+from ordermill.sources.shop import read_drop, read_sales, read_shop
 
 
 def shop_bulk_load(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -104,3 +108,36 @@ def valid_lines_table(spark: SparkSession, source: str, output_dir: str | None =
     # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
     store.replace("valid_lines", lines.hint("rebalance", "order_month"), ["order_month"])
     return store.read("valid_lines")
+
+
+def order_archive(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every order as one JSON document with its customer, lines and current prices.
+
+    Nothing is filtered, and prices are kept as they are today. Items of unknown orders go to a
+    quarantine. Returns the archive as it is read back, with one row for each line.
+    """
+    store = output_store(spark, output_dir)
+    write_archive(read_shop(spark, source), store)
+    return read_archive(spark, store.folder)
+
+
+def sql_dump_and_restore(
+    spark: SparkSession, source: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the shop as PostgreSQL scripts, and restore typed tables from those scripts alone.
+
+    It proves that a dump is complete before anyone relies on it. Returns each restored row as the
+    literal that would insert it.
+    """
+    store = output_store(spark, output_dir)
+    scripts = files.join(store.folder, DUMP)
+    dump(read_shop(spark, source), scripts)
+    restore(scripts, store)
+    return stacked(
+        store.read(table.name).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_id"),
+            row_literal(table).alias("row_literal"),
+        )
+        for table in SHOP_TABLES
+    )

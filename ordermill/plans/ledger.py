@@ -41,6 +41,11 @@ class Ledger:
         latest = self.runs().where(F.col("status") == SUCCESS).orderBy(F.desc("start_time")).first()
         return latest.start_time if latest else FIRST_WATERMARK
 
+    def successful_starts(self) -> list[datetime]:
+        """When each successful run started. There is one for each run, however large the shop."""
+        starts = self.runs().where(F.col("status") == SUCCESS).select("start_time").distinct()
+        return sorted(start for (start,) in starts.collect())
+
     def take_over(self, source: Store) -> None:
         """Start from a copy of the ledger in a read-only ``source``, unless there is one here."""
         if not self.store.exists(self.table) and source.exists(self.table):

@@ -19,12 +19,14 @@ from ordermill.operators.summaries import flagged_customer_totals
 from ordermill.plans.config import Config, run_configured
 from ordermill.plans.jobs import FULL_REFRESH, INCREMENTAL, OUTLIER_REFRESH
 from ordermill.plans.ledger import Ledger, run_history
+from ordermill.plans.replay import replay_runs
 from ordermill.plans.reports import REFRESH_LAYOUT, read_report, write_report
 from ordermill.plans.runner import Destination, RunResult, run_job, run_on_store
 from ordermill.plans.spec import Spec
+from ordermill.schemas import ORDER_CHANGES
 from ordermill.sources import files
 from ordermill.sources.csv_files import read_csv_file, write_csv_file
-from ordermill.sources.locations import open_store, output_store
+from ordermill.sources.locations import open_store, output_store, read_table
 from ordermill.sources.shop import read_shop
 
 SPECS = Path(__file__).with_name("specs")
@@ -217,6 +219,19 @@ def run_ledger_history(
     return run_history(Ledger(destination.store).runs())
 
 
+def ledger_replay(
+    spark: SparkSession, source: str, output_dir: str | None = None, now: datetime = YEAR_END_RUN
+) -> DataFrame:
+    """Rebuild a lost incremental table from the whole ledger, and catch up with a run at ``now``.
+
+    Every delta is checked and reported as its run would have done it, but the orders are read only
+    once. The ledger is left unchanged. Returns each run's rows, revenue, outliers and verdict.
+    """
+    starts = Ledger(open_store(spark, source)).successful_starts()
+    shop, changes = read_shop(spark, source), read_table(spark, source, ORDER_CHANGES)
+    return replay_runs(shop, changes, [*starts, now], output_store(spark, output_dir))
+
+
 def _config(source: str, output_dir: str) -> Config:
     config = Config.load(SPECS / "refresh_config.json")
     log_file = files.join(output_dir, Path(config.log_file).name)

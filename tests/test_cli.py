@@ -43,6 +43,24 @@ def test_commands_write_their_tables(run, corner_shop, store, words, table, rows
     assert store.read(table).count() == rows
 
 
+def test_a_faulty_specification_does_not_stop_the_others(run, corner_shop, store, tmp_path):
+    (folder := tmp_path / "specs").mkdir()
+    assert run(corner_shop, "specs", str(folder)) == 1
+    (folder / "b.json").write_text((SPECS / "new_product_sales.json").read_text())
+    assert run(corner_shop, "specs", str(folder)) == 0
+    (folder / "a.json").write_text("{")
+    assert run(corner_shop, "specs", str(folder)) == 1
+    runs = sorted(store.read("product_analytics_runs").collect())
+    assert [row[2:] for row in runs] == [(3, "success"), (0, "success")]
+
+
+def test_a_dump_can_be_restored(run, corner_shop, store):
+    assert run(corner_shop, "dump") == 0
+    assert run(f"{store.folder}/sql_dump", "restore") == 0
+    assert store.read("order_items").count() == 10
+    assert run(corner_shop, "restore") == 1
+
+
 def test_a_drop_is_loaded_and_published_but_fails_the_gate_as_it_is(run, sample_shop, store):
     assert run(sample_shop, "gate") == 1
     assert run(sample_shop, "load", "--publish") == 0

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ordermill.operators.checks import QualityError
+from ordermill.plans import replay
 from ordermill.plans.config import Config, run_configured
 from ordermill.plans.jobs import (
     FULL_REFRESH,
@@ -17,15 +18,16 @@ from ordermill.plans.jobs import (
     configured_refresh,
 )
 from ordermill.plans.ledger import Ledger
-from ordermill.plans.queries import SPECS
+from ordermill.plans.queries import SPECS, ledger_replay
 from ordermill.plans.runner import Destination, run_job
 from ordermill.plans.settings import SettingsError, read_settings
 from ordermill.plans.spec import Spec
-from ordermill.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS
+from ordermill.schemas import CUSTOMERS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, RUN_LEDGER
 from ordermill.scratch import materialize
 from ordermill.sources.locations import open_store
 from ordermill.sources.shop import read_shop
-from ordermill.steps.queries import records_to_json
+from ordermill.sources.store import SchemaError
+from ordermill.steps.queries import records_to_json, report_incremental
 from tests.comparison import rows_of
 from tests.shops import CORNER_SHOP, CORNER_SUMMARY, write_tables
 
@@ -110,6 +112,70 @@ def test_what_an_empty_summary_does_to_the_outputs(shop, destination, tmp_path,
     assert len((tmp_path / job.csv_path).read_text().splitlines()) == 1 + left
 
 
+def contents(folder):
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+@pytest.mark.parametrize("single_csv", [False, True])
+def test_a_refused_append_leaves_table_and_csv_alone(shop, destination, tmp_path, single_csv):
+    destination = replace(destination, single_csv=single_csv)
+    run_job(FULL_REFRESH, shop, destination)
+    published = contents(tmp_path)
+    wider = replace(INCREMENTAL, table=FULL_REFRESH.table, csv_path=FULL_REFRESH.csv_path)
+    with pytest.raises(SchemaError, match="no column is_outlier"):
+        run_job(wider, shop, destination)
+    assert published.items() <= contents(tmp_path).items()
+
+
+def test_a_failed_replace_leaves_table_and_csv_alone(shop, destination, tmp_path, monkeypatch):
+    run_job(FULL_REFRESH, shop, destination)
+    published, write = contents(tmp_path), destination.store.replace
+    breaks = F.assert_true(F.col("customer_id") != 2, "made-up failure").isNull()
+    monkeypatch.setattr(destination.store, "replace", lambda n, rows: write(n, rows.where(breaks)))
+    with pytest.raises(Exception, match="made-up failure"):
+        run_job(FULL_REFRESH, shop, destination)
+    assert contents(tmp_path) == published
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_the_rows_extracted_do_not_depend_on_the_plan(shop, destination, monkeypatch, limit):
+    monkeypatch.setattr("ordermill.sources.shop.MAX_BROADCAST_IDS", limit)
+    result = run_job(INCREMENTAL, shop.with_orders(F.col("order_id").isin(100, 106)), destination)
+    assert list(result.rows_extracted.values()) == [10, 2, 3, 5]
+
+
+def test_a_replay_stores_and_reports_what_each_run_loaded(spark, store, tmp_path):
+    first, second, third = (datetime(2024, 2, day, 23) for day in (1, 2, 3))
+    tables = {
+        RUN_LEDGER: [(start, start, 0, "success") for start in (first, second, second)],
+        # Order 106 is dated ahead of its entry, so three runs take it. Order 102 is entered late.
+        ORDER_CHANGES: [
+            (1, first, "insert", 106, None, None, None),
+            (2, second, "insert", 102, None, None, None),
+        ],
+        ORDER_ITEMS: [*CORNER_SHOP[ORDER_ITEMS], (11, 105, 12, -1)],
+    }
+    source = write_tables(tmp_path / "shop", CORNER_SHOP | tables)
+    assert rows_of(ledger_replay(spark, source, store.folder, now=third)) == [
+        (first, 1, 70.0, 0, True),
+        (second, 2, 280.0, 0, True),
+        (third, 2, 27.5, 0, False),
+    ]
+    assert rows_of(store.read(replay.TABLE)) == [
+        (first, 1, 3, 70.0, False, "Ada"),
+        (second, 1, 1, 30.0, False, "Ada"),
+        (second, 4, 1, 250.0, False, "Di"),
+    ]
+    lines = "".join(part.read_text() for part in (tmp_path / replay.REPORTS).glob("part-*"))
+    assert json.loads(sorted(lines.splitlines())[2]) == {
+        "timestamp": "2024-02-03T23:00:00.000000",
+        "total_records": 2,
+        "checks": {"No Nulls": True, "Revenue > 0": False, "Unique IDs": True},
+        "flagged_outliers": [],
+    }
+    assert report_incremental(spark, source).first().total_records == 2
+
+
 def test_the_three_report_layouts(spark, one_big_spender, destination, tmp_path):
     time, outliers = "2024-02-01T09:00:00.000000", [{"customer_id": 7, "total_revenue": 1000.0}]
     checks = {"No Nulls": True, "Revenue > 0": True, "Unique IDs": True}
