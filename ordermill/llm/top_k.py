@@ -1,7 +1,8 @@
 """Exact top-k search by inner product, over a table of M-trees.
 
 The vectors are dealt into shards of bounded size, and each shard is indexed once. A task searches
-one shard for one block of queries, and only its ``k`` best for each query are shuffled.
+one shard for one block of queries, and only its ``k`` best for each query are shuffled. Shards and
+blocks are equally large, which repeats the fewest bytes for a given memory of a task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.mtree import MTree, Page
 from ordermill.llm.workers import dealing_turn, map_groups, ship_library
-from ordermill.scratch import materialize, materialize_and_count, materialize_and_measure, release
+from ordermill.scratch import materialize, materialize_and_measure, release
 
 _PAGE = (
     "shard int, page int, is_leaf boolean, targets array<long>, vectors array<long>, "
@@ -26,6 +27,9 @@ _PAGE = (
 _HIT = "query long, query_id long, vec_id long, score long"
 _MAX_TASKS = 1 << 18
 
+# The components of all the vectors in a shard or a block: 16 MB.
+_TASK_VALUES = 1 << 21
+
 # No product of two vectors with a smaller sum of squares overflows 64 bits.
 _MAX_SQUARES = 9.2e18
 
@@ -52,16 +56,13 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_values: int = 1 << 20, page_size: int = 256
+        cls, vectors: DataFrame, shard_values: int = _TASK_VALUES, page_size: int = 256
     ) -> VectorIndex:
         """Index every ``vec_id`` and integer ``vector``, about ``shard_values`` to a shard."""
         if page_size < 2:
             raise ValueError("a page holds at least two entries")
-        stored, found = materialize_and_measure(
-            vectors.select("vec_id", "vector", dealing_turn().alias("turn")),
-            "vectors",
-            values=F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1)),
-        )
+        turned = vectors.select("vec_id", "vector", dealing_turn().alias("turn"))
+        stored, found = materialize_and_measure(turned, "vectors", values=_values())
         shards = max(1, math.ceil(found["values"] / shard_values))
         dealt = stored.withColumn("shard", (F.col("turn") % shards).cast("int"))
         pages = map_groups(dealt, "shard", partial(_load_shard, page_size), _PAGE)
@@ -69,7 +70,7 @@ class VectorIndex:
         release(stored)
         return index
 
-    def search(self, queries: DataFrame, k: int, block_queries: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_values: int = _TASK_VALUES) -> DataFrame:
         """For each row of ``vec_id`` and ``vector``, the ``k`` highest scores among other ids.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
@@ -81,8 +82,10 @@ class VectorIndex:
         ship_library(queries.sparkSession)
         marks = {"query": F.monotonically_increasing_id(), "turn": dealing_turn()}
         distinct = queries.select("vec_id", "vector").distinct()
-        numbered, count = materialize_and_count(distinct.withColumns(marks), "queries")
-        blocks = max(1, math.ceil(count / block_queries))
+        numbered = distinct.withColumns(marks)
+        numbered, found = materialize_and_measure(numbered, "queries", values=_values())
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        blocks = math.ceil(max(found["values"] / block_values, 2 * cores / self.shards))
 
         pages = self.pages.withColumn("block", _each_of(blocks))
         asked = numbered.withColumn("block", (F.col("turn") % blocks).cast("int"))
@@ -96,6 +99,11 @@ class VectorIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def _values() -> Column:
+    """The size of a matrix that holds all the vectors."""
+    return F.count("*") * F.greatest(F.max(F.size("vector")), F.lit(1))
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
@@ -116,7 +124,7 @@ def _load_shard(page_size: int, shard: pd.DataFrame) -> pd.DataFrame:
 
 def _search(pages: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     hits = []
-    if len(pages):
+    if len(pages) and len(queries):
         stored = map(Page._make, pages.sort_values("page")[list(Page._fields)].to_numpy())
         tree = MTree([p._replace(vectors=p.vectors.reshape(len(p.targets), -1)) for p in stored])
         vectors = _matrix(queries["vector"], tree.pages[0].vectors.shape[1])

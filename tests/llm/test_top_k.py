@@ -47,7 +47,7 @@ def test_shards_and_blocks_do_not_change_the_result(scattered):
     rows = documents(scattered, numbered, "vec_id long, vector array<long>")
     index = VectorIndex.build(rows, shard_values=150, page_size=4)
     assert index.shards == 4
-    assert rows_of(index.search(rows.where("vec_id < 20"), 3, block_queries=8)) == [
+    assert rows_of(index.search(rows.where("vec_id < 20"), 3, block_values=10)) == [
         (own, rank, *hit)
         for own in range(20)
         for rank, hit in enumerate(brute_force(vectors, own, 3), start=1)
