@@ -50,13 +50,22 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Container(NamedTuple):
+    """A block element's number in the page, and the tag and class that it may share with others."""
+
+    number: int = 0
+    kind: str = ""
+
+
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
-    # The innermost block element, and how deep it lies.
+    # The tag of the innermost block element, how deep it lies, that element and the one around it.
     block: str = ""
     depth: int = 0
+    inner: Container = Container()
+    outer: Container = Container()
     # The number of the innermost element that is marked as furniture, 0 if there is none.
     furniture: int = 0
     # The depth of the innermost element that is declared to be the article, 0 if there is none.
@@ -161,14 +170,18 @@ def _inside(parent: Element, tag: str, attributes: dict[str, str | None], number
 
     # An article's own header is not furniture, since it holds the headline.
     is_article_header = marks == {"header"} and parent.in_article
-    is_furniture, is_block = bool(marks) and not is_article_header, tag in _BLOCKS
+    is_furniture = bool(marks) and not is_article_header
+    place = parent.block, parent.depth, parent.inner, parent.outer
+    if tag in _BLOCKS:
+        # Without a class, a division or a cell is of a kind with no other.
+        kind = f"{tag}.{attributes.get('class') or (number if tag in ('div', 'td') else '')}"
+        place = tag, parent.depth + 1, Container(number, kind), parent.inner
     return Element(
         tag,
-        tag if is_block else parent.block,
-        parent.depth + is_block,
-        number if is_furniture else 0 if tag == "main" else parent.furniture,
-        parent.depth + 1 if is_article else parent.article_depth,
-        parent.in_article_header or is_article_header,
-        parent.in_link or (tag == "a" and "href" in attributes),
-        parent.unseen or unseen or tag in _UNSEEN,
+        *place,
+        furniture=number if is_furniture else 0 if tag == "main" else parent.furniture,
+        article_depth=parent.depth + 1 if is_article else parent.article_depth,
+        in_article_header=parent.in_article_header or is_article_header,
+        in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        unseen=parent.unseen or unseen or tag in _UNSEEN,
     )

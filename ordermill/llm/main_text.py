@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 
-from ordermill.llm.html_blocks import Block, Element, split_blocks
+from ordermill.llm.html_blocks import Block, Container, Element, split_blocks
 from ordermill.llm.workers import per_text
 
 # Common function words of English, German, French and Spanish.
@@ -37,8 +37,8 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that hold running text, unlike those that merely lay out a page.
 _TEXT_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
-# A part of the page is not taken for the article unless it holds this share of the page's text.
-_LEAST_ARTICLE_SHARE = 0.25
+# In the search for the article, a headline or a declaration makes text count this many times.
+_ARTICLE_ODDS = 4
 
 
 class Label(Enum):
@@ -78,7 +78,7 @@ class BlockRules:
 
     def classify(self, blocks: list[Block]) -> list[Label]:
         """The first pass."""
-        eligible = _eligible(blocks)
+        eligible = _article_region(blocks, _unmarked(blocks))
         labels = [self._label(block) if block in eligible else Label.FURNITURE for block in blocks]
         if Label.CONTENT in labels:
             return labels
@@ -151,8 +151,8 @@ def _inherited(element: Element, before: Neighbour, after: Neighbour) -> Label:
     return Label.CONTENT if element.in_article or (is_beside and is_alike) else Label.BOILERPLATE
 
 
-def _eligible(blocks: list[Block]) -> set[Block]:
-    """The blocks that are not furniture, and that lie in the article if the markup shows where."""
+def _unmarked(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup does not call furniture."""
     lengths: Counter[int] = Counter()
     for block in blocks:
         lengths[block.element.furniture] += block.plain_length
@@ -162,37 +162,54 @@ def _eligible(blocks: list[Block]) -> set[Block]:
         for headline, following in pairwise(blocks)
         if headline.element.block == "h1"
         and headline.element.furniture == following.element.furniture
-        and lengths[headline.element.furniture] > 3 * lengths[0]
+        and lengths[headline.element.furniture] > _ARTICLE_ODDS * lengths[0]
     }
-    free = {
+    return [
         block
         for block in blocks
         if block.element.furniture in wrappers
         and (block.element.block in _HEADINGS or not block.element.in_article_header)
-    }
-    enough = _LEAST_ARTICLE_SHARE * sum(block.plain_length for block in free)
-    declared = {block for block in free if block.element.in_article}
-    has_headline = any(block.element.block == "h1" for block in declared)
-    if declared and (has_headline or sum(block.plain_length for block in declared) >= enough):
-        return declared
-    return _around_headline(blocks, free, enough)
-
-
-def _around_headline(blocks: list[Block], free: set[Block], enough: float) -> set[Block]:
-    """The ``free`` blocks of the smallest element that holds the only headline and enough text."""
-    headlines = [n for n, b in enumerate(blocks) if b.element.block == "h1" and b in free]
-    if len(headlines) != 1:
-        return free
-    lengths = list(accumulate((b.plain_length * (b in free) for b in blocks), initial=0))
-    start, stop = headlines[0], headlines[0] + 1
-    for depth in range(blocks[start].element.depth, 0, -1):
-        while start > 0 and blocks[start].shared_depth >= depth:
-            start -= 1
-        while stop < len(blocks) and blocks[stop].shared_depth >= depth:
-            stop += 1
-        if lengths[stop] - lengths[headlines[0] + 1] >= enough:
-            return free.intersection(blocks[start:stop])
-    return free
+    ]
+
+
+def _article_region(blocks: list[Block], unmarked: list[Block]) -> set[Block]:
+    """The unmarked blocks of the smallest element around the main run of text and its headline.
+
+    That leaves out comments and side columns, which no figure of a block tells from the article.
+    """
+    if not unmarked:
+        return set()
+    run = _main_run(unmarked)
+    headline = [b for b in unmarked[: unmarked.index(run[0]) + 1] if b.element.block == "h1"][-1:]
+    # A headline just above a declared article belongs to it, but the rest around them does not.
+    inside = [b for b in headline if b.element.in_article == run[0].element.in_article]
+    first = (inside or run)[0]
+    start, stop = blocks.index(first), blocks.index(run[-1]) + 1
+    depth = min(
+        first.element.article_depth or first.element.depth - 1,
+        *(block.shared_depth for block in blocks[start + 1 : stop]),
+        first.element.depth,
+    )
+    while start > 0 and blocks[start].shared_depth >= depth:
+        start -= 1
+    while stop < len(blocks) and blocks[stop].shared_depth >= depth:
+        stop += 1
+    if start > 0 and blocks[start - 1] in headline:
+        start -= 1
+    return set(blocks[start:stop]).intersection(unmarked)
+
+
+def _main_run(blocks: list[Block]) -> list[Block]:
+    """The blocks of the element that directly holds the most text, and of others of its kind."""
+    if any(block.element.block == "h1" and block.element.in_article for block in blocks):
+        blocks = [block for block in blocks if block.element.in_article]
+    headed = {b.element.outer for above, b in pairwise(blocks) if above.element.block == "h1"}
+    weights: Counter[Container] = Counter()
+    for block in blocks:
+        signs = block.element.in_article + (block.element.outer in headed)
+        weights[block.element.outer] += block.plain_length * _ARTICLE_ODDS**signs
+    [(main, _)] = weights.most_common(1)
+    return [block for block in blocks if block.element.outer.kind == main.kind]
 
 
 def main_text(

@@ -82,7 +82,7 @@ def test_without_examples_nothing_is_determined(spark, tmp_path, rows, expected)
 
 def test_features_count_letter_ngrams_whatever_the_case_and_punctuation():
     folded = " straße ça va ça "
-    grams = Counter(folded[n - size : n] for size in (1, 2, 3) for n in range(size, len(folded) + 1))
+    grams = Counter(folded[end - n : end] for n in (1, 2, 3) for end in range(n, len(folded) + 1))
     _, counts = features.letter_ngrams(3, 32).count("Straße, ÇA -- va 12 ça")
     assert sorted(counts) == sorted(grams.values())
 

@@ -43,6 +43,9 @@ def test_the_first_pass_decides_by_figures_and_the_second_by_neighbours():
         "<div>{menu}</div><div>{story}</div><div><h3>2 replies</h3><p>{other}</div><div>© Mill",
         "<body>{menu}<div>Buy it now</div>{story}{menu}<div>© Mill</div>",
         "<table><tr><td>{menu}<td>{story}<td>Advertise here<tr><td>© Mill</table>",
+        "<main><article>{story}</article><div class=k2><p>{other}</div></main>",
+        "<div class=k1>{story}</div>" + "<div class=k2><b>Someone</b><p>{other}</div>" * 30,
+        "<article><a href=/>More</a><p>A teaser</article><div>{story}</div>",
         "<form><nav>{menu}</nav><div>{story}</div></form>",
         "<main>{story}<form><p>{other}<textarea>{other}</textarea></form><p hidden>{other}</main>",
         "<div role=main>{story}<script>'</p>{other}'</script><style>p{{}}</style><!-- {other} -->",
@@ -52,6 +55,22 @@ def test_the_article_is_found_in_many_layouts(layout):
     assert extract(layout.format(menu=MENU, story=STORY, other=OTHER)).split("\n\n") == STORY_BLOCKS
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><section><h1>Title</h1><p>{long}</section><section><p>{long}</section></div>",
+        "<div><div class=k1><h2>Title</h2><p>{long}</div><div class=k1><p>{long}</div></div>",
+        "<div><div><h1>Title</h1></div><div><p>{long}<p>{long}</div></div>",
+        "<div><h1>Title</h1><div class=entry-content><p>{long}<p>{long}</div></div>",
+        "<div><h1>Title</h1>{long}<br><br>{long}</div>",
+        "<div><h1>Title</h1><div>{long}</div><div>{long}</div></div>",
+    ],
+)
+def test_an_article_in_several_parts_is_kept_whole_without_an_unmarked_comment(layout):
+    page = f"<body>{MENU}{layout.format(long=LONG)}<div><div><p>{OTHER}"
+    assert extract(page).split("\n\n") == ["Title", LONG, LONG]
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
