@@ -8,6 +8,7 @@ much further from it than that language's training texts of the same length do.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
@@ -53,8 +54,8 @@ class LanguageModel:
             return UNDETERMINED, 0.0, False
         cosines = _cosines(_vector(text, self.idf), self.centroids)
         language, cosine = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-        floors = self.floors.get(language)
-        return language, cosine, floors is not None and cosine < floors[len(text).bit_length()]
+        floor = self.floors[language][len(text).bit_length()] if self.floors else 0
+        return language, cosine, bool(cosine < floor)
 
     def identify(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected`` for each whole text.
@@ -71,7 +72,7 @@ def fit_languages(
     centroids_per_language: int = 4,
     sample_per_language: int = 2000,
     outlying_share: float = 0.05,
-    tolerance: float = 0.6,
+    tolerance: float = 0.5,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter; there may be none.
 
@@ -154,12 +155,21 @@ def _low_cosines(model: LanguageModel, examples: DataFrame, share: float) -> dic
     band = F.length(F.bin(F.length("text"))).alias("band")
     # Copies count once, or a much-copied text would set the standard for all of its length.
     scored = examples.select("lang", band, step, F.xxhash64("text")).distinct()
-    quantiles = scored.groupBy("lang", "band").agg(F.percentile("step", share))
-
-    lowest = {lang: np.ones(_BANDS) for lang in model.languages}
-    for lang, seen, quantile in quantiles.collect():
-        # What holds for one band also bounds all longer texts, and shorter ones in proportion to
-        # the root of their length. That fills the bands without examples.
-        implied = quantile / _COSINE_STEPS * np.sqrt(2.0 ** np.minimum(np.arange(_BANDS) - seen, 0))
-        lowest[lang] = np.minimum(lowest.get(lang, 1), implied)
-    return lowest
+    bands = scored.groupBy("lang", "band").agg(F.percentile("step", share), F.count("*"))
+
+    every, well_filled = defaultdict(dict), defaultdict(dict)
+    for lang, seen, quantile, texts in bands.collect():
+        every[lang][seen] = quantile / _COSINE_STEPS
+        if texts * share >= 1:
+            well_filled[lang][seen] = every[lang][seen]
+    # A language with few examples fits them too well to say how far its other texts may lie.
+    cautious = {lang: _for_all_bands(found) / 2 for lang, found in every.items()}
+    return cautious | {lang: _for_all_bands(found) for lang, found in well_filled.items()}
+
+
+def _for_all_bands(cosines: dict[int, float]) -> np.ndarray:
+    """Fill in the other bands. Shorter texts lie further off, by the root of their length."""
+    seen, bands = sorted(cosines), np.arange(_BANDS)
+    filled = np.interp(bands, seen, [cosines[band] for band in seen])
+    filled *= np.sqrt(2.0 ** np.minimum(bands - seen[0], 0))
+    return np.minimum.accumulate(filled[::-1])[::-1]
