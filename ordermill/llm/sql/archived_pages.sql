@@ -1,8 +1,7 @@
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload,
-           max(page_id) OVER (PARTITION BY sha256(coalesce(html, ''))) AS latest,
+    SELECT *, max(page_id) OVER (PARTITION BY payload) AS latest,
            strlen(payload) >= 1000 AND page_id IS DISTINCT FROM latest AS is_revisit
-    FROM pages
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
        if(is_revisit, 'revisit', 'response') AS record_type,

@@ -1,4 +1,4 @@
 SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size,
        doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents
-WINDOW same_text AS (PARTITION BY sha256(coalesce(text, '')))
+WINDOW same_text AS (PARTITION BY coalesce(text, ''))
