@@ -12,7 +12,7 @@ from ordermill.functions.labels import any_of
 _MAX_RANGES = 32
 
 # Keys within this span share a few row groups, so finer ranges would skip nothing.
-_NARROW_SPAN = 1 << 20
+_NARROW_SPAN = 1 << 22
 
 
 class KeyRanges(NamedTuple):
