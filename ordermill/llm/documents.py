@@ -9,7 +9,7 @@ from ordermill.scratch import materialize_and_measure
 
 
 def text_or_empty() -> Column:
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def row_key() -> Column:

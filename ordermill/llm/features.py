@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.workers import Batches, map_batches, records
+from ordermill.llm.workers import Batches, decodable, map_batches, records
 
 # A longer text is counted in stretches of this many characters, which bounds the memory it needs.
 _STRETCH = 1 << 20
@@ -50,7 +50,8 @@ class Features:
 
     def document_frequencies(self, texts: DataFrame) -> DataFrame:
         """Each ``feature`` with the number of ``texts`` that have it, counted over all rows."""
-        partial_counts = map_batches(texts.select("text"), self._tally, "feature long, texts long")
+        texts = texts.select(decodable("text").alias("text"))
+        partial_counts = map_batches(texts, self._tally, "feature long, texts long")
         return partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts"))
 
     def _occurrences(self, text: str) -> np.ndarray:
@@ -63,7 +64,7 @@ class Features:
     def _tally(self, batches: Batches) -> Batches:
         texts = np.zeros(self.size, np.int64)
         for row in records(batches):
-            texts[self.count(row["text"] or "")[0]] += 1
+            texts[self.count(row["text"])[0]] += 1
         yield pa.record_batch({"feature": np.flatnonzero(texts), "texts": texts[texts > 0]})
 
 

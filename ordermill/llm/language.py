@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.features import has_letter, letter_ngrams
-from ordermill.llm.workers import map_groups, per_text
+from ordermill.llm.workers import decodable, map_groups, per_text
 
 UNDETERMINED = "und"
 
@@ -80,7 +80,7 @@ def fit_languages(
     frequencies and rejection floors come from all rows. A floor is ``tolerance`` times the cosine
     that only the ``outlying_share`` of a language's distinct texts of similar length fall below.
     """
-    examples = examples.select(F.col("lang").cast("string"), "text")
+    examples = examples.select(F.col("lang").cast("string"), decodable("text").alias("text"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_language = examples.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
     sizes = by_language.limit(MAX_LANGUAGES + 1).collect()

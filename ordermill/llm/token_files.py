@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm import workers
-from ordermill.llm.documents import row_key
 from ordermill.llm.tokens import Vocabulary, as_binary
 from ordermill.llm.workers import Batches
 
@@ -45,7 +44,8 @@ def write_token_files(
     if sequence_length < 1:
         raise ValueError("a sequence holds at least one token")
     folder = workers.new_folder(documents.sparkSession, folder)
-    rows = documents.select(F.col("doc_id").cast("long"), row_key()["variant"].alias("tie"), "text")
+    rows = documents.select(F.col("doc_id").cast("long"), workers.decodable("text").alias("text"))
+    rows = rows.withColumn("tie", F.xxhash64("text"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     write = partial(_write_shard, folder, vocabulary, vocabulary.id_type(), sequence_length)
 

@@ -72,9 +72,9 @@ def write_archives(
     """
     folder = workers.new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.sha2(payload, 256).alias("digest"))
-    rows = pages.select(page.alias("page"), "url", payload)
+    rows = pages.select(page.alias("page"), workers.decodable("url").alias("url"), payload)
 
     # Revisits are found from digests alone, so that few of them spare the payloads a shuffle.
     revisits = _revisits(rows.where(F.length("payload") >= revisit_bytes).select("page.*"))

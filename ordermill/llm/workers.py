@@ -77,7 +77,13 @@ def per_text(
     def apply(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(function, texts), columns=names)
 
-    return F.pandas_udf(apply, fields)(F.coalesce(text, F.lit("")))
+    return F.pandas_udf(apply, fields)(decodable(text))
+
+
+def decodable(text: Column | str) -> Column:
+    """A text as Python can take it: empty for null, and with U+FFFD for bytes that are no UTF-8."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
 def records(batches: Batches, step: int = 256) -> Iterator[dict[str, Any]]:
@@ -103,7 +109,8 @@ def one_per_task(listing: DataFrame) -> DataFrame:
 
 def new_folder(spark: SparkSession, folder: str) -> str:
     """The full URL of an output folder that does not hold a finished result yet."""
-    if files.exists(spark, files.join(folder, f"{_MANIFEST}/_SUCCESS")):
+    manifest = files.join(folder, _MANIFEST)
+    if files.exists(spark, manifest) and files.holds_data(spark, manifest):
         raise FileExistsError(f"{folder} already holds a finished result")
     return files.qualified(spark, folder)
 

@@ -5,9 +5,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm.html_blocks import split_blocks
-from ordermill.llm.main_text import BlockRules, Label, settle
+from ordermill.llm.main_text import BlockRules, Label, main_text, settle
 from ordermill.llm.queries import page_articles
 from tests.comparison import rows_of, sql_rows
 from tests.llm.corpora import write_table
@@ -122,3 +123,8 @@ def test_the_sample_pages_give_exactly_their_articles(spark, larger_shop):
     pages = sql_rows(larger_shop, "SELECT page_id, html FROM pages ORDER BY page_id")
     found = page_articles(spark, larger_shop).select("page_id", "text")
     assert rows_of(found) == [(page_id, article(page)) for page_id, page in pages]
+
+
+def test_bytes_that_are_no_utf_8_are_replaced(spark):
+    page = spark.range(1).select(F.lit(b"<p>caf\xe9").cast("string").alias("html"))
+    assert page.select(main_text(spark)).first()[0] == "caf\N{REPLACEMENT CHARACTER}"
