@@ -6,8 +6,10 @@ never on the number of items.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +19,14 @@ Pattern = tuple[int, ...]
 _EPSILON = 1e-9
 _MAX_PRICINGS = 2000
 _PIVOTS_PER_PRICING = 32
+_MAX_SPLIT_ROUNDS = 3
+
+
+class Split(NamedTuple):
+    """That ``share`` of a size's items are to be cut into parts of size ``step`` and a rest."""
+
+    share: float
+    step: int
 
 
 def cutting_plan(demand: Mapping[int, int], capacity: int, gap: float = 1e-4) -> dict[Pattern, int]:
@@ -44,6 +54,34 @@ def cutting_plan(demand: Mapping[int, int], capacity: int, gap: float = 1e-4) ->
     return dict(sorted(plan.items(), reverse=True))
 
 
+def splits_against_waste(
+    plan: Mapping[Pattern, int], capacity: int, max_waste: float
+) -> list[dict[int, Split]]:
+    """Rounds of splits by size after which a new plan wastes little; none if this one does.
+
+    No pattern helps where most items fill, say, just over half a bin. Some of such a pattern's
+    largest items are then cut up, just enough of them to fill the gaps that the others leave.
+    """
+    rounds: list[dict[int, Split]] = []
+    fewest = -(-sum(sum(pattern) * uses for pattern, uses in plan.items()) // capacity)
+    while sum(plan.values()) * (1 - max_waste) > fewest and len(rounds) < _MAX_SPLIT_ROUNDS:
+        demand: Counter[int] = Counter()
+        worst: dict[int, tuple[int, int]] = {}
+        for pattern, uses in plan.items():
+            demand.update({size: places * uses for size, places in Counter(pattern).items()})
+            if max_waste * capacity < (gap := capacity - sum(pattern)) < (size := pattern[0]):
+                items = math.ceil(uses * gap / capacity * sum(pattern) / size)
+                worst[size] = max((items, gap), worst.get(size, ()))
+        rounds.append({size: Split(n / demand[size], gap) for size, (n, gap) in worst.items()})
+        for size, (items, gap) in worst.items():
+            parts, rest = divmod(size - 1, gap)
+            demand[size] -= items
+            demand[gap] += items * parts
+            demand[rest + 1] += items
+        plan = cutting_plan(+demand, capacity)
+    return rounds
+
+
 def relaxed_plan(
     sizes: np.ndarray, counts: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,14 +1,14 @@
 """Packing documents into training sequences with little padding.
 
-A document is cut only where it overruns a whole sequence. The pieces' lengths form a histogram,
-for which ``cutting_stock`` chooses patterns. The pieces are then ranked by length, and each takes
-the place that the plan holds for its rank. Only the histogram leaves the executors.
+A document is cut where it overruns a whole sequence. The pieces' lengths form a histogram, for
+which ``cutting_stock`` chooses patterns. The pieces are then ranked by length, and each takes the
+place that the plan holds for its rank. Only the histogram leaves the executors.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,39 +16,83 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.cutting_stock import Pattern, cutting_plan
+from ordermill.llm.cutting_stock import Pattern, Split, cutting_plan, splits_against_waste
 from ordermill.llm.tokens import Vocabulary, as_binary
-from ordermill.llm.workers import Batches, map_batches
+from ordermill.llm.workers import Batches, decodable, map_batches
 from ordermill.operators.ordering import with_position
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, release
 
 SEQUENCE_LENGTH = 2048
 
+# Lengths are planned in at most this many steps. That bounds the linear program, and costs less
+# than one step of padding for each piece.
+_SIZE_CLASSES = 256
+
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
-def cut_pieces(
-    documents: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH
+def pack_documents(
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    capacity: int = SEQUENCE_LENGTH,
+    max_waste: float = 0.02,
+    condense: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
 ) -> DataFrame:
-    """Encode each ``text``, and cut it into pieces of ``capacity`` tokens and a rest.
+    """Encode each ``text``, cut it into pieces, and ``pack`` these.
 
     Returns ``doc_id``, ``start``, ``length``, ``ids`` as little-endian unsigned 32-bit integers,
-    and ``doc_tokens``. A null or empty text is just the end id. Rows with a null or repeated id are
-    cut like any other, so a document that a mix repeats is packed as often.
+    ``doc_tokens``, ``sequence_id`` and ``offset``. ``condense`` may replace the ids by something
+    smaller before they are stored. A document that fits a sequence stays whole, unless the best
+    plan would then waste over ``max_waste`` of the sequences: a second pass then cuts some further.
+
+    A null or empty text is just the end id. Rows with a null or repeated id are cut like any other,
+    so a document that a mix repeats is packed as often. No rows give no rows.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(rows, partial(_cut, vocabulary, capacity), _PIECE)
+    rows = documents.select(F.col("doc_id").cast("long"), decodable("text").alias("text"))
+
+    def pieces(splits: Sequence[Mapping[int, Split]]) -> DataFrame:
+        lots = {f"lot_{n}": F.hash("doc_id", F.lit(n)) / 2**32 + 0.5 for n in range(len(splits))}
+        cut = partial(_cut, vocabulary, capacity, splits)
+        return condense(map_batches(rows.withColumns(lots), cut, _PIECE))
 
+    stored, plan = _planned(pieces([]), capacity)
+    if splits := splits_against_waste(plan, min(_SIZE_CLASSES, capacity), max_waste):
+        release(stored)
+        stored, plan = _planned(pieces(splits), capacity)
+    return _placed(stored, plan)
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, size_classes: int = 256) -> DataFrame:
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
     ``pieces`` needs a ``length`` between 1 and ``capacity``; its other columns are passed on, but
-    for two of those names. Lengths are planned in at most ``size_classes`` steps, which bounds the
-    linear program and costs less than one step of padding for a piece. Equal inputs are packed
-    alike however they are partitioned. No pieces give no rows.
+    for two of those names. Equal inputs are packed alike however they are partitioned.
+    """
+    return _placed(*_planned(pieces, capacity))
+
+
+def assemble_sequences(
+    packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0
+) -> DataFrame:
+    """Join the ``ids`` of packed pieces into one row for each ``sequence_id``.
+
+    Returns the ``ids``, the number of real ``tokens``, and the ``offsets`` at which pieces begin.
+    A sequence is padded to ``capacity`` unless its length is a power of two.
     """
-    classes = min(size_classes, capacity)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    sequences = packed.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("tokens")
+    )
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
+    length = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(capacity)
+    padded = F.rpad(ids, (length * 4).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
+    offsets = F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", padded.alias("ids"), "tokens", offsets)
+
+
+def _planned(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[Pattern, int]]:
+    """The pieces, stored with their ``size`` class, and the plan for their histogram."""
+    classes = min(_SIZE_CLASSES, capacity)
     given = F.struct("*").alias("given")
     stored = materialize(
         pieces.drop("sequence_id", "offset").select(
@@ -62,8 +106,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, size_classes: int =
     )
     # All impossible sizes are counted as 0, which the plan refuses.
     size = F.when(F.col("size").between(1, classes), F.col("size")).otherwise(0)
-    plan = cutting_plan(dict(stored.groupBy(size).count().collect()), classes)
+    return stored, cutting_plan(dict(stored.groupBy(size).count().collect()), classes)
+
 
+def _placed(stored: DataFrame, plan: Mapping[Pattern, int]) -> DataFrame:
     ranked = with_position(stored.drop("given"), "rank", ["size", "lot", "piece"])
     placed = map_batches(
         ranked.select("piece", "length", "rank"),
@@ -76,31 +122,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, size_classes: int =
     return stored.join(places, "piece").select("given.*", "sequence_id", "offset")
 
 
-def assemble_sequences(
-    packed: DataFrame, capacity: int = SEQUENCE_LENGTH, pad_id: int = 0
-) -> DataFrame:
-    """Join the ``ids`` of packed pieces into one row for each ``sequence_id``.
-
-    Returns the ``ids``, the number of real ``tokens``, and the ``offsets`` at which pieces begin.
-    A sequence is padded to ``capacity`` unless its length is a power of two.
-    """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    sequences = packed.groupBy("sequence_id").agg(
-        parts.alias("parts"), F.sum("length").alias("tokens")
-    )
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
-    length = F.when(F.bit_count("tokens") == 1, F.col("tokens")).otherwise(capacity)
-    padded = F.rpad(ids, (length * 4).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
-    offsets = F.col("parts.offset").alias("offsets")
-    return sequences.select("sequence_id", padded.alias("ids"), "tokens", offsets)
-
-
-def _cut(vocabulary: Vocabulary, capacity: int, batches: Batches) -> Batches:
+def _cut(
+    vocabulary: Vocabulary, capacity: int, splits: Sequence[Mapping[int, Split]], batches: Batches
+) -> Batches:
     for rows, ids, counts in vocabulary.encode(batches):
-        pieces = -(-counts // capacity)
-        owner = np.repeat(np.arange(len(counts)), pieces)
-        start = (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]) * capacity
-        length = np.minimum(counts[owner] - start, capacity)
+        owner, length = _chopped(np.arange(len(counts)), counts, np.full(len(counts), capacity))
+        for number, by_size in enumerate(splits):
+            lots = rows[f"lot_{number}"].to_numpy()[owner]
+            owner, length = _chopped(owner, length, _steps(length, lots, by_size, capacity))
+        start = np.cumsum(length) - length - (np.cumsum(counts) - counts)[owner]
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"].take(owner),
@@ -112,6 +142,26 @@ def _cut(vocabulary: Vocabulary, capacity: int, batches: Batches) -> Batches:
         )
 
 
+def _chopped(
+    owners: np.ndarray, lengths: np.ndarray, steps: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and lengths of the parts that cutting each length at every step makes."""
+    whole, rests = np.divmod(lengths - 1, steps)
+    parts = np.repeat(steps, whole + 1)
+    parts[np.cumsum(whole + 1) - 1] = rests + 1
+    return np.repeat(owners, whole + 1), parts
+
+
+def _steps(
+    lengths: np.ndarray, lots: np.ndarray, by_size: Mapping[int, Split], capacity: int
+) -> np.ndarray:
+    """The step in tokens for each piece: a whole sequence, unless its lot falls in a split."""
+    classes = min(_SIZE_CLASSES, capacity)
+    table = np.array([by_size.get(size, Split(0.0, classes)) for size in range(classes + 1)])
+    shares, steps = table[-(-lengths * classes // capacity)].T
+    return np.where(lots < shares, steps.astype(np.int64) * capacity // classes, capacity)
+
+
 def _runs(plan: Mapping[Pattern, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each size in each pattern: its first rank, first sequence and places in a sequence."""
     runs, first_sequence = [], 0

@@ -11,13 +11,14 @@ from ordermill.llm.documents import is_held_out, text_or_empty
 from ordermill.llm.language import LanguageModel, fit_languages
 from ordermill.llm.main_text import main_text
 from ordermill.llm.mixing import cyclic_weights, plan_mix
-from ordermill.llm.packing import cut_pieces, pack
+from ordermill.llm.packing import pack_documents
 from ordermill.llm.simhash import group_near_copies
 from ordermill.llm.token_files import read_documents, write_token_files
 from ordermill.llm.tokens import Vocabulary
 from ordermill.llm.top_k import VectorIndex, quantise
 from ordermill.llm.toxicity import fit_toxicity
 from ordermill.scratch import materialize, scratch_path
+from ordermill.sources import files
 from ordermill.sources.locations import open_store
 
 SOURCE_WEIGHTS = cyclic_weights((1, 2, 3))
@@ -30,9 +31,9 @@ _QUERY_STRIDE, _NEIGHBOURS = 50, 5
 
 def archived_pages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the pages, make the archives seekable in ``output``, and list what they hold."""
-    output = output or scratch_path(spark, "archives")
-    streams = warc.write_archives(read(spark, source, "pages"), scratch_path(spark, "streams"))
-    warc.normalise_archives(streams, output)
+    streams, output = scratch_path(spark, "streams"), output or scratch_path(spark, "archives")
+    warc.normalise_archives(warc.write_archives(read(spark, source, "pages"), streams), output)
+    files.remove_own(spark, streams)
     return warc.describe_pages(warc.read_records(spark, output))
 
 
@@ -116,8 +117,8 @@ def language_model(documents: DataFrame) -> LanguageModel:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The packed pieces of the documents, each with a checksum in place of its ids."""
-    pieces = cut_pieces(documents, Vocabulary.load(_TOKENIZER, _PACKING_END_ID))
-    return pack(_with_checksums(pieces))
+    vocabulary = Vocabulary.load(_TOKENIZER, _PACKING_END_ID)
+    return pack_documents(documents, vocabulary, condense=_with_checksums)
 
 
 def _with_checksums(rows: DataFrame) -> DataFrame:

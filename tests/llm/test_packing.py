@@ -6,7 +6,12 @@ from itertools import accumulate, product
 import numpy as np
 import pytest
 
-from ordermill.llm.cutting_stock import best_patterns, cutting_plan, relaxed_plan
+from ordermill.llm.cutting_stock import (
+    best_patterns,
+    cutting_plan,
+    relaxed_plan,
+    splits_against_waste,
+)
 from ordermill.llm.packing import assemble_sequences, pack
 from ordermill.llm.queries import packed_pieces
 from tests.comparison import rows_of
@@ -90,6 +95,27 @@ def test_all_tokens_are_packed_with_little_padding(scattered, tmp_path, rows):
     assert sum(piece.length for piece in pieces) >= 0.98 * room
 
 
+def test_only_a_wasteful_plan_asks_for_splits():
+    assert splits_against_waste(cutting_plan({60: 900, 40: 900}, 100), 100, 0.02) == []
+    assert splits_against_waste(cutting_plan({60: 1}, 100), 100, 0.02) == []
+    assert splits_against_waste(cutting_plan({60: 900}, 100), 100, 0.02)[0] == {60: (0.5, 40)}
+
+
+@pytest.mark.parametrize("words", [1030, 1800])
+def test_documents_that_no_pattern_combines_are_cut_further(spark, tmp_path, words):
+    text = " ".join(random.Random(words).choices(["mill", "river", "flour"], k=words))
+    ids, rows = np.array(token_ids(text, 1), "<u4"), [(n, text, None, None) for n in range(600)]
+    source = write_table(tmp_path, "documents", rows, DOCUMENTS)
+    pieces = sorted(packed_pieces(spark, source).collect())
+    assert [piece.start for piece in pieces[1:]] == [
+        (piece.start + piece.length) % len(ids) for piece in pieces[:-1]
+    ]
+    assert all(p.ids_crc32 == zlib.crc32(ids[p.start :][: p.length]) for p in pieces)
+    assert max(piece.offset + piece.length for piece in pieces) <= 2048
+    room = 2048 * len({piece.sequence_id for piece in pieces})
+    assert sum(piece.length for piece in pieces) == 600 * len(ids) >= 0.95 * room
+
+
 def test_a_hot_length_is_packed_alike_in_any_layout(spark, scattered):
     rows = [(n, 3 if n % 3 else n % 7 + 1) for n in range(300)]
     one = frame(spark, rows, "piece long, length long")
