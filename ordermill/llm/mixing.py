@@ -2,7 +2,8 @@
 
 Each document gets a rate: the number of times it is expected in the mix. Of all rates that give
 every source its target in words, those are chosen that depart least, in relative entropy, from
-taking each document once. With at most ``c`` copies that is an exponential tilt,
+taking each document once. Its copies are modelled as ``c`` chances of ``1 / c`` each, so that there
+are never more than ``c``. The solution tilts that distribution by ``exp(m * size)`` for each copy:
 
     rate = c * exp(m * size) / (c - 1 + exp(m * size)),
 

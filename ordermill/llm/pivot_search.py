@@ -1,4 +1,4 @@
-"""Linking 64-bit fingerprints that differ in few bits, by their distances to reference points.
+"""Linking 64-bit fingerprints that differ in few bits, by their distances to fixed pivots.
 
 Each fingerprint's Hamming distances to the pivots are its coordinates. By the triangle inequality,
 two fingerprints within ``r`` bits differ by at most ``r`` in every coordinate. That is used twice:
@@ -27,6 +27,9 @@ from ordermill.llm.workers import map_groups
 from ordermill.operators.frames import stacked
 from ordermill.scratch import materialize, materialize_and_count, release
 
+# Beyond this, the two sides of a cut overlap by as much as a coordinate varies.
+WIDEST_DISTANCE = 3
+
 _TABLE_PIVOTS = 32
 _CUTS_PER_ROUND = 6
 _SPREAD_OF_DISTANCES = 4.0
@@ -78,7 +81,7 @@ def close_pairs(fingerprints: np.ndarray, max_distance: int) -> Iterator[np.ndar
 
 
 def _pivots(first: int, count: int) -> np.ndarray:
-    """Reference fingerprints: arbitrary bits, the same on every machine and in every run."""
+    """Fingerprints of arbitrary bits, the same on every machine and in every run."""
     return np.array([xxh64_intdigest(b"pivot", n) for n in range(first, first + count)], np.uint64)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ordermill.llm.documents import row_key, without_duplicates
-from ordermill.llm.pivot_search import link_fingerprints
+from ordermill.llm.pivot_search import WIDEST_DISTANCE, link_fingerprints
 from ordermill.llm.workers import per_text
 from ordermill.operators.components import connected_components
 from ordermill.operators.frames import splittable
@@ -57,8 +57,8 @@ def group_near_copies(
     empty texts have fingerprint 0, which links like any other. A null id names a group only if it
     has no other. Rows that repeat both id and text get the same result. No rows give no rows.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= 64:
-        raise ValueError("a shingle has at least one word, and a distance lies between 0 and 64")
+    if shingle_words < 1 or not 0 <= max_distance <= WIDEST_DISTANCE:
+        raise ValueError(f"a shingle needs a word, and a distance lies in 0 to {WIDEST_DISTANCE}")
     of_text = partial(fingerprint, shingle_words=shingle_words)
     hashed = per_text(documents.sparkSession, lambda text: (of_text(text),), "bits long", "text")
     rows = materialize(documents.select(row_key(), hashed["bits"].alias("fingerprint")), "simhash")
