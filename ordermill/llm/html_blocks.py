@@ -15,6 +15,8 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Block elements whose content stands on a level with the paragraphs around them.
+_WITHIN_TEXT = frozenset("blockquote dl figure ol ul".split())
 # Elements without content, and elements whose content a reader does not see as text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -35,14 +37,15 @@ _ENDED_BY = {
 # Elements, and words of a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb "
-    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
+    "breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion foot footer gdpr header masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies reply respond "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" or "tag-social" describes the page, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _ARTICLE_NAME = re.compile(r"article|main|(article|entry|main|post|story)[-_]*(body|content|text)")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -51,19 +54,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Container(NamedTuple):
-    """A block element's number in the page, and the tag and class that it may share with others."""
+    """A block element. Its ``kind`` is the tag and class that it may share with others."""
 
     number: int = 0
     kind: str = ""
+    depth: int = 0
 
 
 class Element(NamedTuple):
     """An open element, with what it inherits from those around it."""
 
     tag: str = ""
-    # The tag of the innermost block element, how deep it lies, that element and the one around it.
+    # The tag of the innermost block element, that element, and the one around it.
     block: str = ""
-    depth: int = 0
     inner: Container = Container()
     outer: Container = Container()
     # The number of the innermost element that is marked as furniture, 0 if there is none.
@@ -74,6 +77,10 @@ class Element(NamedTuple):
     in_link: bool = False
     unseen: bool = False
 
+    @property
+    def depth(self) -> int:
+        return self.inner.depth
+
     @property
     def in_article(self) -> bool:
         return self.article_depth > 0
@@ -126,7 +133,8 @@ class _Splitter(HTMLParser):
         while tag in _ENDED_BY.get(self._open[-1].block, ()):
             self.handle_endtag(self._open[-1].block)
         if tag not in _VOID:
-            self._open.append(_inside(self._open[-1], tag, dict(attrs), next(self._numbers)))
+            number, is_nested = next(self._numbers), self._open_tags[tag] > 0
+            self._open.append(_inside(self._open[-1], tag, dict(attrs), number, is_nested))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,24 +166,30 @@ class _Splitter(HTMLParser):
             self._pieces, self._link_length, self._shared_depth = [], 0, self._owner.depth
 
 
-def _inside(parent: Element, tag: str, attributes: dict[str, str | None], number: int) -> Element:
+def _inside(
+    parent: Element, tag: str, attributes: dict[str, str | None], number: int, is_nested: bool
+) -> Element:
     """The element that the page's start tag of that ``number`` opens within ``parent``."""
     marks, is_article, unseen = {tag} & _FURNITURE_TAGS, tag in ("article", "main"), False
+    of_article = parent.in_article
     if attributes and tag not in ("html", "body", "main"):
         for name in " ".join(attributes.get(naming) or "" for naming in _NAMING_ATTRIBUTES).split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             is_article |= bool(_ARTICLE_NAME.fullmatch(name.lower()))
+            of_article |= bool(words & _ARTICLE_WORDS)
             marks |= set() if words & _DESCRIBING_WORDS else words & _FURNITURE_WORDS
         unseen = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
-    # An article's own header is not furniture, since it holds the headline.
-    is_article_header = marks == {"header"} and parent.in_article
-    is_furniture = bool(marks) and not is_article_header
-    place = parent.block, parent.depth, parent.inner, parent.outer
-    if tag in _BLOCKS:
+    # An article's own header holds its headline, and an article inside another is a comment on it.
+    is_article_header = marks == {"header"} and of_article
+    is_furniture = (bool(marks) and not is_article_header) or (tag == "article" and is_nested)
+    place = parent.block, parent.inner, parent.outer
+    if tag in _WITHIN_TEXT:
+        place = tag, parent.inner, parent.inner
+    elif tag in _BLOCKS:
         # Without a class, a division or a cell is of a kind with no other.
         kind = f"{tag}.{attributes.get('class') or (number if tag in ('div', 'td') else '')}"
-        place = tag, parent.depth + 1, Container(number, kind), parent.inner
+        place = tag, Container(number, kind, parent.depth + 1), parent.inner
     return Element(
         tag,
         *place,

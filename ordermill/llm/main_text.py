@@ -82,11 +82,11 @@ class BlockRules:
         labels = [self._label(block) if block in eligible else Label.FURNITURE for block in blocks]
         if Label.CONTENT in labels:
             return labels
-        # A brief article has no block to vouch for the others, so weaker signs must do.
-        return [
-            Label.CONTENT if label is Label.UNDECIDED and self._is_promising(block) else label
-            for block, label in zip(blocks, labels)
-        ]
+        # A brief article has no block to vouch for the others, so its longest must do.
+        undecided = [block for block, label in zip(blocks, labels) if label is Label.UNDECIDED]
+        bodies = [block for block in undecided if block.element.block not in _HEADINGS]
+        longest = max(bodies, key=lambda block: block.plain_length, default=None)
+        return [Label.CONTENT if b is longest else label for b, label in zip(blocks, labels)]
 
     def _label(self, block: Block) -> Label:
         tag = block.element.block
@@ -102,10 +102,6 @@ class BlockRules:
         stops = sum(word.strip(_PUNCTUATION) in self.stop_words for word in words)
         return stops >= self.least_stop_density * len(words)
 
-    def _is_promising(self, block: Block) -> bool:
-        enough = self.short if self._is_prose(block) else self.long
-        return block.element.block in ("h1", "p") or len(block.text) >= enough
-
 
 def settle(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """The second pass."""
@@ -113,7 +109,7 @@ def settle(blocks: list[Block], labels: list[Label]) -> list[Label]:
     before = _nearest_decided(blocks, labels, depths)
     after = _nearest_decided(blocks[::-1], labels[::-1], [0, *depths[:0:-1]])[::-1]
     return [
-        _inherited(block.element, *neighbours) if label is Label.UNDECIDED else label
+        _inherited(block, *neighbours) if label is Label.UNDECIDED else label
         for block, label, *neighbours in zip(blocks, labels, before, after)
     ]
 
@@ -131,9 +127,11 @@ def _nearest_decided(
     return found
 
 
-def _inherited(element: Element, before: Neighbour, after: Neighbour) -> Label:
+def _inherited(block: Block, before: Neighbour, after: Neighbour) -> Label:
     """The neighbours' label if they agree, and otherwise that of the one the block belongs with."""
-    if element.block == "h1" and (element.in_article or after.label is Label.CONTENT):
+    element = block.element
+    is_logo = block.link_density and not (element.in_article or after.label is Label.CONTENT)
+    if element.block == "h1" and not is_logo:
         return Label.CONTENT
     if element.in_article:
         # The edge of a declared article vouches for what lies inside it.
@@ -179,37 +177,48 @@ def _article_region(blocks: list[Block], unmarked: list[Block]) -> set[Block]:
     """
     if not unmarked:
         return set()
-    run = _main_run(unmarked)
-    headline = [b for b in unmarked[: unmarked.index(run[0]) + 1] if b.element.block == "h1"][-1:]
+    main, run = _main_run(unmarked)
+    start, stop = blocks.index(run[0]), blocks.index(run[-1]) + 1
+    headline = _headline(unmarked[: unmarked.index(run[0]) + 1])
     # A headline just above a declared article belongs to it, but the rest around them does not.
-    inside = [b for b in headline if b.element.in_article == run[0].element.in_article]
-    first = (inside or run)[0]
-    start, stop = blocks.index(first), blocks.index(run[-1]) + 1
-    depth = min(
-        first.element.article_depth or first.element.depth - 1,
-        *(block.shared_depth for block in blocks[start + 1 : stop]),
-        first.element.depth,
-    )
+    if headline and headline.element.in_article == run[0].element.in_article:
+        start = blocks.index(headline)
+    outermost = blocks[start].element.article_depth or main.depth
+    depth = min([outermost, *(block.shared_depth for block in blocks[start + 1 : stop])])
     while start > 0 and blocks[start].shared_depth >= depth:
         start -= 1
     while stop < len(blocks) and blocks[stop].shared_depth >= depth:
         stop += 1
-    if start > 0 and blocks[start - 1] in headline:
+    if start > 0 and blocks[start - 1] is headline:
         start -= 1
     return set(blocks[start:stop]).intersection(unmarked)
 
 
-def _main_run(blocks: list[Block]) -> list[Block]:
-    """The blocks of the element that directly holds the most text, and of others of its kind."""
+def _main_run(blocks: list[Block]) -> tuple[Container, list[Block]]:
+    """The element that directly holds the most text, with its blocks and those of its kind."""
     if any(block.element.block == "h1" and block.element.in_article for block in blocks):
         blocks = [block for block in blocks if block.element.in_article]
-    headed = {b.element.outer for above, b in pairwise(blocks) if above.element.block == "h1"}
+    # A paragraph belongs to the element around it, but text between line breaks to its own.
+    uses = Counter(place for b in blocks for place in (b.element.inner, b.element.outer))
+    holders = {b: b.element.inner if uses[b.element.inner] > 1 else b.element.outer for b in blocks}
+    headed = {holders[block] for above, block in pairwise(blocks) if above.element.block == "h1"}
     weights: Counter[Container] = Counter()
-    for block in blocks:
-        signs = block.element.in_article + (block.element.outer in headed)
-        weights[block.element.outer] += block.plain_length * _ARTICLE_ODDS**signs
+    for block, holder in holders.items():
+        signs = block.element.in_article + (holder in headed)
+        weights[holder] += block.plain_length * _ARTICLE_ODDS**signs
     [(main, _)] = weights.most_common(1)
-    return [block for block in blocks if block.element.outer.kind == main.kind]
+    return main, [block for block in blocks if holders[block].kind == main.kind]
+
+
+def _headline(until_run: list[Block]) -> Block | None:
+    """The last top heading, unless a menu parts it from a run with a heading of its own."""
+    is_headed = until_run[-1].element.block in _HEADINGS
+    for block in reversed(until_run):
+        if block.element.block == "h1":
+            return block
+        if is_headed and block.link_density > 0.5 and not block.element.in_article:
+            break
+    return None
 
 
 def main_text(

@@ -47,6 +47,7 @@ def test_the_first_pass_decides_by_figures_and_the_second_by_neighbours():
         "<main><article>{story}</article><div class=k2><p>{other}</div></main>",
         "<div class=k1>{story}</div>" + "<div class=k2><b>Someone</b><p>{other}</div>" * 30,
         "<article><a href=/>More</a><p>A teaser</article><div>{story}</div>",
+        "<article>{story}<section><article><p>{other}</article></section></article>",
         "<form><nav>{menu}</nav><div>{story}</div></form>",
         "<main>{story}<form><p>{other}<textarea>{other}</textarea></form><p hidden>{other}</main>",
         "<div role=main>{story}<script>'</p>{other}'</script><style>p{{}}</style><!-- {other} -->",
@@ -63,7 +64,11 @@ def test_the_article_is_found_in_many_layouts(layout):
         "<div><div class=k1><h2>Title</h2><p>{long}</div><div class=k1><p>{long}</div></div>",
         "<div><div><h1>Title</h1></div><div><p>{long}<p>{long}</div></div>",
         "<div><h1>Title</h1><div class=entry-content><p>{long}<p>{long}</div></div>",
-        "<div><h1>Title</h1>{long}<br><br>{long}</div>",
+        "<div><div class=post-header><h1>Title</h1></div><div class=postBody><p>{long}<p>{long}"
+        "</div></div>",
+        "<div><h1>Site</h1><a href=/>Home</a></div><div><h2>Title</h2><p>{long}<p>{long}</div>",
+        "<div><h2>Title</h2><blockquote><p>{long}</blockquote><ul><li>{long}</ul></div>",
+        "<div><h1>Title</h1>{long}<br><br>{long}</div><div>Advertise here</div>",
         "<div><h1>Title</h1><div>{long}</div><div>{long}</div></div>",
     ],
 )
