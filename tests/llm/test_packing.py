@@ -98,7 +98,7 @@ def test_all_tokens_are_packed_with_little_padding(scattered, tmp_path, rows):
 def test_only_a_wasteful_plan_asks_for_splits():
     assert splits_against_waste(cutting_plan({60: 900, 40: 900}, 100), 100, 0.02) == []
     assert splits_against_waste(cutting_plan({60: 1}, 100), 100, 0.02) == []
-    assert splits_against_waste(cutting_plan({60: 900}, 100), 100, 0.02)[0] == {60: (0.5, 40)}
+    assert splits_against_waste(cutting_plan({60: 900}, 100), 100, 0.02)[0] == {60: (0.4, 40)}
 
 
 @pytest.mark.parametrize("words", [1030, 1800])
