@@ -9,7 +9,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.aggregates import total
 from ordermill.operators.frames import literal_rows
 
 # The labels of the standard checks, in order. Reports spell them in one of two ways.
@@ -73,6 +72,10 @@ class Outcome(NamedTuple):
 _OUTCOME_SCHEMA = """
     check_name string, rows_checked bigint, violations bigint, first_id bigint, passed boolean
 """
+_FIGURES = """struct(
+    {n} AS place, zeroifnull(sum(rows)) AS rows_checked, zeroifnull(sum(check_{n})) AS violations,
+    min(id) FILTER (WHERE check_{n} > 0) AS first_id
+)"""
 
 
 @dataclass(frozen=True)
@@ -111,18 +114,11 @@ def check_outcomes(summary: DataFrame, key: str, checks: Sequence[Check]) -> Dat
         F.count("*").alias("rows"),
         *(check.violations_per_key().alias(f"check_{n}") for n, check in enumerate(checks)),
     )
-
-    def outcome(label: str, violations: Column) -> Column:
-        return F.struct(
-            F.lit(label).alias("check_name"),
-            total("rows").alias("rows_checked"),
-            total(violations).alias("violations"),
-            F.min(F.when(violations > 0, F.col("id"))).alias("first_id"),
-            (total(violations) == 0).alias("passed"),
-        )
-
-    outcomes = [outcome(check.label, F.col(f"check_{n}")) for n, check in enumerate(checks)]
-    return per_key.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    figures = ", ".join(_FIGURES.format(n=n) for n in range(len(checks)))
+    label = F.lit([check.label for check in checks])[F.col("place")].alias("check_name")
+    passed = F.expr("violations = 0 AS passed")
+    outcomes = per_key.selectExpr(f"array({figures}) AS outcomes").selectExpr("inline(outcomes)")
+    return outcomes.select(label, "rows_checked", "violations", "first_id", passed)
 
 
 def evaluate(summary: DataFrame, key: str, checks: Sequence[Check]) -> Verdict:

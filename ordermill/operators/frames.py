@@ -34,7 +34,7 @@ def summed(rows: DataFrame, *keys: str) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` for each table, in one query."""
     return stacked(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name, rows in tables.items()
     )
 

@@ -10,7 +10,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.aggregates import total
 from ordermill.scratch import materialize_and_measure
 
 DEVIATIONS = 3
@@ -31,20 +30,19 @@ class Spread:
     @staticmethod
     def aggregates(column: str = "cents") -> dict[str, Column]:
         """The named aggregates of ``column`` whose values ``from_values`` takes."""
-        cents = F.col(column)
-        exact = cents.cast("decimal(19,0)")
+        exact = f"CAST({column} AS DECIMAL(19, 0))"
         # Squares are summed in a high and a low half, each of which fits Spark's widest decimal.
         return {
-            f"{column}_count": F.count(exact),
-            f"{column}_sum": total(exact),
-            f"{column}_high": total(exact * F.shiftright(cents, 32)),
-            f"{column}_low": total(exact * cents.bitwiseAND(2**32 - 1)),
+            f"{column}_count": F.count(column),
+            f"{column}_sum": F.expr(f"sum({exact})"),
+            f"{column}_high": F.expr(f"sum({exact} * shiftright({column}, 32))"),
+            f"{column}_low": F.expr(f"sum({exact} * ({column} & {2**32 - 1}))"),
         }
 
     @classmethod
     def from_values(cls, values: Mapping[str, int | Decimal], column: str = "cents") -> Spread:
         parts = ("count", "sum", "high", "low")
-        count, amount, high, low = (int(values[f"{column}_{part}"]) for part in parts)
+        count, amount, high, low = (int(values[f"{column}_{part}"] or 0) for part in parts)
         return cls(count, amount, (high << 32) + low)
 
     @classmethod
