@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from ordermill.llm.workers import Batches
 
-_SLICE_BYTES = 8 << 20
-_REMEMBERED_BYTES = 24 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 1024
 
 # Every kind of ASCII white space, beside letters, digits, punctuation and a combining accent.
@@ -53,6 +53,7 @@ class Vocabulary:
             for rows in _slices(batch):
                 ids, counts = encoder.encode(rows["text"].fill_null("").cast(pa.string()))
                 yield rows, np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
+                pa.default_memory_pool().release_unused()
 
 
 def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
