@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,24 @@ SEQUENCE_LENGTH = 2048
 # than one step of padding for each piece.
 _SIZE_CLASSES = 256
 
+# Pieces up to this length are planned in bundles that fill whole steps, and so cost none.
+_TINY = 32
+
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
+class _Runs(NamedTuple):
+    """Stretches of ranks, in each of which so many consecutive ranks share one number."""
+
+    first_ranks: np.ndarray
+    first_numbers: np.ndarray
+    sharing: np.ndarray
+
+    def number(self, ranks: np.ndarray) -> np.ndarray:
+        run = np.searchsorted(self.first_ranks, ranks, "right") - 1
+        return self.first_numbers[run] + (ranks - self.first_ranks[run]) // self.sharing[run]
+
+
 def pack_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -55,11 +71,11 @@ def pack_documents(
         cut = partial(_cut, vocabulary, capacity, splits)
         return condense(map_batches(rows.withColumns(lots), cut, _PIECE))
 
-    stored, plan = _planned(pieces([]), capacity)
+    stored, items, plan = _planned(pieces([]), capacity)
     if splits := splits_against_waste(plan, min(_SIZE_CLASSES, capacity), max_waste):
         release(stored)
-        stored, plan = _planned(pieces(splits), capacity)
-    return _placed(stored, plan)
+        stored, items, plan = _planned(pieces(splits), capacity)
+    return _placed(stored, items, plan)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -90,30 +106,50 @@ def assemble_sequences(
     return sequences.select("sequence_id", padded.alias("ids"), "tokens", offsets)
 
 
-def _planned(pieces: DataFrame, capacity: int) -> tuple[DataFrame, dict[Pattern, int]]:
-    """The pieces, stored with their ``size`` class, and the plan for their histogram."""
-    classes = min(_SIZE_CLASSES, capacity)
+def _planned(pieces: DataFrame, capacity: int) -> tuple[DataFrame, _Runs, dict[Pattern, int]]:
+    """The stored pieces, the item that each rank by length belongs to, and the items' plan."""
     given = F.struct("*").alias("given")
     stored = materialize(
         pieces.drop("sequence_id", "offset").select(
             F.monotonically_increasing_id().alias("piece"),
             F.col("length").cast("long"),
-            F.ceil(F.col("length").cast("long") * classes / capacity).alias("size"),
             F.xxhash64(given).alias("lot"),
             given,
         ),
         "pieces",
     )
-    # All impossible sizes are counted as 0, which the plan refuses.
-    size = F.when(F.col("size").between(1, classes), F.col("size")).otherwise(0)
-    return stored, cutting_plan(dict(stored.groupBy(size).count().collect()), classes)
-
-
-def _placed(stored: DataFrame, plan: Mapping[Pattern, int]) -> DataFrame:
-    ranked = with_position(stored.drop("given"), "rank", ["size", "lot", "piece"])
+    possible = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(stored.groupBy(possible).count().collect())
+    if None in histogram:
+        raise ValueError(f"every length must lie between 1 and {capacity}")
+    items, demand = _items(histogram, capacity)
+    return stored, items, cutting_plan(demand, min(_SIZE_CLASSES, capacity))
+
+
+def _items(histogram: Mapping[int, int], capacity: int) -> tuple[_Runs, Counter[int]]:
+    """From ranks by length to those of single or bundled items by size, and each size's count."""
+    classes, groups, first_rank = min(_SIZE_CLASSES, capacity), [], 1
+    for length, count in sorted(histogram.items()):
+        bundle = capacity // classes if length <= _TINY else 1
+        for items, together in zip(divmod(count, bundle), (bundle, 1)):
+            if items:
+                size = -(-length * together * classes // capacity)
+                groups.append((size, first_rank, together, items))
+                first_rank += items * together
+
+    demand: Counter[int] = Counter()
+    runs = []
+    for size, first_rank, together, items in sorted(groups):
+        runs.append((first_rank, demand.total() + 1, together))
+        demand[size] += items
+    return _Runs(*np.array(sorted(runs), np.int64).reshape(-1, 3).T), demand
+
+
+def _placed(stored: DataFrame, items: _Runs, plan: Mapping[Pattern, int]) -> DataFrame:
+    ranked = with_position(stored.drop("given"), "rank", ["length", "lot", "piece"])
     placed = map_batches(
         ranked.select("piece", "length", "rank"),
-        partial(_place, _runs(plan)),
+        partial(_place, items, _sequences(plan)),
         "piece long, length long, rank long, sequence_id long",
     )
     # A sequence holds no more pieces than there are size classes.
@@ -162,20 +198,17 @@ def _steps(
     return np.where(lots < shares, steps.astype(np.int64) * capacity // classes, capacity)
 
 
-def _runs(plan: Mapping[Pattern, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each size in each pattern: its first rank, first sequence and places in a sequence."""
+def _sequences(plan: Mapping[Pattern, int]) -> _Runs:
+    """From the items' ranks by size to their sequences: a run for each size in each pattern."""
     runs, first_sequence = [], 0
     for pattern, uses in plan.items():
         runs += [(size, first_sequence, places, uses) for size, places in Counter(pattern).items()]
         first_sequence += uses
     _, first_sequences, places, uses = np.array(sorted(runs), np.int64).reshape(-1, 4).T
-    return np.cumsum(places * uses) - places * uses + 1, first_sequences, places
+    return _Runs(np.cumsum(places * uses) - places * uses + 1, first_sequences, places)
 
 
-def _place(runs: tuple[np.ndarray, np.ndarray, np.ndarray], batches: Batches) -> Batches:
-    first_ranks, first_sequences, places = runs
+def _place(items: _Runs, sequences: _Runs, batches: Batches) -> Batches:
     for batch in batches:
-        ranks = batch["rank"].to_numpy()
-        run = np.searchsorted(first_ranks, ranks, "right") - 1
-        sequences = first_sequences[run] + (ranks - first_ranks[run]) // places[run]
-        yield batch.append_column("sequence_id", pa.array(sequences))
+        numbers = sequences.number(items.number(batch["rank"].to_numpy()))
+        yield batch.append_column("sequence_id", pa.array(numbers))

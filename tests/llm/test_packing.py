@@ -116,6 +116,13 @@ def test_documents_that_no_pattern_combines_are_cut_further(spark, tmp_path, wor
     assert sum(piece.length for piece in pieces) == 600 * len(ids) >= 0.95 * room
 
 
+def test_tiny_pieces_lose_nothing_to_rounding(spark):
+    packed = pack(spark.range(20_000).selectExpr("id", "1 + id % 3 * (id % 7) AS length"))
+    fills = [fill for _, fill in packed.groupBy("sequence_id").sum("length").collect()]
+    assert packed.count() == 20_000 and max(fills) <= 2048
+    assert len(fills) <= sum(fills) // 2048 + 2
+
+
 def test_a_hot_length_is_packed_alike_in_any_layout(spark, scattered):
     rows = [(n, 3 if n % 3 else n % 7 + 1) for n in range(300)]
     one = frame(spark, rows, "piece long, length long")
