@@ -8,6 +8,7 @@ decided neighbours. A page is never shuffled: it is handled by the task that rea
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -37,6 +38,15 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements that hold running text, unlike those that merely lay out a page.
 _TEXT_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
+# Headings that announce readers' comments, in the languages of the stop words.
+_COMMENTS = r"(comments?|kommentare?|commentaires?|comentarios?)"
+_REPLIES = r"(repl(y|ies)|responses?|antwort(en)?|réponses?|respuestas?)"
+_COMMENTS_HEADING = re.compile(
+    rf"\d+ ({_COMMENTS}|{_REPLIES})|{_COMMENTS} ?\(\d+\)|(?P<bare>{_COMMENTS}):?"
+    r"|(readers?['’]?|user) comments|leave a (comment|reply)|leserkommentare",
+    re.IGNORECASE,
+)
+
 # In the search for the article, a headline or a declaration makes text count this many times.
 _ARTICLE_ODDS = 4
 
@@ -78,7 +88,8 @@ class BlockRules:
 
     def classify(self, blocks: list[Block]) -> list[Label]:
         """The first pass."""
-        eligible = _article_region(blocks, _unmarked(blocks))
+        comments = _announced_comments(blocks, self.short)
+        eligible = _article_region(blocks, [b for b in _unmarked(blocks) if b not in comments])
         labels = [self._label(block) if block in eligible else Label.FURNITURE for block in blocks]
         if Label.CONTENT in labels:
             return labels
@@ -170,6 +181,38 @@ def _unmarked(blocks: list[Block]) -> list[Block]:
     ]
 
 
+def _announced_comments(blocks: list[Block], short: int) -> set[Block]:
+    """Each heading such as "3 comments", with what follows in its element until a higher heading.
+
+    It must come after a block that is not ``short``, unlike a count beneath the headline. The bare
+    word may also head a section of the article, so it counts only if it opens an element outside
+    a declared article, and no heading of its rank came before it.
+    """
+    comments: set[Block] = set()
+    ranks: set[str] = set()
+    heading, after_text = None, False
+    for block in blocks:
+        element = block.element
+        is_heading = element.block in _HEADINGS
+        is_higher = heading and is_heading and element.block < heading.block
+        if is_higher or (heading and block.shared_depth < heading.outer.depth):
+            heading = None
+        if not heading and is_heading and element.block != "h1" and not block.link_density:
+            found = _COMMENTS_HEADING.fullmatch(block.text)
+            opens_element = block.shared_depth < element.outer.depth
+            stands_apart = opens_element and not element.in_article and element.block not in ranks
+            if found and after_text and (stands_apart or not found["bare"]):
+                heading = element
+            ranks.add(element.block)
+        if heading:
+            comments.add(block)
+        elif element.block == "h1":
+            after_text = False
+        else:
+            after_text |= block.plain_length >= short and not (is_heading or element.furniture)
+    return comments
+
+
 def _article_region(blocks: list[Block], unmarked: list[Block]) -> set[Block]:
     """The unmarked blocks of the smallest element around the main run of text and its headline.
 

@@ -77,6 +77,38 @@ def test_an_article_in_several_parts_is_kept_whole_without_an_unmarked_comment(l
     assert extract(page).split("\n\n") == ["Title", LONG, LONG]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{story}</div><div><h3>Comments</h3><div>{comment}</div></div>",
+        "<div>{story}</div><div><h2>12 Kommentare</h2><h4>Someone</h4>{comment}</div>",
+        "<article>{story}<h2>Comments (1)</h2>{comment}</article>",
+        "<body>{story}<h3>Leave a Reply</h3>{comment}",
+    ],
+)
+def test_announced_comments_are_left_out_however_long_they_are(layout):
+    page = layout.format(story=STORY, comment=f"<p>{OTHER}" * 40)
+    assert extract(page).split("\n\n") == STORY_BLOCKS
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{story}<section><h3>Comments</h3><p>{long}</section></article>",
+        "<div>{story}<h3>Comments</h3><p>{long}</div>",
+        "<div>{story}<section><h2>Comments</h2><p>{long}</section></div>",
+    ],
+)
+def test_an_article_may_have_a_section_about_comments(layout):
+    page = layout.format(story=STORY, long=LONG)
+    assert extract(page).split("\n\n") == [*STORY_BLOCKS, "Comments", LONG]
+
+
+def test_a_count_of_comments_beneath_the_headline_costs_no_text():
+    page = f"{MENU}<article><h1>Title</h1><p>By someone<h4>3 comments</h4><p>{LONG}</article>"
+    assert extract(page).endswith(LONG)
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
