@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.documents import row_key, text_or_empty
+from ordermill.operators.frames import splittable
 from ordermill.operators.ordering import SumBefore, in_slices, with_position
 from ordermill.scratch import materialize, materialize_and_measure, release
 
@@ -67,8 +68,9 @@ def plan_mix(
     """Decide how often each row of ``doc_id``, ``text`` and ``source`` enters the mix.
 
     The mix holds ``share`` of all words, divided by weight. No target exceeds ``max_copies`` times
-    its source's size; the excess is shared among the others. A source misses its target by about
-    half its longest document at most, and the same input always gives the same mix.
+    its source's size; the excess is shared among the others. A source misses its target by half of
+    a short document, or by up to about half its longest if the others are too few to make up for
+    that one. The same input always gives the same mix.
 
     Returns ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``, the words
     ``taken``, ``source``, ``rate``, ``copies`` and the row's ``key``. A null source is a source of
@@ -87,6 +89,7 @@ def plan_mix(
     solved = multipliers.select("origin", "source_size", "target", "multiplier")
     rounded = _with_copies(units.join(solved, "origin").withColumn("rate", _rate(max_copies)))
     release(units, histogram, multipliers)
+    rounded = _closer_to_targets(rounded)
     return rounded.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "key.doc_id",
         "size",
@@ -213,7 +216,27 @@ def _with_copies(rated: DataFrame) -> DataFrame:
     parts = F.round(F.col("rate") * _RATE_UNITS).cast("long")
     summed = in_slices(rated, [-F.col("words"), "key"], ["origin"], before=SumBefore(parts))
     carried = (F.col("before") + _RATE_UNITS // 2) % _RATE_UNITS
-    return summed.withColumn("copies", F.floor((carried + parts) / _RATE_UNITS).cast("int"))
+    copies = F.floor((carried + parts) / _RATE_UNITS).cast("int")
+    return summed.select(*rated.columns, copies.alias("copies"))
+
+
+def _closer_to_targets(rounded: DataFrame) -> DataFrame:
+    """Round a source's shortest documents the other way until they make up for what it misses.
+
+    The longest documents have no neighbours of their size, so their rounding is not cancelled.
+    Every document's copies remain its rate rounded up or down.
+    """
+    rounded = materialize(rounded, "rounded")
+    words, copies = F.col("words"), F.col("copies")
+    missing = (F.max("target") - F.sum(copies * words)).alias("missing")
+    rows = rounded.join(splittable(rounded.groupBy("origin").agg(missing)), "origin")
+
+    step = F.signum("missing").cast("int")
+    may_turn = (words > 0) & ((F.col("rate") - copies) * step * _RATE_UNITS >= 1)
+    summed = in_slices(rows, [words, "key"], ["origin"], before=SumBefore(F.when(may_turn, words)))
+    release(rounded)
+    turns = may_turn & (F.col("before") + words / 2 < F.abs("missing"))
+    return summed.withColumn("copies", F.when(turns, copies + step).otherwise(copies))
 
 
 def _sum(values: Column) -> Column:

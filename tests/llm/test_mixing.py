@@ -54,6 +54,20 @@ def test_rates_meet_the_targets_and_copies_come_within_a_document(plan):
     assert all(row.taken == row.copies * row.size for row in plan)
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(scattered):
+    sizes = [*[2, 3, 4, 5] * 150, 170, 260, 410]
+    rows = [
+        (2 * n + place, "word " * size, None, source)
+        for n, size in enumerate(sizes)
+        for place, source in enumerate("ab")
+    ]
+    plan = plan_mix(documents(scattered, rows), fixed_weights({"a": 5, "b": 2}), 1.5).collect()
+    for source in "ab":
+        own = [row for row in plan if row.source == source]
+        assert abs(sum(row.taken for row in own) - own[0].target) <= 2.5
+    assert all(abs(row.copies - row.rate) < 1 for row in plan)
+
+
 def test_a_source_s_rates_are_one_exponential_tilt(plan):
     """With the constraints met, that is the condition for the least relative entropy."""
     rows = [row for row in plan if row.source == "é"]
