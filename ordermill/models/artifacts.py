@@ -27,7 +27,8 @@ def with_features(rows: DataFrame, features: Sequence[Column], name: str = "feat
 def saved(model: Model, store: FolderStore, name: str) -> Model:
     """Save ``model`` and load it again, so that what scores is what a later job would load."""
     path = files.join(store.folder, f"{name}.model")
-    model.write().overwrite().save(path)
+    with files.replacing(store.spark, path) as draft:
+        model.write().save(draft)
     return type(model).load(path)
 
 

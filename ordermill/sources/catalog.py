@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,25 @@ class CatalogStore(Store):
         return query_over(self, sql, [table.name for table in tables if not table.isTemporary])
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._create(name, rows, INITIAL_LOAD)
+        """Write ``rows`` as a draft table, which takes the name once it is complete.
+
+        Until then the earlier table stays readable, so ``rows`` may come from it. It is then
+        renamed to ``<name>_replaced_<version>``, never dropped.
+        """
+        if not self.exists(name):
+            self._create(name, rows, INITIAL_LOAD)
+            return
+        version = f"{datetime.now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+        draft, retired = f"{name}_draft_{version}", f"{name}_replaced_{version}"
+        try:
+            self._create(draft, rows, INITIAL_LOAD)
+            self._rename(name, retired)
+            self._rename(draft, name)
+        except BaseException:
+            if self.exists(retired) and not self.exists(name):
+                self._rename(retired, name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(draft)}")
+            raise
 
     def _scan(self, name: str, key: str | None) -> DataFrame:
         return self.spark.table(self._qualified(name))
@@ -69,7 +88,14 @@ class CatalogStore(Store):
             writer = in_buckets.write.bucketBy(self.buckets, ORDERS.key).sortBy(ORDERS.key)
         else:
             writer = rows.write
-        writer.partitionBy(LOAD_ID).mode("overwrite").saveAsTable(self._qualified(name))
+        writer.partitionBy(LOAD_ID).saveAsTable(self._qualified(name))
+
+    def _rename(self, name: str, new_name: str) -> None:
+        table = self._qualified(new_name)
+        self.spark.sql(f"ALTER TABLE {self._qualified(name)} RENAME TO {table}")
+        # Spark's own catalog moves a table's folder, but looks for its partitions where they were.
+        if any(column.isPartition for column in self.spark.catalog.listColumns(table)):
+            self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{checked_name(name)}"

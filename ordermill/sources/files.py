@@ -91,14 +91,17 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+def replacing(spark: SparkSession, path: str, part: str | None = None) -> Iterator[str]:
     """A new path beside ``path``, which takes its place once the block has ended without an error.
 
-    Until then the earlier version stays readable. It is then set aside, never deleted.
+    Until then the earlier version stays readable. It is then set aside, never deleted. With a
+    ``part``, only the entry of that name in ``path`` is replaced.
     """
     parent, _, name = qualified(spark, path).rpartition("/")
     version = f"{name}.{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft, retired = f"{parent}/draft.{version}", f"{parent}/{REPLACED}/{version}"
+    if part:
+        path, retired = join(path, part), join(retired, part)
     try:
         yield draft
         if exists(spark, path):

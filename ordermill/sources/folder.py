@@ -81,5 +81,6 @@ class FolderStore(Store):
             for entry in loose:
                 files.move(self.spark, f"{path}/{entry}", f"{initial}/{entry}")
             load_id = load_id or f"load-{uuid.uuid4().hex}"
-            rows.write.mode("overwrite").parquet(f"{path}/{LOAD_ID}={load_id}")
+            with files.replacing(self.spark, path, f"{LOAD_ID}={load_id}") as draft:
+                rows.write.parquet(draft)
         self._written[name] = rows.schema

@@ -63,6 +63,33 @@ def test_a_repeated_load_replaces_its_earlier_rows_only(spark, reopen):
     assert rows_of(reopen().read("things")) == [(0,), (3,), (4,), (5,)]
 
 
+def failing_rows(spark):
+    return spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+
+
+def test_a_failed_retry_of_a_load_leaves_its_earlier_rows(spark, store):
+    store.append("things", spark.range(2), "one")
+    with pytest.raises(Exception, match="made to fail"):
+        store.append("things", failing_rows(spark), "one")
+    assert rows_of(FolderStore(spark, store.folder).read("things")) == [(0,), (1,)]
+
+
+def test_a_catalog_table_is_replaced_only_by_a_complete_one_and_then_kept(spark):
+    namespace = f"test{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    catalog = open_store(spark, f"catalog:{namespace}")
+    catalog.replace("things", spark.range(2))
+    with pytest.raises(Exception, match="made to fail"):
+        catalog.replace("things", failing_rows(spark))
+    assert rows_of(catalog.read("things")) == [(0,), (1,)]
+
+    catalog.replace("things", catalog.read("things").selectExpr("id + 5 AS id"))
+    tables = spark.catalog.listTables(namespace, "things*")
+    current, earlier = sorted(table.name for table in tables)
+    assert rows_of(catalog.read(current)) == [(5,), (6,)]
+    assert rows_of(catalog.read(earlier)) == [(0,), (1,)]
+
+
 def test_missing_tables_and_unsafe_names_are_errors(reopen):
     with pytest.raises(SchemaError, match="no table things"):
         reopen().read("things")
