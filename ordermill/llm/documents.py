@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.scratch import materialize_and_measure
+from ordermill.scratch import materialize, materialize_and_measure, release
+
+# Texts are hashed into this many buckets, so that any list of buckets can be broadcast.
+_TEXT_BUCKETS = 1 << 22
 
 
 def text_or_empty() -> Column:
@@ -26,6 +32,26 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
+@contextmanager
+def distinct_texts(documents: DataFrame) -> Iterator[DataFrame]:
+    """Each ``text`` once, for a block that reads them several times. A null text is the empty one.
+
+    Only the buckets in which a hash repeats are shuffled and stored. There whole texts are
+    compared, so a hash never decides equality.
+    """
+    texts = documents.select(text_or_empty().alias("text"))
+    hashes = texts.groupBy(F.xxhash64("text").alias("hash")).count().where(F.col("count") > 1)
+    buckets = hashes.select(F.pmod("hash", F.lit(_TEXT_BUCKETS)).alias("bucket")).distinct()
+    buckets = materialize(buckets, "buckets")
+    is_within = F.pmod(F.xxhash64("text"), F.lit(_TEXT_BUCKETS)) == F.col("bucket")
+    compared = texts.join(F.broadcast(buckets), is_within, "left_semi").distinct()
+    compared = materialize(compared, "compared")
+    try:
+        yield texts.join(F.broadcast(buckets), is_within, "left_anti").union(compared)
+    finally:
+        release(buckets, compared)
+
+
 def without_duplicates(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The ``documents`` that stay, with all their columns.
 

@@ -55,13 +55,16 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the held-out ones.
 
     The labels give the confirmed examples and the toxic share; no text is learned as harmless.
+    Copies count once in both, and a text is confirmed if any of its copies is.
     """
     documents = read(spark, source, "documents").select("doc_id", "text")
     labels = read(spark, source, "labels").where(~is_held_out())
     is_toxic = F.col("toxic") == 1
-    [prior] = labels.agg(F.zeroifnull(F.avg(is_toxic.cast("int")))).first()
-    confirmed = materialize(labels.where(is_toxic).select("doc_id"), "confirmed")
     training = documents.where(~is_held_out())
+    labelled = training.select("doc_id", F.xxhash64(text_or_empty()).alias("hash"))
+    verdicts = labelled.join(labels, "doc_id").groupBy("hash").agg(F.max(is_toxic).alias("toxic"))
+    [prior] = verdicts.agg(F.zeroifnull(F.avg(F.col("toxic").cast("int")))).first()
+    confirmed = materialize(labels.where(is_toxic).select("doc_id"), "confirmed")
     model = fit_toxicity(training.join(confirmed, "doc_id", "left_semi"), training, prior)
     score = model.score(spark).alias("score")
     rows = documents.select("doc_id", is_held_out().alias("held_out"), score)

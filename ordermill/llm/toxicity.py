@@ -5,13 +5,15 @@ the prior, so the risk on harmless text is their risk less the prior times that
 A model that overfits drives this estimate below zero; training then steps back (Kiryo, Niu,
 du Plessis and Sugiyama, "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-All rows are used. They are dealt into shards of bounded size, a task trains a linear classifier on
-each, and the classifiers' weights are averaged.
+Every distinct text is used. They are dealt into shards of bounded size, a task trains a linear
+classifier on each, and the classifiers' weights are averaged.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -20,10 +22,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import text_or_empty
+from ordermill.llm.documents import distinct_texts, text_or_empty
 from ordermill.llm.features import words_and_stems
-from ordermill.llm.workers import dealing_turn, map_groups, per_text
-from ordermill.scratch import materialize, materialize_and_count, release
+from ordermill.llm.workers import map_groups, per_text
+from ordermill.scratch import materialize, materialize_and_measure, release
 
 _WORDS = words_and_stems(stems=(4, 5, 6), bits=22)
 
@@ -57,13 +59,33 @@ class Terms:
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The filled dimensions and their values: term counts over the root of the length."""
+        return self._scaled(*self._count(text))
+
+    def pack(self, text: str) -> tuple[bytes, float, int]:
+        """What ``unpack`` needs to restore the text's vector exactly, and its number of values."""
+        places, counts, root = self._count(text)
+        numbers = np.append(np.diff(places, prepend=0), counts).astype("<u4")
+        # Gaps and counts are small, so their higher bytes, taken together, are runs of zeros.
+        planes = numbers.view(np.uint8).reshape(-1, 4).T
+        return zlib.compress(planes.tobytes(), 1), root, len(places) + 2
+
+    def unpack(self, packed: bytes, root: float) -> tuple[np.ndarray, np.ndarray]:
+        planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+        gaps, counts = np.frombuffer(planes.T.tobytes(), "<u4").reshape(2, -1)
+        return self._scaled(np.cumsum(gaps, dtype=np.int64), counts, root)
+
+    def _count(self, text: str) -> tuple[np.ndarray, np.ndarray, float]:
         features, counts = _WORDS.count(text)
         root = math.sqrt(1 + counts.sum() / _LENGTH_SMOOTHING)
         found = self._is_term.take(features)
-        places = np.searchsorted(self.features, features[found])
+        return np.searchsorted(self.features, features[found]), counts[found], root
+
+    def _scaled(
+        self, places: np.ndarray, counts: np.ndarray, root: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         return (
             np.append(places, [self.dimensions - 2, self.dimensions - 1]).astype(np.int32),
-            np.append(counts[found] / root, [root - 1, 1]).astype(np.float32),
+            np.append(counts / root, [root - 1, 1]).astype(np.float32),
         )
 
 
@@ -85,68 +107,86 @@ def fit_toxicity(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_terms: int = 2048,
     shard_rows: int = 20_000,
+    shard_values: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of confirmed ``toxic`` rows, and of rows with a toxic ``prior``.
 
     The ``unlabelled`` rows stand for the whole corpus, so they should include the confirmed ones.
-    A task holds about ``shard_rows`` vectors of either kind, each of at most ``max_terms`` terms.
-    Null texts are empty and repeated rows count as often as they come. If either kind has no rows,
-    or the prior is 0 or 1, every text scores the prior.
+    Null texts are empty. Copies count once, or the ordinary words of a much-copied text would pass
+    for toxic ones, so the prior is a share of the distinct texts. Of either kind, a task holds up
+    to about ``shard_rows`` vectors and ``shard_values`` values. If either kind has no rows, or the
+    prior is 0 or 1, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share between 0 and 1")
-    unlabelled = unlabelled.select(text_or_empty().alias("text"))
-    toxic, confirmed = materialize_and_count(toxic.select(text_or_empty().alias("text")), "toxic")
-    total = unlabelled.count()
-    if not (confirmed and total and 0 < prior < 1):
+    if prior in (0, 1) or toxic.isEmpty() or unlabelled.isEmpty():
         return ToxicityModel(Terms(np.empty(0, np.int64)), np.array([0, _log_odds(prior)]))
 
-    terms = _telling_terms(toxic, confirmed, unlabelled, total, max_terms)
-    shards = math.ceil(max(total, confirmed) / shard_rows)
+    toxic = materialize(toxic.select(text_or_empty().alias("text")).distinct(), "toxic")
+    with distinct_texts(unlabelled) as texts:
+        terms = _telling_terms(toxic, texts)
+        confirmed, confirmed_hands = _vectors(toxic, terms, shard_rows, shard_values)
+        others, other_hands = _vectors(texts, terms, shard_rows, shard_values)
+    shards = max(confirmed_hands, other_hands)
     # Confirmed texts are scarce, so each goes to as many shards as have room for it.
-    dealt = _dealt(toxic, terms, math.ceil(confirmed / shard_rows), shards, True).union(
-        _dealt(unlabelled, terms, math.ceil(total / shard_rows), shards, False)
+    dealt = _dealt(confirmed, confirmed_hands, shards, True).union(
+        _dealt(others, other_hands, shards, False)
     )
-    dealt = materialize(dealt, "vectors")
-    train = partial(_train_shard, terms.dimensions, prior)
+    train = partial(_train_shard, terms, prior)
     trained = map_groups(dealt, "shard", train, "place long, weight double")
-    averaged = trained.groupBy("place").agg(F.avg("weight")).collect()
-    release(toxic, dealt)
-    return ToxicityModel(terms, np.array([weight for _, weight in sorted(averaged)]))
+    summed = trained.groupBy("place").agg(F.sum("weight").alias("weight")).toArrow()
+    release(toxic, confirmed, others)
+    weights = np.bincount(summed["place"].to_numpy(), summed["weight"].to_numpy(), terms.dimensions)
+    return ToxicityModel(terms, weights / shards)
 
 
-def _telling_terms(
-    toxic: DataFrame, confirmed: int, unlabelled: DataFrame, total: int, most: int
-) -> Terms:
-    """The terms that more toxic texts have than their share of all texts would explain."""
+def _telling_terms(toxic: DataFrame, unlabelled: DataFrame) -> Terms:
+    """All terms that more toxic texts have than their share of all texts would explain."""
     seen = _WORDS.document_frequencies(toxic).withColumnRenamed("texts", "seen")
-    counts = seen.join(_WORDS.document_frequencies(unlabelled), "feature", "left")
-    expected = (F.zeroifnull("texts") + 0.5) * confirmed / total
+    seen = materialize(seen, "seen")
+    # However large the corpus, there are no more terms than hashes, so they fit on one machine.
+    candidates = F.broadcast(seen.select("feature"))
+    overall = _WORDS.document_frequencies(unlabelled).join(candidates, "feature", "left_semi")
+    counts = seen.join(overall, "feature", "left")
+    expected = (F.zeroifnull("texts") + 0.5) * toxic.count() / unlabelled.count()
     evidence = F.col("seen") * F.log(F.col("seen") / expected) - F.col("seen") + expected
     telling = counts.where((F.col("seen") > expected) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(most).collect()
-    return Terms(np.array(sorted(row["feature"] for row in best), np.int64))
+    features = telling.select("feature").toArrow()["feature"].to_numpy()
+    release(seen)
+    return Terms(np.sort(features))
+
+
+def _vectors(texts: DataFrame, terms: Terms, rows: int, values: int) -> tuple[DataFrame, int]:
+    """The texts' packed vectors, and how many hands of such ``rows`` and ``values`` they fill."""
+    schema = "packed binary, root double, size int"
+    vector = per_text(texts.sparkSession, terms.pack, schema, "text").alias("vector")
+    vectors = texts.select(F.xxhash64("text").alias("lot"), vector).select("lot", "vector.*")
+    vectors, size = materialize_and_measure(
+        vectors, "vectors", texts=F.count("*"), values=F.sum("size")
+    )
+    return vectors, math.ceil(max(size["texts"] / rows, size["values"] / values))
 
 
-def _dealt(texts: DataFrame, terms: Terms, hands: int, shards: int, confirmed: bool) -> DataFrame:
-    """The texts' vectors, dealt in turn into ``hands`` that the ``shards`` take in turn."""
-    schema = "places array<int>, values array<float>"
-    vector = per_text(texts.sparkSession, terms.vector, schema, "text").alias("vector")
-    return texts.select(vector, (dealing_turn() % hands).alias("hand")).select(
-        F.explode(F.sequence("hand", F.lit(shards - 1), F.lit(hands))).alias("shard"),
+def _dealt(vectors: DataFrame, hands: int, shards: int, confirmed: bool) -> DataFrame:
+    """The vectors, dealt by lot into ``hands`` that the ``shards`` take in turn."""
+    hand = F.pmod("lot", F.lit(hands))
+    return vectors.select(
+        F.explode(F.sequence(hand, F.lit(shards - 1), F.lit(hands))).alias("shard"),
         F.lit(confirmed).alias("confirmed"),
-        "vector.*",
+        "*",
     )
 
 
-def _train_shard(dimensions: int, prior: float, shard: pd.DataFrame) -> pd.DataFrame:
-    rows = np.repeat(np.arange(len(shard)), shard["places"].map(len))
-    places, values = (np.concatenate(shard[name].to_numpy()) for name in ("places", "values"))
+def _train_shard(terms: Terms, prior: float, shard: pd.DataFrame) -> pd.DataFrame:
+    """The weights that are not zero. A term that the shard lacks cannot gain any."""
+    shard = shard.sort_values(["confirmed", "lot"])
+    rows = np.repeat(np.arange(len(shard)), shard["size"])
+    places, values = map(np.concatenate, zip(*map(terms.unpack, shard["packed"], shard["root"])))
+    present, places = np.unique(places, return_inverse=True)
     confirmed = shard["confirmed"].to_numpy()
-    weights = train_classifier(rows, places, values, confirmed, dimensions, prior)
-    return pd.DataFrame({"place": np.arange(dimensions), "weight": weights})
+    weights = train_classifier(rows, places, values, confirmed, len(present), prior)
+    return pd.DataFrame({"place": present, "weight": weights})[weights != 0]
 
 
 def train_classifier(
@@ -165,12 +205,13 @@ def train_classifier(
     harmless_mass = ~confirmed / max((~confirmed).sum(), 1) - toxic_mass
     weights, momentum, energy = np.zeros((3, dimensions))
     weights[-1] = _log_odds(prior)
+    by_row = _product(rows, places, values, len(confirmed))
+    by_place = _product(places, rows, values, dimensions)
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, weights[places] * values, len(confirmed)))
+        scores = _sigmoid(by_row(weights))
         harmless_risk = harmless_mass @ scores
         mass = -harmless_mass if harmless_risk < 0 else harmless_mass - toxic_mass
-        slopes = mass * scores * (1 - scores)
-        gradient = np.bincount(places, slopes[rows] * values, dimensions)
+        gradient = by_place(mass * scores * (1 - scores))
         gradient[:-2] += _SPARSITY * toxic_mass.max()
         momentum += 0.1 * (gradient - momentum)
         energy += max(0.01, 1 / step) * (gradient**2 - energy)
@@ -179,6 +220,25 @@ def train_classifier(
     return weights
 
 
+def _product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A sparse matrix's product with a vector. Sorted runs add up faster than scattered values."""
+    order = np.argsort(rows, kind="stable")
+    filled, starts = np.unique(rows[order], return_index=True)
+    columns, values = columns[order], values[order]
+    summands = np.empty(len(values))
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        # All columns are in range; in its default mode, ``take`` would copy its whole output.
+        vector.take(columns, out=summands, mode="clip")
+        sums = np.zeros(height)
+        sums[filled] = np.add.reduceat(np.multiply(summands, values, out=summands), starts)
+        return sums
+
+    return times
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 

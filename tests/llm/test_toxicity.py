@@ -1,9 +1,12 @@
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
+from ordermill.llm import toxicity
+from ordermill.llm.documents import distinct_texts
 from ordermill.llm.queries import toxicity_scores
 from ordermill.llm.toxicity import fit_toxicity, train_classifier
 from tests.comparison import assert_same_rows, rows_of, sql_rows
@@ -20,6 +23,11 @@ def text(dice, toxic):
     return " ".join(dice.sample(words, len(words)))
 
 
+def long_text():
+    """A toxic text with over 4,000 different words, all made up for the test."""
+    return " ".join([*map("".join, product("cdfhjpqv", repeat=4)), *INSULTS])
+
+
 def scored(spark, folder, rows, labels):
     write_table(folder, "labels", labels, LABELS)
     return rows_of(toxicity_scores(spark, write_table(folder, "documents", rows, DOCUMENTS)))
@@ -42,6 +50,63 @@ def test_toxic_texts_that_nobody_confirmed_are_found_across_shards(scattered):
     assert flagged[::5].mean() > 0.95 and np.delete(flagged, np.s_[::5]).mean() < 0.01
 
 
+def test_a_much_copied_long_text_does_not_hide_other_toxic_texts(spark, tmp_path_factory):
+    dice = random.Random(9)
+    rows = [(n, text(dice, n % 5 == 0), None, None) for n in range(900)]
+    labels = [(n, int(n % 5 == 0)) for n in range(900)]
+
+    def held_out(copies):
+        ids, copied = range(1000, 1000 + copies), long_text()
+        corpus = rows + [(n, copied, None, None) for n in ids]
+        known = labels + [(n, 1) for n in ids if n % 5 < 2]
+        found = scored(spark, tmp_path_factory.mktemp("corpus"), corpus, known)
+        return [row for row in found if row[1] and row[0] < 1000]
+
+    found = held_out(1000)
+    assert np.mean([row[3] for row in found if row[0] % 5 == 0]) > 0.95
+    assert np.mean([row[3] for row in found if row[0] % 5]) < 0.01
+    assert_same_rows(found, held_out(10))
+
+
+def test_every_telling_term_is_kept(spark):
+    dice = random.Random(10)
+    corpus = [(long_text(),), *((text(dice, False),) for _ in range(100))]
+    confirmed, unlabelled = (documents(spark, rows, "text string") for rows in (corpus[:1], corpus))
+    assert len(fit_toxicity(confirmed, unlabelled, prior=0.01).terms.features) > 4000
+
+
+def test_long_vectors_are_dealt_into_more_shards(spark, monkeypatch):
+    sizes, map_groups = [], toxicity.map_groups
+
+    def measured(dealt, *arguments):
+        sizes.extend(dealt.groupBy("shard", "confirmed").agg({"size": "sum"}).collect())
+        assert dealt.where("NOT confirmed").count() == 600
+        return map_groups(dealt, *arguments)
+
+    monkeypatch.setattr(toxicity, "map_groups", measured)
+    dice = random.Random(11)
+    corpus = [(text(dice, number % 5 == 0),) for number in range(600)]
+    confirmed = documents(spark, corpus[:300:5], "text string")
+    fit_toxicity(confirmed, documents(spark, corpus, "text string"), prior=0.2, shard_values=1000)
+    assert len(sizes) > 2 and max(size for *_, size in sizes) < 1300
+
+
+@pytest.mark.parametrize("one", ["", "ka " * 70_000, long_text()], ids=["empty", "repeats", "long"])
+def test_packing_keeps_a_vector_exactly(one):
+    terms = toxicity.Terms(np.arange(1 << 22))
+    packed, root, size = terms.pack(one)
+    for restored, original in zip(terms.unpack(packed, root), terms.vector(one)):
+        assert np.array_equal(restored, original) and len(original) == size
+
+
+@pytest.mark.parametrize("buckets", [2, 1 << 22])
+def test_texts_that_share_a_bucket_stay_distinct(spark, monkeypatch, buckets):
+    monkeypatch.setattr("ordermill.llm.documents._TEXT_BUCKETS", buckets)
+    rows = odd_documents()
+    with distinct_texts(documents(spark, rows)) as texts:
+        assert sorted(row.text for row in texts.collect()) == sorted({row[1] or "" for row in rows})
+
+
 def test_the_risk_on_harmless_text_does_not_run_below_zero():
     """With a term of its own for each row, the plain estimate would fall to minus the prior."""
     count, prior = 200, 0.3
