@@ -1,7 +1,8 @@
 """The shop as PostgreSQL scripts, for moving it to and from a database without a connection.
 
-Scripts are written and read side by side, a task to each file. So a dump keeps its files small, and
-a script from elsewhere has to fit in a task's memory.
+Scripts are written and cut into statements side by side, a task to each file. So a dump keeps its
+files small, and a script from elsewhere has to fit in a task's memory. The statements are parsed by
+all tasks, however few files hold them.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ordermill.functions.parsing import is_parsed, parse
 from ordermill.operators.ordering import with_position
 from ordermill.schemas import DATE, ID, PRICE, QUANTITY, SHOP_TABLES, TEXT, Field, Table
 from ordermill.scratch import materialize_and_measure, release
-from ordermill.session import concurrently
+from ordermill.session import concurrently, shuffle_partitions
 from ordermill.sources import files
 from ordermill.sources.shop import Shop
 from ordermill.sources.store import SchemaError, Store
@@ -133,7 +134,7 @@ def _inserted_rows(spark: SparkSession, folder: str) -> DataFrame:
     statements = scripts.select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file"),
         F.posexplode(found).alias("number", "statement"),
-    )
+    ).repartition(shuffle_partitions(spark), "file", "number")
 
     def heading(group: int) -> Column:
         return F.lower(F.regexp_extract("statement", _INSERT, group))

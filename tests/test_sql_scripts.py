@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from ordermill.loading.sql_scripts import dump, restore
+from ordermill.loading.sql_scripts import _inserted_rows, dump, restore
 from ordermill.sources.shop import read_shop
 from tests.comparison import rows_of
 from tests.shops import CORNER_SHOP
@@ -47,6 +48,15 @@ def test_scripts_are_read_by_column_list_and_numbered_in_order(store, tmp_path):
     assert store.read("customers").isEmpty()
 
 
+def test_one_script_is_parsed_by_many_tasks_and_keeps_its_order(store, tmp_path):
+    inserts = (f"INSERT INTO products (category) VALUES ('{n}');" for n in range(1, 101))
+    (tmp_path / "all.sql").write_text("\n".join(inserts))
+    tasks = _inserted_rows(store.spark, str(tmp_path)).select(F.spark_partition_id())
+    assert tasks.distinct().count() > 1
+    restore(str(tmp_path), store)
+    assert set(rows_of(store.read("products"))) == {(n, None, str(n), None) for n in range(1, 101)}
+
+
 @pytest.mark.parametrize(
     "statement",
     [
