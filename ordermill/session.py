@@ -6,6 +6,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,9 +25,23 @@ SKEW_SETTINGS = {
 # A shuffled join skips sorting when every partition of one side is measured to be this small.
 _JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"}
 
+# Spark sizes tasks by compressed bytes. The shop's rows are mostly ids, which take about 25 times
+# that space in a task's sorts and hash tables, so Spark's own 64 and 128 MB would fill gigabytes.
+_TASK_SIZE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    "spark.sql.files.maxPartitionBytes": "32MB",
+}
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INPUT_BYTES_PER_PARTITION = 256 * 2**20
 
+# A shuffle is written in slices, which Spark merges into tasks. Parquet about triples in a shuffle.
+_SLICES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FITTED_SLICES = "spark.ordermill.fittedSlices"
+_STORED_BYTES_PER_SLICE = 4 * 2**20
+_MAX_SLICES = 2**17
+_slices_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,6 +90,22 @@ def size_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
         spark.conf.set(_SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))
 
 
+def bound_tasks(spark: SparkSession, stored_bytes: int) -> None:
+    """Have a larger table scanned, joined and grouped by more tasks instead of larger ones.
+
+    The number of slices only rises, so the largest table decides. Task sizes and a number of slices
+    that the session's owner has chosen stay as they are.
+    """
+    apply_defaults(spark, _TASK_SIZE_SETTINGS)
+    needed = min(math.ceil(stored_bytes / _STORED_BYTES_PER_SLICE), _MAX_SLICES)
+    with _slices_lock:
+        slices = spark.conf.get(_SLICES, None)
+        chosen_by_owner = slices not in (None, spark.conf.get(_FITTED_SLICES, None))
+        if not chosen_by_owner and needed > max(int(slices or 0), shuffle_partitions(spark)):
+            spark.conf.set(_SLICES, needed)
+            spark.conf.set(_FITTED_SLICES, needed)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once and return their results in order.
 

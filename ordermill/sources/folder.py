@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermill.schemas import Table
 from ordermill.sources import files
 from ordermill.sources.keyed_table import KeyedTable
 from ordermill.sources.store import INITIAL_LOAD, LOAD_ID, Store, checked_name, query_over
@@ -65,6 +66,10 @@ class FolderStore(Store):
             return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
         return self.spark.read.parquet(self.path(name))
 
+    def _stored_bytes(self, table: Table) -> int:
+        paths = (self.path(name) for name in (table.name, table.alias) if name)
+        return next(filter(None, (files.size(self.spark, path) for path in paths)), 0)
+
     def _add(self, name: str, rows: DataFrame, load_id: str | None) -> None:
         path = self.path(name)
         if files.exists(self.spark, path) and not files.is_folder(self.spark, path):

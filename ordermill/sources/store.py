@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.schemas import SHOP_TABLES, Table
-from ordermill.session import concurrently
+from ordermill.session import bound_tasks, concurrently
 
 # Tells which append brought a row, so that a repeated append can take the earlier one's place.
 LOAD_ID = "load_id"
@@ -53,6 +53,10 @@ class Store(ABC):
     def _add(self, name: str, rows: DataFrame, load_id: str | None) -> None:
         """Add rows that are aligned with the table's columns, creating the table if need be."""
 
+    def _stored_bytes(self, table: Table) -> int:
+        """The size of the table's files, 0 if the store cannot tell."""
+        return 0
+
     def read(self, name: str, key: str | None = None) -> DataFrame:
         """The table as it is stored. ``key`` is its id column, if known."""
         if not self.exists(name):
@@ -65,12 +69,14 @@ class Store(ABC):
         return concurrently(self.spark, [partial(self._read_declared, table) for table in tables])
 
     def _read_declared(self, table: Table) -> DataFrame:
+        bound_tasks(self.spark, self._stored_bytes(table))
         use_alias = table.alias and not self.exists(table.name) and self.exists(table.alias)
         stored = self.read(table.alias if use_alias else table.name, table.key)
         return self._sized_like(stored, table.conform(stored))
 
     def query_declared(self, sql: str, table: Table) -> DataFrame:
         """The result of a query that stands in for ``table``, conformed to its declaration."""
+        bound_tasks(self.spark, self._stored_bytes(table))
         selected = self.query(sql, table.key)
         return self._sized_like(selected, table.conform(selected))
 
