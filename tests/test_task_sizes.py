@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.operators import lines
+from ordermill.operators import lines, summaries
 from ordermill.schemas import ORDER_ITEMS, ORDERS
 from ordermill.session import bound_tasks
 from ordermill.sources.folder import FolderStore
@@ -65,3 +65,7 @@ def test_the_largest_table_sizes_the_tasks_unless_the_owner_has_chosen(narrow):
     narrow.conf.set(TASK_BYTES, "1GB")
     bound_tasks(narrow, 4_000_000)
     assert (narrow.conf.get(SLICES), narrow.conf.get(TASK_BYTES)) == ("7", "1GB")
+
+
+def test_a_product_s_orders_are_counted_in_slices(narrow, awkward_shop, order_slices):
+    assert order_slices(summaries.product_summary(read_sales(narrow, awkward_shop))) > 2
