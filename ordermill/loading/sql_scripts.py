@@ -30,10 +30,12 @@ _TYPE_NAMES = {ID: "BIGINT", QUANTITY: "INTEGER", DATE: "DATE", PRICE: "NUMERIC(
 
 # The parts of a script. Possessive quantifiers keep matching linear on long text.
 _QUOTED = r"""'[^']*+'?+|"[^"]*+"?+"""
-_COMMENT = rf"({_QUOTED})|--[^\r\n]*+|\A\x{{FEFF}}"
+_COMMENT = rf"""\A\x{{FEFF}}|((?:[^'"-]++|{_QUOTED})++)|--[^\r\n]*+"""
 _STATEMENT = rf"""\s*+((?:[^'";]++|{_QUOTED})++;?)"""
 _VALUE = r"(?:'[^']*+')++|[+-]?[0-9]++(?:\.[0-9]++)?|(?i:NULL)"
-_ROW = rf"\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE}))*+\s*+\)"
+# Stands for the number of values after a row's first, which each statement fills in.
+_MORE_VALUES = "<more>"
+_ROW = rf"\(\s*+(?:{_VALUE})(?:\s*+,\s*+(?:{_VALUE})){{{_MORE_VALUES}}}+\s*+\)"
 _INSERT = r'(?i)\AINSERT\s++INTO\s++(?:"?\w++"?\.)?"?(\w++)"?\s*+\(([\w\s",]++)\)\s*+VALUES'
 _WHOLE_INSERT = rf"{_INSERT}\s*+{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+;\z"
 _WITHOUT_ROWS = r"(?is)\A(ALTER|BEGIN|COMMENT|COMMIT|CREATE|DROP|SELECT|SET|TRUNCATE)\b.*;\z"
@@ -83,9 +85,8 @@ def restore(folder: str, store: Store) -> None:
     if not any(name.endswith(".sql") for name in files.list_names(store.spark, folder)):
         raise SchemaError(f"{folder} holds no SQL script")
     rows = _inserted_rows(store.spark, folder)
-    typed = [_typed_row(table).alias(table.name) for table in SHOP_TABLES]
     unnumbered = {table.name: F.count_if(f"{table.name}.lacks_id") for table in SHOP_TABLES}
-    parsed, counts = materialize_and_measure(rows.select("place", *typed), "rows", **unnumbered)
+    parsed, counts = materialize_and_measure(rows, "rows", **unnumbered)
 
     def write(table: Table) -> None:
         own = parsed.where(F.isnotnull(table.name)).select("place", f"{table.name}.*")
@@ -128,7 +129,19 @@ def _write_inserts(rows: DataFrame, table: Table, stem: str) -> None:
 
 
 def _inserted_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each inserted row's ``table``, ``columns``, still quoted ``values``, and ``place``."""
+    """Each inserted row's ``place``, and its typed values under the name of its table."""
+
+    def row(start: Column) -> Column:
+        return F.struct(*(_typed_row(table, start).alias(table.name) for table in SHOP_TABLES))
+
+    # Were the rows a column first, Spark would parse once more just to see that there are any.
+    rows = F.transform(F.sequence(F.lit(0), F.size("texts") - 1, F.size("columns")), row)
+    inserted = _inserts(spark, folder).select("file", "number", F.posexplode(rows))
+    return inserted.select(F.struct("file", "number", "pos").alias("place"), "col.*")
+
+
+def _inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each INSERT's ``table``, ``columns``, their ``offsets`` in a row, and all rows' ``texts``."""
     scripts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.sql")
     found = F.regexp_extract_all(F.regexp_replace("value", _COMMENT, "$1"), F.lit(_STATEMENT))
     statements = scripts.select(
@@ -139,42 +152,51 @@ def _inserted_rows(spark: SparkSession, folder: str) -> DataFrame:
     def heading(group: int) -> Column:
         return F.lower(F.regexp_extract("statement", _INSERT, group))
 
-    statement = F.col("statement")
-    known = [name for table in SHOP_TABLES for name in _names(table)]
-    is_sound = statement.rlike(_WHOLE_INSERT) & heading(1).isin(known)
-    rows = F.when(is_sound, F.regexp_extract_all(statement, F.lit(_ROW), 0))
-    inserts = statements.where(~statement.rlike(_WITHOUT_ROWS)).select(
-        "file",
-        "number",
-        heading(1).alias("table"),
-        F.regexp_extract_all(heading(2), F.lit(r"(\w+)")).alias("columns"),
-        rows.otherwise(_malformed("it is no whole INSERT into a table of the shop")).alias("rows"),
+    def offset(name: str) -> Column:
+        return (F.nullifzero(F.array_position("columns", name)) - 1).cast("int").alias(name)
+
+    names = sorted({name for table in SHOP_TABLES for name in table.columns})
+    inserts = statements.where(~F.col("statement").rlike(_WITHOUT_ROWS)).withColumns(
+        {"table": heading(1), "columns": F.regexp_extract_all(heading(2), F.lit(r"(\w+)"))}
     )
-    return inserts.select("*", F.posexplode("rows")).withColumns(
-        {
-            "place": F.struct("file", "number", "pos"),
-            "values": F.regexp_extract_all("col", F.lit(_VALUE), 0),
-        }
+    return inserts.withColumns(
+        {"offsets": F.struct(*map(offset, names)), "texts": F.transform(_literals(), _unquoted)}
+    ).drop("statement")
+
+
+def _literals() -> Column:
+    """All values of a statement, once each of its rows is known to have one for each column."""
+    statement, width = F.col("statement"), F.size("columns")
+    declared = F.coalesce(*(F.when(_is_for(table), F.lit(table.columns)) for table in SHOP_TABLES))
+    listed = F.size(F.array_intersect("columns", declared))
+    exact = F.replace(F.lit(_WHOLE_INSERT), F.lit(_MORE_VALUES), (width - 1).cast("string"))
+    fits = F.when((listed == width) & (width > 0), F.regexp_instr(statement, exact) > 0)
+    is_sound = declared.isNotNull() & statement.rlike(_WHOLE_INSERT.replace(_MORE_VALUES, "0,"))
+    values = F.regexp_extract_all(F.regexp_replace(statement, _INSERT, ""), F.lit(_VALUE), 0)
+    return (
+        F.when(fits, values)
+        .when(is_sound, _malformed("its columns do not fit the table or the values"))
+        .otherwise(_malformed("it is no whole INSERT into a table of the shop"))
     )
 
 
-def _typed_row(table: Table) -> Column:
-    """The row in the types of ``table``, and whether it ``lacks_id``; null for another table's."""
-    listed = F.size(F.array_intersect("columns", F.lit(table.columns)))
-    fits = (listed == F.size("columns")) & (listed == F.size("values"))
-    lacks_id = (~F.array_contains("columns", table.key)).alias("lacks_id")
-    row = F.when(fits, F.struct(*map(_typed_value, table.fields), lacks_id))
-    checked = row.otherwise(_malformed("its columns do not fit the table or the values"))
-    return F.when(F.col("table").isin(_names(table)), checked)
+def _unquoted(literal: Column) -> Column:
+    inside = F.replace(F.substr(literal, F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
+    return F.when(literal.startswith("'"), inside).when(F.upper(literal) != "NULL", literal)
 
 
-def _typed_value(field: Field) -> Column:
-    literal = F.get("values", (F.array_position("columns", field.name) - 1).cast("int"))
-    inside = F.replace(F.substr(literal, F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
-    text = F.when(literal.startswith("'"), inside).otherwise(literal)
+def _typed_row(table: Table, start: Column) -> Column:
+    """The row at ``start`` of the texts, and whether it ``lacks_id``; null for another table's."""
+    values = (_typed_value(field, start) for field in table.fields)
+    lacks_id = F.col("offsets")[table.key].isNull().alias("lacks_id")
+    return F.when(_is_for(table), F.struct(*values, lacks_id))
+
+
+def _typed_value(field: Field, start: Column) -> Column:
+    text = F.get("texts", start + F.col("offsets")[field.name])
     value = parse(text, field.type) if is_parsed(field.type) else text.try_cast(field.type)
     checked = F.coalesce(value, _malformed(f"a value does not fit {field.name}"))
-    return F.when(F.upper(literal) != "NULL", checked).alias(field.name)
+    return F.when(text.isNotNull(), checked).alias(field.name)
 
 
 def _malformed(reason: str) -> Column:
@@ -182,5 +204,5 @@ def _malformed(reason: str) -> Column:
     return F.raise_error(message)
 
 
-def _names(table: Table) -> list[str]:
-    return [name for name in (table.name, table.alias) if name]
+def _is_for(table: Table) -> Column:
+    return F.col("table").isin([name for name in (table.name, table.alias) if name])

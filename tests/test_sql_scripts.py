@@ -57,12 +57,21 @@ def test_one_script_is_parsed_by_many_tasks_and_keeps_its_order(store, tmp_path)
     assert set(rows_of(store.read("products"))) == {(n, None, str(n), None) for n in range(1, 101)}
 
 
+def test_no_insert_is_parsed_by_the_task_that_reads_its_script(spark, tmp_path, capsys):
+    (tmp_path / "a.sql").write_text(HAND_WRITTEN)
+    _inserted_rows(spark, str(tmp_path)).explain()
+    parsing, _, reading = capsys.readouterr().out.partition("Exchange")
+    assert "VALUES" in parsing and "VALUES" not in reading
+
+
 @pytest.mark.parametrize(
     "statement",
     [
         "INSERT INTO products (category) VALUES ('open);",
         "INSERT INTO products (category) VALUES ('cut off')",
         "INSERT INTO products (category) VALUES ('one', 'too many');",
+        "INSERT INTO products (category, product_name) VALUES ('a'), ('b', 'c', 'd');",
+        "INSERT INTO products ( ) VALUES ('no column');",
         "INSERT INTO products (colour) VALUES ('red');",
         "INSERT INTO products (unit_price) VALUES ('cheap');",
         "INSERT INTO prodcts (category) VALUES ('Books');",
