@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.analytics import queries as analytics
 from ordermill.operators import lines, summaries
 from ordermill.schemas import ORDER_ITEMS, ORDERS
 from ordermill.session import bound_tasks
@@ -69,3 +70,7 @@ def test_the_largest_table_sizes_the_tasks_unless_the_owner_has_chosen(narrow):
 
 def test_a_product_s_orders_are_counted_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(summaries.product_summary(read_sales(narrow, awkward_shop))) > 2
+
+
+def test_a_city_s_sales_are_summed_in_slices(narrow, awkward_shop, order_slices):
+    assert order_slices(analytics.city_analytics(narrow, awkward_shop)) > 2
