@@ -8,13 +8,14 @@ is ever scored against the whole catalogue.
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.models.artifacts import report_quality
-from ordermill.operators.frames import counted_out, splittable
+from ordermill.operators.frames import counted_out, splittable, with_match
 from ordermill.operators.lines import valid_lines
 from ordermill.operators.ordering import with_position
 from ordermill.scratch import materialize
@@ -27,6 +28,10 @@ MODEL_TABLE = "recommendation_shelves"
 # How many of a customer's own purchases the shop's overall taste is worth.
 _PRIOR_PURCHASES = 10
 
+# Whoever has bought more products than this is a giant, whose candidates several tasks share.
+_GIANT_PURCHASES = 256
+_PURCHASES_PER_TASK = 200_000
+
 _PURCHASE = ["customer_id", "product_id"]
 _ALL_PRODUCTS = "all"
 
@@ -90,17 +95,61 @@ def _candidates(history: DataFrame, shelves: DataFrame, offers: int) -> DataFram
 
     Whoever has bought n products of a shelf finds enough others among its first n + ``offers``.
     """
-    score = F.col("prior") + F.col("bought") * F.col("pull")
+    counts = history.groupBy("customer_id").count()
+    giants = materialize(counts.where(F.col("count") > _GIANT_PURCHASES), "giant-customers")
+    tops = materialize(shelves.where(F.col("place") <= _GIANT_PURCHASES + offers), "shelf-tops")
+    marked = with_match(history, giants, "customer_id", "giant", unique=True)
+    # Purchases without a customer are one group of any size.
+    is_giant = F.col("giant") | F.col("customer_id").isNull()
+    return _shortlists(marked.where(~is_giant), tops, offers, history.count()).unionByName(
+        _spread_candidates(marked.where(is_giant), shelves, offers)
+    )
+
+
+def _shortlists(history: DataFrame, tops: DataFrame, offers: int, purchases: int) -> DataFrame:
+    """Each customer's best ``offers`` by score and by popularity, from the ``tops`` of the shelves.
+
+    While Spark can broadcast those, candidates are made and sifted in the task that holds their
+    customer's purchases, and only the winners leave it.
+    """
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(purchases / _PURCHASES_PER_TASK))
+    places = F.sequence(F.lit(1).cast("long"), F.size("taken").cast("long") + offers)
+    unbought = F.slice(F.array_except(places, "taken"), 1, offers)
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        _on_shelves(history.repartition(tasks, "customer_id"))
+        .join(tops, ["shelf", "product_id"], "left")
+        .groupBy("customer_id", "shelf")
+        .agg(F.count("*").alias("bought"), F.collect_list("place").alias("taken"))
+        .withColumn("place", F.explode(unbought))
+        .join(tops, ["shelf", "place"])
+        .groupBy(*_PURCHASE)
+        .agg(*_scores(), F.bool_or(F.col("shelf") == _ALL_PRODUCTS).alias("popular"))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where((F.col("rank") <= offers) | F.col("popular"))
+        .drop("rank", "popular")
+    )
+
+
+def _spread_candidates(history: DataFrame, shelves: DataFrame, offers: int) -> DataFrame:
+    """The candidates of customers of any size. No task holds all of one customer's."""
     tastes = _on_shelves(history).groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
     return (
         counted_out(tastes, "place", F.col("bought") + offers)
         .join(shelves, ["shelf", "place"])
         .join(history, _PURCHASE, "left_anti")
         .groupBy(*_PURCHASE)
-        .agg(F.max(score).alias("score"), F.max("prior").alias("prior"))
+        .agg(*_scores())
     )
 
 
+def _scores() -> list[Column]:
+    """A product's ``score`` and ``prior``, from its rows on a customer's shelves."""
+    score = F.col("prior") + F.col("bought") * F.col("pull")
+    return [F.max(score).alias("score"), F.max("prior").alias("prior")]
+
+
 def _best(candidates: DataFrame, score: Column, offers: int) -> DataFrame:
     """Each customer's first ``offers``. Spark applies the limit in each task before the shuffle."""
     best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "product_id")

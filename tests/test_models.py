@@ -6,13 +6,14 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from ordermill.models import queries
+from ordermill.models import queries, recommendations
 from ordermill.models.demand import shop_week
 from ordermill.plans.settings import read_settings
 from ordermill.schemas import ORDER_ITEMS, ORDERS, SHOP_TABLES
 from tests.comparison import connect, rows_of, sql_rows
-from tests.shops import CORNER_SHOP, write_tables
+from tests.shops import CORNER_SHOP, frame, write_tables
 
 NEXT_QUARTER = """
     SELECT customer_id, sum(line_total)::DOUBLE FROM ${valid_lines}
@@ -144,6 +145,22 @@ def test_offers_are_the_best_of_the_whole_catalogue_and_beat_popularity(run, lar
     assert report["model_hits"] > 1.2 * report["baseline_hits"]
 
 
+def test_only_winning_candidates_are_kept_and_they_give_the_same_offers(spark, store):
+    bought = {n: range(n, 330, n + 2) for n in range(1, 30)} | {0: range(300), None: range(9)}
+    rows = [(buyer, n, str(n % 7)) for buyer, products in bought.items() for n in products]
+    history = frame(spark, rows, "customer_id bigint, product_id bigint, category string")
+    store.replace("shelves", recommendations._shelves(history))
+    shelves = store.read("shelves")
+    store.replace("kept", recommendations._candidates(history, shelves, 3))
+    store.replace("every", recommendations._spread_candidates(history, shelves, 3))
+    kept, every = store.read("kept"), store.read("every")
+    counts = kept.where("customer_id > 0").groupBy("customer_id").count().collect()
+    assert len(counts) == 29 and max(count for _, count in counts) <= 6
+    for score in map(F.col, ("score", "prior")):
+        expected = rows_of(recommendations._best(every, score, 3))
+        assert len(expected) == 93 and rows_of(recommendations._best(kept, score, 3)) == expected
+
+
 def test_categories_of_held_out_products(run, larger_shop):
     products, report = run(queries.product_category_model)
     held_out = "SELECT product_id, category FROM products WHERE product_id % 5 = 0"
