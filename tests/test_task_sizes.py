@@ -79,3 +79,7 @@ def test_baskets_are_formed_in_slices(narrow, awkward_shop, order_slices):
 
 def test_a_city_s_sales_are_summed_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(analytics.city_analytics(narrow, awkward_shop)) > 2
+
+
+def test_the_cube_is_summed_in_slices(narrow, awkward_shop, order_slices):
+    assert order_slices(analytics.revenue_cube(narrow, awkward_shop)) > 2
