@@ -12,6 +12,7 @@ from ordermill.schemas import ORDER_ITEMS, ORDERS
 from ordermill.session import bound_tasks
 from ordermill.sources.folder import FolderStore
 from ordermill.sources.shop import read_sales
+from ordermill.streaming.net_revenue import NetCategoryRevenue
 from tests.shops import CORNER_SHOP, write_tables
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -68,6 +69,13 @@ def test_the_largest_table_sizes_the_tasks_unless_the_owner_has_chosen(narrow):
     assert (narrow.conf.get(SLICES), narrow.conf.get(TASK_BYTES)) == ("7", "1GB")
 
 
+def test_net_revenue_is_summed_in_slices(narrow, awkward_shop, tmp_path, order_slices):
+    shop = read_sales(narrow, awkward_shop)
+    revised = shop.narrowed_to(shop.orders.withColumn("sign", F.lit(1)))
+    revenue = NetCategoryRevenue(FolderStore(narrow, str(tmp_path)), shop)
+    assert order_slices(revenue._signed_figures(revised)) > 2
+
+
 def test_a_product_s_orders_are_counted_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(summaries.product_summary(read_sales(narrow, awkward_shop))) > 2
 
