@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.analytics import queries as analytics
+from ordermill.maintenance.monthly import MonthlyRevenue
 from ordermill.operators import baskets, lines, summaries
 from ordermill.schemas import ORDER_ITEMS, ORDERS
 from ordermill.session import bound_tasks
@@ -80,6 +81,11 @@ def test_a_product_s_orders_are_counted_in_slices(narrow, awkward_shop, order_sl
     assert order_slices(summaries.product_summary(read_sales(narrow, awkward_shop))) > 2
 
 
+def test_a_month_s_orders_are_counted_in_slices(narrow, awkward_shop, tmp_path, order_slices):
+    revenue = MonthlyRevenue(FolderStore(narrow, str(tmp_path)))
+    assert order_slices(revenue._figures(read_sales(narrow, awkward_shop))) > 2
+
+
 def test_baskets_are_formed_in_slices(narrow, awkward_shop, order_slices):
     sold = lines.valid_lines(read_sales(narrow, awkward_shop))
     assert order_slices(sold) > 2 and order_slices(baskets.Baskets.of(sold, 1).members) > 2
