@@ -86,6 +86,12 @@ def test_a_month_s_orders_are_counted_in_slices(narrow, awkward_shop, tmp_path,
     assert order_slices(revenue._figures(read_sales(narrow, awkward_shop))) > 2
 
 
+def test_items_from_a_source_query_are_grouped_in_slices(narrow, awkward_shop, order_slices):
+    store = FolderStore(narrow, awkward_shop)
+    items = store.query_declared("SELECT * FROM order_items", ORDER_ITEMS)
+    assert order_slices(items.groupBy("order_id").count()) > 2
+
+
 def test_baskets_are_formed_in_slices(narrow, awkward_shop, order_slices):
     sold = lines.valid_lines(read_sales(narrow, awkward_shop))
     assert order_slices(sold) > 2 and order_slices(baskets.Baskets.of(sold, 1).members) > 2
