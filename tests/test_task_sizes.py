@@ -101,6 +101,12 @@ def test_a_city_s_sales_are_summed_in_slices(narrow, awkward_shop, order_slices)
     assert order_slices(analytics.city_analytics(narrow, awkward_shop)) > 2
 
 
+def test_a_period_s_totals_are_summed_in_slices(narrow, awkward_shop, order_slices):
+    shop = read_sales(narrow, awkward_shop)
+    period = shop.narrowed_to(shop.orders.where("order_date <= '2024-09-30'"))
+    assert order_slices(summaries.order_and_category_totals(lines.valid_lines(period))) > 2
+
+
 def test_the_cube_is_summed_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(analytics.revenue_cube(narrow, awkward_shop)) > 2
 
