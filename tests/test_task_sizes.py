@@ -111,5 +111,9 @@ def test_the_cube_is_summed_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(analytics.revenue_cube(narrow, awkward_shop)) > 2
 
 
+def test_a_past_summary_is_summed_in_slices(narrow, awkward_shop, order_slices):
+    assert order_slices(analytics.customer_summary_as_of(narrow, awkward_shop)) > 2
+
+
 def test_best_sellers_are_summed_in_slices(narrow, awkward_shop, order_slices):
     assert order_slices(analytics.top_products_per_category(narrow, awkward_shop)) > 2
